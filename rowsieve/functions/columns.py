@@ -31,13 +31,13 @@ def stack(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
 
 
-def computed_once(**columns: Column) -> Column:
-    """A generator that adds costly columns to a ``select``.
+def computed_once(value: Column) -> Column:
+    """Mark a costly column so that it is computed once per row, where it is selected.
 
-    Catalyst copies the expression of an ordinary column into every filter that uses it. The
-    output of a generator is not copied, so the work is done once per row.
+    Catalyst copies the expression of an ordinary column into every later filter that uses it, but
+    never copies one that involves the partition id.
     """
-    return stack([columns])
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,169 +8,186 @@ it against a Spark schema instead. Names match with their case.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.functions.columns import let
+from rowsieve.functions.columns import constant, quoted
+
+# The kinds of JSON value, by the first four letters of the type that a variant reports for them.
+_KINDS = {
+    "VOID": "null",
+    "BOOL": "boolean",
+    "BIGI": "integer",
+    "DECI": "fraction",
+    "DOUB": "fraction",
+    "STRI": "string",
+    "OBJE": "object",
+    "ARRA": "array",
+}
+
+# The kinds that each expected type accepts.
+_ACCEPTED_KINDS = {
+    "boolean": ["boolean"],
+    "bigint": ["integer"],
+    "double": ["integer", "fraction"],
+    "string": ["string"],
+}
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
-    # The parser stops after the first value. Following the text with its own hash shows whether
-    # anything else stood behind that value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            is_object(pair, "$[0]") & (F.try_variant_get(pair, "$[1]", "bigint") == seal),
-            F.variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+def parse_sealed(text: Column) -> Column:
+    """Parse the text as the variant array ``[text, seal]``; null if it is not well-formed.
 
-
-def is_object(value: Column, path: str = "$") -> Column:
-    """Whether the variant holds an object at ``path``."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
-
-
-def member(value: Column, name: str) -> Column:
-    """The named field of an object: SQL null if absent, a variant null if it is JSON null."""
-    return F.try_variant_get(value, "$" + _path_step(name), "variant")
-
-
-def elements(value: Column) -> Column:
-    """The elements of an array as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def has_type(value: Column, data_type: T.DataType) -> Column:
-    """Whether a non-null value is of the type. The fields of objects are not looked at."""
-    if isinstance(data_type, T.StructType):
-        return is_object(value)
-    if isinstance(data_type, T.ArrayType):
-        element_type = data_type.elementType
-        fitting = F.forall(elements(value), lambda item: ~is_mistyped(item, element_type))
-        return F.coalesce(fitting, F.lit(False))
-    found = F.schema_of_variant(value)
-    if isinstance(data_type, T.DoubleType):
-        return found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    if isinstance(data_type, (T.LongType, T.StringType, T.BooleanType)):
-        return found == data_type.simpleString().upper()
-    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
-
-
-def is_mistyped(value: Column, data_type: T.DataType) -> Column:
-    """Whether the value is present, not null and not of the type."""
-    return ~has_type(value, data_type) & value.isNotNull() & ~F.is_variant_null(value)
-
-
-def holds_mistyped(value: Column, data_type: T.DataType) -> Column:
-    """Whether the value, or anything that the type expects within it, is mistyped."""
-    if isinstance(data_type, T.StructType):
-        inner = _any(holds_mistyped(member(value, f.name), f.dataType) for f in data_type)
-        return is_mistyped(value, data_type) | inner
-    if isinstance(data_type, T.ArrayType):
-        inner = F.exists(elements(value), lambda item: holds_mistyped(item, data_type.elementType))
-        return F.coalesce(inner, is_mistyped(value, data_type))
-    return is_mistyped(value, data_type)
-
-
-def holds_unexpected(value: Column, data_type: T.DataType) -> Column:
-    """Whether an object, at any depth that the type describes, has a field the type lacks."""
-    if isinstance(data_type, T.StructType):
-        # Only the names matter, and the empty struct is the cheapest type to read values as.
-        names = F.map_keys(F.try_variant_get(value, "$", "map<string,struct<>>"))
-        own = F.exists(names, lambda name: ~name.isin(data_type.fieldNames()))
-        inner = _any(holds_unexpected(member(value, f.name), f.dataType) for f in data_type)
-        return F.coalesce(own, F.lit(False)) | inner
-    if isinstance(data_type, T.ArrayType):
-        element_type = data_type.elementType
-        inner = F.exists(elements(value), lambda item: holds_unexpected(item, element_type))
-        return F.coalesce(inner, F.lit(False))
-    return F.lit(False)
+    The parser stops after the first value and ignores the rest. If the seal, which is the text's
+    own hash, is found in second place, then nothing else stood behind that value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def read_typed(document: Column, text: Column, schema: T.StructType) -> Column:
-    """The parsed ``text`` as a struct of the schema.
+def unseal(sealed: Column, text: Column, as_type: str) -> Column:
+    """The value of ``parse_sealed`` as a SQL type; null unless the text is exactly one such."""
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", as_type))
 
-    Absent and mistyped values become null, except that a string field takes the JSON text of a
-    mistyped value.
-    """
 
-    def read(value: Column, data_type: T.DataType, path: Column) -> Column:
-        fits = has_type(value, data_type)
-        if isinstance(data_type, T.StructType):
-            return F.when(fits, F.struct(*[read_field(value, f, path) for f in data_type]))
-        if isinstance(data_type, T.ArrayType):
-            items = F.transform(
-                elements(value),
-                lambda item, index: read(
-                    item, data_type.elementType, F.format_string("%s[%d]", path, index)
-                ),
-            )
-            return F.when(fits, items)
-        typed = F.when(fits, value.cast(data_type))
-        if isinstance(data_type, T.StringType):
-            # A variant forgets the order of fields and turns 1.0 into 1, so ask the text.
-            return typed.when(is_mistyped(value, data_type), _text_at(text, path))
-        return typed
-
-    def read_field(value: Column, field: T.StructField, path: Column) -> Column:
-        field_path = F.concat(path, F.lit(_path_step(field.name)))
-        return read(member(value, field.name), field.dataType, field_path).alias(field.name)
-
-    return read(document, schema, F.lit("$"))
+def kind_of(value: Column) -> Column:
+    """A variant's kind: null, boolean, integer (of 64 bits), fraction, string, object or array."""
+    return constant(_KINDS, "map<string,string>")[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
 def skeleton(text: Column) -> Column:
-    """JSON text with its string values emptied and its numbers cut to a few digits.
+    """JSON text with every string value and every run of significant digits replaced by a 1.
 
     Names, nesting, the kind of every value and well-formedness all stay as they were. Lines that
     differ only in their values get equal skeletons, so they can be grouped before being parsed.
     """
-    up_to_string_value = rf'\G(?<kept>(?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-    up_to_digits = rf'\G(?<kept>(?:[^"1-9]++|{_STRING})*+)[1-9][0-9]*+'
-    without_strings = F.regexp_replace(text, up_to_string_value, '${kept}""')
-    return F.regexp_replace(without_strings, up_to_digits, "${kept}1")
-
-
-def skeleton_members(text: Column) -> Column:
-    """The fields of a skeleton object, as a map from name to skeleton value."""
-    return F.from_json(text, "map<string,string>")
-
-
-def skeleton_elements(text: Column) -> Column:
-    """The skeleton values in a skeleton array."""
-    return F.from_json(text, "array<string>")
-
+    unchanged = rf'(?:[^"1-9]++|{_STRING}\s*+:)*+'
+    value = rf'(?=(?<quote>")){_STRING}|[1-9][0-9]*+'
+    return F.regexp_replace(text, rf"\G(?<kept>{unchanged})(?:{value})", "${kept}${quote}1${quote}")
 
-def skeleton_kind(value: Column) -> Column:
-    """The kind of a skeleton value: null, string, object, array, boolean, integer or fraction."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value == "", "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike("[.eE]"), "fraction")
-        .otherwise("integer")
-    )
-
-
-def _text_at(text: Column, path: Column) -> Column:
-    return F.call_function("get_json_object", text, path)
-
-
-def _path_step(name: str) -> str:
-    return f'["{name}"]' if "'" in name else f"['{name}']"
 
+def untyped_layout(data_type: T.DataType) -> str:
+    """The SQL type with the same structs and arrays, but a variant in place of each other type."""
+    if isinstance(data_type, T.StructType):
+        fields = [f"{quoted(field.name)}:{untyped_layout(field.dataType)}" for field in data_type]
+        return f"struct<{','.join(fields)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{untyped_layout(data_type.elementType)}>"
+    if data_type.simpleString() not in _ACCEPTED_KINDS:
+        raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+    return "variant"
+
+
+@dataclass(frozen=True)
+class Slot:
+    """A place in a JSON document where a value of a certain type is expected.
+
+    Attributes:
+        data_type: The expected type.
+        content: What stands there, in the ``untyped_layout`` of that type.
+        text: The whole document as text.
+        sealed: The whole document as ``parse_sealed`` gives it.
+        path: The way from the document to this place, as a JSON path without the ``$``.
+    """
 
-def _any(flags: Iterable[Column]) -> Column:
-    return reduce(operator.or_, flags, F.lit(False))
+    data_type: T.DataType
+    content: Column
+    text: Column
+    sealed: Column
+    path: Column
+
+    @property
+    def is_struct(self) -> bool:
+        """Whether an object is expected."""
+        return isinstance(self.data_type, T.StructType)
+
+    @property
+    def is_array(self) -> bool:
+        """Whether an array is expected."""
+        return isinstance(self.data_type, T.ArrayType)
+
+    def fields(self) -> dict[str, Slot]:
+        """The slots of the expected object, by name."""
+
+        def field_slot(field: T.StructField) -> Slot:
+            step = f'["{field.name}"]' if "'" in field.name else f"['{field.name}']"
+            return self._inner(field.dataType, self.content[field.name], F.lit(step))
+
+        return {field.name: field_slot(field) for field in self.data_type}
+
+    def map_elements(self, function: Callable[[Slot], Column]) -> Column:
+        """Apply a function to the slot of each element; null if there is no array."""
+
+        def element_slot(content: Column, index: Column) -> Slot:
+            return self._inner(self.data_type.elementType, content, F.format_string("[%d]", index))
+
+        return F.transform(self.content, lambda item, index: function(element_slot(item, index)))
+
+    def is_json_null(self) -> Column:
+        """True for a JSON null, false for any other value, and null if the value is absent."""
+        found = self._lookup("variant") if self.is_struct or self.is_array else self.content
+        return F.when(found.isNotNull(), F.is_variant_null(found))
+
+    def is_typed(self) -> Column:
+        """Whether a value of the expected type stands here. An object's fields do not count."""
+        if self.is_struct:
+            return self.content.isNotNull()
+        if self.is_array:
+            return self.content.isNotNull() & ~self._any_element(Slot.is_mistyped)
+        accepted = _ACCEPTED_KINDS[self.data_type.simpleString()]
+        return kind_of(self.content).isin(accepted).eqNullSafe(True)
+
+    def is_mistyped(self) -> Column:
+        """Whether a value stands here that is neither null nor of the expected type."""
+        return ~self.is_typed() & self.is_json_null().eqNullSafe(False)
+
+    def holds_mistyped(self) -> Column:
+        """Whether this value, or any that is expected within it, is mistyped."""
+        return self.is_mistyped() | self._any_inner(Slot.holds_mistyped)
+
+    def holds_unexpected(self) -> Column:
+        """Whether an object here or within has a field that the type does not list."""
+        within = self._any_inner(Slot.holds_unexpected)
+        if not self.is_struct:
+            return within
+        # Only the names matter, and the empty struct is the cheapest type to read values as.
+        names = F.map_keys(self._lookup("map<string,struct<>>"))
+        unexpected = F.array_except(names, constant(self.data_type.names, "array<string>"))
+        return within | (F.array_size(unexpected) > 0).eqNullSafe(True)
+
+    def read(self) -> Column:
+        """The typed value. A mistyped one is null, or its JSON text where a string is expected."""
+        if self.is_struct:
+            value = F.struct(*[slot.read().alias(name) for name, slot in self.fields().items()])
+        elif self.is_array:
+            value = self.map_elements(Slot.read)
+        else:
+            value = self.content.cast(self.data_type.simpleString())
+        typed = F.when(self.is_typed(), value)
+        if not isinstance(self.data_type, T.StringType):
+            return typed
+        # A variant forgets the order of fields and turns 1.0 into 1, so the text is asked.
+        as_text = F.call_function("get_json_object", self.text, F.concat(F.lit("$"), self.path))
+        return typed.when(~self.is_json_null(), as_text)
+
+    def _inner(self, data_type: T.DataType, content: Column, step: Column) -> Slot:
+        return Slot(data_type, content, self.text, self.sealed, F.concat(self.path, step))
+
+    def _lookup(self, as_type: str) -> Column:
+        return F.try_variant_get(self.sealed, F.concat(F.lit("$[0]"), self.path), as_type)
+
+    def _any_element(self, test: Callable[[Slot], Column]) -> Column:
+        return F.array_contains(self.map_elements(test), True).eqNullSafe(True)
+
+    def _any_inner(self, test: Callable[[Slot], Column]) -> Column:
+        if self.is_array:
+            return self._any_element(test)
+        inner = self.fields().values() if self.is_struct else ()
+        return reduce(operator.or_, map(test, inner), F.lit(False))

@@ -36,7 +36,7 @@ def score_quarantine(
     decided = reviews.groupBy(*ORIGIN, (F.col("decision") == "reject").alias("rejected")).count()
     examples = described.join(decided, list(ORIGIN))
     model = fit_trait_model(examples, list(traits), label="rejected", weight="count")
-    return model.score(described, "reject_score").select(*ORIGIN, "reject_score")
+    return described.select(*ORIGIN, model.chance().alias("reject_score"))
 
 
 def _traits(as_of: date) -> dict[str, Column]:

@@ -47,7 +47,7 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def read_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data lines as text columns, taken by position. Missing fields are null."""
-    parsed = data_lines(lines).select(computed_once(fields=split_fields(F.col("line_text"))))
+    parsed = data_lines(lines).select(computed_once(split_fields(F.col("line_text"))).alias("fields"))
     return parsed.select(*[F.get("fields", at).alias(name) for at, name in enumerate(columns)])
 
 
@@ -61,7 +61,7 @@ def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     reason = F.coalesce(*[F.when(found, fault) for found, fault in zip(findings, FAULTS)])
     return (
         data_lines(lines, headers)
-        .select("file_id", "line_no", "line_text", computed_once(reason=reason))
+        .select("file_id", "line_no", "line_text", computed_once(reason).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -102,7 +102,7 @@ def values_changed_by_inference(lines: DataFrame, column_no: int) -> DataFrame:
     field = F.get(split_fields(F.col("line_text")), column_no - 1)
     values = (
         lines.where(~is_blank(F.col("line_text")))
-        .select("file_id", "line_no", computed_once(text=field))
+        .select("file_id", "line_no", computed_once(field).alias("text"))
         .withColumn("number", whole_number(text))
     )
     non_numeric_no = F.when(text.isNotNull() & number.isNull(), F.col("line_no"))

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from rowsieve.functions import json_values as js
 from rowsieve.functions.columns import computed_once, constant
+from rowsieve.functions.json_values import Slot, parse_sealed, unseal, untyped_layout
 from rowsieve.functions.text import is_blank
 from rowsieve.operators.schemas import flatten_schema
 
@@ -22,10 +22,9 @@ UNPARSABLE = "unparsable"
 
 # How a field can stand in an object.
 FIELD_STATES = ("absent", "null", "mistyped", "typed")
-_STATE_ENTRIES = "array<struct<field_path:string, state:string>>"
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, *columns: str) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, *columns: str) -> DataFrame:
     """Parse ``line_text`` once and add the named columns. This also works on streams.
 
     * ``record``: the line as a struct of the schema; null if it is no record.
@@ -33,71 +32,85 @@ def parse_lines(lines: DataFrame, schema: T.StructType, *columns: str) -> DataFr
       ``loaded``.
     * ``conforms``: whether it is a record with no mistyped value and no unexpected field.
     """
-    text, document = F.col("line_text"), F.col("_document")
+    parsed, document = _with_document(lines, schema)
     builders = {
-        "record": lambda: js.read_typed(document, text, schema),
+        "record": document.read,
         "outcome": lambda: (
-            F.when(document.isNull(), UNPARSABLE)
-            .when(js.holds_mistyped(document, schema), MISTYPED)
+            F.when(~document.is_typed(), UNPARSABLE)
+            .when(document.holds_mistyped(), MISTYPED)
             .otherwise(LOADED)
         ),
-        "conforms": lambda: ~(
-            document.isNull()
-            | js.holds_mistyped(document, schema)
-            | js.holds_unexpected(document, schema)
+        "conforms": lambda: (
+            document.is_typed() & ~document.holds_mistyped() & ~document.holds_unexpected()
         ),
     }
-    return (
-        lines.where(~is_blank(text))
-        .select("*", computed_once(_document=js.parse_object(text)))
-        .select(*lines.columns, computed_once(**{name: builders[name]() for name in columns}))
-    )
+    added = [computed_once(builders[name]()).alias(name) for name in columns]
+    return parsed.select(*lines.columns, *added)
 
 
-def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def read_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """The records among the lines, as a table of the schema."""
     parsed = parse_lines(lines.select("line_text"), schema, "record")
     return parsed.where(F.col("record").isNotNull()).select("record.*")
 
 
-def count_field_states(lines: DataFrame, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+def count_field_states(lines: DataFrame, schema: StructType, by: Sequence[str]) -> DataFrame:
     """How often each expected field is absent, null, mistyped or typed, as ``n_<state>``.
 
     One row per ``field_path`` for each group that has a record. A nested field is counted over
     the objects found in its parent's place, whatever else the parent holds.
     """
-    document = F.col("_document")
-    records = lines.select(*by, computed_once(_document=js.parse_object(F.col("line_text"))))
-    # Entries without a state give nested fields their row even where no object holds them.
-    nested = [{"field_path": field.path} for field in flatten_schema(schema) if field.depth > 1]
-    entries = F.concat(_field_states(document, schema, ""), constant(nested, _STATE_ENTRIES))
+    parsed, document = _with_document(lines, schema)
+    paths = [field.path for field in flatten_schema(schema)]
+    # Most records of a group are alike in their states, so they are counted before being unfolded.
+    patterns = (
+        parsed.where(document.is_typed())
+        .groupBy(*by, _state_codes(document, paths, "").alias("codes"))
+        .count()
+    )
+
+    def total(state: int) -> Column:
+        others = F.array_remove("codes", F.col("path_no") * len(FIELD_STATES) + state)
+        return F.sum((F.size("codes") - F.size(others)) * F.col("count"))
+
+    every_path = F.posexplode(constant(paths, "array<string>")).alias("path_no", "field_path")
     return (
-        records.where(document.isNotNull())
-        .select(*by, F.inline(entries))
+        patterns.select("*", every_path)
         .groupBy(*by, "field_path")
-        .agg(*[F.count_if(F.col("state") == state).alias(f"n_{state}") for state in FIELD_STATES])
+        .agg(*[total(state).alias(f"n_{name}") for state, name in enumerate(FIELD_STATES)])
+    )
+
+
+def _with_document(lines: DataFrame, schema: StructType) -> tuple[DataFrame, Slot]:
+    """The non-blank lines with their parsed text, and the slot in which each record is expected."""
+    text, sealed = F.col("line_text"), F.col("_sealed")
+    parsed = (
+        lines.where(~is_blank(text))
+        .withColumn("_sealed", computed_once(parse_sealed(text)))
+        .withColumn("_content", computed_once(unseal(sealed, text, untyped_layout(schema))))
     )
+    return parsed, Slot(schema, F.col("_content"), text, sealed, F.lit(""))
 
 
-def _field_states(value: Column, data_type: T.DataType, prefix: str) -> Column:
-    """An entry for each expected field of each object found in the value."""
-    if isinstance(data_type, T.ArrayType):
-        element_type = data_type.elementType
-        inner = F.transform(js.elements(value), lambda e: _field_states(e, element_type, prefix))
-        return F.coalesce(F.flatten(inner), F.array())
-    if not isinstance(data_type, T.StructType):
-        return F.array().cast(_STATE_ENTRIES)
+def _state_codes(slot: Slot, paths: list[str], prefix: str) -> Column:
+    """One number for each expected field of each object in the slot; it tells path and state."""
+    if slot.is_array:
+        codes = F.flatten(slot.map_elements(lambda item: _state_codes(item, paths, prefix)))
+        return F.coalesce(codes, F.array())
+    if not slot.is_struct:
+        return F.array()
 
     own, inner = [], []
-    for field in data_type:
-        member, path = js.member(value, field.name), prefix + field.name
-        state = (
-            F.when(member.isNull(), "absent")
-            .when(js.has_type(member, field.dataType), "typed")
-            .when(F.is_variant_null(member), "null")
-            .otherwise("mistyped")
+    for name, field in slot.fields().items():
+        first_code = paths.index(prefix + name) * len(FIELD_STATES)
+        code = {state: first_code + offset for offset, state in enumerate(FIELD_STATES)}
+        is_null = field.is_json_null()
+        own.append(
+            F.when(field.is_typed(), code["typed"])
+            .when(is_null, code["null"])
+            .when(~is_null, code["mistyped"])
+            .otherwise(code["absent"])
         )
-        own.append(F.struct(F.lit(path).alias("field_path"), state.alias("state")))
-        if isinstance(field.dataType, (T.ArrayType, T.StructType)):
-            inner.append(_field_states(member, field.dataType, f"{path}."))
-    return F.when(js.is_object(value), F.concat(F.array(*own), *inner)).otherwise(F.array())
+        if any(path.startswith(f"{prefix}{name}.") for path in paths):
+            inner.append(_state_codes(field, paths, f"{prefix}{name}."))
+    return F.when(slot.is_typed(), F.concat(F.array(*own), *inner)).otherwise(F.array())

@@ -6,16 +6,17 @@ number of different shapes and not with the number of lines.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions import json_values as js
 from rowsieve.functions.columns import computed_once, constant
+from rowsieve.functions.json_values import kind_of, parse_sealed, skeleton, unseal
 from rowsieve.functions.text import is_blank
-from rowsieve.operators.joins import checkpoint_measured, join_lookup
+from rowsieve.operators.joins import Measured, join_lookup, total_bytes
 from rowsieve.sources.scratch import checkpoint, checkpoint_observed
 
 # A place within a document is an array of steps: a dot and a name lead into an object, and this
@@ -23,6 +24,9 @@ from rowsieve.sources.scratch import checkpoint, checkpoint_observed
 _ELEMENT = "[]"
 _LEVELS_PER_PASS = 4
 
+# The kinds that a non-null value can have. Numbers come first, so nothing else ranks between them.
+_RANKED_KINDS = ["integer", "fraction", "boolean", "string", "object", "array"]
+
 # The type of a place, by the kind of value that it holds. Mixed kinds can only be kept as text.
 _TYPE_OF_KIND = {
     "integer": "bigint",
@@ -45,16 +49,18 @@ def infer_fields(lines: DataFrame, corrupt_field: str | None = None) -> DataFram
     Lines that are no JSON object are ignored or, if ``corrupt_field`` is given, add a string field
     of that name, as in Spark's own JSON reader.
     """
-    text = F.col("line_text")
-    shapes = lines.where(~is_blank(text)).select("file_id", js.skeleton(text).alias("line_text"))
-    fallback = f'{{"{corrupt_field}":""}}' if corrupt_field else "{}"
-    documents = shapes.distinct().select(
-        "file_id",
-        F.array().cast("array<string>").alias("steps"),
-        F.lit("object").alias("kind"),
-        F.when(js.parse_object(text).isNotNull(), text).otherwise(fallback).alias("unopened"),
+    text, shape = F.col("line_text"), F.col("shape")
+    shape_id = F.unhex(F.md5(shape)).alias("shape_id")
+    file_shapes = checkpoint(
+        lines.where(~is_blank(text)).select("file_id", skeleton(text).alias("shape")).distinct()
     )
-    places = _drop_below_mixed(checkpoint(_merge_kinds(_walk(documents))))
+    is_object = unseal(parse_sealed(shape), shape, "struct<>").isNotNull()
+    stand_in = json.dumps({corrupt_field: ""} if corrupt_field else {})
+    document = F.parse_json(F.when(is_object, shape).otherwise(stand_in))
+    documents = file_shapes.select(shape).distinct().select(shape_id, document.alias("unopened"))
+
+    values = join_lookup(file_shapes.select("file_id", shape_id), _walk(documents), ["shape_id"])
+    places = _drop_below_mixed(_merge_kinds(values))
 
     # Below a field that holds arrays, the innermost element stands for the field.
     steps = F.col("steps")
@@ -90,18 +96,18 @@ def count_value_kinds(
     shape, members = F.col("shape"), F.col("members")
     wanted = constant(dict(expected), "map<string,string>")
     present = F.transform(
-        F.map_entries(members), lambda pair: entry(pair["key"], js.skeleton_kind(pair["value"]))
+        F.map_entries(members), lambda pair: entry(pair["key"], kind_of(pair["value"]))
     )
     absent = F.transform(
         F.array_except(F.map_keys(wanted), F.map_keys(members)),
         lambda name: entry(name, F.lit("absent")),
     )
     unparsable = F.array(entry(F.lit(None), F.lit("unparsable")))
-    parsed = F.when(js.parse_object(shape).isNotNull(), js.skeleton_members(shape))
+    parsed = unseal(parse_sealed(shape), shape, "map<string,variant>")
     return (
-        rows.groupBy(by, js.skeleton(F.col(column)).alias("shape"))
+        rows.groupBy(by, skeleton(F.col(column)).alias("shape"))
         .count()
-        .select(by, "count", computed_once(members=parsed))
+        .withColumn("members", computed_once(parsed))
         .select(by, "count", F.inline(F.coalesce(F.concat(present, absent), unparsable)))
         .groupBy(by, "field_name", "value_kind")
         .agg(F.sum("count").alias("n_rows"))
@@ -109,69 +115,76 @@ def count_value_kinds(
     )
 
 
-def _walk(values: DataFrame) -> DataFrame:
-    """The ``steps`` and ``kind`` of every value within the given ones, at any depth."""
-    is_unopened = F.col("unopened").isNotNull()
-    passes = []
+def _walk(documents: DataFrame) -> Measured:
+    """The ``steps`` and ``kind`` of every value in the ``unopened`` documents, at any depth."""
+    values = documents.withColumns(
+        {"steps": F.array().cast("array<string>"), "kind": F.lit("object")}
+    )
+    is_unopened, next_level = F.col("unopened").isNotNull(), _next_level()
+    passes, n_rows, n_bytes = [], 0, 0
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            values = _open_one_level(values)
-        values, seen = checkpoint_observed(values.distinct(), n_unopened=F.count_if(is_unopened))
-        passes.append(values)
+            values = values.select("shape_id", next_level)
+        values, seen = checkpoint_observed(
+            values,
+            n_unopened=F.count_if(is_unopened),
+            n_rows=F.count("*"),
+            n_bytes=total_bytes(values),
+        )
+        passes.append(values.drop("unopened"))
+        n_rows, n_bytes = n_rows + seen["n_rows"], n_bytes + seen["n_bytes"]
         if not seen["n_unopened"]:
-            return reduce(DataFrame.union, passes)
+            return Measured(reduce(DataFrame.union, passes).distinct(), n_rows, n_bytes)
         values = values.where(is_unopened)
 
 
-def _open_one_level(values: DataFrame) -> DataFrame:
-    """Keep every value, and add what each ``unopened`` object or array holds."""
-    steps, kind, unopened = F.col("steps"), F.col("kind"), F.col("unopened")
+def _next_level() -> Column:
+    """A generator that keeps a value and adds what it holds, if it is still ``unopened``."""
+    steps, unopened = F.col("steps"), F.col("unopened")
 
     def inner(step: Column, value: Column) -> Column:
-        holds_more = value.startswith("{") | value.startswith("[")
+        kind = kind_of(value)
         return F.struct(
             F.array_append(steps, step).alias("steps"),
-            js.skeleton_kind(value).alias("kind"),
-            F.when(holds_more, value).alias("unopened"),
+            kind.alias("kind"),
+            F.when(kind.isin("object", "array"), value).alias("unopened"),
         )
 
     members = F.transform(
-        F.map_entries(js.skeleton_members(unopened)),
+        F.map_entries(F.try_variant_get(unopened, "$", "map<string,variant>")),
         lambda pair: inner(F.concat(F.lit("."), pair["key"]), pair["value"]),
     )
     # The added null gives even an empty array an element, and so an element type.
     elements = F.transform(
-        F.array_union(js.skeleton_elements(unopened), F.array(F.lit(None))),
+        F.array_append(
+            F.try_variant_get(unopened, "$", "array<variant>"), F.parse_json(F.lit("null"))
+        ),
         lambda value: inner(F.lit(_ELEMENT), value),
     )
-    content = F.when(kind == "object", members).when(kind == "array", elements)
-    itself = F.struct(steps, kind, F.lit(None).cast("string").alias("unopened"))
-    opened = F.concat(F.array(itself), F.coalesce(content, F.array()))
-    return values.select("file_id", F.inline(opened))
+    itself = F.struct(steps, "kind", F.lit(None).cast("variant").alias("unopened"))
+    return F.inline(F.concat(F.array(itself), F.coalesce(members, elements, F.array())))
 
 
 def _merge_kinds(values: DataFrame) -> DataFrame:
     """One row per file and place, with the ``kind`` that covers all values seen there."""
-    kinds = F.col("kinds")
+    kinds = constant(_RANKED_KINDS, "array<string>")
+    rank = F.when(F.col("kind") != "null", F.array_position(kinds, F.col("kind")).cast("int") - 1)
+    lowest, highest = F.min(rank), F.max(rank)
     merged = (
-        F.when(F.size(kinds) == 0, "null")
-        .when((F.size(kinds) == 1) | (kinds == F.lit(["fraction", "integer"])), kinds[0])
+        F.when(highest.isNull(), "null")
+        .when((lowest == highest) | (highest == _RANKED_KINDS.index("fraction")), kinds[highest])
         .otherwise("mixed")
     )
-    return (
-        values.groupBy("file_id", "steps")
-        .agg(F.sort_array(F.collect_set(F.nullif("kind", F.lit("null")))).alias("kinds"))
-        .select("file_id", "steps", merged.alias("kind"))
-    )
+    return values.groupBy("file_id", "steps").agg(merged.alias("kind"))
 
 
 def _drop_below_mixed(places: DataFrame) -> DataFrame:
     """Remove the places that lie within a place of mixed kinds."""
-    mixed = checkpoint_measured(
-        places.where(F.col("kind") == "mixed").select("file_id", F.col("steps").alias("outer"))
-    )
-    if not mixed.n_rows:
+    is_mixed = F.col("kind") == "mixed"
+    places, seen = checkpoint_observed(places, n_mixed=F.count_if(is_mixed))
+    if not seen["n_mixed"]:
         return places
+    mixed = places.where(is_mixed).select("file_id", F.col("steps").alias("outer"))
     outer_places = F.transform("steps", lambda _, length: F.slice("steps", 1, length))
     enclosed = places.withColumn("outer", F.explode(outer_places))
     hidden = join_lookup(enclosed, mixed, ["file_id", "outer"], "semi")

@@ -121,7 +121,7 @@ def _jump(still_open: Measured, everyone: DataFrame, trail: str | None) -> DataF
     handed_down = ["root", "links", "_arrived", *([trail] if trail else [])]
     ancestors = everyone.select(F.col("node").alias("root"), F.struct(*handed_down).alias("_up"))
     if still_open.is_small:
-        paired = F.broadcast(still_open.rows).join(ancestors, "root")
+        paired = F.broadcast(still_open.rows).join(ancestors, "root").hint("rebalance")
     else:
         paired = join_lookup(still_open.rows, ancestors, ["root"], "inner")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import computed_once
 from rowsieve.operators.joins import checkpoint_measured, hot_keys, join_lookup, join_sliced
 from rowsieve.sources.scratch import checkpoint
 
@@ -84,7 +83,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
     pieces = texts.withColumn(
         "start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_PIECE)))
-    ).select("text_id", computed_once(full=cut(_PIECE), short=cut(_PIECE - 1)))
+    ).select("text_id", cut(_PIECE).alias("full"), cut(_PIECE - 1).alias("short"))
 
     piece, deleted = F.col("full.piece"), F.col("deleted")
     signature = F.when(

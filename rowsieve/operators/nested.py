@@ -205,7 +205,7 @@ def prune_children(records: DataFrame, nesting: Nesting) -> DataFrame:
         )
 
     described = _with_child_outcomes(records, nesting).select(
-        *records.columns, computed_once(_described=F.transform(nesting.children, describe))
+        *records.columns, computed_once(F.transform(nesting.children, describe)).alias("_described")
     )
     kept = F.filter("_described", lambda entry: entry["failed_rules"] == "")
     removed = F.filter("_described", lambda entry: entry["failed_rules"] != "")
@@ -254,8 +254,8 @@ def _with_child_outcomes(records: DataFrame, nesting: Nesting) -> DataFrame:
 
     counts = _occurrences(F.col(nesting.children)[nesting.child_key])
     outcomes = F.expr(f"transform({quoted(nesting.children)}, (_child, _index) -> {per_child})")
-    counted = records.select("*", computed_once(_counts=counts))
-    return counted.select("*", computed_once(_outcomes=outcomes))
+    counted = records.withColumn("_counts", computed_once(counts))
+    return counted.withColumn("_outcomes", computed_once(outcomes))
 
 
 def _occurrences(values: Column) -> Column:

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import constant
 from rowsieve.sources.scratch import checkpoint
 
-_N_FEATURES = 4096
-_REGULARIZATION = 0.002
+_REGULARIZATION = 0.001
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class TraitModel:
-    """What ``fit_trait_model`` learned."""
+    """Log odds: the ``intercept`` plus, for each trait, the weight of the row's value."""
 
-    encoder: FeatureHasher
-    regression: LogisticRegressionModel
+    intercept: float
+    weights: Mapping[str, dict[str, float]]
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the estimated chance of the outcome as a column."""
-        encoded = self.encoder.transform(rows)
-        chance = vector_to_array(F.col("probability"))[1]
-        return self.regression.transform(encoded).select(*rows.columns, chance.alias(name))
+    def chance(self) -> Column:
+        """The estimated chance of the outcome. A value that was never seen adds nothing."""
+        log_odds = F.lit(self.intercept)
+        for trait, by_value in self.weights.items():
+            log_odds += F.zeroifnull(constant(by_value, "map<string,double>")[F.col(trait)])
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_trait_model(
@@ -41,13 +42,28 @@ def fit_trait_model(
     run in one sorted partition, so sums keep their order and the model is exactly repeatable.
     """
     summary = examples.groupBy(*traits, F.col(label).cast("double").alias("label")).agg(
-        F.sum(weight).alias("count")
+        F.sum(weight).alias("weight")
     )
     # One imagined example of each outcome keeps the model defined before both have been seen.
-    prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS count")
-    weighted = summary.unionByName(prior, allowMissingColumns=True)
+    prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS weight")
+    weighted = summary.unionByName(prior, allowMissingColumns=True).fillna("", list(traits))
     in_order = checkpoint(weighted.repartition(1).sortWithinPartitions(*traits, "label"))
 
-    encoder = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_N_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, standardization=False)
-    return TraitModel(encoder, learner.fit(encoder.transform(in_order)))
+    vocabularies = in_order.agg(*[F.sort_array(F.collect_set(trait)) for trait in traits]).first()
+    one_hot = F.concat(*map(_indicators, traits, vocabularies))
+    learner = LogisticRegression(
+        weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE, standardization=False
+    )
+    fitted = learner.fit(in_order.withColumn("features", array_to_vector(one_hot)))
+
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    weights = {
+        trait: {value: next(coefficients) for value in values}
+        for trait, values in zip(traits, vocabularies)
+    }
+    return TraitModel(fitted.intercept, weights)
+
+
+def _indicators(trait: str, values: list[str]) -> Column:
+    vocabulary = constant(values, "array<string>")
+    return F.transform(vocabulary, lambda value: (value == F.col(trait)).cast("double"))

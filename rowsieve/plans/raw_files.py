@@ -26,7 +26,7 @@ from rowsieve.plans.common import REPORTING_DAY, senders
 from rowsieve.rules import INVALID, VALID
 from rowsieve.sources.files import read_csv_export
 from rowsieve.sources.scratch import scratch_folder
-from rowsieve.sources.tables import ORIGIN, read_table
+from rowsieve.sources.tables import ORIGIN, read_line_table, read_table
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def csv_export_roundtrip(
 
 def json_typed_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load employee JSON into a typed table, and say for each line what became of it."""
-    lines = read_table(spark, data_dir, "employee_json_lines")
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
     tables = load_json_lines(lines, EMPLOYEE_SCHEMA, output or scratch_folder(spark, "json-load"))
     loaded = tables["records"].select(
         *ORIGIN,
@@ -101,7 +101,7 @@ def json_typed_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def json_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and expected field, how many JSON values are absent, null, mistyped or typed."""
-    lines = read_table(spark, data_dir, "employee_json_lines")
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
     return (
         count_field_states(lines, EMPLOYEE_SCHEMA, ["file_id"])
         .join(senders(spark, data_dir), "file_id", "left")
@@ -112,6 +112,6 @@ def json_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_nested_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the employee JSON files that fit the schema, and count their records by status."""
-    lines = read_table(spark, data_dir, "employee_json_lines")
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
     folder = output or scratch_folder(spark, "gated-ingest")
     return ingest_gated(lines, EMPLOYEE_SCHEMA, EMPLOYEE_NESTING, folder)

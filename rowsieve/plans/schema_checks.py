@@ -16,12 +16,12 @@ from rowsieve.operators.schemas import (
     number_fields,
     schema_drift,
 )
-from rowsieve.sources.tables import read_table
+from rowsieve.sources.tables import read_line_table, read_table
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full nested schema of every JSON file, flattened into an audit table."""
-    fields = infer_fields(read_table(spark, data_dir, "employee_json_lines"))
+    fields = infer_fields(read_line_table(spark, data_dir, "employee_json_lines"))
     numbered = number_fields(fields.select("file_id", "sort_key", "field_path", "field_type"))
     return numbered.select("file_id", "field_no", "field_path", "field_type")
 
@@ -30,7 +30,7 @@ def json_schema_gate(
     spark: SparkSession, data_dir: str, expected: StructType = EMPLOYEE_SCHEMA
 ) -> DataFrame:
     """Whether each JSON file's inferred schema is the expected one, or else what differs first."""
-    gated = gate_json_files(read_table(spark, data_dir, "employee_json_lines"), expected)
+    gated = gate_json_files(read_line_table(spark, data_dir, "employee_json_lines"), expected)
     return gated.select("file_id", (F.col("finding") == "match").alias("passed"), "message")
 
 

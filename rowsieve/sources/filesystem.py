@@ -26,6 +26,11 @@ class Location:
         """Whether a plain file is there."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in all files that the path or pattern covers."""
+        entries = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
     def require_absent(self) -> None:
         """Refuse to go on if writing here would replace something."""
         if self.exists():

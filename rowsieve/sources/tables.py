@@ -10,6 +10,9 @@ from rowsieve.sources.filesystem import Location
 # loader retry.
 ORIGIN = ("file_id", "line_no")
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_PER_CORE = 16 * 1024 * 1024
+
 _LINES = "file_id bigint, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -44,6 +47,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw text lines, spread over all cores because parsing them is costly."""
+    return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows out over all cores if their files are too small to be split among them.
+
+    Anything larger is left as it is, so no big input is ever shuffled for this.
+    """
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    n_bytes = Location(spark, path).size()
+    if not _BYTES_WORTH_A_TASK < n_bytes < n_cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(n_cores, n_bytes // _BYTES_WORTH_A_TASK + 1))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
