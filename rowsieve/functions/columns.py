@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import operator
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names."""
     return [column.alias(name) for name, column in columns.items()]
@@ -45,12 +49,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def all_of(conditions: Sequence[Column]) -> Column:
+    """Three-valued AND, as a balanced tree so that thousands of conditions fit on the stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(True)
+    middle = len(conditions) // 2
+    return all_of(conditions[:middle]) & all_of(conditions[middle:])
+
+
 def has_key(keys: Iterable[str]) -> Column:
     """Whether none of the key columns is null."""
-    return reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
+    return all_of([F.col(key).isNotNull() for key in keys])
 
 
 def all_hold(outcome: Column) -> Column:
     """Aggregate by three-valued AND: false if any is false, else null if any is null."""
     worst = F.min(F.coalesce(outcome.cast("int") * 2, F.lit(1)))
     return F.when(worst != 1, worst == 2)
+
+
+def rows_where(condition: Column) -> Column:
+    """``count_if`` for rows that have already been counted into a column ``count``."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

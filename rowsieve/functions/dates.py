@@ -39,6 +39,11 @@ def real_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text))
 
 
+def real_date_sql(text: str) -> str:
+    """``real_date`` of a SQL expression, as SQL."""
+    return f"(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN try_to_date({text}) END)"
+
+
 def to_iso_layout(text: Column) -> Column:
     """Rewrite a real day-first or undelimited date as ``yyyy-MM-dd``; keep any other text."""
     rewritten = text
@@ -62,7 +67,7 @@ def pin_dates(condition: str, today: date, text_columns: Iterable[str]) -> str:
             return f"DATE '{today.isoformat()}'"
         column = match["parsed"] or match["compared"]
         if column and column.strip("`").lower() in texts:
-            return f"CASE WHEN {column} RLIKE r'{ISO_DATE}' THEN try_to_date({column}) END"
+            return real_date_sql(column)
         return match[0]
 
     return _DATE_USES.sub(rewrite, condition)

@@ -38,7 +38,9 @@ _ACCEPTED_KINDS = {
     "string": ["string"],
 }
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = f'"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"'
 
 
 def parse_sealed(text: Column) -> Column:
@@ -68,9 +70,10 @@ def skeleton(text: Column) -> Column:
     Names, nesting, the kind of every value and well-formedness all stay as they were. Lines that
     differ only in their values get equal skeletons, so they can be grouped before being parsed.
     """
-    unchanged = rf'(?:[^"1-9]++|{_STRING}\s*+:)*+'
-    value = rf'(?=(?<quote>")){_STRING}|[1-9][0-9]*+'
-    return F.regexp_replace(text, rf"\G(?<kept>{unchanged})(?:{value})", "${kept}${quote}1${quote}")
+    unchanged = rf'[^"1-9]*+(?:{_STRING}\s*+:[^"1-9]*+)*+'
+    # The second group holds a quote only if the value is a string.
+    value = rf'(?=(")){_STRING}|[1-9][0-9]*+'
+    return F.regexp_replace(text, rf"\G({unchanged})(?:{value})", r"$1$2\1$2")
 
 
 def untyped_layout(data_type: T.DataType) -> str:

@@ -38,7 +38,7 @@ def split_csv_files(
     """Read CSV files with headers and write their valid and invalid rows to two CSV folders.
 
     Args:
-        input_path: A file, folder or pattern; ``schema`` and ``infer_types`` are as in ``read_csv``.
+        input_path: A file, folder or pattern, read by ``read_csv`` with its two options.
         valid_path: New folder for the rows that meet all conditions.
         invalid_path: New folder for the rows that break one, with an ``error`` column.
         conditions: The rules as SQL texts.
@@ -47,7 +47,7 @@ def split_csv_files(
         unknown_path: New folder for the rows that are neither. Without it they are only counted.
     """
     rows = read_csv(spark, input_path, schema, infer_types)
-    rules = _for_rows(RuleSet.from_sql(conditions, messages), rows, as_of)
+    rules = RuleSet.from_sql(conditions, messages).for_table(rows, as_of)
     return export_split(rows, rules, valid_path, invalid_path, unknown_path)
 
 
@@ -66,7 +66,8 @@ def export_split(
     spark = rows.sparkSession
     parts = split(rows, rules, error_column)
     counted, observation = observe_counts(rows, rules.status())
-    outputs = [(split(counted, rules, error_column).invalid, invalid_path), (parts.valid, valid_path)]
+    invalid_while_counting = split(counted, rules, error_column).invalid
+    outputs = [(parts.valid, valid_path), (invalid_while_counting, invalid_path)]
     if unknown_path:
         outputs.append((parts.unknown, unknown_path))
     for _, path in outputs:
@@ -90,7 +91,7 @@ def check_csv_files(
     """Score a check on CSV files with headers, and write the tables ``results`` and ``metrics``."""
     Location(spark, output_path).require_absent()
     rows = read_csv(spark, input_path, schema, infer_types)
-    outcome = verify(rows, Check(check.name, _for_rows(check.rules, rows, as_of)))
+    outcome = verify(rows, Check(check.name, check.rules.for_table(rows, as_of)))
     write_output(output_path, {"results": outcome.results(), "metrics": outcome.metrics()})
     log.info("%s", outcome.report())
     return outcome
@@ -114,10 +115,3 @@ def audit_csv_structure(lines: DataFrame, output_path: str) -> DataFrame:
         .fillna(0, list(FAULTS))
         .select("file_id", "header_text", "blank_lines", *FAULTS, sound_lines.alias("sound_lines"))
     )
-
-
-def _for_rows(rules: RuleSet, rows: DataFrame, as_of: date | None) -> RuleSet:
-    """Fix the day once, so that a job that runs past midnight still judges all rows alike."""
-    text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
-    today = as_of or rows.sparkSession.sql("SELECT current_date()").first()[0]
-    return rules.as_of(today, text_columns)

@@ -22,7 +22,7 @@ from rowsieve.operators.nested import (
 from rowsieve.operators.schemas import gate_schemas
 from rowsieve.operators.split import Counts, status_counts
 from rowsieve.rules import INVALID, VALID
-from rowsieve.sources.files import read_lines
+from rowsieve.sources.files import read_json, read_lines
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Output, write_output
 from rowsieve.sources.scratch import checkpoint, checkpoint_observed, scratch_table
@@ -36,7 +36,7 @@ CORRUPT_FIELD = "_corrupt_record"
 
 @dataclass(frozen=True)
 class NestedSplit:
-    """What ``validate_json_files`` wrote, and how children and headers fared."""
+    """What ``split_records`` wrote, and how children and headers fared."""
 
     records: DataFrame
     children: Counts
@@ -54,19 +54,35 @@ class NestedSplit:
 
 
 def validate_json_files(
-    spark: SparkSession, input_path: str, output_path: str, schema: StructType, nesting: Nesting
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    nesting: Nesting,
+    schema: StructType | None = None,
 ) -> NestedSplit:
-    """Validate nested JSON-lines files, and write the table ``records`` partitioned by status.
+    """Read nested JSON-lines files and split their records as ``split_records`` does.
+
+    With a ``schema``, mistyped values read as null and lines that are no record are skipped.
+    Without one, it is inferred from all files together.
+    """
+    Location(spark, output_path).require_absent()
+    if schema is None:
+        records = read_json(spark, input_path)
+    else:
+        records = read_records(read_lines(spark, input_path), schema)
+    return split_records(scratch_table(records), nesting, output_path)
+
+
+def split_records(records: DataFrame, nesting: Nesting, output_path: str) -> NestedSplit:
+    """Validate nested records, and write them as the table ``records`` partitioned by status.
 
     A record's ``error`` is its header's error, a space, and the distinct errors of all children
     under its key. Equal records are written once. Only decided cases are written: a record whose
     header is unknown, or whose key has no child with a key and a verdict, is in neither set.
     ``judge_records`` is the variant that keeps them.
     """
-    Location(spark, output_path).require_absent()
+    Location(records.sparkSession, output_path).require_absent()
     key = nesting.parent_key
-    records = scratch_table(read_records(read_lines(spark, input_path), schema))
-
     children = explode_children(records, nesting.children, [key]).dropna(subset=nesting.keys)
     per_key, child_counts = checkpoint_observed(
         records.groupBy(key).count().join(roll_up_errors(children, nesting), key, "left"),

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
+from rowsieve.operators.rule_stats import count_lines_by_file
 from rowsieve.operators.split import annotate
 from rowsieve.rules import VALID, RuleSet
 from rowsieve.sources.store import Store
-from rowsieve.sources.tables import ORIGIN
 
 PUBLISHED = "published"
 HELD = "held"
@@ -29,11 +29,8 @@ def decide_files(
     rows: DataFrame, register: DataFrame, rules: RuleSet, min_percent: int
 ) -> DataFrame:
     """One row per file with ``n_rows``, ``n_valid`` and its ``decision``; retries count once."""
-    counts = (
-        rows.select(*ORIGIN, rules.all_true().alias("is_valid"))
-        .distinct()
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_valid").alias("n_valid"))
+    counts = count_lines_by_file(rows, rules).selectExpr(
+        "file_id", "n_valid + n_invalid + n_unknown AS n_rows", "n_valid"
     )
     replaced = (
         register.where(F.col("replaces_file_id") != F.col("file_id"))

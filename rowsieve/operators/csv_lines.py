@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import computed_once
 from rowsieve.functions.csv_fields import has_open_quote, split_fields, strip_byte_order_mark
 from rowsieve.functions.dates import real_date
-from rowsieve.functions.text import is_blank, whole_number
+from rowsieve.functions.text import ascii_lower, is_blank, whole_number
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 
 # What can be wrong with a data line, in the order in which it is looked for.
@@ -47,8 +47,22 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def read_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data lines as text columns, taken by position. Missing fields are null."""
-    parsed = data_lines(lines).select(computed_once(split_fields(F.col("line_text"))).alias("fields"))
-    return parsed.select(*[F.get("fields", at).alias(name) for at, name in enumerate(columns)])
+    parsed = _with_fields(data_lines(lines))
+    return parsed.select(*[F.get("_fields", at).alias(name) for at, name in enumerate(columns)])
+
+
+def read_rows_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data lines with their origin, each column taken from where the file's header puts it.
+
+    Names match without regard to ASCII case. A column that a header lacks is null in that file.
+    """
+    names = split_fields(ascii_lower(F.col("header_text")))
+    places = F.array(*[F.array_position(names, ascii_lower(F.lit(name))) - 1 for name in columns])
+    headers = describe_files(lines).select(
+        "file_id", "header_no", places.cast("array<int>").alias("_places")
+    )
+    values = [F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns)]
+    return _with_fields(data_lines(lines, headers)).select("file_id", "line_no", *values)
 
 
 def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -119,6 +133,10 @@ def values_changed_by_inference(lines: DataFrame, column_no: int) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", computed_once(split_fields(F.col("line_text"))))
+
+
 def _fitting_types(value: Column) -> Column:
     """The set of types that can hold the value, as ``_TYPE_BITS``."""
     bits, number = _TYPE_BITS, whole_number(value)

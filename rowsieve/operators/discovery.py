@@ -1,19 +1,27 @@
-"""Discovery of rules that nearly always hold between two columns."""
+"""Discovery of rules that nearly always hold between two columns.
+
+The cluster counts over all rows. What comes back to be worded as SQL is a few counters and a
+bounded list of exceptions for each pair of columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import constant, named, stack
+from rowsieve.functions.columns import quoted, sql_text, stack
 from rowsieve.operators.keys import top_rows
-from rowsieve.sources.scratch import checkpoint, scratch_table
+from rowsieve.sources.outputs import run_together
+from rowsieve.sources.scratch import scratch_table
+from rowsieve.sources.tables import literal_table
 
-_PAIR = ["column_a", "column_b"]
+_PROPOSAL_COLUMNS = """kind string, column_a string, column_b string, rule_sql string,
+    n_rows bigint, n_following bigint, n_exceptions int"""
 
 
 @dataclass(frozen=True)
@@ -25,7 +33,8 @@ class Thresholds:
         support: Least number of rows that must speak for a rule or an exception.
         exception_share: An unequal pair of values is a regular exception if it makes up this
             share of the rows of both its values. Slips are rare for the value they distort.
-        max_exceptions: How many exceptions one rule may list; the most frequent are taken.
+        max_exceptions: How many exceptions one rule may list, the most frequent first. Rows of
+            any others count against the rule.
     """
 
     confidence: float = 0.9
@@ -34,13 +43,24 @@ class Thresholds:
     max_exceptions: int = 20
 
 
+@dataclass(frozen=True)
+class _Proposal:
+    kind: str
+    column_a: str
+    column_b: str
+    rule_sql: str
+    n_rows: int
+    n_following: int
+    n_exceptions: int = 0
+
+
 def discover_rules(
     rows: DataFrame, columns: Sequence[str], limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """Propose SQL conditions that nearly all rows meet.
 
     One row per proposal with ``column_a``, ``column_b``, ``rule_sql``, the ``n_rows`` it was
-    judged on, the share of them that follow it as ``confidence``, ``n_exceptions`` and a ``kind``:
+    judged on, ``n_following`` and their share ``confidence``, ``n_exceptions`` and a ``kind``:
 
     * ``equality``: the columns are equal where both are filled, but for regular exceptions.
     * ``presence``: where ``column_a`` is null, so is ``column_b``.
@@ -48,146 +68,152 @@ def discover_rules(
       values. The first row of each value proves nothing and is not counted. These conditions use a
       window, so unlike the others they are for queries and not for a ``RuleSet``.
     """
-    values = scratch_table(_partners_per_value(rows, columns))
-    filled = F.col("a").isNotNull()
-    pairs = checkpoint(
-        values.groupBy(*_PAIR).agg(
-            F.sum(F.when(filled, F.col("n_filled"))).alias("n_both"),
-            F.sum(F.when(filled, F.col("n_equal"))).alias("n_equal"),
-            F.sum(F.when(filled, F.col("n_filled") - 1)).alias("n_repeats"),
-            F.sum(F.when(filled, F.col("n_usual") - 1)).alias("n_agreeing"),
-            F.max(F.when(filled, F.col("n_filled"))).alias("n_commonest"),
-            F.sum(F.when(~filled, F.col("n_all"))).alias("n_null"),
-            F.sum(F.when(~filled, F.col("n_filled"))).alias("n_null_alone"),
-        )
-    )
-    types = dict(rows.select(*columns).dtypes)
-    comparable = [[a, b] for a, b in combinations(columns, 2) if types[a] == types[b]]
-    is_comparable = F.array_contains(constant(comparable, "array<array<string>>"), F.array(*_PAIR))
-    proposals = (
-        _equalities(pairs.where(is_comparable), values, limits)
-        .union(_presences(pairs))
-        .union(_dependencies(pairs, values, limits))
-    )
-    return proposals.where(
-        (F.col("n_rows") >= limits.support) & (F.col("confidence") >= limits.confidence)
-    )
-
-
-def _partners_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ordered pair of columns and value ``a`` of the first, what the second one holds."""
-    a, b, n = F.col("a"), F.col("b"), F.col("count")
-    value_pairs = stack(
-        {
-            "column_a": F.lit(first),
-            "column_b": F.lit(second),
-            "a": F.col(first).cast("string"),
-            "b": F.col(second).cast("string"),
-        }
-        for first, second in combinations(columns, 2)
-    )
-    counts = rows.select(value_pairs).groupBy(*_PAIR, "a", "b").count()
-    return (
-        _in_both_directions(counts)
-        .groupBy(*_PAIR, "a")
-        .agg(
-            F.sum(n).alias("n_all"),
-            F.sum(F.when(b.isNotNull(), n)).alias("n_filled"),
-            F.max(F.when(b.isNotNull(), n)).alias("n_usual"),
-            F.sum(F.when(a == b, n).otherwise(0)).alias("n_equal"),
-            F.max(F.when(a != b, F.struct(n, b))).alias("commonest_unequal"),
-        )
+    if len(columns) < 2:
+        raise ValueError("rules between columns need at least two of them")
+    table = scratch_table(rows.select(*map(quoted, columns)))
+    within, between = run_together(
+        rows.sparkSession,
+        [lambda: list(_rules_within_rows(table, limits)), lambda: _dependencies(table, limits)],
     )
-
-
-def _equalities(pairs: DataFrame, values: DataFrame, limits: Thresholds) -> DataFrame:
-    n = F.col("count")
-    one_sided = (
-        values.select(*_PAIR, "a", "n_filled", "commonest_unequal.*")
-        .where((n >= limits.support) & (n >= F.col("n_filled") * limits.exception_share))
-    )
-    mutual = (
-        _in_both_directions(one_sided)
-        .groupBy(*_PAIR, "a", "b")
-        .agg(F.max(n).alias("n_excepted"), F.count("*").alias("n_sides"))
+    proposals = literal_table(rows.sparkSession, map(asdict, within + between), _PROPOSAL_COLUMNS)
+    return proposals.withColumn("confidence", F.col("n_following") / F.col("n_rows"))
+
+
+def _convinces(n_following: int, n_rows: int, limits: Thresholds) -> bool:
+    return n_rows >= max(limits.support, 1) and n_following / n_rows >= limits.confidence
+
+
+def _rules_within_rows(table: DataFrame, limits: Thresholds) -> Iterator[_Proposal]:
+    """Equalities and presences. One scan without a shuffle counts for all pairs of columns."""
+    pairs, types = list(combinations(table.columns, 2)), dict(table.dtypes)
+    counters = []
+    for first, second in pairs:
+        a, b = F.col(quoted(first)), F.col(quoted(second))
+        is_equal = a == b if types[first] == types[second] else F.lit(False)
+        cases = [a.isNull(), b.isNull(), a.isNull() & b.isNull(), a.isNotNull() & b.isNotNull()]
+        counters.append(F.array(*map(F.count_if, [*cases, is_equal])))
+
+    for (first, second), counts in zip(pairs, table.agg(*counters).first()):
+        first_null, second_null, both_null, both_filled, n_equal = counts
+        for a, b, n_null in ((first, second, first_null), (second, first, second_null)):
+            if _convinces(both_null, n_null, limits):
+                condition = f"{quoted(a)} IS NOT NULL OR {quoted(b)} IS NULL"
+                yield _Proposal("presence", a, b, condition, n_null, both_null)
+        if n_equal * 2 > both_filled:
+            proposal = _equality(table, first, second, both_filled, n_equal, limits)
+            if _convinces(proposal.n_following, proposal.n_rows, limits):
+                yield proposal
+
+
+def _equality(
+    table: DataFrame, first: str, second: str, n_rows: int, n_equal: int, limits: Thresholds
+) -> _Proposal:
+    """The equality of two columns, with the unequal pairs that are regular for both values."""
+    left, right = quoted(first), quoted(second)
+    values = table.selectExpr(f"string({left}) AS a", f"string({right}) AS b").dropna()
+    seen_from = stack({"side": F.lit(side), "value": F.col(side)} for side in ("a", "b"))
+    unequal = F.when(F.col("a") != F.col("b"), F.struct("count", "a", "b"))
+    least_rows = F.greatest(F.col("n_rows") * limits.exception_share, F.lit(limits.support))
+    exceptions = (
+        values.groupBy("a", "b")
+        .count()
+        .select("*", seen_from)
+        .groupBy("side", "value")
+        .agg(F.sum("count").alias("n_rows"), F.max(unequal).alias("commonest"))
+        .where(F.col("commonest.count") >= least_rows)
+        .groupBy("commonest")
+        .agg(F.count("*").alias("n_sides"))
         .where("n_sides = 2")
+        .orderBy(F.desc("commonest"))
+        .select("commonest.*")
+        .take(limits.max_exceptions)
     )
-    clause = F.format_string(
-        " OR (%s = %s AND %s = %s)", "column_a", _sql_literal("a"), "column_b", _sql_literal("b")
+    clauses = [f"({left} = {sql_text(a)} AND {right} = {sql_text(b)})" for _, a, b in exceptions]
+    condition = " OR ".join([f"{left} = {right}", *sorted(clauses)])
+    n_following = n_equal + sum(n for n, _, _ in exceptions)
+    return _Proposal("equality", first, second, condition, n_rows, n_following, len(exceptions))
+
+
+def _dependencies(table: DataFrame, limits: Thresholds) -> list[_Proposal]:
+    columns = table.columns
+    summaries = defaultdict(list)
+    for row in sorted(_summarize_agreement(table, limits), key=lambda row: row.place):
+        summaries[row.column_a, row.column_b].append(row)
+
+    found = []
+    for (first, second), (total, *catch_alls) in sorted(summaries.items()):
+        n_rows = total.n_repeats - sum(row.n_repeats for row in catch_alls)
+        n_following = total.n_agreeing - sum(row.n_agreeing for row in catch_alls)
+        # A column that is nearly constant depends on everything, which is no news.
+        is_varied = summaries[second, first][0].n_commonest < total.n_rows * limits.confidence
+        is_mostly_covered = sum(row.n_rows for row in catch_alls) * 2 < total.n_rows
+        if is_varied and is_mostly_covered and _convinces(n_following, n_rows, limits):
+            hashes = [row.catch_all for row in catch_alls]
+            found.append((columns[first], columns[second], n_rows, n_following, hashes))
+
+    texts = _texts_by_hash(table, {(a, each) for a, *_, hashes in found for each in hashes})
+    proposals = []
+    for a, b, n_rows, n_following, hashes in found:
+        usual = f"{quoted(b)} = mode({quoted(b)}) OVER (PARTITION BY {quoted(a)})"
+        clauses = sorted(f"{quoted(a)} = {sql_text(texts[a, each])}" for each in hashes)
+        condition = " OR ".join([usual, *clauses])
+        proposals.append(_Proposal("dependency", a, b, condition, n_rows, n_following, len(hashes)))
+    return proposals
+
+
+def _summarize_agreement(table: DataFrame, limits: Thresholds) -> list[Row]:
+    """For each ordered pair of column numbers, how well rows with equal ``a`` agree in ``b``.
+
+    In ``place`` 1 comes the total, then the largest ``catch_all`` values: those that go with no
+    ``b`` in particular. Values are compared by hash, which keeps the shuffled rows narrow.
+    """
+    pair = ["column_a", "column_b"]
+    values = map(F.col, map(quoted, table.columns))
+    hashed = table.select(
+        *[F.when(v.isNotNull(), F.xxhash64(v)).alias(f"hash_{no}") for no, v in enumerate(values)]
     )
-    return _proposal(
-        _with_exceptions(pairs.where("n_equal * 2 > n_both"), mutual, clause, limits),
-        "equality",
-        F.format_string("%s = %s%s", *_PAIR, "clauses"),
-        n_rows=F.col("n_both"),
-        n_following=F.col("n_equal") + F.zeroifnull("n_excepted"),
+    value_pairs = stack(
+        {"column_a": F.lit(i), "column_b": F.lit(j), "a": hashed[i], "b": hashed[j]}
+        for i, j in combinations(range(len(table.columns)), 2)
     )
-
-
-def _presences(pairs: DataFrame) -> DataFrame:
-    return _proposal(
-        pairs.withColumn("n_exceptions", F.lit(0)),
-        "presence",
-        F.format_string("%s IS NOT NULL OR %s IS NULL", *_PAIR),
-        n_rows=F.col("n_null"),
-        n_following=F.col("n_null") - F.zeroifnull("n_null_alone"),
+    both_ways = stack(
+        {"column_a": F.col(f"column_{x}"), "column_b": F.col(f"column_{y}"), "a": F.col(x)}
+        for x, y in permutations("ab")
     )
-
-
-def _dependencies(pairs: DataFrame, values: DataFrame, limits: Thresholds) -> DataFrame:
-    # A column that is nearly constant depends on everything, which is no news.
-    varied = pairs.where(F.col("n_commonest") < F.col("n_both") * limits.confidence)
-    candidates = pairs.join(varied.select(*reversed(_PAIR)).toDF(*_PAIR), _PAIR, "semi")
-    catch_alls = values.where(
-        F.col("a").isNotNull() & (F.col("n_filled") >= F.col("n_usual") * limits.support)
-    ).selectExpr(*_PAIR, "a", "n_filled - 1 AS n_excepted", "n_usual - 1 AS n_excepted_agreeing")
-    clause = F.format_string(" OR %s = %s", "column_a", _sql_literal("a"))
-
-    excepted = _with_exceptions(candidates, catch_alls, clause, limits, "n_excepted_agreeing")
-    return _proposal(
-        excepted.where(F.zeroifnull("n_excepted") * 2 < F.col("n_both")),
-        "dependency",
-        F.format_string("%2$s = mode(%2$s) OVER (PARTITION BY %1$s)%3$s", *_PAIR, "clauses"),
-        n_rows=F.col("n_repeats") - F.zeroifnull("n_excepted"),
-        n_following=F.col("n_agreeing") - F.zeroifnull("n_excepted_agreeing"),
+    per_value = (
+        hashed.select(value_pairs)
+        .dropna()
+        .groupBy(*pair, "a", "b")
+        .count()
+        .select("count", both_ways)
+        .groupBy(*pair, "a")
+        .agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
     )
 
-
-def _with_exceptions(
-    pairs: DataFrame, exceptions: DataFrame, clause: Column, limits: Thresholds, *sums: str
-) -> DataFrame:
-    """Add each pair's largest exceptions as SQL ``clauses``, with their number and their sums."""
-    listed = (
-        top_rows(exceptions, _PAIR, ["n_excepted", "a"], limits.max_exceptions, "place")
-        .groupBy(*_PAIR)
+    is_catch_all = F.col("n_rows") >= F.col("n_usual") * limits.support
+    counted_under = F.slice(F.array(F.lit(None), "a"), 1, is_catch_all.cast("int") + 1)
+    sums = (
+        per_value.withColumn("catch_all", F.explode(counted_under))
+        .groupBy(*pair, "catch_all")
         .agg(
-            F.concat_ws("", F.sort_array(F.collect_list(clause))).alias("clauses"),
-            F.count("*").alias("n_exceptions"),
-            *[F.sum(name).alias(name) for name in ("n_excepted", *sums)],
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - 1).alias("n_repeats"),
+            F.sum(F.col("n_usual") - 1).alias("n_agreeing"),
+            F.max("n_rows").alias("n_commonest"),
         )
+        .withColumn("is_total", F.col("catch_all").isNull())
     )
-    return pairs.join(listed, _PAIR, "left").fillna({"clauses": "", "n_exceptions": 0})
+    order = ["is_total", "n_rows", "catch_all"]
+    return top_rows(sums, pair, order, limits.max_exceptions + 1, "place").collect()
 
 
-def _proposal(
-    pairs: DataFrame, kind: str, rule_sql: Column, n_rows: Column, n_following: Column
-) -> DataFrame:
-    columns = {
-        "rule_sql": rule_sql,
-        "n_rows": n_rows,
-        "confidence": F.try_divide(n_following, n_rows),
-        "n_exceptions": F.col("n_exceptions").cast("int"),
-    }
-    return pairs.select(F.lit(kind).alias("kind"), *_PAIR, *named(columns))
-
-
-def _in_both_directions(counts: DataFrame) -> DataFrame:
-    names = (*_PAIR, "a", "b")
-    mirrored = ("column_b", "column_a", "b", "a")
-    return counts.select(
-        "count", stack(dict(zip(names, map(F.col, order))) for order in (names, mirrored))
+def _texts_by_hash(table: DataFrame, wanted: set[tuple[str, int]]) -> dict[tuple[str, int], str]:
+    """The values behind pairs of a column name and a hash."""
+    if not wanted:
+        return {}
+    entries = stack(
+        {"name": F.lit(name), "hash": F.xxhash64(value), "text": value.cast("string")}
+        for name, value in {name: F.col(quoted(name)) for name, _ in sorted(wanted)}.items()
     )
-
-
-def _sql_literal(column: str) -> Column:
-    return F.format_string("'%s'", F.regexp_replace(column, r"['\\]", r"\\$0"))
+    found = table.select(entries).where(F.col("hash").isin([each for _, each in wanted]))
+    return {(name, each): text for name, each, text in found.distinct().collect()}

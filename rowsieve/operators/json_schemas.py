@@ -43,8 +43,8 @@ def infer_fields(lines: DataFrame, corrupt_field: str | None = None) -> DataFram
     """The field table of JSON-lines files, with siblings in code-point order.
 
     Nulls are ignored. Integers and fractions together give ``double``; other mixed kinds, and no
-    value at all, give ``string``, below which nothing is listed. The extra column
-    ``in_nested_array`` marks fields that lie within an array of arrays.
+    value at all, give ``string``, below which nothing is listed. Two extra columns say whether a
+    field ``has_values`` and whether it lies ``in_nested_array``, that is in an array of arrays.
 
     Lines that are no JSON object are ignored or, if ``corrupt_field`` is given, add a string field
     of that name, as in Spark's own JSON reader.
@@ -77,6 +77,7 @@ def infer_fields(lines: DataFrame, corrupt_field: str | None = None) -> DataFram
             F.repeat(F.lit("array<"), n_arrays), element_type, F.repeat(F.lit(">"), n_arrays)
         ).alias("field_type"),
         F.size(names).alias("depth"),
+        (F.col("kind") != "null").alias("has_values"),
         outline.contains("[[.").alias("in_nested_array"),
     )
 

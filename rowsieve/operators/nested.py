@@ -7,8 +7,9 @@ element is a child whose fields are all null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ class Nesting:
     count_rule: Rule = Rule("count = 1")
     header_rules: RuleSet = RuleSet([Rule("count = 1")])
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> Nesting:
+        """Build a nesting from parsed JSON or YAML; rules are as in ``RuleSet.from_config``."""
+        fields = dict(config)
+        for name in fields.keys() & {"row_rules", "header_rules"}:
+            fields[name] = RuleSet.from_config(fields[name])
+        if "count_rule" in fields:
+            (fields["count_rule"],) = RuleSet.from_config([fields["count_rule"]])
+        return cls(**fields)
+
     @property
     def keys(self) -> list[str]:
         """The columns that should identify a child in the whole table."""

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
-from rowsieve.sources.scratch import checkpoint
+from rowsieve.sources.scratch import checkpoint, scratch_table
 
 ROWS_PER_BLOCK = 100_000
 
 _RUN = ["_group", "_range"]
 
 
+def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
+    """``orderBy``, but a mass of equal rows is spread over several tasks instead of filling one."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
@@ -27,13 +32,18 @@ def number_rows(
 
     Null is a group like any other. Rows that tie in ``order`` get consecutive numbers.
     """
-    ranged = _sort_into_ranges(rows, group, order)
-    runs = ranged.groupBy(*_RUN).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
-    shifts = runs.select(*_RUN, (rows_before - F.col("start") + 1).alias("_shift"))
-    return join_lookup(ranged, checkpoint_measured(shifts), _RUN, "inner").select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    return _number_across_ranges(_sort_into_ranges(rows, group, order), name)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the ``block_start`` of lines that come straight from ``read_lines`` by ``line_no``.
+
+    The blocks in which a file is read already are sorted ranges, so no line needs sorting.
+    """
+    as_ranges = lines.withColumnRenamed("block_start", "_range").withColumns(
+        {"_group": F.col("file_id"), "_place": F.monotonically_increasing_id()}
     )
+    return _number_across_ranges(scratch_table(as_ranges), "line_no")
 
 
 def look_back(
@@ -109,5 +119,16 @@ def _sort_into_ranges(
     )
 
 
+def _number_across_ranges(ranged: DataFrame, name: str) -> DataFrame:
+    runs = ranged.groupBy(*_RUN).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
+    rows_before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
+    shifts = runs.select(*_RUN, (rows_before - F.col("start") + 1).alias("_shift"))
+    return (
+        join_lookup(ranged, checkpoint_measured(shifts), _RUN, "inner")
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop(*_RUN, "_place", "_shift")
+    )
+
+
 def _earlier_ranges() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import named, quoted, stack
+from rowsieve.functions.columns import named, quoted, rows_where, stack
 from rowsieve.functions.text import is_blank, shape_of
 from rowsieve.rules import WARNING
 from rowsieve.sources.scratch import checkpoint
@@ -23,8 +23,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         _with_every_column(counts, columns)
         .groupBy("column_name")
         .agg(
-            _rows_where(value.isNull()).alias("n_null"),
-            _rows_where(is_blank(value)).alias("n_blank"),
+            rows_where(value.isNull()).alias("n_null"),
+            rows_where(is_blank(value)).alias("n_blank"),
             F.count(value).alias("n_distinct"),
             F.count_if(value.isNotNull() & (count == 1)).alias("n_once"),
             F.min(F.length(value)).alias("min_length"),
@@ -88,7 +88,7 @@ def suggest_constraints(
     training, length = F.col("_training"), F.col("length")
     column = Window.partitionBy("column_name")
     filled_count = F.when(training & length.isNotNull(), F.col("count")).otherwise(0)
-    n_training = _rows_where(training).over(column)
+    n_training = rows_where(training).over(column)
     suggestion = {
         "required": F.col("total") * 100 >= n_training * required_percent,
         "min_length": _quantile("length", length_percents[0]).over(column),
@@ -97,7 +97,7 @@ def suggest_constraints(
     passes = F.when(length.isNull(), ~F.col("required")).otherwise(
         length.between(F.col("min_length"), F.col("max_length"))
     )
-    compliance = F.try_divide(_rows_where(~training & passes), _rows_where(~training))
+    compliance = F.try_divide(rows_where(~training & passes), rows_where(~training))
     seeded = _with_every_column(histogram, columns)
     return (
         _with_running_count(seeded, "column_name", "length", filled_count)
@@ -140,10 +140,6 @@ def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unionByName(zeros, allowMissingColumns=True)
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def _with_running_count(histogram: DataFrame, by: str, value: str, count: Column) -> DataFrame:
     group = Window.partitionBy(by)
     return histogram.withColumns(

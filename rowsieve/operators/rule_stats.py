@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import constant, named, stack
+from rowsieve.functions.columns import all_of, constant, named, quoted, rows_where, stack
 from rowsieve.operators.ordering import look_back
-from rowsieve.rules import RuleSet
+from rowsieve.operators.split import status_counts
+from rowsieve.rules import RuleSet, status_of
 from rowsieve.sources.scratch import checkpoint
 
 
@@ -31,15 +30,60 @@ def count_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
             {
                 **_outcome_counts(outcome),
                 "only_obstacle": F.count_if(F.col("_one_off") & ~outcome.eqNullSafe(True)),
-                "still_valid": F.count_if(reduce(operator.and_, outcomes[:number])),
+                "still_valid": F.count_if(all_of(outcomes[:number])),
             }
             for number, outcome in enumerate(outcomes, start=1)
         ],
     )
 
 
+def count_lines_by_file(rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per ``file_id``, its ``loaded_rows`` with retries and its status counts without them.
+
+    Each ``line_no`` is one bit of a 64-bit word, so a retry sets a bit that is already set, and
+    words are shuffled instead of lines.
+    """
+    own_bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    return (
+        rows.groupBy("file_id", F.shiftright("line_no", 6), rules.all_true().alias("verdict"))
+        .agg(F.count("*").alias("n_loaded"), F.bit_count(F.bit_or(own_bit)).alias("n_lines"))
+        .groupBy("file_id")
+        .agg(
+            F.sum("n_loaded").alias("loaded_rows"),
+            *status_counts(status_of(F.col("verdict")), weight=F.col("n_lines")),
+        )
+    )
+
+
+def find_overlaps(rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """For each ``rule_no`` that is false for some row, how much it adds to the other rules.
+
+    ``n_false`` counts its rows and ``n_alone`` those that no other rule rejects. ``covered_by``
+    lists the numbers of the other rules that are false for all of its rows. Rows are first counted
+    by their pattern of outcomes, so rules are compared on the few patterns and not on the rows.
+    """
+    patterns = rows.groupBy(F.array(*rules.outcomes()).cast("array<boolean>").alias("outcomes"))
+    is_false = F.transform("outcomes", lambda outcome: outcome.eqNullSafe(False))
+    broken = patterns.count().select("count", is_false.alias("is_false"))
+    numbers = constant([number for number, _ in rules.numbered()], "array<int>")
+    false_numbers = F.filter(numbers, lambda _, index: F.col("is_false")[index])
+    always_false = [F.bool_and(F.col("is_false")[index]) for index in range(len(rules))]
+    covering = F.filter(numbers, lambda _, index: F.col("always_false")[index])
+    return (
+        broken.withColumns({"rule_no": F.explode(false_numbers), "n_rules": F.size(false_numbers)})
+        .groupBy("rule_no")
+        .agg(
+            F.sum("count").alias("n_false"),
+            rows_where(F.col("n_rules") == 1).alias("n_alone"),
+            F.array(*always_false).cast("array<boolean>").alias("always_false"),
+        )
+        .withColumn("covered_by", F.array_remove(covering, F.col("rule_no")))
+        .drop("always_false")
+    )
+
+
 def try_rules(rows: DataFrame, drafts: RuleSet, current: RuleSet) -> DataFrame:
-    """Outcome counts for each draft rule, and how many rows valid today it has ``newly_rejected``."""
+    """Each draft rule's outcome counts, and the rows valid today that it has ``newly_rejected``."""
     valid_today = F.col("_valid_today")
     return _aggregate_per_rule(
         rows.withColumns({"_valid_today": current.all_true(), **drafts.outcome_columns()}),
@@ -47,7 +91,7 @@ def try_rules(rows: DataFrame, drafts: RuleSet, current: RuleSet) -> DataFrame:
             {**_outcome_counts(outcome), "newly_rejected": F.count_if(valid_today & ~outcome)}
             for outcome in drafts.recorded().outcomes() or [F.lit(True)]
         ],
-    ).limit(len(drafts))
+    ).where(F.col("rule_no") <= len(drafts))
 
 
 def forecast_expiry(
@@ -79,7 +123,7 @@ def forecast_expiry(
         histogram.unionByName(no_rows, allowMissingColumns=True)
         .select("*", F.inline(constant(calendar, "array<struct<as_of:date, previous:date>>")))
         .groupBy("as_of")
-        .agg(*[F.sum(F.when(c, F.col("count")).otherwise(0)).alias(n) for n, c in conditions.items()])
+        .agg(*[rows_where(condition).alias(name) for name, condition in conditions.items()])
     )
 
 
@@ -93,7 +137,7 @@ def frequent_failures(rows: DataFrame, rules: RuleSet, min_share: float) -> Data
     entries = stack(
         {
             "rule_no": F.lit(number),
-            "bad_value": F.col(rule.column).cast("string"),
+            "bad_value": F.col(quoted(rule.column)).cast("string"),
             "passed": rule.outcome().eqNullSafe(True),
         }
         for number, rule in blamed
@@ -110,7 +154,9 @@ def frequent_failures(rows: DataFrame, rules: RuleSet, min_share: float) -> Data
     )
 
 
-def sample_by_key(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = 0) -> DataFrame:
+def sample_by_key(
+    rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = 0
+) -> DataFrame:
     """A random sample that depends only on the keys: it is repeatable, and copies stay together."""
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
     return rows.where(uniform < fraction)

@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.functions.columns import constant, stack
+from rowsieve.functions.columns import constant, named, stack
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.links import find_roots
 from rowsieve.operators.ordering import look_back, number_rows
+from rowsieve.sources.tables import literal_table
 
 # The messages of the schema gate, by finding. The two places take the expected and actual name.
 GATE_MESSAGES = {
@@ -28,7 +29,8 @@ GATE_MESSAGES = {
     "match": "Schema valid",
 }
 
-_FIELD_TYPE = "struct<name:string, type:string, depth:int, order:int, nullable:boolean>"
+_FIELD_COLUMNS = "name string, path string, type string, depth int, order int, nullable boolean"
+_FIELD_TYPE = f"struct<{_FIELD_COLUMNS}>"
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,24 @@ def flatten_schema(schema: T.StructType) -> list[Field]:
 def table_fields(spark: SparkSession, schemas: Mapping[str, T.StructType]) -> DataFrame:
     """The field table of loaded tables, given their schemas by the name to use as ``file_id``."""
     rows = [
-        (name, no, no, f.name, f.path, f.type, f.depth, f.order, f.nullable)
+        {"file_id": name, "field_id": number, **asdict(field)}
         for name, schema in schemas.items()
-        for no, f in enumerate(flatten_schema(schema))
+        for number, field in enumerate(flatten_schema(schema))
     ]
-    return spark.createDataFrame(
-        rows,
-        """file_id string, field_id bigint, sort_key bigint, field_name string, field_path string,
-        field_type string, depth int, field_order int, is_nullable boolean""",
-    )
+    fields = literal_table(spark, rows, f"file_id string, field_id bigint, {_FIELD_COLUMNS}")
+    long_names = {name: f"field_{name}" for name in ("name", "path", "type", "order")}
+    renamed = fields.withColumnsRenamed({**long_names, "nullable": "is_nullable"})
+    return renamed.withColumn("sort_key", F.col("field_id"))
+
+
+def gate_table(table: DataFrame, expected: T.StructType) -> Row:
+    """What ``gate_schemas`` finds for one loaded table. None of its rows is read."""
+    return gate_schemas(*_as_one_file(table), expected).drop("file_id").first()
+
+
+def diff_table(table: DataFrame, expected: T.StructType) -> DataFrame:
+    """What ``diff_schemas`` finds for one loaded table. None of its rows is read."""
+    return diff_schemas(*_as_one_file(table), expected).drop("file_id")
 
 
 def declared_fields(declarations: DataFrame) -> DataFrame:
@@ -221,3 +232,35 @@ def schema_drift(
         .where("drift = other_side")
         .select("step.*", "field_path", "field_type", "drift")
     )
+
+
+def contradicted_fields(files: DataFrame, declared: DataFrame, found: DataFrame) -> DataFrame:
+    """The paths at which the content of one of the ``files`` is not what was declared for it.
+
+    ``found`` is the result of ``infer_fields``. The ``finding`` is ``undeclared``, ``not_found`` or
+    ``type``. A field that is always null fits any declared type. Of several types for one path on
+    one side, the least counts.
+    """
+    sides = declared.selectExpr("file_id", "field_path", "field_type AS declared_type").unionByName(
+        found.selectExpr("file_id", "field_path", "field_type AS found_type", "has_values"),
+        allowMissingColumns=True,
+    )
+    declared_type, found_type = F.min("declared_type"), F.min("found_type")
+    finding = (
+        F.when(declared_type.isNull(), "undeclared")
+        .when(found_type.isNull(), "not_found")
+        .when(F.bool_or("has_values") & (declared_type != found_type), "type")
+    )
+    columns = {"finding": finding, "declared_type": declared_type, "found_type": found_type}
+    return (
+        join_lookup(sides, checkpoint_measured(files), ["file_id"], "semi")
+        .groupBy("file_id", "field_path")
+        .agg(*named(columns))
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def _as_one_file(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    spark = table.sparkSession
+    files = literal_table(spark, [{"file_id": "table"}], "file_id string")
+    return files, table_fields(spark, {"table": table.schema})

@@ -1,20 +1,22 @@
-"""A logistic model over a few categorical traits, for ranking rows by a past yes-or-no outcome."""
+"""A linear model over a few categorical traits, for ranking rows by a past yes-or-no outcome."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import constant
-from rowsieve.sources.scratch import checkpoint
+from rowsieve.functions.columns import constant, stack
 
-_REGULARIZATION = 0.001
-_TOLERANCE = 1e-4
+# Traits must have few values; this bounds the pairs of them whose counts are fetched.
+MAX_VALUE_PAIRS = 200_000
+
+# Each weight is pulled towards zero as strongly as by this many examples.
+_RIDGE = 10.0
 
 
 @dataclass(frozen=True)
@@ -37,33 +39,63 @@ def fit_trait_model(
 ) -> TraitModel:
     """Learn the chance that ``label`` is true from columns that each hold one of a few texts.
 
-    The cluster reduces all examples to one weighted row per combination of traits and label, which
-    loses nothing and is bounded by the traits' vocabularies. The solver's passes over that summary
-    run in one sorted partition, so sums keep their order and the model is exactly repeatable.
+    The traits must not be null, and ``weight`` says how many examples a row stands for. This is a
+    linear discriminant: a least-squares fit, rescaled to log odds by its residual variance
+    (Haggstrom, "Logistic regression and discriminant analysis by ordinary least squares", 1983).
+    It needs one pass that counts pairs of trait values. Counts are exact in any order, so the same
+    examples always give the same model.
     """
-    summary = examples.groupBy(*traits, F.col(label).cast("double").alias("label")).agg(
-        F.sum(weight).alias("weight")
-    )
+    counts = _count_value_pairs(examples, traits, label, weight)
+    values, together, with_yes = _cross_products(counts)
+    occurrences = together.diagonal()
     # One imagined example of each outcome keeps the model defined before both have been seen.
-    prior = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS weight")
-    weighted = summary.unionByName(prior, allowMissingColumns=True).fillna("", list(traits))
-    in_order = checkpoint(weighted.repartition(1).sortWithinPartitions(*traits, "label"))
-
-    vocabularies = in_order.agg(*[F.sort_array(F.collect_set(trait)) for trait in traits]).first()
-    one_hot = F.concat(*map(_indicators, traits, vocabularies))
-    learner = LogisticRegression(
-        weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE, standardization=False
-    )
-    fitted = learner.fit(in_order.withColumn("features", array_to_vector(one_hot)))
+    n_all = occurrences.sum() / len(traits) + 2
+    rate = (with_yes.sum() / len(traits) + 1) / n_all
+
+    scatter = together - np.outer(occurrences, occurrences) / n_all
+    covariance = with_yes - occurrences * rate
+    slopes = np.linalg.solve(scatter + _RIDGE * np.eye(len(values)), covariance)
+    offset = rate - slopes @ occurrences / n_all
+    variance = rate * (1 - rate) - slopes @ covariance / n_all
 
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    weights = {
-        trait: {value: next(coefficients) for value in values}
-        for trait, values in zip(traits, vocabularies)
-    }
-    return TraitModel(fitted.intercept, weights)
+    prior = np.log(rate / (1 - rate)) + (1 / rate - 1 / (1 - rate)) / 2
+    weights = {trait: {} for trait in traits}
+    for (trait, value), slope in zip(values, slopes):
+        weights[trait][value] = float(slope / variance)
+    return TraitModel(float(prior + (offset - 0.5) / variance), weights)
 
 
-def _indicators(trait: str, values: list[str]) -> Column:
-    vocabulary = constant(values, "array<string>")
-    return F.transform(vocabulary, lambda value: (value == F.col(trait)).cast("double"))
+def _count_value_pairs(
+    examples: DataFrame, traits: Sequence[str], label: str, weight: str
+) -> list[Row]:
+    def value_of(trait: str) -> Column:
+        return F.struct(F.lit(trait).alias("trait"), F.col(trait).alias("value"))
+
+    pairs = stack(
+        {"first": value_of(first), "second": value_of(second)}
+        for first, second in combinations_with_replacement(traits, 2)
+    )
+    counts = (
+        examples.groupBy(*traits, label)
+        .agg(F.sum(weight).alias("_n"))
+        .select(label, "_n", pairs)
+        .groupBy("first", "second")
+        .agg(F.sum("_n"), F.sum(F.col("_n") * F.col(label).cast("int")))
+        .orderBy("first", "second")
+        .take(MAX_VALUE_PAIRS + 1)
+    )
+    if len(counts) > MAX_VALUE_PAIRS:
+        raise ValueError(f"the traits have more than {MAX_VALUE_PAIRS} pairs of values")
+    return counts
+
+
+def _cross_products(counts: Sequence[Row]) -> tuple[list[Row], np.ndarray, np.ndarray]:
+    """The trait values, how often each two occur together, and how often each goes with a yes."""
+    values = [first for first, second, *_ in counts if first == second]
+    place = {value: index for index, value in enumerate(values)}
+    together, with_yes = np.zeros((len(values), len(values))), np.zeros(len(values))
+    for first, second, n_all, n_yes in counts:
+        together[place[first], place[second]] = together[place[second], place[first]] = n_all
+        if first == second:
+            with_yes[place[first]] = n_yes
+    return values, together, with_yes

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import named, stack
+from rowsieve.functions.columns import computed_once, named, quoted, stack
 from rowsieve.rules import STATUSES, RuleSet
 
 
@@ -66,24 +66,17 @@ def collate(rows: DataFrame, rules: RuleSet, error_column: str = "error") -> Dat
 def annotate(rows: DataFrame, rules: RuleSet, *columns: str) -> DataFrame:
     """Keep every row and add its verdict. This also works on streams.
 
-    ``columns`` picks from ``status``, ``error``, ``n_errors``, ``failed_rules`` and
-    ``unknown_rules``; the default is ``status`` and ``error``.
+    ``columns`` picks from ``status``, ``error`` (a text), ``errors`` (an array), ``n_errors``,
+    ``failed_rules`` and ``unknown_rules``; the default is ``status`` and ``error``.
     """
-    recorded = rules.recorded()
-    builders = {
-        "status": recorded.status,
-        "error": recorded.error_text,
-        "n_errors": recorded.error_count,
-        "failed_rules": recorded.failed_numbers,
-        "unknown_rules": recorded.unknown_numbers,
-    }
-    wanted = columns or ("status", "error")
-    _require_unused(rows, wanted)
-    return (
-        rows.withColumns(rules.outcome_columns())
-        .withColumns({name: builders[name]() for name in wanted})
-        .drop(*rules.outcome_names())
-    )
+    return _with_verdict(rows.withColumns(rules.outcome_columns()), rules, columns)
+
+
+def list_suspects(rows: DataFrame, rules: RuleSet, *columns: str) -> DataFrame:
+    """``annotate`` only the rows that are not valid, evaluating each rule once per row."""
+    outcomes = {name: computed_once(outcome) for name, outcome in rules.outcome_columns().items()}
+    suspects = rows.withColumns(outcomes).where(rules.recorded().not_valid())
+    return _with_verdict(suspects, rules, columns)
 
 
 def list_violations(rows: DataFrame, rules: RuleSet) -> DataFrame:
@@ -94,7 +87,7 @@ def list_violations(rows: DataFrame, rules: RuleSet) -> DataFrame:
     """
 
     def text_of(column: str | None) -> Column:
-        return (F.col(column) if column else F.lit(None)).cast("string")
+        return (F.col(quoted(column)) if column else F.lit(None)).cast("string")
 
     entries = stack(
         {
@@ -133,6 +126,25 @@ def observe_counts(rows: DataFrame, status: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *status_counts(status)), observation
 
 
+def _with_verdict(rows: DataFrame, rules: RuleSet, columns: Sequence[str]) -> DataFrame:
+    """Replace the recorded outcomes of the rules by the named verdict columns."""
+    recorded = rules.recorded()
+    builders = {
+        "status": recorded.status,
+        "error": recorded.error_text,
+        "errors": recorded.errors,
+        "n_errors": recorded.error_count,
+        "failed_rules": recorded.failed_numbers,
+        "unknown_rules": recorded.unknown_numbers,
+    }
+    wanted = columns or ("status", "error")
+    if not set(wanted) <= set(builders):
+        raise ValueError(f"verdict columns must be among {list(builders)}, got {list(wanted)}")
+    _require_unused(rows, wanted)
+    verdict = {name: builders[name]() for name in wanted}
+    return rows.withColumns(verdict).drop(*rules.outcome_names())
+
+
 def _require_unused(rows: DataFrame, names: Iterable[str]) -> None:
     present = {column.lower() for column in rows.columns}
     taken = [name for name in names if name.lower() in present]

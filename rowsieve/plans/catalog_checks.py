@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rowsieve.feeds import contract_rules
 from rowsieve.functions.columns import constant
-from rowsieve.operators.rule_stats import try_rules
-from rowsieve.operators.split import annotate
+from rowsieve.operators.rule_stats import find_overlaps, try_rules
+from rowsieve.operators.split import list_suspects
 from rowsieve.operators.suite import Check, score_checks
 from rowsieve.plans.common import REPORTING_DAY, senders
 from rowsieve.rules import Rule, RuleSet
@@ -28,7 +28,7 @@ def catalog_rule_validation(
     rows, stored = _rows_and_rules(spark, data_dir, rule_set)
     rules = usable_rules(stored, rule_set)
     verdict = ["status", "n_errors", "error"]
-    return annotate(rows.where(rules.not_valid()), rules, *verdict).select(*ORIGIN, *verdict)
+    return list_suspects(rows, rules, *verdict).select(*ORIGIN, *verdict)
 
 
 def catalog_check_suites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,22 @@ def catalog_rule_dry_run(
     )
 
 
+def catalog_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored rule that rejects rows, the other rules that reject all of those too.
+
+    Such a rule adds nothing on this data and is a candidate for pruning.
+    """
+    rows, stored = _rows_and_rules(spark, data_dir)
+    usable = [entry for entry in stored if entry.usable]
+    rule_ids = constant([entry.rule_id for entry in usable], "array<bigint>")
+    return find_overlaps(rows, RuleSet(entry.rule for entry in usable)).select(
+        F.element_at(rule_ids, F.col("rule_no")).alias("rule_id"),
+        "n_false",
+        "n_alone",
+        F.transform("covered_by", lambda no: F.element_at(rule_ids, no)).alias("covered_by"),
+    )
+
+
 def rule_set_change_impact(
     spark: SparkSession, data_dir: str, old_set: str = "intake_v1", new_set: str = "intake_v2"
 ) -> DataFrame:

@@ -14,13 +14,12 @@ from rowsieve.feeds import contract_rules
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.keys import newest
 from rowsieve.operators.links import find_roots
-from rowsieve.operators.rule_stats import compliance_drops
-from rowsieve.operators.split import status_counts
+from rowsieve.operators.rule_stats import compliance_drops, count_lines_by_file
 from rowsieve.operators.suite import count_passes, group_verdicts, measure
 from rowsieve.plans.common import REPORTING_DAY
 from rowsieve.sources.outputs import write_output
-from rowsieve.sources.scratch import scratch_folder
-from rowsieve.sources.tables import ORIGIN, read_table
+from rowsieve.sources.scratch import checkpoint, scratch_folder
+from rowsieve.sources.tables import read_table
 
 _STATUS_COUNTS = ["n_valid", "n_invalid", "n_unknown"]
 
@@ -94,8 +93,8 @@ def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "feed_files")
     registered = files.selectExpr("file_id AS replaces_file_id", "file_id AS replaced")
-    nodes = join_lookup(files, registered, ["replaces_file_id"]).select(
-        F.col("file_id").alias("node"), F.nullif("replaced", "file_id").alias("parent"), "arrived_at"
+    nodes = join_lookup(files, registered, ["replaces_file_id"]).selectExpr(
+        "file_id AS node", "nullif(replaced, file_id) AS parent", "arrived_at"
     )
     chains = find_roots(nodes).withColumnRenamed("node", "file_id")
     current = newest(chains, ["root"], ["arrived_at", "file_id"])
@@ -108,6 +107,26 @@ def resend_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resend_outcomes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Whether each resent file has a greater share of valid rows than the one that it replaces.
+
+    A resend displaces its predecessor, so one that is worse needs attention. Retries count once.
+    """
+    valid_share = F.col("n_valid") / sum(map(F.col, _STATUS_COUNTS))
+    shares = checkpoint(
+        _counts_by_file(spark, data_dir, as_of).select("file_id", valid_share.alias("valid_share"))
+    )
+    resends = read_table(spark, data_dir, "feed_files").where("replaces_file_id != file_id")
+    replaced = shares.toDF("replaces_file_id", "replaced_share")
+    change = F.col("valid_share") - F.col("replaced_share")
+    outcome = F.when(change > 0, "better").when(change < 0, "worse").otherwise("same")
+    return (
+        join_lookup(resends.join(shares, "file_id"), replaced, ["replaces_file_id"], "inner")
+        .select("file_id", "replaces_file_id", "sender", "valid_share", "replaced_share")
+        .withColumn("outcome", outcome)
+    )
+
+
 def compliance_anomalies(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
@@ -122,11 +141,4 @@ def compliance_anomalies(
 
 
 def _counts_by_file(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """Per file, its ``loaded_rows`` with retries and its status counts without them."""
-    return (
-        read_table(spark, data_dir, "contract_rows")
-        .groupBy(*ORIGIN, contract_rules(as_of).status().alias("status"))
-        .count()
-        .groupBy("file_id")
-        .agg(F.sum("count").alias("loaded_rows"), *status_counts(F.col("status")))
-    )
+    return count_lines_by_file(read_table(spark, data_dir, "contract_rows"), contract_rules(as_of))

@@ -56,7 +56,7 @@ def distinct_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each repeated employee id, the fields that disagree and the record that should survive."""
+    """For each repeated employee id, the fields that disagree and the record to keep."""
     records = read_table(spark, data_dir, "employee_records")
     compared = [column for column in EMPLOYEE_COLUMNS if column != "empid"]
     return key_conflicts(records, "empid", compared, ORIGIN, RECENCY).select(

@@ -76,7 +76,7 @@ def quarantine_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     return (
         waiting.drop("is_valid")
         .distinct()
-        .withColumn("wait_seconds", F.timestamp_diff("SECOND", "sent_at", "resolved_at"))
+        .withColumn("wait_seconds", (F.col("resolved_at") - F.col("sent_at")).cast("bigint"))
     )
 
 

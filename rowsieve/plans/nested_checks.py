@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.feeds import CODE_FITS_UNIT
-from rowsieve.jobs.nested_records import salvage_records
+from rowsieve.feeds import CODE_FITS_UNIT, EMPLOYEE_COLUMNS
+from rowsieve.jobs.nested_records import salvage_records, split_records
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.keys import usual_values, with_key_count
 from rowsieve.operators.nested import (
@@ -16,6 +16,7 @@ from rowsieve.operators.nested import (
     roll_up_errors,
     undecided_parents,
 )
+from rowsieve.operators.ordering import sort_rows
 from rowsieve.operators.split import collate
 from rowsieve.plans.common import RECORD_NESTING
 from rowsieve.sources.scratch import scratch_folder
@@ -25,15 +26,16 @@ from rowsieve.sources.tables import ORIGIN, read_table
 def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee headers ordered by id, with an error on every row of an id that is repeated."""
     headers = read_table(spark, data_dir, "employee_records").drop("sent_at", "key_list")
-    judged = collate(with_key_count(headers, ["empid"]), RECORD_NESTING.header_rules, "header_error")
-    return judged.orderBy("empid", *ORIGIN).drop(*ORIGIN).withColumnRenamed("count", "id_count")
+    counted = with_key_count(headers, ["empid"])
+    judged = collate(counted, RECORD_NESTING.header_rules, "header_error")
+    return sort_rows(judged, "empid", *ORIGIN).drop(*ORIGIN).withColumnRenamed("count", "id_count")
 
 
 def child_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every child with its parent's origin and key, and a verdict of its own."""
-    return judge_children(_children(spark, data_dir, "empid"), RECORD_NESTING).selectExpr(
-        *ORIGIN, "child_no", "empid", "code", "id", "ntwk", "count AS key_count", "status", "failed_rules"
-    )
+    judged = judge_children(_children(spark, data_dir, "empid"), RECORD_NESTING)
+    child = ["child_no", "empid", "code", "id", "ntwk"]
+    return judged.selectExpr(*ORIGIN, *child, "count AS key_count", "status", "failed_rules")
 
 
 def child_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,15 @@ def child_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_errors(children, nesting).drop("n_valid")
 
 
+def employee_record_split(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The distinct decided records, written as valid or invalid with header and child errors."""
+    records = read_table(spark, data_dir, "employee_records").select(*EMPLOYEE_COLUMNS)
+    folder = output or scratch_folder(spark, "record-split")
+    return split_records(records, RECORD_NESTING, folder).records
+
+
 def parent_verdict_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every record, also without children, without an id or with unknown rules."""
     judged = judge_records(read_table(spark, data_dir, "employee_records"), RECORD_NESTING, ORIGIN)
@@ -91,8 +102,9 @@ def unit_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     children = _children(spark, data_dir).where(F.col("ntwk").isNotNull())
     consistent = CODE_FITS_UNIT.outcome().eqNullSafe(True)
     learned = usual_values(children.where(consistent).drop("code").distinct(), "ntwk", "id")
-    suspects = join_lookup(children.where(~consistent), checkpoint_measured(learned), ["ntwk"], "inner")
-    return suspects.selectExpr(
+    suspects = children.where(~consistent)
+    matched = join_lookup(suspects, checkpoint_measured(learned), ["ntwk"], "inner")
+    return matched.selectExpr(
         *ORIGIN,
         "child_no",
         "id",

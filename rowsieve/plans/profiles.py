@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from rowsieve.operators.profile import (
 from rowsieve.operators.rule_stats import frequent_failures, sample_by_key
 from rowsieve.operators.suite import measure
 from rowsieve.plans.common import LAST_MONTH, REPORTING_DAY, senders
-from rowsieve.sources.outputs import write_output
+from rowsieve.sources.outputs import run_together, write_output
 from rowsieve.sources.scratch import checkpoint, scratch_folder
 from rowsieve.sources.tables import ORIGIN, read_table
 
@@ -114,10 +114,10 @@ def cross_column_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame
         "employee_records": records.drop("key_list").distinct(),
         "employee_records.key_list": explode_children(records, "key_list", ORIGIN).distinct(),
     }
-    proposals = [
-        discover_rules(rows, rows.drop(*ORIGIN, "child_no").columns).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, rows in tables.items()
-    ]
+
+    def proposals_for(name: str) -> DataFrame:
+        fields = tables[name].drop(*ORIGIN, "child_no").columns
+        return discover_rules(tables[name], fields).select(F.lit(name).alias("table_name"), "*")
+
+    proposals = run_together(spark, [partial(proposals_for, name) for name in tables])
     return reduce(DataFrame.union, proposals)

@@ -20,8 +20,14 @@ from rowsieve.functions.csv_fields import split_fields
 from rowsieve.functions.text import ascii_lower
 from rowsieve.jobs.csv_files import audit_csv_structure, export_split
 from rowsieve.jobs.nested_records import ingest_gated, load_json_lines
-from rowsieve.operators.csv_lines import FAULTS, infer_column_types, values_changed_by_inference
+from rowsieve.operators.csv_lines import (
+    FAULTS,
+    infer_column_types,
+    read_rows_by_header,
+    values_changed_by_inference,
+)
 from rowsieve.operators.json_lines import FIELD_STATES, LOADED, count_field_states
+from rowsieve.operators.split import annotate
 from rowsieve.plans.common import REPORTING_DAY, senders
 from rowsieve.rules import INVALID, VALID
 from rowsieve.sources.files import read_csv_export
@@ -48,6 +54,17 @@ def csv_structure_audit(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def csv_validation_by_header(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Every CSV data line with its verdict, its fields found by the names in its own header.
+
+    Read by position, a file with swapped columns would fail on nearly every line.
+    """
+    rows = read_rows_by_header(read_table(spark, data_dir, "contract_csv_lines"), CONTRACT_FIELDS)
+    return annotate(rows, contract_rules(as_of), "status", "failed_rules")
+
+
 def inference_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose employee-number rule flips when type inference drops leading zeros."""
     lines = read_table(spark, data_dir, "contract_csv_lines")

@@ -11,9 +11,16 @@ from rowsieve.feeds import CONTRACT_FIELDS, RECENCY, contract_cleaning, contract
 from rowsieve.functions.dates import real_date
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.keys import top_rows
-from rowsieve.operators.ordering import number_rows
+from rowsieve.operators.ordering import number_rows, sort_rows
 from rowsieve.operators.rule_stats import count_outcomes, forecast_expiry
-from rowsieve.operators.split import annotate, collate, list_violations, revalidate, split
+from rowsieve.operators.split import (
+    annotate,
+    collate,
+    list_suspects,
+    list_violations,
+    revalidate,
+    split,
+)
 from rowsieve.plans.common import REPORTING_DAY, senders
 from rowsieve.rules import RuleSet
 from rowsieve.sources.tables import ORIGIN, read_table
@@ -24,7 +31,7 @@ def collated_validation(
 ) -> DataFrame:
     """Valid and invalid rows in one table ordered by employee number, with short error texts."""
     rules = contract_rules(as_of).with_messages(["name", "date", "number", "unit"])
-    return collate(_contracts(spark, data_dir), rules, error_column).orderBy("empno", *ORIGIN)
+    return sort_rows(collate(_contracts(spark, data_dir), rules, error_column), "empno", *ORIGIN)
 
 
 def undecided_rows(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -32,8 +39,13 @@ def undecided_rows(spark: SparkSession, data_dir: str, as_of: date = REPORTING_D
     return split(_contracts(spark, data_dir), contract_rules(as_of)).unknown
 
 
+def strict_rejections(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """The rows that a two-way split rejects if unknown counts as broken, with a list of errors."""
+    return list_suspects(_contracts(spark, data_dir), contract_rules(as_of).strict(), "errors")
+
+
 def rule_violations(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """A log with one entry per row and broken rule, with the offending value; retries count once."""
+    """One log entry per row and broken rule, with the offending value; retries count once."""
     violations = list_violations(_contracts(spark, data_dir), contract_rules(as_of))
     return violations.drop(*CONTRACT_FIELDS).distinct()
 
@@ -41,7 +53,7 @@ def rule_violations(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
 def rule_outcome_counts(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """How many rows pass, fail or stay unknown under each rule, and how many it alone holds back."""
+    """Per rule, the rows that pass, fail or stay unknown, and those that it alone holds back."""
     return count_outcomes(_contracts(spark, data_dir), contract_rules(as_of))
 
 
@@ -88,7 +100,8 @@ def violation_examples(
     invalid = read_table(spark, data_dir, "contract_rows").where(rules.any_false())
     with_sender = join_lookup(invalid, senders(spark, data_dir), ["file_id"]).distinct()
     # Inside a struct, the null sender joins like any other.
-    violations = list_violations(with_sender, rules).withColumn("case", F.struct("sender", "rule_no"))
+    case = F.struct("sender", "rule_no")
+    violations = list_violations(with_sender, rules).withColumn("case", case)
     totals = violations.groupBy("case").agg(F.count("*").alias("n_violations"))
     return (
         top_rows(violations, ["case"], RECENCY, n_examples, "example_no")

@@ -10,6 +10,7 @@ from rowsieve.feeds import EMPLOYEE_SCHEMA
 from rowsieve.jobs.nested_records import gate_json_files
 from rowsieve.operators.json_schemas import infer_fields
 from rowsieve.operators.schemas import (
+    contradicted_fields,
     declared_fields,
     diff_schemas,
     gate_schemas,
@@ -69,3 +70,14 @@ def schema_drift_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = declared_fields(declarations)
     return schema_drift(deliveries, fields, ["sender", "feed"], ["arrived_at", "file_id"])
+
+
+def declared_vs_found_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a JSON file's content contradicts the schema that its sender declared for it.
+
+    A gate on declarations alone would let these files through.
+    """
+    declarations = read_table(spark, data_dir, "schema_fields")
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
+    files = declarations.select("file_id").distinct().intersect(lines.select("file_id").distinct())
+    return contradicted_fields(files, declared_fields(declarations), infer_fields(lines))

@@ -7,15 +7,15 @@ otherwise. Only false rules are reported as errors.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import all_of
 from rowsieve.functions.dates import pin_dates
 
 VALID = "valid"
@@ -26,6 +26,10 @@ STATUSES = (VALID, INVALID, UNKNOWN)
 ERROR = "Error"
 WARNING = "Warning"
 
+# Spark fuses a stage into one Java method, which the JVM stops compiling once it is too long.
+# Texts for more rules than this are built with array functions, which stay out of that method.
+_MAX_FUSED_RULES = 12
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -76,6 +80,11 @@ class RuleSet:
         rules = cls(Rule(condition) for condition in conditions)
         return rules if messages is None else rules.with_messages(messages)
 
+    @classmethod
+    def from_config(cls, entries: Iterable[str | Mapping[str, Any]]) -> RuleSet:
+        """Build rules from parsed JSON or YAML: each is a SQL text or the fields of a ``Rule``."""
+        return cls(Rule(entry) if isinstance(entry, str) else Rule(**entry) for entry in entries)
+
     def __iter__(self) -> Iterator[Rule]:
         return iter(self._rules)
 
@@ -105,6 +114,19 @@ class RuleSet:
             replace(rule, condition=pin_dates(rule.condition, day, columns)) for rule in self
         )
 
+    def for_table(self, rows: DataFrame, day: date | None = None) -> RuleSet:
+        """``as_of`` with all text columns of a table; the day is by default the session's today.
+
+        The day is fixed once, so a job that runs past midnight still judges all rows alike.
+        """
+        text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
+        today = day or rows.sparkSession.sql("SELECT current_date()").first()[0]
+        return self.as_of(today, text_columns)
+
+    def strict(self) -> RuleSet:
+        """The same rules, but false wherever they would be unknown."""
+        return RuleSet(replace(rule, condition=f"{rule.sql()} IS TRUE") for rule in self)
+
     def outcomes(self) -> list[Column]:
         """The outcome of every rule."""
         return [rule.outcome() for rule in self]
@@ -125,7 +147,7 @@ class RuleSet:
 
     def all_true(self) -> Column:
         """True for valid rows, false for invalid ones and null for unknown ones."""
-        return reduce(operator.and_, self.outcomes(), F.lit(True))
+        return all_of(self.outcomes())
 
     def any_false(self) -> Column:
         """As a filter, keeps exactly the invalid rows."""
@@ -139,13 +161,17 @@ class RuleSet:
         """``valid``, ``invalid`` or ``unknown``."""
         return status_of(self.all_true())
 
+    def errors(self) -> Column:
+        """The messages of the false rules as an array."""
+        return F.array_compact(F.array(*self._messages_if_false())).cast("array<string>")
+
     def error_text(self) -> Column:
         """The messages of the false rules joined with commas; empty if there are none."""
-        return F.concat_ws(",", *[F.when(~rule.outcome(), rule.message) for rule in self])
+        return _joined(self._messages_if_false())
 
     def error_count(self) -> Column:
         """The number of false rules."""
-        return F.length(F.concat_ws("", *[F.when(~outcome, "x") for outcome in self.outcomes()]))
+        return F.size(self.errors())
 
     def failed_numbers(self) -> Column:
         """The numbers of the false rules, as in ``1,4``; empty if there are none."""
@@ -155,6 +181,9 @@ class RuleSet:
         """The numbers of the unknown rules, as in ``2,4``; empty if there are none."""
         return _numbers_where(outcome.isNull() for outcome in self.outcomes())
 
+    def _messages_if_false(self) -> list[Column]:
+        return [F.when(~rule.outcome(), rule.message) for rule in self]
+
 
 def status_of(verdict: Column) -> Column:
     """Name a three-valued verdict, evaluating it only once."""
@@ -162,4 +191,10 @@ def status_of(verdict: Column) -> Column:
 
 
 def _numbers_where(flags: Iterable[Column]) -> Column:
-    return F.concat_ws(",", *[F.when(flag, str(no)) for no, flag in enumerate(flags, start=1)])
+    return _joined([F.when(flag, str(number)) for number, flag in enumerate(flags, start=1)])
+
+
+def _joined(texts: Sequence[Column]) -> Column:
+    if len(texts) <= _MAX_FUSED_RULES:
+        return F.concat_ws(",", *texts)
+    return F.array_join(F.array_compact(F.array(*texts)), ",")

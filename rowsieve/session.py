@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rule lists build thousands of columns; noting the Python line of each one is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Where a long rule list makes a fused stage too long for the JVM to compile, do not fuse it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Plans are described anew after every adaptive step, and the long form is slow to build.
+    "spark.sql.ui.explainMode": "simple",
+    # Let Spark remove its checkpoint files once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Batches and iterations repeat the same stages, so compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

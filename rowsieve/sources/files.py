@@ -38,9 +38,22 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.csv(path, schema=schema, header=True, multiLine=True, lineSep="\n")
 
 
+def read_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON-lines files with the nested schema that a pass over all of them infers.
+
+    One value of another kind turns its field into text for all files, and unreadable lines come
+    as ``_corrupt_record``. ``json_lines.read_records`` reads by a declared schema instead.
+    """
+    return spark.read.json(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_id`` (the file's path) and ``line_text``."""
+    """Read text files as ``file_id`` (the file's path), ``block_start`` and ``line_text``.
+
+    A large file is read in blocks by several tasks; ``block_start`` is the block's byte offset.
+    """
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from rowsieve.sources.filesystem import Location
 
 _MANIFEST = "_tables.json"
 
+_Result = TypeVar("_Result")
+
 
 @dataclass(frozen=True)
 class Output:
@@ -79,9 +82,8 @@ def write_output(
     return Output(spark, folder, label, schemas)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import constant
 from rowsieve.sources.filesystem import Location
 
 # The columns that say where a row came from. Rows that agree in them are copies made by a
@@ -75,3 +80,8 @@ def stream_table(
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[dict[str, Any]], columns: str) -> DataFrame:
+    """A few rows of JSON values as a table that is part of the plan; ``columns`` is DDL text."""
+    return spark.sql("SELECT 1").select(F.inline(constant(list(rows), f"array<struct<{columns}>>")))

@@ -88,8 +88,7 @@ def monitor_bursts(
     store = Store(rows.sparkSession, folder)
 
     def merged_with_stored(batch: DataFrame) -> DataFrame:
-        elapsed = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', sent_at)")
-        slot = F.call_function("div", elapsed, F.lit(max_gap // timedelta(microseconds=1)))
+        slot = F.window("sent_at", f"{max_gap // timedelta(microseconds=1)} microseconds")
         spans = (
             batch.groupBy(key, slot.alias("slot"))
             .agg(

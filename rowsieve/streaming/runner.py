@@ -58,7 +58,7 @@ class StreamJob:
 
 
 def to_status_folders(judged: DataFrame, folder: str, large_state: bool = False) -> StreamJob:
-    """Write one Parquet folder per ``status``. Spark's log of written files makes it exactly-once."""
+    """Write one Parquet folder per ``status``, exactly once thanks to Spark's log of files."""
     spark, path = judged.sparkSession, f"{folder}/rows"
     writer = judged.writeStream.format("parquet").partitionBy("status").option("path", path)
     return StreamJob(
@@ -72,7 +72,7 @@ def to_store(
     table: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """A sink that commits each prepared batch as one step of the store, under the name ``table``."""
+    """A sink that commits each prepared batch as ``table`` in one step of the store."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"

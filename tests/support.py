@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,22 +18,6 @@ from pyspark.sql.types import StructType
 from rowsieve.sources.tables import SCHEMAS
 
 
-def build_session(shared_folder: Path) -> SparkSession:
-    """A local session whose intermediate results go to the given folder."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(shared_folder))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table; ``schema`` is a DDL text or the name of a known table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -56,6 +42,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows as plain tuples, sorted with nulls first."""
     return sorted(map(_plain, rows), key=_sort_key)
