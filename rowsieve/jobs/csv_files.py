@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsieve.functions.columns import computed_once
 from rowsieve.operators.csv_lines import FAULTS, describe_files, malformed_lines
 from rowsieve.operators.split import Counts, observe_counts, split
 from rowsieve.operators.suite import Check, Verification, verify
-from rowsieve.rules import RuleSet
+from rowsieve.rules import INVALID, RuleSet
 from rowsieve.sources.files import read_csv, write_csv
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import run_together, write_output
@@ -65,9 +66,12 @@ def export_split(
     """
     spark = rows.sparkSession
     parts = split(rows, rules, error_column)
-    counted, observation = observe_counts(rows, rules.status())
-    invalid_while_counting = split(counted, rules, error_column).invalid
-    outputs = [(parts.valid, valid_path), (invalid_while_counting, invalid_path)]
+    # Filtering on a stored status keeps Spark from pruning the count if no rule can be false.
+    status = F.col("_status")
+    judged = rows.withColumn("_status", computed_once(rules.status()))
+    counted, observation = observe_counts(judged, status)
+    invalid = counted.where(status == INVALID).withColumn(error_column, rules.error_text())
+    outputs = [(parts.valid, valid_path), (invalid.drop("_status"), invalid_path)]
     if unknown_path:
         outputs.append((parts.unknown, unknown_path))
     for _, path in outputs:

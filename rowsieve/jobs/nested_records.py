@@ -22,7 +22,7 @@ from rowsieve.operators.nested import (
 from rowsieve.operators.schemas import gate_schemas
 from rowsieve.operators.split import Counts, status_counts
 from rowsieve.rules import INVALID, VALID
-from rowsieve.sources.files import read_json, read_lines
+from rowsieve.sources.files import CORRUPT_FIELD, read_json, read_lines
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Output, write_output
 from rowsieve.sources.scratch import checkpoint, checkpoint_observed, scratch_table
@@ -30,9 +30,6 @@ from rowsieve.sources.tables import ORIGIN
 
 log = logging.getLogger(__name__)
 
-# The field that Spark's JSON reader adds to the schema of a file with unreadable lines.
-CORRUPT_FIELD = "_corrupt_record"
-
 
 @dataclass(frozen=True)
 class NestedSplit:

@@ -49,7 +49,10 @@ class Nesting:
             fields[name] = RuleSet.from_config(fields[name])
         if "count_rule" in fields:
             (fields["count_rule"],) = RuleSet.from_config([fields["count_rule"]])
-        return cls(**fields)
+        try:
+            return cls(**fields)
+        except TypeError as error:
+            raise ValueError(f"malformed nesting: {error}") from error
 
     @property
     def keys(self) -> list[str]:

@@ -81,9 +81,14 @@ class RuleSet:
         return rules if messages is None else rules.with_messages(messages)
 
     @classmethod
-    def from_config(cls, entries: Iterable[str | Mapping[str, Any]]) -> RuleSet:
+    def from_config(cls, entries: list[str | Mapping[str, Any]]) -> RuleSet:
         """Build rules from parsed JSON or YAML: each is a SQL text or the fields of a ``Rule``."""
-        return cls(Rule(entry) if isinstance(entry, str) else Rule(**entry) for entry in entries)
+        if not isinstance(entries, list):
+            raise ValueError(f"rules must be given as a list, not as {entries!r}")
+        try:
+            return cls(Rule(each) if isinstance(each, str) else Rule(**each) for each in entries)
+        except TypeError as error:
+            raise ValueError(f"malformed rule: {error}") from error
 
     def __iter__(self) -> Iterator[Rule]:
         return iter(self._rules)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The field that Spark's JSON reader adds to the schema of a file with unreadable lines.
+CORRUPT_FIELD = "_corrupt_record"
+
 
 def read_csv(
     spark: SparkSession,
@@ -41,10 +44,13 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_json(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON-lines files with the nested schema that a pass over all of them infers.
 
-    One value of another kind turns its field into text for all files, and unreadable lines come
-    as ``_corrupt_record``. ``json_lines.read_records`` reads by a declared schema instead.
+    Unreadable lines are skipped. One value of another kind turns its field into text for all
+    files; ``json_lines.read_records`` reads by a declared schema instead.
     """
-    return spark.read.json(path)
+    records = spark.read.json(path, columnNameOfCorruptRecord=CORRUPT_FIELD)
+    if CORRUPT_FIELD not in records.columns:
+        return records
+    return records.where(F.col(CORRUPT_FIELD).isNull()).drop(CORRUPT_FIELD)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -64,7 +64,7 @@ ODD_UNITS = [None, "", "abc", "ABCD", " ABC", "EXP", "ÄÖÜ", "ßab", "QQQ"]
 
 CSV_HEADERS = [
     "EmpName,ContractExpDate,EmpNo,ID,Code",
-    "﻿EmpName,ContractExpDate,EmpNo,ID,Code",
+    "\ufeffEmpName,ContractExpDate,EmpNo,ID,Code",
     '"empname","contractexpdate","empno","id","code"',
     "EmpName,EmpNo,ContractExpDate,ID,Code",
     "EmpName, ContractExpDate,EmpNo,,Code,Note",
@@ -179,7 +179,7 @@ class OddRows(Random):
         for file_id in range(1, N_FILES):
             header = self.choice(CSV_HEADERS)
             good = [f"Mara Olsen,2025-08-01,{number},ABC,ABC" for number in ("123456", "012345")]
-            odd = [*ODD_CSV_LINES, header.lstrip("﻿")]
+            odd = [*ODD_CSV_LINES, header.lstrip("\ufeff")]
             data = [self._mostly(good, odd, 0.4) for _ in range(file_id % 8)]
             lines = [""] * (file_id % 3) + [header] + data
             yield from ((file_id, 2 * line_no, line) for line_no, line in enumerate(lines))

@@ -33,8 +33,10 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[tuple], schema: str | No
     """Add one Parquet file to a table of a data folder."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    part_no = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(rows, schema or table), folder / f"part-{part_no}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(rows, schema or table), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -63,14 +65,15 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str) -> None:
-    """Check column names, column types and all rows of a result against a SQL statement."""
+def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str) -> int:
+    """Check a result's column names, types and rows against SQL; return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _column_types(actual) == _column_types(expected)
     ours, theirs = in_order(actual.to_pylist()), in_order(expected.to_pylist())
     for got, wanted in zip(ours, theirs):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert len(ours) == len(theirs)
+    return len(ours)
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

@@ -32,7 +32,8 @@ def test_report_on_sample_feeds(spark, sample_data, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_on_odd_tables_as_if_they_were_huge(spark, odd_data, name):
     result = REPORTS[name](spark, str(odd_data))
-    assert_matches_sql(result, odd_data, STATEMENTS[name])
+    n_rows = assert_matches_sql(result, odd_data, STATEMENTS[name])
+    assert n_rows > 0
 
     plan = plan_of(result)
     assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
