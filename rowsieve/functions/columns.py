@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A text as a SQL literal."""
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"
+    """A text as a SQL literal. Spark would take an unescaped ``${name}`` for a variable."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -30,6 +30,16 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_array(terms: Iterable[str], element_type: str) -> Column:
+    """An array of SQL terms. One text is far quicker to build than a column for each of many."""
+    return F.expr(f"CAST(array({', '.join(terms)}) AS array<{element_type}>)")
+
+
+def count_each(conditions: Iterable[str]) -> Column:
+    """An aggregate: for each SQL condition, the number of rows for which it is true."""
+    return sql_array([f"count(if({condition}, 1, NULL))" for condition in conditions], "bigint")
+
+
 def stack(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into the given rows."""
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
@@ -49,17 +59,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def all_of(conditions: Sequence[Column]) -> Column:
-    """Three-valued AND, as a balanced tree so that thousands of conditions fit on the stack."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(True)
-    middle = len(conditions) // 2
-    return all_of(conditions[:middle]) & all_of(conditions[middle:])
-
-
 def has_key(keys: Iterable[str]) -> Column:
     """Whether none of the key columns is null."""
-    return all_of([F.col(key).isNotNull() for key in keys])
+    return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def all_hold(outcome: Column) -> Column:

@@ -18,7 +18,7 @@ from rowsieve.functions.columns import all_hold, computed_once, has_key, let, qu
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.keys import with_key_count
 from rowsieve.operators.split import annotate
-from rowsieve.rules import Rule, RuleSet, status_of
+from rowsieve.rules import Rule, RuleSet
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ def judge_records(records: DataFrame, nesting: Nesting, identity: Sequence[str])
         with_key_count(children, nesting.keys)
         .where(rules.not_valid())
         .groupBy(*identity)
-        .agg(*[all_hold(outcome).alias(name) for name, outcome in rules.outcome_columns().items()])
+        .agg(*[all_hold(rule.outcome()).alias(name) for rule, name in zip(rules, names)])
         .select(*identity, F.struct(*names).alias("_trouble"))
     )
     marked = join_lookup(records, checkpoint_measured(troubled), identity)
@@ -176,7 +176,7 @@ def judge_records(records: DataFrame, nesting: Nesting, identity: Sequence[str])
         *records.columns,
         header.all_true().alias("header_ok"),
         recorded.failed_numbers().alias("failed_rules"),
-        status_of(header.all_true() & recorded.all_true()).alias("status"),
+        (header + recorded).status().alias("status"),
         F.concat_ws(" ", *errors).alias("error"),
     )
 
@@ -231,7 +231,7 @@ def _per_child_key(children: DataFrame, nesting: Nesting, *aggregates: Column) -
     """Aggregate children by both keys, which yields the ``count`` that the last rule needs."""
     verdict = nesting.row_rules.recorded().all_true()
     per_key = (
-        children.withColumns(nesting.row_rules.outcome_columns())
+        nesting.row_rules.record(children)
         .groupBy(*nesting.keys)
         .agg(
             F.count("*").alias("_n_all"),

@@ -8,10 +8,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import all_of, constant, named, quoted, rows_where, stack
+from rowsieve.functions.columns import (
+    constant,
+    count_each,
+    named,
+    quoted,
+    rows_where,
+    sql_array,
+    stack,
+)
 from rowsieve.operators.ordering import look_back
 from rowsieve.operators.split import status_counts
-from rowsieve.rules import RuleSet, status_of
+from rowsieve.rules import RuleSet
 from rowsieve.sources.scratch import checkpoint
 
 
@@ -21,19 +29,13 @@ def count_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
     ``only_obstacle`` counts the rows that this rule alone keeps from being valid, and
     ``still_valid`` those that pass it and all rules before it.
     """
-    outcomes = rules.recorded().outcomes()
-    n_obstacles = sum((~outcome.eqNullSafe(True)).cast("int") for outcome in outcomes)
-    judged = rows.withColumns(rules.outcome_columns()).withColumn("_one_off", n_obstacles == 1)
-    return _aggregate_per_rule(
-        judged,
-        [
-            {
-                **_outcome_counts(outcome),
-                "only_obstacle": F.count_if(F.col("_one_off") & ~outcome.eqNullSafe(True)),
-                "still_valid": F.count_if(all_of(outcomes[:number])),
-            }
-            for number, outcome in enumerate(outcomes, start=1)
-        ],
+    names = rules.outcome_names()
+    n_obstacles = " + ".join(["0", *[f"int({name} IS NOT TRUE)" for name in names]])
+    return _count_per_rule(
+        rules.record(rows).withColumn("_one_off", F.expr(f"{n_obstacles} = 1")),
+        **_by_outcome(names),
+        only_obstacle=[f"_one_off AND {name} IS NOT TRUE" for name in names],
+        still_valid=[" AND ".join(names[:number]) for number, _ in rules.numbered()],
     )
 
 
@@ -50,7 +52,7 @@ def count_lines_by_file(rows: DataFrame, rules: RuleSet) -> DataFrame:
         .groupBy("file_id")
         .agg(
             F.sum("n_loaded").alias("loaded_rows"),
-            *status_counts(status_of(F.col("verdict")), weight=F.col("n_lines")),
+            *status_counts(RuleSet.from_sql(["verdict"]).status(), weight=F.col("n_lines")),
         )
     )
 
@@ -62,36 +64,38 @@ def find_overlaps(rows: DataFrame, rules: RuleSet) -> DataFrame:
     lists the numbers of the other rules that are false for all of its rows. Rows are first counted
     by their pattern of outcomes, so rules are compared on the few patterns and not on the rows.
     """
-    patterns = rows.groupBy(F.array(*rules.outcomes()).cast("array<boolean>").alias("outcomes"))
-    is_false = F.transform("outcomes", lambda outcome: outcome.eqNullSafe(False))
-    broken = patterns.count().select("count", is_false.alias("is_false"))
+    is_false = sql_array([f"{rule.sql()} IS FALSE" for rule in rules], "boolean")
+    always_false = sql_array([f"bool_and(is_false[{at}])" for at in range(len(rules))], "boolean")
     numbers = constant([number for number, _ in rules.numbered()], "array<int>")
-    false_numbers = F.filter(numbers, lambda _, index: F.col("is_false")[index])
-    always_false = [F.bool_and(F.col("is_false")[index]) for index in range(len(rules))]
-    covering = F.filter(numbers, lambda _, index: F.col("always_false")[index])
+
+    def numbers_where(flags: str) -> Column:
+        return F.filter(numbers, lambda _, at: F.col(flags)[at])
+
+    broken = numbers_where("is_false")
     return (
-        broken.withColumns({"rule_no": F.explode(false_numbers), "n_rules": F.size(false_numbers)})
+        rows.groupBy(is_false.alias("is_false"))
+        .count()
+        .withColumn("n_broken", F.size(broken))
+        .withColumn("rule_no", F.explode(broken))
         .groupBy("rule_no")
         .agg(
             F.sum("count").alias("n_false"),
-            rows_where(F.col("n_rules") == 1).alias("n_alone"),
-            F.array(*always_false).cast("array<boolean>").alias("always_false"),
+            rows_where(F.col("n_broken") == 1).alias("n_alone"),
+            always_false.alias("always_false"),
         )
-        .withColumn("covered_by", F.array_remove(covering, F.col("rule_no")))
+        .withColumn("covered_by", F.array_remove(numbers_where("always_false"), F.col("rule_no")))
         .drop("always_false")
     )
 
 
 def try_rules(rows: DataFrame, drafts: RuleSet, current: RuleSet) -> DataFrame:
     """Each draft rule's outcome counts, and the rows valid today that it has ``newly_rejected``."""
-    valid_today = F.col("_valid_today")
-    return _aggregate_per_rule(
-        rows.withColumns({"_valid_today": current.all_true(), **drafts.outcome_columns()}),
-        [
-            {**_outcome_counts(outcome), "newly_rejected": F.count_if(valid_today & ~outcome)}
-            for outcome in drafts.recorded().outcomes() or [F.lit(True)]
-        ],
-    ).where(F.col("rule_no") <= len(drafts))
+    names = drafts.outcome_names()
+    return _count_per_rule(
+        drafts.record(rows).withColumn("_valid_today", current.all_true()),
+        **_by_outcome(names),
+        newly_rejected=[f"_valid_today AND NOT {name}" for name in names],
+    )
 
 
 def forecast_expiry(
@@ -201,18 +205,13 @@ def compliance_drops(
     )
 
 
-def _outcome_counts(outcome: Column) -> dict[str, Column]:
-    return {
-        "n_true": F.count_if(outcome),
-        "n_false": F.count_if(~outcome),
-        "n_unknown": F.count_if(outcome.isNull()),
-    }
+def _by_outcome(outcomes: Sequence[str]) -> dict[str, list[str]]:
+    tests = {"n_true": "IS TRUE", "n_false": "IS FALSE", "n_unknown": "IS NULL"}
+    return {count: [f"{outcome} {test}" for outcome in outcomes] for count, test in tests.items()}
 
 
-def _aggregate_per_rule(rows: DataFrame, aggregates: Sequence[dict[str, Column]]) -> DataFrame:
-    """Compute each rule's aggregates in one pass, and return them as one row per ``rule_no``."""
-    entries = [
-        F.struct(F.lit(number).alias("rule_no"), *named(columns))
-        for number, columns in enumerate(aggregates, start=1)
-    ]
-    return rows.agg(F.array(*entries).alias("rules")).select(F.inline("rules"))
+def _count_per_rule(rows: DataFrame, **conditions: Sequence[str]) -> DataFrame:
+    """One row per ``rule_no``. Each keyword names a count and gives its condition for each rule."""
+    counts = rows.agg(*named({name: count_each(each) for name, each in conditions.items()}))
+    unfolded = counts.select(F.posexplode(F.arrays_zip(*conditions)).alias("index", "counts"))
+    return unfolded.selectExpr("index + 1 AS rule_no", "counts.*")

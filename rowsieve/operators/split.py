@@ -69,13 +69,13 @@ def annotate(rows: DataFrame, rules: RuleSet, *columns: str) -> DataFrame:
     ``columns`` picks from ``status``, ``error`` (a text), ``errors`` (an array), ``n_errors``,
     ``failed_rules`` and ``unknown_rules``; the default is ``status`` and ``error``.
     """
-    return _with_verdict(rows.withColumns(rules.outcome_columns()), rules, columns)
+    return _with_verdict(rules.record(rows), rules, columns)
 
 
 def list_suspects(rows: DataFrame, rules: RuleSet, *columns: str) -> DataFrame:
     """``annotate`` only the rows that are not valid, evaluating each rule once per row."""
-    outcomes = {name: computed_once(outcome) for name, outcome in rules.outcome_columns().items()}
-    suspects = rows.withColumns(outcomes).where(rules.recorded().not_valid())
+    flagged = rules.record(rows).withColumn("_suspect", computed_once(rules.recorded().not_valid()))
+    suspects = flagged.where("_suspect").drop("_suspect")
     return _with_verdict(suspects, rules, columns)
 
 

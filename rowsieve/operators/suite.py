@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import constant, has_key
+from rowsieve.functions.columns import constant, count_each, has_key
 from rowsieve.rules import ERROR, WARNING, RuleSet
 from rowsieve.sources.scratch import checkpoint
 
@@ -100,7 +100,7 @@ def measure(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFram
 
 def count_passes(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
     """One row per group: ``n_rows``, and the array ``passes`` with a count for each rule."""
-    passes = F.array(*[F.count_if(outcome) for outcome in rules.outcomes()]).cast("array<bigint>")
+    passes = count_each(rule.sql() for rule in rules)
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), passes.alias("passes"))
 
 

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import all_of
+from rowsieve.functions.columns import sql_text
 from rowsieve.functions.dates import pin_dates
 
 VALID = "valid"
@@ -96,6 +96,9 @@ class RuleSet:
     def __len__(self) -> int:
         return len(self._rules)
 
+    def __add__(self, other: RuleSet) -> RuleSet:
+        return RuleSet([*self, *other])
+
     def __repr__(self) -> str:
         return f"RuleSet({list(self._rules)!r})"
 
@@ -132,43 +135,46 @@ class RuleSet:
         """The same rules, but false wherever they would be unknown."""
         return RuleSet(replace(rule, condition=f"{rule.sql()} IS TRUE") for rule in self)
 
-    def outcomes(self) -> list[Column]:
-        """The outcome of every rule."""
-        return [rule.outcome() for rule in self]
-
     def outcome_names(self) -> list[str]:
         """Names for columns that record the outcomes."""
         return [f"_rule_{number}" for number, _ in self.numbered()]
 
-    def outcome_columns(self) -> dict[str, Column]:
-        """The outcomes under their column names, for ``withColumns``."""
-        return dict(zip(self.outcome_names(), self.outcomes()))
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Add the outcome of every rule to the rows, under the ``outcome_names``."""
+        terms = [f"{rule.sql()} AS {name}" for rule, name in zip(self, self.outcome_names())]
+        return rows.selectExpr("*", *terms)
 
     def recorded(self) -> RuleSet:
-        """The same rules, read from their outcome columns instead of evaluated again."""
+        """The same rules, not evaluated again but read from the columns that ``record`` adds."""
         return RuleSet(
             replace(rule, condition=name) for rule, name in zip(self, self.outcome_names())
         )
 
+    def sql(self) -> str:
+        """All rules together as one SQL term."""
+        return f"({' AND '.join(rule.sql() for rule in self) or 'true'})"
+
     def all_true(self) -> Column:
         """True for valid rows, false for invalid ones and null for unknown ones."""
-        return all_of(self.outcomes())
+        return F.expr(self.sql())
 
     def any_false(self) -> Column:
         """As a filter, keeps exactly the invalid rows."""
-        return ~self.all_true()
+        return F.expr(f"NOT {self.sql()}")
 
     def not_valid(self) -> Column:
         """True for invalid and unknown rows; never null."""
-        return ~self.all_true().eqNullSafe(True)
+        return F.expr(f"{self.sql()} IS NOT TRUE")
 
     def status(self) -> Column:
         """``valid``, ``invalid`` or ``unknown``."""
-        return status_of(self.all_true())
+        # Indexing by the verdict evaluates the rules once, where CASE would do so twice.
+        decided = f"get(array('{INVALID}', '{VALID}'), int({self.sql()}))"
+        return F.expr(f"coalesce({decided}, '{UNKNOWN}')")
 
     def errors(self) -> Column:
         """The messages of the false rules as an array."""
-        return F.array_compact(F.array(*self._messages_if_false())).cast("array<string>")
+        return F.expr(_listed(self._messages_if_false()))
 
     def error_text(self) -> Column:
         """The messages of the false rules joined with commas; empty if there are none."""
@@ -180,26 +186,21 @@ class RuleSet:
 
     def failed_numbers(self) -> Column:
         """The numbers of the false rules, as in ``1,4``; empty if there are none."""
-        return _numbers_where(~outcome for outcome in self.outcomes())
+        return _joined([f"if(NOT {rule.sql()}, '{no}', NULL)" for no, rule in self.numbered()])
 
     def unknown_numbers(self) -> Column:
         """The numbers of the unknown rules, as in ``2,4``; empty if there are none."""
-        return _numbers_where(outcome.isNull() for outcome in self.outcomes())
-
-    def _messages_if_false(self) -> list[Column]:
-        return [F.when(~rule.outcome(), rule.message) for rule in self]
-
+        return _joined([f"if({rule.sql()} IS NULL, '{no}', NULL)" for no, rule in self.numbered()])
 
-def status_of(verdict: Column) -> Column:
-    """Name a three-valued verdict, evaluating it only once."""
-    return F.coalesce(F.get(F.lit([INVALID, VALID]), verdict.cast("int")), F.lit(UNKNOWN))
+    def _messages_if_false(self) -> list[str]:
+        return [f"if(NOT {rule.sql()}, {sql_text(rule.message)}, NULL)" for rule in self]
 
 
-def _numbers_where(flags: Iterable[Column]) -> Column:
-    return _joined([F.when(flag, str(number)) for number, flag in enumerate(flags, start=1)])
+def _listed(texts: Sequence[str]) -> str:
+    return f"array_compact(CAST(array({', '.join(texts)}) AS array<string>))"
 
 
-def _joined(texts: Sequence[Column]) -> Column:
-    if len(texts) <= _MAX_FUSED_RULES:
-        return F.concat_ws(",", *texts)
-    return F.array_join(F.array_compact(F.array(*texts)), ",")
+def _joined(texts: Sequence[str]) -> Column:
+    if 0 < len(texts) <= _MAX_FUSED_RULES:
+        return F.expr(f"concat_ws(',', {', '.join(texts)})")
+    return F.expr(f"array_join({_listed(texts)}, ',')")

@@ -74,8 +74,7 @@ def find_problem(rule: Rule, rows: DataFrame) -> str | None:
     try:
         # Alone, the text must parse without the help of enclosing parentheses. A filter refuses
         # other types, aggregates, windows and generators, and a lambda refuses subqueries.
-        alone = F.exists(F.array(), lambda _: F.expr(rule.condition))
-        rows.where(rule.outcome()).where(alone)
+        rows.where(rule.condition).where(f"exists(array(), _ -> {rule.sql()})")
     except AnalysisException as error:
         return str(error).strip().splitlines()[0]
     return None

@@ -40,6 +40,12 @@ def test_each_rule_is_a_condition_of_its_own(spark):
     assert annotate(rows, rules).select("status", "error").first() == ("invalid", "!(c)")
 
 
+def test_messages_come_out_as_they_went_in(spark):
+    messages = ["it's \\n \\", "${env:HOME} $${x}", 'two\nlines "%s" \\%', "é\U0001f600", ""]
+    rules = RuleSet.from_sql(["false"] * len(messages), messages)
+    assert annotate(spark.range(1), rules, "errors").first().errors == messages
+
+
 def test_strict_rules_fail_where_they_were_unknown(spark):
     (rule,) = RuleSet.from_sql(["a > 1"]).strict()
     assert outcomes(spark, rule, [(2,), (0,), (None,)], "a int") == [True, False, False]
