@@ -165,7 +165,7 @@ def ingest_gated(
 
 def salvage_records(records: DataFrame, nesting: Nesting, output_path: str) -> Output:
     """Write each record once without its bad children, and those children to ``quarantine``."""
-    pruned = prune_children(records, nesting)
+    pruned = checkpoint(prune_children(records.distinct(), nesting))
     removed = pruned.select(*ORIGIN, nesting.parent_key, F.inline("removed"))
     kept = pruned.withColumn("n_removed", F.zeroifnull(F.array_size("removed"))).drop("removed")
-    return write_output(output_path, {"records": kept.distinct(), "quarantine": removed.distinct()})
+    return write_output(output_path, {"records": kept, "quarantine": removed})

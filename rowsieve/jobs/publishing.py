@@ -7,8 +7,6 @@ published or withdrawn as a whole, and unchanged files are never written again.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +83,6 @@ def quarantined_rows(store: Store) -> DataFrame:
 
 
 def _rows_in_force(store: Store, destination: str) -> DataFrame:
-    written = reduce(DataFrame.union, [step["rows"] for step in store.steps])
-    wanted = written.where(F.col("destination") == destination)
+    wanted = store.accumulated("rows").where(F.col("destination") == destination)
     in_force = store.latest("decisions").select("file_id", "step")
     return join_lookup(wanted, in_force, ["file_id", "step"], "semi").drop("step", "destination")

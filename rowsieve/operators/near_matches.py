@@ -59,13 +59,17 @@ def near_matches(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
 
 def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """The pairs ``(text_id, other_id)`` whose signatures show a replacement or an insertion."""
-    ours = _signatures(texts).hint("shuffle_hash")
-    theirs = ours.toDF("other_id", "signature", "other_deleted")
-    deleted, other_deleted = F.col("deleted"), F.col("other_deleted")
-    replacement = (deleted == other_deleted) & (F.col("text_id") < F.col("other_id"))
-    insertion = (deleted != _NO_DELETION) & (other_deleted == _NO_DELETION)
-    matched = ours.join(theirs, "signature").where(replacement | insertion)
-    return matched.select("text_id", "other_id").distinct()
+    # With no column renamed before the join, both sides share one shuffle.
+    signatures = _signatures(texts)
+    replacement = "ours.deleted = theirs.deleted AND ours.text_id < theirs.text_id"
+    insertion = f"ours.deleted != {_NO_DELETION} AND theirs.deleted = {_NO_DELETION}"
+    return (
+        signatures.alias("ours")
+        .join(signatures.alias("theirs"), "signature")
+        .where(f"({replacement}) OR ({insertion})")
+        .selectExpr("ours.text_id", "theirs.text_id AS other_id")
+        .distinct()
+    )
 
 
 def _signatures(texts: DataFrame) -> DataFrame:

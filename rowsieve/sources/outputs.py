@@ -33,13 +33,14 @@ class Output:
     folder: str
     label: str
     schemas: Mapping[str, StructType]
+    notes: Mapping[str, Any]
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Output:
         """Open what ``write_output`` wrote earlier."""
         manifest = json.loads(Location(spark, f"{folder}/{_MANIFEST}").read_text())
         schemas = {name: StructType.fromJson(schema) for name, schema in manifest["tables"].items()}
-        return cls(spark, folder, manifest["label"], schemas)
+        return cls(spark, folder, manifest["label"], schemas, manifest["notes"])
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -51,12 +52,18 @@ class Output:
         """Where the named table lies."""
         return f"{self.folder}/{name}"
 
+    def manifest(self) -> str:
+        """What ``open`` needs to know, as JSON."""
+        tables = {name: schema.jsonValue() for name, schema in self.schemas.items()}
+        return json.dumps({"label": self.label, "tables": tables, "notes": dict(self.notes)})
+
 
 def write_output(
     folder: str,
     tables: Mapping[str, DataFrame],
     partition_by: Mapping[str, str] | None = None,
     label: str = "",
+    notes: Mapping[str, Any] | None = None,
 ) -> Output:
     """Write tables so that they all become visible in ``folder`` at the same moment.
 
@@ -64,7 +71,8 @@ def write_output(
         folder: Where the output appears; it must not exist.
         tables: The tables by name.
         partition_by: The partition column of those tables that have one.
-        label: Free text that is kept with the output.
+        label: A name for the output.
+        notes: JSON values that are kept with the output.
     """
     spark = next(iter(tables.values())).sparkSession
     target = Location(spark, folder)
@@ -76,10 +84,10 @@ def write_output(
 
     run_together(spark, [partial(write, name) for name in tables])
     schemas = {name: table.schema for name, table in tables.items()}
-    manifest = {"label": label, "tables": {name: s.jsonValue() for name, s in schemas.items()}}
-    Location(spark, f"{draft}/{_MANIFEST}").write_text(json.dumps(manifest))
+    output = Output(spark, folder, label, schemas, notes or {})
+    Location(spark, f"{draft}/{_MANIFEST}").write_text(output.manifest())
     Location(spark, draft).rename_to(target)
-    return Output(spark, folder, label, schemas)
+    return output
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:

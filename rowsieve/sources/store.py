@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,23 +43,30 @@ class Store:
         label: str,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, str] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Write the tables as the next step."""
         folder = f"{self.folder}/{_STEP_PREFIX}{len(self.steps):08d}"
-        self.steps.append(write_output(folder, tables, partition_by, label))
+        self.steps.append(write_output(folder, tables, partition_by, label, notes))
 
     def latest(self, table: str) -> DataFrame:
         """The table as the last step that wrote it left it."""
         return self._steps_with(table)[-1][table]
 
     def accumulated(self, table: str) -> DataFrame:
-        """The rows that all steps together added to an unpartitioned table."""
-        steps = self._steps_with(table)
-        reader = self.spark.read.schema(steps[-1].schemas[table])
-        return reader.parquet(*[step.path(table) for step in steps])
+        """The rows that all steps together added to a table."""
+        return read_across(self._steps_with(table), table)
 
     def _steps_with(self, table: str) -> list[Output]:
         steps = [step for step in self.steps if table in step]
         if not steps:
             raise KeyError(f"{self.folder} holds no table named {table!r}")
         return steps
+
+
+def read_across(steps: Sequence[Output], table: str) -> DataFrame:
+    """One table of several steps as a single scan."""
+    reader = steps[-1].spark.read.schema(steps[-1].schemas[table])
+    # Without this option, Spark refuses partition folders that have different parents.
+    reader = reader.option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*[step.path(table) for step in steps])

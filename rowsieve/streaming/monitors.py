@@ -11,8 +11,11 @@ from rowsieve.operators.keys import newest
 from rowsieve.operators.suite import measure
 from rowsieve.rules import RuleSet
 from rowsieve.sources.store import Store
+from rowsieve.sources.tables import ORIGIN
 from rowsieve.streaming.runner import StreamJob, no_rows, to_store
 
+_SLICES_PER_KEY = 1024
+
 
 def monitor_compliance(
     rows: DataFrame, rules: RuleSet, folder: str, min_percent: int = 90
@@ -30,8 +33,8 @@ def monitor_compliance(
     def result() -> DataFrame:
         return store.latest("metrics") if store.steps else no_rows(metrics)
 
-    writer = to_store(metrics, store, "metrics").outputMode("complete")
-    return StreamJob(store.spark, folder, writer, result)
+    writer = to_store(metrics, store, lambda label, batch: store.commit(label, {"metrics": batch}))
+    return StreamJob(store.spark, folder, writer.outputMode("complete"), result)
 
 
 def monitor_duplicates(records: DataFrame, key: str, folder: str) -> StreamJob:
@@ -44,14 +47,14 @@ def monitor_duplicates(records: DataFrame, key: str, folder: str) -> StreamJob:
     # A record is sighted once as itself and once, without a line number, for its file. Counting
     # first sightings needs one small state row each, where sets per key could grow without bound.
     line_no = F.col("line_no")
-    first_sightings = (
+    sightings = (
         records.where(F.col(key).isNotNull())
         .withColumn("line_no", F.explode(F.array(line_no, F.lit(None))))
-        .select(key, "file_id", "line_no", "sent_at")
-        .dropDuplicates([key, "file_id", "line_no"])
+        .select(key, *ORIGIN, "sent_at")
     )
     duplicates = (
-        first_sightings.groupBy(key)
+        _first_sightings(sightings, [key, *ORIGIN])
+        .groupBy(key)
         .agg(
             F.count(line_no).alias("n_records"),
             F.count_if(line_no.isNull()).alias("n_files"),
@@ -66,7 +69,10 @@ def monitor_duplicates(records: DataFrame, key: str, folder: str) -> StreamJob:
         reports = store.accumulated("duplicates") if store.steps else no_rows(duplicates)
         return newest(reports, [key], ["n_records"])
 
-    writer = to_store(duplicates, store, "duplicates").outputMode("update")
+    def report(label: str, changed: DataFrame) -> None:
+        store.commit(label, {"duplicates": changed})
+
+    writer = to_store(duplicates, store, report).outputMode("update")
     return StreamJob(store.spark, folder, writer, result, large_state=True)
 
 
@@ -106,8 +112,16 @@ def monitor_bursts(
         bursts = store.latest("bursts") if store.steps else merged_with_stored(no_rows(failures))
         return bursts.where(F.col("n_rows") >= min_rows)
 
-    writer = to_store(failures, store, "bursts", merged_with_stored)
-    return StreamJob(store.spark, folder, writer, result)
+    def merge(label: str, batch: DataFrame) -> None:
+        store.commit(label, {"bursts": merged_with_stored(batch)})
+
+    return StreamJob(store.spark, folder, to_store(failures, store, merge), result)
+
+
+def _first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """``dropDuplicates`` in two steps, since on a stream it sends all rows of a key to one task."""
+    sliced = stream.withColumn("_slice", F.spark_partition_id() % _SLICES_PER_KEY)
+    return sliced.dropDuplicates([*keys, "_slice"]).drop("_slice").dropDuplicates(keys)
 
 
 def _merge_spans(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:

@@ -57,32 +57,27 @@ class StreamJob:
         return self.result()
 
 
-def to_status_folders(judged: DataFrame, folder: str, large_state: bool = False) -> StreamJob:
+def to_status_folders(judged: DataFrame, folder: str) -> StreamJob:
     """Write one Parquet folder per ``status``, exactly once thanks to Spark's log of files."""
     spark, path = judged.sparkSession, f"{folder}/rows"
     writer = judged.writeStream.format("parquet").partitionBy("status").option("path", path)
-    return StreamJob(
-        spark, folder, writer, lambda: spark.read.schema(judged.schema).parquet(path), large_state
-    )
+    return StreamJob(spark, folder, writer, lambda: spark.read.schema(judged.schema).parquet(path))
 
 
 def to_store(
-    stream: DataFrame,
-    store: Store,
-    table: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    stream: DataFrame, store: Store, commit: Callable[[str, DataFrame], None]
 ) -> DataStreamWriter:
-    """A sink that commits each prepared batch as ``table`` in one step of the store."""
+    """A sink that has each batch committed once, as a step of the store with the given label."""
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
         if store.has_step(label):
             # A replay after a stop. It is not stored again, but must run to rebuild the state.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(label, {table: prepare(batch)})
+            commit(label, batch)
 
-    return stream.writeStream.foreachBatch(commit)
+    return stream.writeStream.foreachBatch(commit_once)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:

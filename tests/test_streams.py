@@ -53,6 +53,14 @@ def test_before_the_first_file_the_result_is_empty(spark, tmp_path, name, table)
     assert rows_of(REPORTS[name](spark, str(tmp_path))) == []
 
 
+def test_a_retry_is_recognized_after_batches_of_other_files(spark, tmp_path):
+    first, other = contract(5, 1), contract(9, 1, empname=None)
+    for batch in [[first], [], [other], [first, contract(4, 1, empno=None)], [other]]:
+        add_rows(tmp_path, "contract_rows", batch)
+        routed = REPORTS["stream_contract_split"](spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert rows_of(routed, "file_id", "status") == [(4, "unknown"), (5, "valid"), (9, "invalid")]
+
+
 def test_a_duplicate_is_reported_in_the_batch_that_brings_it(spark, tmp_path):
     batches = [[employee(1, 7, [])], [employee(1, 7, [])], [employee(2, 7, [])]]
     for batch in batches:
