@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def columns_of(rows: DataFrame) -> list[str]:
+    """All column names of a table, ``quoted``."""
+    return [quoted(name) for name in rows.columns]
+
+
+def require_unused(present: Iterable[str], names: Iterable[str]) -> None:
+    """Refuse to add columns that would overwrite or hide ones that are ``present``."""
+    taken = {name.lower() for name in present} & {name.lower() for name in names}
+    if taken:
+        raise ValueError(f"the input already has the columns {sorted(taken)}; rename them first")
+
+
 def sql_text(value: str) -> str:
     """A text as a SQL literal. Spark would take an unescaped ``${name}`` for a variable."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsieve.functions.columns import columns_of, require_unused
 from rowsieve.operators.joins import checkpoint_measured, join_lookup, join_summary
 from rowsieve.operators.json_lines import LOADED, parse_lines, read_records
 from rowsieve.operators.json_schemas import infer_fields
 from rowsieve.operators.nested import (
     Nesting,
-    explode_children,
+    as_child_table,
     judge_records,
     prune_children,
     roll_up_errors,
@@ -79,24 +80,28 @@ def split_records(records: DataFrame, nesting: Nesting, output_path: str) -> Nes
     ``judge_records`` is the variant that keeps them.
     """
     Location(records.sparkSession, output_path).require_absent()
+    require_unused(records.columns, ["count", "n_valid", "n_invalid", "error", "status"])
+
     key = nesting.parent_key
-    children = explode_children(records, nesting.children, [key]).dropna(subset=nesting.keys)
+    children, flat = as_child_table(records, nesting)
+    errors = roll_up_errors(children.dropna(subset=flat.keys), flat)
+    errors = errors.withColumnRenamed(flat.parent_key, key)
     per_key, child_counts = checkpoint_observed(
-        records.groupBy(key).count().join(roll_up_errors(children, nesting), key, "left"),
+        records.groupBy(key).count().join(errors, key, "left"),
         n_valid=F.zeroifnull(F.sum("n_valid")),
         n_invalid=F.zeroifnull(F.sum("n_invalid")),
         n_unknown=F.zeroifnull(F.sum(F.expr("n_children - n_valid - n_invalid"))),
     )
 
     header, header_counts = nesting.header_rules, Observation()
-    distinct = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    judged = join_summary(distinct, per_key, [key], "count").observe(
-        header_counts, *status_counts(header.status(), weight=F.col("copies"))
+    distinct = records.groupBy(*columns_of(records)).agg(F.count("*").alias("_copies"))
+    judged = join_summary(distinct, per_key.drop("n_children"), [key], "count").observe(
+        header_counts, *status_counts(header.status(), weight=F.col("_copies"))
     )
     decided = judged.where(header.all_true().isNotNull() & F.expr("n_valid + n_invalid > 0"))
     is_valid = header.all_true() & (F.col("n_invalid") == 0)
     verdicts = decided.select(
-        *records.columns,
+        *columns_of(records),
         F.concat(header.error_text(), F.lit(" "), "error").alias("error"),
         F.when(is_valid, VALID).otherwise(INVALID).alias("status"),
     )
@@ -148,8 +153,8 @@ def ingest_gated(
     is_valid = F.col("status") == VALID
     tables = {
         "held": join_lookup(lines, failing, ["file_id"], "semi"),
-        "accepted": judged.where(is_valid).select(*admitted.columns),
-        "rejected": judged.where(~is_valid).select(*admitted.columns, "error", "status"),
+        "accepted": judged.where(is_valid).select(*columns_of(admitted)),
+        "rejected": judged.where(~is_valid).select(*columns_of(admitted), "error", "status"),
     }
     write_output(output_path, tables, partition_by={"rejected": "status"})
 

@@ -89,11 +89,13 @@ def join_summary(
 
 def hot_keys(per_key: DataFrame, keys: Sequence[str], n_rows: Column) -> DataFrame:
     """The heaviest keys, with the number of ``_slices`` that each needs."""
+    names = [quoted(key) for key in keys]
+    n_slices = F.least(F.ceil(n_rows / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     return (
         per_key.where(n_rows > ROWS_PER_SLICE)
-        .orderBy(n_rows.desc(), *keys)
+        .orderBy(n_rows.desc(), *names)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(n_rows / ROWS_PER_SLICE), F.lit(MAX_SLICES)).alias("_slices"))
+        .select(*names, n_slices.alias("_slices"))
     )
 
 

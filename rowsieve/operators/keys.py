@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import has_key
+from rowsieve.functions.columns import columns_of, has_key, quoted, require_unused
 from rowsieve.operators.joins import checkpoint_measured, join_lookup, join_summary
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """The keys without nulls that occur more than once, and how often."""
-    counts = rows.where(has_key(keys)).groupBy(*keys).agg(F.count("*").alias(name))
+    counts = rows.where(has_key(keys)).groupBy(*map(quoted, keys)).agg(F.count("*").alias(name))
     return counts.where(F.col(name) > 1)
 
 
@@ -29,9 +29,10 @@ def with_key_count(
     A rule such as ``count = 1`` then checks uniqueness. If ``rows`` is costly to compute, pass a
     cheaper form of the same rows as ``among`` to have the keys counted there.
     """
+    require_unused(rows.columns, [name])
     repeated = repeated_keys(rows if among is None else among, keys, name)
     count = F.when(has_key(keys), F.coalesce(name, F.lit(1)))
-    return join_summary(rows, repeated, keys, name).select(*rows.columns, count.alias(name))
+    return join_summary(rows, repeated, keys, name).select(*columns_of(rows), count.alias(name))
 
 
 def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

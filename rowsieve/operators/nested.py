@@ -14,7 +14,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import all_hold, computed_once, has_key, let, quoted
+from rowsieve.functions.columns import (
+    all_hold,
+    columns_of,
+    computed_once,
+    has_key,
+    let,
+    quoted,
+    require_unused,
+)
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.keys import with_key_count
 from rowsieve.operators.split import annotate
@@ -76,6 +84,18 @@ def explode_children(records: DataFrame, children: str, keep: Sequence[str]) ->
     return exploded.select(*keep, (F.col("_index") + 1).alias("child_no"), "_child.*")
 
 
+def as_child_table(records: DataFrame, nesting: Nesting, *keep: str) -> tuple[DataFrame, Nesting]:
+    """The children as a table of their own, and the nesting that describes that table.
+
+    A child's field hides a parent key of the same name, so that key also comes as ``_parent``.
+    """
+    is_hidden = nesting.parent_key.lower() in map(str.lower, _child_fields(records, nesting))
+    keys = ["_parent"] if is_hidden else ["_parent", nesting.parent_key]
+    linked = records.withColumn("_parent", F.col(nesting.parent_key))
+    children = explode_children(linked, nesting.children, [*keys, *keep])
+    return children, replace(nesting, parent_key="_parent")
+
+
 def judge_children(children: DataFrame, nesting: Nesting) -> DataFrame:
     """Add ``count``, ``status`` and ``failed_rules`` to each row of a table of children."""
     counted = with_key_count(children, nesting.keys)
@@ -129,10 +149,12 @@ def undecided_parents(records: DataFrame, nesting: Nesting) -> DataFrame:
     The ``reason`` is ``no_children``, ``null_child_ids`` or ``undecided_children``.
     """
     exploded = records.where(has_key([nesting.parent_key])).select(
-        nesting.parent_key, F.posexplode_outer(nesting.children).alias("_index", "_child")
+        F.col(nesting.parent_key).alias("_parent"),
+        F.posexplode_outer(nesting.children).alias("_index", "_child"),
     )
-    children = exploded.select(nesting.parent_key, "_index", "_child.*")
-    counts, keyed = _child_counts(nesting), has_key(nesting.keys)
+    children = exploded.select("_parent", "_index", "_child.*")
+    flat = replace(nesting, parent_key="_parent")
+    counts, keyed = _child_counts(flat), has_key(flat.keys)
     decided = keyed & (counts["n_valid"] + counts["n_invalid"] > 0)
     reason = (
         F.when(F.sum("_n_real") == 0, "no_children")
@@ -140,8 +162,8 @@ def undecided_parents(records: DataFrame, nesting: Nesting) -> DataFrame:
         .when(~F.bool_or(decided), "undecided_children")
     )
     return (
-        _per_child_key(children, nesting, F.count("_index").alias("_n_real"))
-        .groupBy(nesting.parent_key)
+        _per_child_key(children, flat, F.count("_index").alias("_n_real"))
+        .groupBy(F.col("_parent").alias(nesting.parent_key))
         .agg(reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -154,17 +176,20 @@ def judge_records(records: DataFrame, nesting: Nesting, identity: Sequence[str])
     Adds ``header_ok``, ``failed_rules`` (of the children), ``status``, and ``error``: the header's
     messages, a space and the children's. A childless record is judged by its header alone.
     """
+    require_unused(records.columns, ["header_ok", "failed_rules", "status", "error"])
     rules = nesting.child_rules
     names = rules.outcome_names()
-    children = explode_children(records, nesting.children, [*identity, nesting.parent_key])
+    # Inside a struct, a null in the identity joins like any other value.
+    identified = records.withColumn("_record", F.struct(*identity))
+    children, flat = as_child_table(identified, nesting, "_record")
     troubled = (
-        with_key_count(children, nesting.keys)
+        with_key_count(children, flat.keys)
         .where(rules.not_valid())
-        .groupBy(*identity)
+        .groupBy("_record")
         .agg(*[all_hold(rule.outcome()).alias(name) for rule, name in zip(rules, names)])
-        .select(*identity, F.struct(*names).alias("_trouble"))
+        .select("_record", F.struct(*names).alias("_trouble"))
     )
-    marked = join_lookup(records, checkpoint_measured(troubled), identity)
+    marked = join_lookup(identified, checkpoint_measured(troubled), ["_record"])
     trouble = F.col("_trouble")
     judged = with_key_count(marked, [nesting.parent_key], among=records).withColumns(
         {name: trouble.isNull() | trouble[name] for name in names}
@@ -173,7 +198,7 @@ def judge_records(records: DataFrame, nesting: Nesting, identity: Sequence[str])
     header, recorded = nesting.header_rules, rules.recorded()
     errors = [F.nullif(part.error_text(), F.lit("")) for part in (header, recorded)]
     return judged.select(
-        *records.columns,
+        *columns_of(records),
         header.all_true().alias("header_ok"),
         recorded.failed_numbers().alias("failed_rules"),
         (header + recorded).status().alias("status"),
@@ -186,6 +211,7 @@ def judge_alone(records: DataFrame, nesting: Nesting) -> DataFrame:
 
     No other record is looked at, so this needs no shuffle and no state on a stream.
     """
+    require_unused(records.columns, ["status", "failed_rules"])
     rules = nesting.child_rules
     outcomes = F.col("_outcomes")
     judged = _with_child_outcomes(records, nesting).withColumns(
@@ -195,7 +221,7 @@ def judge_alone(records: DataFrame, nesting: Nesting) -> DataFrame:
         }
     )
     return judged.select(
-        *records.columns,
+        *columns_of(records),
         rules.recorded().status().alias("status"),
         rules.recorded().failed_numbers().alias("failed_rules"),
     )
@@ -218,9 +244,8 @@ def prune_children(records: DataFrame, nesting: Nesting) -> DataFrame:
             F.concat_ws(",", *failed).alias("failed_rules"),
         )
 
-    described = _with_child_outcomes(records, nesting).select(
-        *records.columns, computed_once(F.transform(nesting.children, describe)).alias("_described")
-    )
+    entries = computed_once(F.transform(nesting.children, describe)).alias("_described")
+    described = _with_child_outcomes(records, nesting).select(*columns_of(records), entries)
     kept = F.filter("_described", lambda entry: entry["failed_rules"] == "")
     removed = F.filter("_described", lambda entry: entry["failed_rules"] != "")
     pruned = {nesting.children: kept["child"], "removed": removed}
@@ -244,6 +269,10 @@ def _per_child_key(children: DataFrame, nesting: Nesting, *aggregates: Column) -
     return counted.withColumn(nesting.child_rules.outcome_names()[-1], nesting.count_rule.outcome())
 
 
+def _child_fields(records: DataFrame, nesting: Nesting) -> list[str]:
+    return records.select(F.inline(nesting.children)).columns
+
+
 def _child_counts(nesting: Nesting) -> dict[str, Column]:
     """The children of one key by status, once the count rule is taken into account."""
     count_ok = nesting.count_rule.outcome()
@@ -261,7 +290,8 @@ def _with_child_outcomes(records: DataFrame, nesting: Nesting) -> DataFrame:
     per_child = f"struct({', '.join(terms)})"
 
     # Rules use bare names. One lambda per name binds it, hiding any parent column of that name.
-    fields = records.select(nesting.children).schema[0].dataType.elementType.fieldNames()
+    fields = _child_fields(records, nesting)
+    require_unused(fields, ["count"])
     bindings = {quoted(field): f"_child.{quoted(field)}" for field in fields}
     for name, value in {**bindings, "count": "_counts[_index]"}.items():
         per_child = f"transform(array({value}), {name} -> {per_child})[0]"

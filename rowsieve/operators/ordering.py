@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import columns_of
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.sources.scratch import checkpoint, scratch_table
 
@@ -92,7 +93,7 @@ def with_next_event(
         ranged.withColumn("_nearby", F.min(event_time).over(so_far))
         .where(~F.col(is_event))
         .join(carried, _RUN, "left")
-        .select(*rows.columns, F.least("_nearby", "_carried").alias(name))
+        .select(*columns_of(rows), F.least("_nearby", "_carried").alias(name))
     )
 
 
@@ -111,7 +112,7 @@ def _sort_into_ranges(
     )
     return checkpoint(
         in_order.select(
-            *rows.columns,
+            *columns_of(rows),
             (F.struct(*group) if group else F.lit(0)).alias("_group"),
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_place"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import computed_once, named, quoted, stack
+from rowsieve.functions.columns import computed_once, named, quoted, require_unused, stack
 from rowsieve.rules import STATUSES, RuleSet
 
 
@@ -48,7 +48,7 @@ def split(rows: DataFrame, rules: RuleSet, error_column: str = "error") -> Split
     their unknown rules as ``unknown_rules``. The filters are the plain conditions, so Spark can
     push them down to the scan.
     """
-    _require_unused(rows, [error_column, "unknown_rules"])
+    require_unused(rows.columns, [error_column, "unknown_rules"])
     verdict = rules.all_true()
     return Split(
         valid=rows.where(verdict),
@@ -59,7 +59,7 @@ def split(rows: DataFrame, rules: RuleSet, error_column: str = "error") -> Split
 
 def collate(rows: DataFrame, rules: RuleSet, error_column: str = "error") -> DataFrame:
     """Keep valid and invalid rows in one table; the error is empty for the valid ones."""
-    _require_unused(rows, [error_column])
+    require_unused(rows.columns, [error_column])
     return rows.where(rules.all_true().isNotNull()).withColumn(error_column, rules.error_text())
 
 
@@ -140,13 +140,6 @@ def _with_verdict(rows: DataFrame, rules: RuleSet, columns: Sequence[str]) -> Da
     wanted = columns or ("status", "error")
     if not set(wanted) <= set(builders):
         raise ValueError(f"verdict columns must be among {list(builders)}, got {list(wanted)}")
-    _require_unused(rows, wanted)
+    require_unused(rows.columns, wanted)
     verdict = {name: builders[name]() for name in wanted}
     return rows.withColumns(verdict).drop(*rules.outcome_names())
-
-
-def _require_unused(rows: DataFrame, names: Iterable[str]) -> None:
-    present = {column.lower() for column in rows.columns}
-    taken = [name for name in names if name.lower() in present]
-    if taken:
-        raise ValueError(f"the input already has the columns {taken}")

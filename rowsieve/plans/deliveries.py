@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.feeds import contract_rules
@@ -53,13 +53,16 @@ def sender_scorecard(spark: SparkSession, data_dir: str, as_of: date = REPORTING
         .when(F.grouping("business_month") == 1, "sender")
         .otherwise("month")
     )
+    # A row of zeros gives an empty table its grand total.
+    zeros = spark.sql("SELECT 0L AS n_valid, 0L AS n_invalid, 0L AS n_unknown")
     return (
         _counts_by_file(spark, data_dir, as_of)
         .join(register, "file_id", "left")
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup("sender", "business_month")
         .agg(grain.alias("grain"), *[F.sum(count).alias(count) for count in _STATUS_COUNTS])
-        .select("grain", "sender", "business_month", *_STATUS_COUNTS)
-        .withColumn("valid_share", F.col("n_valid") / sum(map(F.col, _STATUS_COUNTS)))
+        .select("grain", "sender", "business_month", *_STATUS_COUNTS, _valid_share())
+        .where("valid_share IS NOT NULL OR grain = 'all'")
     )
 
 
@@ -112,10 +115,7 @@ def resend_outcomes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
 
     A resend displaces its predecessor, so one that is worse needs attention. Retries count once.
     """
-    valid_share = F.col("n_valid") / sum(map(F.col, _STATUS_COUNTS))
-    shares = checkpoint(
-        _counts_by_file(spark, data_dir, as_of).select("file_id", valid_share.alias("valid_share"))
-    )
+    shares = checkpoint(_counts_by_file(spark, data_dir, as_of).select("file_id", _valid_share()))
     resends = read_table(spark, data_dir, "feed_files").where("replaces_file_id != file_id")
     replaced = shares.toDF("replaces_file_id", "replaced_share")
     change = F.col("valid_share") - F.col("replaced_share")
@@ -142,3 +142,7 @@ def compliance_anomalies(
 
 def _counts_by_file(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return count_lines_by_file(read_table(spark, data_dir, "contract_rows"), contract_rules(as_of))
+
+
+def _valid_share() -> Column:
+    return F.try_divide("n_valid", sum(map(F.col, _STATUS_COUNTS))).alias("valid_share")

@@ -1,7 +1,10 @@
 WITH scored AS (
     SELECT rule_id, rule_set, check_level, count(*) FILTER (outcome) AS n_passed,
-           n_passed / count(*) AS compliance, compliance < coalesce(min_ratio, 1) AS failed
-    FROM catalog_outcomes
+           n_passed / nullif(count(row_id), 0) AS compliance,
+           (compliance >= coalesce(min_ratio, 1)) IS NOT TRUE AS failed
+    FROM rule_catalog LEFT JOIN (SELECT rule_id, row_id, outcome FROM catalog_outcomes) USING (rule_id)
+    -- These drafts of the standard catalog cannot run.
+    WHERE rule_id NOT BETWEEN 160 AND 200
     GROUP BY rule_id, rule_set, check_level, min_ratio
 )
 SELECT rule_id, rule_set, n_passed, compliance, if(failed, 'Failure', 'Success') AS constraint_status,

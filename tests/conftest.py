@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from rowsieve.operators import joins, ordering
 from rowsieve.session import local_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import paths_for_large_data, setting
 
 # An example costs Spark jobs, so there are few examples and each holds many values.
 settings.register_profile(
@@ -28,14 +29,8 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    options = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Inputs are tiny, so quick compilation counts for more than fast code.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
-    }
-    session = local_session(4, settings=options)
+    shared_folder = str(tmp_path_factory.mktemp("shared"))
+    session = local_session(4, settings={"spark.checkpoint.dir": shared_folder})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -57,25 +52,22 @@ def odd_data(
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_data(odd_data: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder in which only the rule catalog has rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, catalog=odd_data / "rule_catalog.parquet")
+    return folder
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch: pytest.MonkeyPatch, set_conf: Callable[[str, object], None]) -> None:
-    """Send small inputs down the paths for large ones: no broadcasts, sliced keys, many ranges."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 4)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with paths_for_large_data(spark):
+        yield

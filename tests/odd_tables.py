@@ -140,6 +140,13 @@ def write_odd_tables(folder: Path, catalog: Path, seed: int = 0) -> None:
     shutil.copyfile(catalog, folder / "rule_catalog.parquet")
 
 
+def write_empty_tables(folder: Path, catalog: Path) -> None:
+    """Write every table without rows, next to a copy of the rule catalog."""
+    for table in OddRows.TABLES:
+        add_rows(folder, table, [], WAREHOUSE_SCHEMAS.get(table))
+    shutil.copyfile(catalog, folder / "rule_catalog.parquet")
+
+
 def odd_parts(table: str, seed: int = 0) -> list[list[tuple]]:
     """The rows of one table, dealt out at random into three parts."""
     maker = OddRows(f"{table} {seed}")

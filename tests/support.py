@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,9 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowsieve.operators import joins, ordering
 from rowsieve.sources.tables import SCHEMAS
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs like large ones: no broadcasts, sliced keys and many ranges."""
+    with (
+        patch.multiple(joins, MAX_BROADCAST_BYTES=0, ROWS_PER_SLICE=5),
+        patch.object(ordering, "ROWS_PER_BLOCK", 4),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table; ``schema`` is a DDL text or the name of a known table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rowsieve import Nesting, judge_records
+from rowsieve import Nesting, RuleSet, judge_records
 from rowsieve.feeds import EMPLOYEE_NESTING, EMPLOYEE_SCHEMA
 from rowsieve.jobs.nested_records import salvage_records, split_records, validate_json_files
 from rowsieve.operators.nested import judge_alone, prune_children, undecided_parents
@@ -128,3 +128,27 @@ def test_any_nested_table_can_be_described_by_a_config(spark):
         (2, "thrice"),
         (4, "number amount"),
     ]
+
+
+def test_a_child_field_may_share_its_name_with_the_parent_key(spark, tmp_path):
+    nesting = Nesting("id", "id", RuleSet.from_sql(["id > 0"]), children="items")
+    orders = frame(
+        spark,
+        [(-1, "a", [(1,), (2,)]), (2, "b", [(1,), (1,)]), (None, "c", [(0,)]), (4, "d", [])],
+        "id int, `ref. no` string, items array<struct<id:int>>",
+    )
+    assert rows_of(judge_records(orders, nesting, ["id"]), "`ref. no`", "failed_rules") == [
+        ("a", ""),
+        ("b", "2"),
+        ("c", "1"),
+        ("d", ""),
+    ]
+    written = split_records(orders, nesting, f"{tmp_path}/out").records
+    assert rows_of(written, "id", "status") == [(-1, "valid"), (2, "invalid")]
+    assert rows_of(undecided_parents(orders, nesting)) == [(4, "no_children")]
+
+
+@pytest.mark.parametrize("name", ["status", "count"])
+def test_a_record_column_is_never_overwritten(records, name):
+    with pytest.raises(ValueError, match=name):
+        judge_records(records.withColumnRenamed("empno", name), RECORD_NESTING, ORIGIN)

@@ -1,10 +1,12 @@
 """Every report that SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowsieve.plans.index import REPORTS
 from rowsieve.plans.sql import load_statements
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, paths_for_large_data, plan_of
 
 STATEMENTS = load_statements()
 
@@ -18,21 +20,62 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def compare_all(spark, request):
+    """Compare the selected reports side by side, since on small tables each mostly plans.
+
+    Gives a future for each, which raises on a mismatch and else holds the result and its length.
+    """
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "compare_all" in item.fixturenames
+    }
+
+    def run(data_dir):
+        def compare(name):
+            result = REPORTS[name](spark, str(data_dir))
+            return result, assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def on_sample_feeds(compare_all, sample_data):
+    return compare_all(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(compare_all, empty_data):
+    return compare_all(empty_data)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, compare_all, odd_data):
+    with paths_for_large_data(spark):
+        return compare_all(odd_data)
+
+
 def test_every_report_is_covered():
     assert REPORTS.keys() == STATEMENTS.keys() | WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_on_sample_feeds(spark, sample_data, name):
-    data_dir = sample_data / "sf0.001"
-    assert_matches_sql(REPORTS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])
+def test_report_on_sample_feeds(on_sample_feeds, name):
+    on_sample_feeds[name].result()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_on_odd_tables_as_if_they_were_huge(spark, odd_data, name):
-    result = REPORTS[name](spark, str(odd_data))
-    n_rows = assert_matches_sql(result, odd_data, STATEMENTS[name])
+def test_report_on_odd_tables_as_if_they_were_huge(on_odd_tables, name):
+    result, n_rows = on_odd_tables[name].result()
     assert n_rows > 0
 
     plan = plan_of(result)

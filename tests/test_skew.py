@@ -75,6 +75,11 @@ def test_key_counts_equal_a_window(rows):
     assert busiest_share(counted) < 0.35
 
 
+def test_key_counts_take_any_column_name(rows):
+    counted = with_key_count(rows.toDF("row no.", "emp. `no`"), ["emp. `no`"])
+    assert rows_of(counted) == rows_of(with_key_count(rows, ["key"]))
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_numbering_equals_a_window(rows, group):
     rows = rows.withColumn("tied", F.nullif(F.col("id") % 2, F.lit(0))).drop("id")
