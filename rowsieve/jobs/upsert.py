@@ -1,13 +1,19 @@
 """Keep a table with the newest valid row per key, merging deliveries batch by batch.
 
-Each batch is one step of the store: the new ``current`` table, the batch's ``quarantine`` and the
-``files`` it covered. Files that a step has covered are skipped from then on, so a job that stops
-can simply be started again.
+Each batch is one step of the store, together with its ``quarantine`` and the ``files`` it covered.
+Those files are skipped from then on, so a job that stops can simply be started again, and a file
+must be loaded whole before the job sees it.
+
+A large batch writes the table ``current`` anew. A small one writes only its ``changes``, which
+readers apply on top until enough have come together. So the cost of writing follows the size of
+the batches and not that of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,53 +22,76 @@ from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.keys import newest
 from rowsieve.operators.split import annotate
 from rowsieve.rules import RuleSet
+from rowsieve.sources.outputs import Output
 from rowsieve.sources.scratch import scratch_table
-from rowsieve.sources.store import Store
+from rowsieve.sources.store import Store, read_across
 
 # Sorts after every month.
 _LAST_BATCH = "unregistered"
 
 
-def merge_deliveries(
-    store: Store,
-    rows: DataFrame,
-    register: DataFrame,
-    rules: RuleSet,
-    keys: Sequence[str],
-    recency: Sequence[str],
-) -> DataFrame:
-    """Merge all new files by their month of arrival, unregistered ones last; return the table.
+@dataclass(frozen=True)
+class CurrentTable:
+    """The stored table of the newest valid rows.
 
-    A stored row is replaced only by one that is greater in the ``recency`` columns, so neither the
-    order of batches nor late rows can put an older row over a newer one.
+    Attributes:
+        store: Where the table is kept.
+        keys: The columns that identify a row.
+        recency: A stored row is replaced only by one that is greater in these columns, so neither
+            the order of batches nor late rows can put an older row over a newer one.
+        rewrite_share: The table is written anew once the batches since the last time hold this
+            share of its rows.
     """
-    if "files" in store:
-        rows = join_lookup(rows, store.accumulated("files"), ["file_id"], "anti")
+
+    store: Store
+    keys: Sequence[str]
+    recency: Sequence[str]
+    rewrite_share: float = 0.25
+
+    def read(self) -> DataFrame:
+        """The table as the last whole batch left it."""
+        rows = self._stored_rows()
+        return newest(rows, self.keys, self.recency) if self._steps_with_changes() else rows
+
+    def merge(self, label: str, batch: DataFrame, n_rows: int, rules: RuleSet) -> None:
+        """Insert or update the valid ones of a batch's ``n_rows``, and quarantine the others."""
+        tables = {
+            "quarantine": annotate(batch.where(rules.not_valid()).distinct(), rules),
+            "files": batch.select("file_id").distinct(),
+        }
+        valid = batch.where(rules.all_true())
+        if not self.store.steps:
+            name, candidates = "current", valid
+        elif self._is_worth_rewriting(n_rows):
+            name, candidates = "current", valid.unionByName(self._stored_rows())
+        else:
+            name, candidates = "changes", valid
+        tables[name] = newest(candidates, self.keys, self.recency)
+        self.store.commit(label, tables, notes={"n_rows": n_rows})
+
+    def _is_worth_rewriting(self, n_new_rows: int) -> bool:
+        n_changed = n_new_rows + sum(step.notes["n_rows"] for step in self._steps_with_changes())
+        return n_changed >= self.rewrite_share * self.store.latest("current").count()
+
+    def _steps_with_changes(self) -> list[Output]:
+        return list(takewhile(lambda step: "changes" in step, reversed(self.store.steps)))
+
+    def _stored_rows(self) -> DataFrame:
+        rows, steps = self.store.latest("current"), self._steps_with_changes()
+        return rows.unionByName(read_across(steps, "changes")) if steps else rows
+
+
+def merge_deliveries(
+    table: CurrentTable, rows: DataFrame, register: DataFrame, rules: RuleSet
+) -> DataFrame:
+    """Merge all new files by their month of arrival, unregistered ones last; return the table."""
+    if table.store.steps:
+        rows = join_lookup(rows, table.store.accumulated("files"), ["file_id"], "anti")
     months = register.select("file_id", F.date_format("arrived_at", "yyyy-MM").alias("batch"))
     # Partitioned by batch, the input is read once and not once per batch.
     pending = scratch_table(
         join_lookup(rows, months, ["file_id"]).fillna({"batch": _LAST_BATCH}), "batch"
     )
-    for (batch,) in sorted(pending.select("batch").distinct().collect()):
-        batch_rows = pending.where(F.col("batch") == batch).drop("batch")
-        _merge_batch(store, batch, batch_rows, rules, keys, recency)
-    return store.latest("current") if "current" in store else rows.limit(0)
-
-
-def _merge_batch(
-    store: Store,
-    batch: str,
-    rows: DataFrame,
-    rules: RuleSet,
-    keys: Sequence[str],
-    recency: Sequence[str],
-) -> None:
-    candidates = rows.where(rules.all_true())
-    if "current" in store:
-        candidates = candidates.unionByName(store.latest("current"))
-    tables = {
-        "current": newest(candidates, keys, recency),
-        "quarantine": annotate(rows.where(rules.not_valid()).distinct(), rules),
-        "files": rows.select("file_id").distinct(),
-    }
-    store.commit(batch, tables)
+    for batch, n_rows in sorted(pending.groupBy("batch").count().collect()):
+        table.merge(batch, pending.where(F.col("batch") == batch).drop("batch"), n_rows, rules)
+    return table.read() if table.store.steps else pending.drop("batch")

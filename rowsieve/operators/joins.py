@@ -29,7 +29,7 @@ _WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows of a known size."""
+    """Rows whose number and bytes are known, or at least bounded."""
 
     rows: DataFrame
     n_rows: int

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,18 @@ def find_roots(nodes: DataFrame, trail: str | None = None) -> DataFrame:
         "n_bytes": total_bytes(pointers),
     }
 
-    finished = []
+    finished, n_finished, n_bytes = [], 0, 0
     while True:
         pointers, seen = checkpoint_observed(pointers, **progress)
         finished.append(pointers.where(arrived))
         # While any open node has a way to a root, every pass brings at least one there.
         if not seen["n_open"] or not seen["n_arrived"]:
             return reduce(DataFrame.unionByName, finished).drop("_arrived")
+        n_finished, n_bytes = n_finished + seen["n_arrived"], n_bytes + seen["n_bytes"]
         still_open = Measured(pointers.where(~arrived), seen["n_open"], seen["n_bytes"])
         everyone = reduce(DataFrame.unionByName, finished[:-1], pointers)
-        pointers = _jump(still_open, everyone, trail)
+        n_nodes = n_finished + still_open.n_rows
+        pointers = _jump(still_open, Measured(everyone, n_nodes, n_bytes), trail)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -116,14 +119,14 @@ def clusters_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFr
     return join_summary(members.drop("n_values"), sizes, ["cluster_id"], "n_members")
 
 
-def _jump(still_open: Measured, everyone: DataFrame, trail: str | None) -> DataFrame:
+def _jump(still_open: Measured, everyone: Measured, trail: str | None) -> DataFrame:
     """Advance each open node by the pointer of the node that it points at."""
     handed_down = ["root", "links", "_arrived", *([trail] if trail else [])]
-    ancestors = everyone.select(F.col("node").alias("root"), F.struct(*handed_down).alias("_up"))
+    ancestors = everyone.rows.select("node", F.struct(*handed_down)).toDF("root", "_up")
     if still_open.is_small:
         paired = F.broadcast(still_open.rows).join(ancestors, "root").hint("rebalance")
     else:
-        paired = join_lookup(still_open.rows, ancestors, ["root"], "inner")
+        paired = join_lookup(still_open.rows, replace(everyone, rows=ancestors), ["root"], "inner")
 
     up = F.col("_up")
     moved = {"root": up["root"], "links": up["links"] + F.col("links"), "_arrived": up["_arrived"]}

@@ -18,7 +18,7 @@ from rowsieve.jobs.metric_history import update_history
 from rowsieve.jobs.publishing import publish_files, published_rows
 from rowsieve.jobs.quarantine import all_cases, settle_quarantine
 from rowsieve.jobs.review_queue import score_quarantine
-from rowsieve.jobs.upsert import merge_deliveries
+from rowsieve.jobs.upsert import CurrentTable, merge_deliveries
 from rowsieve.operators.ordering import with_next_event
 from rowsieve.plans.common import LAST_MONTH, REPORTING_DAY
 from rowsieve.rules import INVALID, VALID
@@ -43,13 +43,12 @@ def valid_contract_upsert(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, output: str | None = None
 ) -> DataFrame:
     """The table of current contracts after merging each month's valid rows into it."""
+    store = Store(spark, output or scratch_folder(spark, "current-contracts"))
     current = merge_deliveries(
-        Store(spark, output or scratch_folder(spark, "current-contracts")),
+        CurrentTable(store, keys=["empno"], recency=RECENCY),
         read_table(spark, data_dir, "contract_rows"),
         read_table(spark, data_dir, "feed_files"),
         contract_rules(as_of),
-        keys=["empno"],
-        recency=RECENCY,
     )
     return current.select("empno", "empname", "contractexpdate", "id", "code", *RECENCY)
 

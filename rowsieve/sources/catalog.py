@@ -67,14 +67,15 @@ def usable_rules(stored: Iterable[StoredRule], rule_set: str) -> RuleSet:
 
 
 def find_problem(rule: Rule, rows: DataFrame) -> str | None:
-    """Why the rule is not a boolean condition on a single one of the rows; None if it is.
+    """Why the rule is not a repeatable boolean condition on one of the rows; None if it is.
 
     Spark's analyzer decides, and no data is read.
     """
     try:
-        # Alone, the text must parse without the help of enclosing parentheses. A filter refuses
-        # other types, aggregates, windows and generators, and a lambda refuses subqueries.
-        rows.where(rule.condition).where(f"exists(array(), _ -> {rule.sql()})")
+        # A filter refuses what does not parse alone, other types, aggregates and windows.
+        filtered = rows.where(rule.condition)
+        # A lambda refuses subqueries, and an aggregate refuses what is not repeatable.
+        filtered.selectExpr(f"count(exists(array(), _ -> {rule.sql()}))")
     except AnalysisException as error:
         return str(error).strip().splitlines()[0]
     return None

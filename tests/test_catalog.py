@@ -33,6 +33,8 @@ def data_folder(folder, *rules):
         "row_number() OVER (ORDER BY line_no) = 1",
         "explode(array(true))",
         "line_no IN (SELECT 1)",
+        "rand() < 0.5",
+        "true AS named",
     ],
 )
 def test_unusable_conditions_have_a_problem(spark, condition):

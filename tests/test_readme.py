@@ -1,15 +1,24 @@
-"""The examples in the README run as they stand."""
+"""The examples in the README run as they stand, and the list of reports is complete."""
 
 import re
 import runpy
 from pathlib import Path
 
+from rowsieve.plans.index import REPORTS
+
+ROOT = Path(__file__).parents[1]
+
 
 def test_python_examples(spark, tmp_path, capsys):
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
     script = tmp_path / "examples.py"
     script.write_text("".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)))
     names = runpy.run_path(str(script), {"spark": spark})
 
     assert names["parts"].invalid.first().error in readme
     assert "Data Type not matching order_no" in capsys.readouterr().out
+
+
+def test_every_report_is_described():
+    guide = (ROOT / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE) == list(REPORTS)

@@ -6,13 +6,15 @@ from itertools import count
 
 import pytest
 
+from rowsieve.feeds import RECENCY
 from rowsieve.jobs.publishing import published_rows, quarantined_rows
+from rowsieve.jobs.upsert import CurrentTable
 from rowsieve.plans import lifecycle
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.store import Store
 from rowsieve.sources.tables import ORIGIN
-from tests.samples import contract, delivery
-from tests.support import add_rows, rows_of
+from tests.samples import RULES, contract, delivery
+from tests.support import add_rows, frame, rows_of
 
 APRIL, MAY, JUNE = (datetime(2025, month, 15) for month in (4, 5, 6))
 
@@ -80,6 +82,27 @@ def test_upsert_resumes_and_keeps_the_newest_row(tmp_path, run, open_store):
     assert rows_of(open_store().accumulated("quarantine"), *ORIGIN) == [(1, 2)]
 
 
+def test_small_batches_update_the_table_without_rewriting_it(spark, open_store):
+    def row(file_id, number, sent_at):
+        return contract(file_id, number, sent_at, empno=f"{number:06}")
+
+    batches = [
+        [row(1, number, MAY) for number in range(16)],
+        [row(2, 0, JUNE), row(2, 1, APRIL)],
+        [row(3, 16, APRIL)],
+        [row(4, 2, JUNE)],
+        [row(5, 0, MAY)],
+    ]
+    replaced = []
+    for batch in batches:
+        table = CurrentTable(open_store(), ["empno"], RECENCY)
+        table.merge("batch", frame(spark, batch, "contract_rows"), len(batch), RULES)
+        replaced.append([file_id for file_id, _ in rows_of(table.read(), *ORIGIN) if file_id > 1])
+    assert replaced == [[], [2], [2, 3], [2, 3, 4], [2, 3, 4]]
+    assert table.read().count() == 17
+    assert ["current" in step for step in table.store.steps] == [True, False, False, True, False]
+
+
 def test_reviews_move_each_row_out_of_quarantine_once(tmp_path, run, open_store):
     def review(review_id, line_no, decision, field=None, value=None):
         return (review_id, 1, line_no, MAY, decision, field, value)
