@@ -8,7 +8,7 @@ it against a Spark schema instead. Names match with their case.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -42,6 +42,8 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _STRING = f'"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"'
 
+_Test = Callable[[Column], Column]
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse the text as the variant array ``[text, seal]``; null if it is not well-formed.
@@ -61,7 +63,15 @@ def unseal(sealed: Column, text: Column, as_type: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """A variant's kind: null, boolean, integer (of 64 bits), fraction, string, object or array."""
-    return constant(_KINDS, "map<string,string>")[F.substring(F.schema_of_variant(value), 1, 4)]
+    return constant(_KINDS, "map<string,string>")[_type_tag(value)]
+
+
+def has_unexpected_field(sealed: Column, schema: T.StructType) -> Column:
+    """Whether an object where the schema expects one has a field that the schema does not list."""
+    findings = [
+        test(F.try_variant_get(sealed, "$[0]", layout)) for layout, test in _name_probes(schema)
+    ]
+    return reduce(operator.or_, findings).eqNullSafe(True)
 
 
 def skeleton(text: Column) -> Column:
@@ -145,7 +155,8 @@ class Slot:
         if self.is_array:
             return self.content.isNotNull() & ~self._any_element(Slot.is_mistyped)
         accepted = _ACCEPTED_KINDS[self.data_type.simpleString()]
-        return kind_of(self.content).isin(accepted).eqNullSafe(True)
+        tags = [tag for tag, kind in _KINDS.items() if kind in accepted]
+        return _type_tag(self.content).isin(tags).eqNullSafe(True)
 
     def is_mistyped(self) -> Column:
         """Whether a value stands here that is neither null nor of the expected type."""
@@ -153,17 +164,13 @@ class Slot:
 
     def holds_mistyped(self) -> Column:
         """Whether this value, or any that is expected within it, is mistyped."""
-        return self.is_mistyped() | self._any_inner(Slot.holds_mistyped)
-
-    def holds_unexpected(self) -> Column:
-        """Whether an object here or within has a field that the type does not list."""
-        within = self._any_inner(Slot.holds_unexpected)
-        if not self.is_struct:
-            return within
-        # Only the names matter, and the empty struct is the cheapest type to read values as.
-        names = F.map_keys(self._lookup("map<string,struct<>>"))
-        unexpected = F.array_except(names, constant(self.data_type.names, "array<string>"))
-        return within | (F.array_size(unexpected) > 0).eqNullSafe(True)
+        if self.is_array:
+            within = [self._any_element(Slot.holds_mistyped)]
+        elif self.is_struct:
+            within = [slot.holds_mistyped() for slot in self.fields().values()]
+        else:
+            within = []
+        return reduce(operator.or_, within, self.is_mistyped())
 
     def read(self) -> Column:
         """The typed value. A mistyped one is null, or its JSON text where a string is expected."""
@@ -189,8 +196,30 @@ class Slot:
     def _any_element(self, test: Callable[[Slot], Column]) -> Column:
         return F.array_contains(self.map_elements(test), True).eqNullSafe(True)
 
-    def _any_inner(self, test: Callable[[Slot], Column]) -> Column:
-        if self.is_array:
-            return self._any_element(test)
-        inner = self.fields().values() if self.is_struct else ()
-        return reduce(operator.or_, map(test, inner), F.lit(False))
+
+def _type_tag(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 4)
+
+
+def _name_probes(data_type: T.DataType) -> Iterator[tuple[str, _Test]]:
+    """For each struct in the type: a SQL type that reads just its names, and a test of those."""
+
+    def on_any_element(test: _Test) -> _Test:
+        return lambda elements: F.exists(elements, test)
+
+    def on_field(name: str, test: _Test) -> _Test:
+        return lambda struct: test(struct[name])
+
+    def has_other_names(members: Column) -> Column:
+        expected = constant(data_type.names, "array<string>")
+        return F.array_size(F.array_except(F.map_keys(members), expected)) > 0
+
+    if isinstance(data_type, T.ArrayType):
+        for layout, test in _name_probes(data_type.elementType):
+            yield f"array<{layout}>", on_any_element(test)
+    elif isinstance(data_type, T.StructType):
+        # The empty struct is the cheapest type to read the values as.
+        yield "map<string,struct<>>", has_other_names
+        for field in data_type:
+            for layout, test in _name_probes(field.dataType):
+                yield f"struct<{quoted(field.name)}:{layout}>", on_field(field.name, test)

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsieve.functions.columns import computed_once, constant
-from rowsieve.functions.json_values import Slot, parse_sealed, unseal, untyped_layout
+from rowsieve.functions.json_values import (
+    Slot,
+    has_unexpected_field,
+    parse_sealed,
+    unseal,
+    untyped_layout,
+)
 from rowsieve.functions.text import is_blank
 from rowsieve.operators.schemas import flatten_schema
 
@@ -41,7 +47,9 @@ def parse_lines(lines: DataFrame, schema: StructType, *columns: str) -> DataFram
             .otherwise(LOADED)
         ),
         "conforms": lambda: (
-            document.is_typed() & ~document.holds_mistyped() & ~document.holds_unexpected()
+            document.is_typed()
+            & ~document.holds_mistyped()
+            & ~has_unexpected_field(document.sealed, schema)
         ),
     }
     added = [computed_once(builders[name]()).alias(name) for name in columns]

@@ -59,8 +59,8 @@ def near_matches(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
 
 def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """The pairs ``(text_id, other_id)`` whose signatures show a replacement or an insertion."""
-    # With no column renamed before the join, both sides share one shuffle.
-    signatures = _signatures(texts)
+    # Spark does not see how much exploding adds, and might broadcast these rows if left to choose.
+    signatures = _signatures(texts).hint("merge")
     replacement = "ours.deleted = theirs.deleted AND ours.text_id < theirs.text_id"
     insertion = f"ours.deleted != {_NO_DELETION} AND theirs.deleted = {_NO_DELETION}"
     return (

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,9 +21,25 @@ from rowsieve.functions.columns import (
 )
 from rowsieve.operators.ordering import look_back
 from rowsieve.operators.split import status_counts
-from rowsieve.rules import RuleSet
+from rowsieve.rules import Rule, RuleSet
 from rowsieve.sources.scratch import checkpoint
 
+# The SQLSTATE class of errors that a value causes, such as a failed cast or a division by zero.
+_DATA_ERROR_CLASS = "22"
+
+
+@dataclass(frozen=True)
+class Trial:
+    """What a draft rule would do, or the ``problem`` that keeps it from running.
+
+    ``newly_rejected`` counts the rows that are valid today and for which the draft is false.
+    """
+
+    n_false: int | None = None
+    n_unknown: int | None = None
+    newly_rejected: int | None = None
+    problem: str | None = None
+
 
 def count_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
     """One row per ``rule_no`` with ``n_true``, ``n_false`` and ``n_unknown``.
@@ -33,7 +51,9 @@ def count_outcomes(rows: DataFrame, rules: RuleSet) -> DataFrame:
     n_obstacles = " + ".join(["0", *[f"int({name} IS NOT TRUE)" for name in names]])
     return _count_per_rule(
         rules.record(rows).withColumn("_one_off", F.expr(f"{n_obstacles} = 1")),
-        **_by_outcome(names),
+        n_true=names,
+        n_false=[f"NOT {name}" for name in names],
+        n_unknown=[f"{name} IS NULL" for name in names],
         only_obstacle=[f"_one_off AND {name} IS NOT TRUE" for name in names],
         still_valid=[" AND ".join(names[:number]) for number, _ in rules.numbered()],
     )
@@ -88,14 +108,30 @@ def find_overlaps(rows: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def try_rules(rows: DataFrame, drafts: RuleSet, current: RuleSet) -> DataFrame:
-    """Each draft rule's outcome counts, and the rows valid today that it has ``newly_rejected``."""
-    names = drafts.outcome_names()
-    return _count_per_rule(
-        drafts.record(rows).withColumn("_valid_today", current.all_true()),
-        **_by_outcome(names),
+def try_rules(rows: DataFrame, drafts: Sequence[Rule], current: RuleSet) -> list[Trial]:
+    """Run draft rules on the rows now, in one scan if none of them fails.
+
+    If one does fail on a value, the list is halved until it is found, and the others still count.
+    """
+    if not drafts:
+        return []
+    rules = RuleSet(drafts)
+    names = rules.outcome_names()
+    counts = _count_per_rule(
+        rules.record(rows).withColumn("_valid_today", current.all_true()),
+        n_false=[f"NOT {name}" for name in names],
+        n_unknown=[f"{name} IS NULL" for name in names],
         newly_rejected=[f"_valid_today AND NOT {name}" for name in names],
     )
+    try:
+        return [Trial(*values) for _, *values in sorted(counts.collect())]
+    except PySparkException as error:
+        if not (error.getSqlState() or "").startswith(_DATA_ERROR_CLASS):
+            raise
+        if len(drafts) == 1:
+            return [Trial(problem=str(error).strip().splitlines()[0])]
+    middle = len(drafts) // 2
+    return try_rules(rows, drafts[:middle], current) + try_rules(rows, drafts[middle:], current)
 
 
 def forecast_expiry(
@@ -205,11 +241,6 @@ def compliance_drops(
     )
 
 
-def _by_outcome(outcomes: Sequence[str]) -> dict[str, list[str]]:
-    tests = {"n_true": "IS TRUE", "n_false": "IS FALSE", "n_unknown": "IS NULL"}
-    return {count: [f"{outcome} {test}" for outcome in outcomes] for count, test in tests.items()}
-
-
 def _count_per_rule(rows: DataFrame, **conditions: Sequence[str]) -> DataFrame:
     """One row per ``rule_no``. Each keyword names a count and gives its condition for each rule."""
     counts = rows.agg(*named({name: count_each(each) for name, each in conditions.items()}))

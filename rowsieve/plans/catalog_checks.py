@@ -5,6 +5,7 @@ Rules are fetched when a report runs. One that cannot run is logged and skipped.
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from rowsieve.feeds import contract_rules
 from rowsieve.functions.columns import constant
-from rowsieve.operators.rule_stats import find_overlaps, try_rules
+from rowsieve.operators.rule_stats import Trial, find_overlaps, try_rules
 from rowsieve.operators.split import list_suspects
 from rowsieve.operators.suite import Check, score_checks
 from rowsieve.plans.common import REPORTING_DAY, senders
-from rowsieve.rules import Rule, RuleSet
+from rowsieve.rules import RuleSet
 from rowsieve.sources.catalog import StoredRule, load_rules, usable_rules
-from rowsieve.sources.tables import ORIGIN, read_table
+from rowsieve.sources.tables import ORIGIN, literal_table, read_table
 
 
 def catalog_rule_validation(
@@ -52,19 +53,18 @@ def catalog_rule_dry_run(
 ) -> DataFrame:
     """For each draft rule, why it cannot run or how many rows valid today it would reject."""
     rows, stored = _rows_and_rules(spark, data_dir, rule_set)
-    # A stand-in keeps the place of each unusable rule; its counts are not shown.
-    drafts = RuleSet(entry.rule if entry.usable else Rule("true") for entry in stored)
-    entries = constant(
-        [{"rule_id": e.rule_id, "usable": e.usable, "problem": e.problem} for e in stored],
-        "array<struct<rule_id:bigint, usable:boolean, problem:string>>",
-    )
-    entry = F.element_at(entries, F.col("rule_no"))
-    counts = ["n_false", "n_unknown", "newly_rejected"]
-    return try_rules(rows, drafts, contract_rules(as_of)).select(
-        entry["rule_id"].alias("rule_id"),
-        entry["usable"].alias("usable"),
-        *[F.when(entry["usable"], F.col(count)).alias(count) for count in counts],
-        entry["problem"].alias("problem"),
+    usable = [entry for entry in stored if entry.usable]
+    trials = {entry.rule_id: Trial(problem=entry.problem) for entry in stored}
+    tried = try_rules(rows, [entry.rule for entry in usable], contract_rules(as_of))
+    trials.update(zip([entry.rule_id for entry in usable], tried))
+    return literal_table(
+        spark,
+        [
+            {"rule_id": rule_id, "usable": trial.problem is None, **asdict(trial)}
+            for rule_id, trial in trials.items()
+        ],
+        """rule_id bigint, usable boolean, n_false bigint, n_unknown bigint, newly_rejected bigint,
+        problem string""",
     )
 
 

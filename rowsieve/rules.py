@@ -152,7 +152,7 @@ class RuleSet:
 
     def sql(self) -> str:
         """All rules together as one SQL term."""
-        return f"({' AND '.join(rule.sql() for rule in self) or 'true'})"
+        return f"({' AND '.join(['true', *map(Rule.sql, self)])})"
 
     def all_true(self) -> Column:
         """True for valid rows, false for invalid ones and null for unknown ones."""

@@ -57,6 +57,14 @@ def test_dry_run_counts_usable_drafts_and_explains_the_others(spark, tmp_path, c
     assert "Skipping rule 2 of set draft" in caplog.text
 
 
+def test_dry_run_singles_out_drafts_that_fail_on_a_value(spark, tmp_path):
+    conditions = ["line_no > 1", "int(empname) > 0", "true", "1 / (line_no - 2) > 0"]
+    data_dir = data_folder(tmp_path, *[(no, "draft", text) for no, text in enumerate(conditions)])
+    trials = rows_of(catalog_checks.catalog_rule_dry_run(spark, data_dir))
+    assert [trial[1:3] for trial in trials] == [(True, 1), (False, None), (True, 0), (False, None)]
+    assert "Mara Olsen" in trials[1][-1]
+
+
 def test_errors_follow_rule_ids_and_default_to_the_negated_text(spark, tmp_path):
     data_dir = data_folder(tmp_path, (9, "hygiene", "line_no < 3"), (4, "hygiene", "line_no = 1"))
     assert rows_of(catalog_checks.catalog_rule_validation(spark, data_dir)) == [

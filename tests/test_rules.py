@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rowsieve import Rule, RuleSet, annotate, templates
@@ -40,6 +41,11 @@ def test_each_rule_is_a_condition_of_its_own(spark):
     assert annotate(rows, rules).select("status", "error").first() == ("invalid", "!(c)")
 
 
+def test_a_rule_that_is_no_condition_is_refused(spark):
+    with pytest.raises(AnalysisException):
+        annotate(spark.range(1), RuleSet.from_sql(["id + 1"]), "status")
+
+
 def test_messages_come_out_as_they_went_in(spark):
     messages = ["it's \\n \\", "${env:HOME} $${x}", 'two\nlines "%s" \\%', "é\U0001f600", ""]
     rules = RuleSet.from_sql(["false"] * len(messages), messages)
