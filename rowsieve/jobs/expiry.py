@@ -7,58 +7,62 @@ interrupted sweep neither loses nor doubles a row.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import MINYEAR, date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.operators.split import split
 from rowsieve.rules import RuleSet
-from rowsieve.sources.store import Store
+from rowsieve.sources.store import Store, read_across
+from rowsieve.sources.tables import ORIGIN
 
 EXPIRED = "expired"
 
+_BY_YEAR = {"valid": "expiry_year"}
 
-def load_tables(store: Store, rows: DataFrame, rules: RuleSet, expiry: Column, day: date) -> None:
-    """Fill an empty store with the distinct valid and invalid rows as judged on ``day``.
 
-    ``expiry`` is the last day on which a valid row stays valid. A store that has been filled
-    before is left as it is.
+def load_rows(store: Store, rows: DataFrame, rules: RuleSet, expiry: Column, day: date) -> None:
+    """Add the valid and invalid rows that the store does not hold yet, as judged on ``day``.
+
+    ``expiry`` is the last day on which a valid row stays valid.
     """
+    fresh = rows.distinct()
     if store.steps:
-        return
-    parts = split(rows, rules)
+        stored = valid_rows(store).select(*ORIGIN).union(invalid_rows(store).select(*ORIGIN))
+        fresh = fresh.join(stored, list(ORIGIN), "anti")
+    parts = split(fresh, rules)
     last_day = F.coalesce(expiry, F.lit(date.max))
     tables = {
-        "valid": parts.valid.distinct().withColumns(
-            {"expires_on": last_day, "expiry_year": F.year(last_day)}
-        ),
-        "invalid": parts.invalid.distinct().withColumn("invalid_since", F.lit(day)),
+        "valid": parts.valid.withColumns({"expires_on": last_day, "expiry_year": F.year(last_day)}),
+        "invalid": parts.invalid.withColumn("invalid_since", F.lit(day)),
     }
-    store.commit(day.isoformat(), tables, partition_by={"valid": "expiry_year"})
+    store.commit(f"load {day}", tables, _BY_YEAR)
 
 
 def sweep(store: Store, day: date) -> None:
-    """Move the valid rows that expired before ``day``, unless that day has been reached already."""
-    if day <= _current_day(store):
-        return
-    due = valid_rows(store).where(F.col("expiry_year") <= day.year)
+    """Move the valid rows that expired before ``day``, if there are any."""
+    last_year = max(day.year, _last_sweep(store)[1])
+    due = valid_rows(store).where(F.col("expiry_year") <= last_year)
     has_expired = F.col("expires_on") < F.lit(day)
     moved = due.where(has_expired).drop("expires_on", "expiry_year")
+    if moved.isEmpty():
+        return
     tables = {
         "valid": due.where(~has_expired),
         "invalid": moved.withColumns({"error": F.lit(EXPIRED), "invalid_since": F.lit(day)}),
     }
-    store.commit(day.isoformat(), tables, partition_by={"valid": "expiry_year"})
+    store.commit(f"sweep {day}", tables, _BY_YEAR, notes={"last_year": last_year})
 
 
 def valid_rows(store: Store) -> DataFrame:
-    """The valid table: what the last sweep left, and the later years as they were loaded."""
-    loaded = store.steps[0]["valid"]
-    if len(store.steps) == 1:
-        return loaded
-    untouched = loaded.where(F.col("expiry_year") > _current_day(store).year)
-    return store.latest("valid").unionByName(untouched)
+    """The valid table: all written from the last sweep on, and the later years from before it."""
+    step_no, last_year = _last_sweep(store)
+    recent = read_across(store.steps[step_no:], "valid")
+    if not step_no:
+        return recent
+    earlier = read_across(store.steps[:step_no], "valid")
+    return recent.unionByName(earlier.where(F.col("expiry_year") > last_year))
 
 
 def invalid_rows(store: Store) -> DataFrame:
@@ -66,5 +70,7 @@ def invalid_rows(store: Store) -> DataFrame:
     return store.accumulated("invalid")
 
 
-def _current_day(store: Store) -> date:
-    return date.fromisoformat(store.steps[-1].label)
+def _last_sweep(store: Store) -> tuple[int, int]:
+    """The number of the last step that was a sweep, and the last year that it replaced."""
+    sweeps = [(no, step.notes["last_year"]) for no, step in enumerate(store.steps) if step.notes]
+    return max(sweeps, default=(0, MINYEAR))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsieve.operators.joins import Measured, join_lookup, total_bytes
+from rowsieve.operators.joins import Measured, checkpoint_measured, join_lookup, total_bytes
 from rowsieve.operators.suite import count_passes, per_rule
 from rowsieve.rules import RuleSet
-from rowsieve.sources.scratch import checkpoint, checkpoint_observed
+from rowsieve.sources.scratch import checkpoint_observed
 from rowsieve.sources.store import Store
 
 
@@ -23,8 +23,11 @@ def update_history(store: Store, rows: DataFrame, register: DataFrame, rules: Ru
     ``n_passed``, and the ``running_compliance`` of all days up to it. A file whose rows have not
     been loaded yet stays open for a later run.
     """
-    scored = checkpoint(_score_new_files(store, rows, register, rules))
-    daily = per_rule(scored, rules).select("arrival_day", "rule_no", "n_rows", "n_passed")
+    scored = checkpoint_measured(_score_new_files(store, rows, register, rules))
+    if "history" in store and not scored.n_rows:
+        return store.latest("history")
+
+    daily = per_rule(scored.rows, rules).select("arrival_day", "rule_no", "n_rows", "n_passed")
     if "history" in store:
         daily = daily.union(store.latest("history").select(*daily.columns))
 
@@ -35,7 +38,7 @@ def update_history(store: Store, rows: DataFrame, register: DataFrame, rules: Ru
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_passed").alias("n_passed"))
         .withColumn("running_compliance", running)
     )
-    store.commit("score", {"files": scored, "history": history})
+    store.commit("score", {"files": scored.rows, "history": history})
     return store.latest("history")
 
 

@@ -119,7 +119,7 @@ def expired_contract_sweep(
     store = Store(spark, output or scratch_folder(spark, "expiry"))
     rows = read_table(spark, data_dir, "contract_rows")
     contract_end = real_date(F.col("contractexpdate"))
-    expiry.load_tables(store, rows, contract_rules(as_of), contract_end, as_of)
+    expiry.load_rows(store, rows, contract_rules(as_of), contract_end, as_of)
     for day in sweep_days:
         expiry.sweep(store, day)
 

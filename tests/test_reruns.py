@@ -14,7 +14,7 @@ from rowsieve.sources.filesystem import Location
 from rowsieve.sources.store import Store
 from rowsieve.sources.tables import ORIGIN
 from tests.samples import RULES, contract, delivery
-from tests.support import add_rows, frame, rows_of
+from tests.support import add_rows, frame, in_order, rows_of
 
 APRIL, MAY, JUNE = (datetime(2025, month, 15) for month in (4, 5, 6))
 
@@ -138,6 +138,7 @@ def test_history_scores_each_file_once(tmp_path, run, open_store):
             (JUNE.date(), 1, 1, 0, 0.75),
         ]
     assert rows_of(open_store().accumulated("files"), "file_id") == [(1,), (2,), (3,)]
+    assert len(open_store().steps) == 3
 
 
 def test_sweeps_move_each_expired_row_once(spark, tmp_path):
@@ -156,3 +157,6 @@ def test_sweeps_move_each_expired_row_once(spark, tmp_path):
     since = [date(2025, 7, 1), days[0], days[1], days[1], None, None]
     for _ in range(2):
         assert rows_of(sweep(), "contractexpdate", "invalid_since") == list(zip(ends, since))
+
+    add_rows(tmp_path, "contract_rows", [(2, *row[1:]) for row in rows])
+    assert rows_of(sweep(), "contractexpdate", "invalid_since") == in_order([*zip(ends, since)] * 2)
