@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.operators.file_stats import count_lines_by_file
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
-from rowsieve.operators.rule_stats import count_lines_by_file
 from rowsieve.operators.split import annotate
 from rowsieve.rules import VALID, RuleSet
 from rowsieve.sources.store import Store

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.feeds import contract_rules
+from rowsieve.operators.file_stats import compliance_drops, count_lines_by_file
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.keys import newest
 from rowsieve.operators.links import find_roots
-from rowsieve.operators.rule_stats import compliance_drops, count_lines_by_file
 from rowsieve.operators.suite import count_passes, group_verdicts, measure
 from rowsieve.plans.common import REPORTING_DAY
 from rowsieve.sources.outputs import write_output

@@ -9,11 +9,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path(path)
-        self._fs = self._path.getFileSystem(self._conf)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
@@ -60,6 +57,9 @@ class Location:
 
     def rename_to(self, target: Location) -> None:
         """Rename in one step; fails if the target exists."""
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        no_options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context.rename(self._path, target._path, no_options)
+        target.require_absent()
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+        # If the target has appeared meanwhile, Hadoop moves the source into it instead of failing.
+        if self._fs.exists(target._path.suffix(f"/{self._path.getName()}")):
+            raise FileExistsError(f"{target} already exists")

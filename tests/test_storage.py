@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Output, write_output
 from rowsieve.sources.scratch import checkpoint, scratch_table, shared_folder
 from rowsieve.sources.store import Store
@@ -33,7 +34,10 @@ def test_steps_replace_or_accumulate(spark, tmp_path):
         store.latest("letters")
 
 
-def test_of_two_racing_runs_the_second_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("sees_winner", [True, False])
+def test_of_two_racing_runs_the_second_changes_nothing(spark, tmp_path, monkeypatch, sees_winner):
+    if not sees_winner:
+        monkeypatch.setattr(Location, "require_absent", lambda location: None)
     winner, loser = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     winner.commit("step", {"numbers": spark.range(1)})
     with pytest.raises(FileExistsError):
