@@ -154,9 +154,7 @@ class Slot:
             return self.content.isNotNull()
         if self.is_array:
             return self.content.isNotNull() & ~self._any_element(Slot.is_mistyped)
-        accepted = _ACCEPTED_KINDS[self.data_type.simpleString()]
-        tags = [tag for tag, kind in _KINDS.items() if kind in accepted]
-        return _type_tag(self.content).isin(tags).eqNullSafe(True)
+        return _is_of_kind(self.content, _ACCEPTED_KINDS[self.data_type.simpleString()])
 
     def is_mistyped(self) -> Column:
         """Whether a value stands here that is neither null nor of the expected type."""
@@ -180,12 +178,12 @@ class Slot:
             value = self.map_elements(Slot.read)
         else:
             value = self.content.cast(self.data_type.simpleString())
-        typed = F.when(self.is_typed(), value)
         if not isinstance(self.data_type, T.StringType):
-            return typed
-        # A variant forgets the order of fields and turns 1.0 into 1, so the text is asked.
+            return F.when(self.is_typed(), value)
+        # A variant forgets the order of fields and turns 1.0 into 1, so there the text is asked.
+        is_faithful = _is_of_kind(self.content, ["string", "integer", "boolean"])
         as_text = F.call_function("get_json_object", self.text, F.concat(F.lit("$"), self.path))
-        return typed.when(~self.is_json_null(), as_text)
+        return F.when(is_faithful, value).when(~self.is_json_null(), as_text)
 
     def _inner(self, data_type: T.DataType, content: Column, step: Column) -> Slot:
         return Slot(data_type, content, self.text, self.sealed, F.concat(self.path, step))
@@ -201,6 +199,11 @@ def _type_tag(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 4)
 
 
+def _is_of_kind(value: Column, kinds: list[str]) -> Column:
+    tags = [tag for tag, kind in _KINDS.items() if kind in kinds]
+    return _type_tag(value).isin(tags).eqNullSafe(True)
+
+
 def _name_probes(data_type: T.DataType) -> Iterator[tuple[str, _Test]]:
     """For each struct in the type: a SQL type that reads just its names, and a test of those."""
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rowsieve.operators.joins import checkpoint_measured, hot_keys, join_lookup, join_sliced
 from rowsieve.sources.scratch import checkpoint
 
-# Deletions are made within pieces of this many characters, and the text around a piece is hashed
-# once. That saves copying a long text for each of its characters.
-_PIECE = 32
+_MIN_PIECE_SIZE = 32
+
+# Places in a text count from 1, which leaves this one for a text that is taken as it is.
 _NO_DELETION = 0
 
 
@@ -33,7 +33,7 @@ def near_matches(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
         .withColumn("text_id", F.xxhash64("block", "text"))
     )
     texts = checkpoint(holders.groupBy("text_id", "block", "text").agg(F.count("*").alias("n")))
-    shared = texts.where("n > 1").select("text_id", F.col("text_id").alias("other_id"))
+    shared = texts.where("n > 1").select("text_id", "text_id", F.lit(_NO_DELETION))
     similar = checkpoint_measured(_one_edit_apart(texts).union(shared))
 
     left = join_lookup(holders, similar, ["text_id"], "inner")
@@ -43,22 +43,24 @@ def near_matches(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
     hot = hot_keys(crowded, ["other_id"], F.col("n_pairs"))
     candidates = join_sliced(left, right, ["other_id"], hot, spread_by=F.xxhash64("key"))
 
-    # Hashes only propose pairs; the texts decide. Beyond the threshold the distance is -1.
+    # Hashes only propose a pair and the place of its edit; the texts decide.
+    ours, theirs, place = F.col("text"), F.col("other_text"), F.col("deleted")
+    is_one_edit = _without(ours, place).isin(theirs, _without(theirs, place))
     return (
         candidates.where("key != other_key AND block = other_block")
         .select(
             F.least("key", "other_key").alias("key_a"),
             F.greatest("key", "other_key").alias("key_b"),
-            F.levenshtein("text", "other_text", 1).alias("distance"),
+            F.when(ours == theirs, 0).when(is_one_edit, 1).alias("distance"),
         )
-        .where("distance >= 0")
+        .where("distance IS NOT NULL")
         .groupBy("key_a", "key_b")
         .agg(F.min("distance").alias("distance"))
     )
 
 
 def _one_edit_apart(texts: DataFrame) -> DataFrame:
-    """The pairs ``(text_id, other_id)`` whose signatures show a replacement or an insertion."""
+    """The pairs of ``text_id`` and ``other_id`` that match once a place is ``deleted``."""
     # Spark does not see how much exploding adds, and might broadcast these rows if left to choose.
     signatures = _signatures(texts).hint("merge")
     replacement = "ours.deleted = theirs.deleted AND ours.text_id < theirs.text_id"
@@ -67,33 +69,42 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
         signatures.alias("ours")
         .join(signatures.alias("theirs"), "signature")
         .where(f"({replacement}) OR ({insertion})")
-        .selectExpr("ours.text_id", "theirs.text_id AS other_id")
-        .distinct()
+        .groupBy("ours.text_id", "theirs.text_id")
+        .agg(F.min("ours.deleted"))
+        .toDF("text_id", "other_id", "deleted")
     )
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """For each text, its signatures and the place in the piece that was ``deleted`` for them.
+    """For each text, its signatures and the place that was ``deleted`` for each.
 
-    A text signs each of its pieces once per character, and once with nothing deleted for the
-    piece that is one character shorter: that is how a text one character longer would see it.
+    Deletions are made within pieces as long as the square root of the text, and what lies around
+    a piece is hashed once. That saves copying a long text for each of its characters.
+
+    A text also signs once per piece as if it were ``missing`` a character there, with nothing
+    deleted: that is how a text one character longer would see it.
     """
-    text, start = F.col("text"), F.col("start")
-
-    def cut(length: int) -> Column:
-        before, after = F.left(text, start), F.substr(text, start + length + 1)
-        piece = F.substr(text, start + 1, F.lit(length))
-        return F.struct(F.xxhash64("block", before, after).alias("around"), piece.alias("piece"))
-
-    pieces = texts.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_PIECE)))
-    ).select("text_id", cut(_PIECE).alias("full"), cut(_PIECE - 1).alias("short"))
-
-    piece, deleted = F.col("full.piece"), F.col("deleted")
-    signature = F.when(
-        deleted == _NO_DELETION, F.xxhash64("short.around", "short.piece")
-    ).otherwise(F.xxhash64("full.around", F.overlay(piece, F.lit(""), deleted, 1)))
-    places = F.explode(F.sequence(F.lit(_NO_DELETION), F.length(piece)))
-    return pieces.withColumn("deleted", places).select(
-        "text_id", signature.alias("signature"), "deleted"
+    text, start, size, missing = map(F.col, ["text", "start", "size", "missing"])
+    full_length = F.length(text) + missing
+    after = F.substr(text, start + size - missing + 1)
+    pieces = (
+        texts.withColumn("missing", F.explode(F.lit([0, 1])))
+        .where(full_length > 0)
+        .withColumn("size", F.greatest(F.sqrt(full_length).cast("int"), F.lit(_MIN_PIECE_SIZE)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), full_length - 1, size)))
+        .withColumn("around", F.xxhash64("block", F.left(text, start), after))
+        .withColumn("piece", F.substr(text, start + 1, size - missing))
     )
+
+    place = F.col("place")
+    places = F.when(missing == 0, F.sequence(F.lit(1), F.length("piece")))
+    remainder = F.coalesce(_without(F.col("piece"), place), "piece")
+    return pieces.withColumn("place", F.explode_outer(places)).select(
+        "text_id",
+        F.xxhash64("around", remainder).alias("signature"),
+        F.coalesce(start + place, F.lit(_NO_DELETION)).alias("deleted"),
+    )
+
+
+def _without(text: Column, place: Column) -> Column:
+    return F.overlay(text, F.lit(""), place, 1)

@@ -51,7 +51,7 @@ def is_one_edit(a, b):
     return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
 
 
-@pytest.mark.parametrize("length", [2, 31, 32, 64])
+@pytest.mark.parametrize("length", [1, 2, 31, 32, 64])
 def test_near_matches_equal_comparing_all_pairs(spark, length):
     random = Random(length)
     base = "".join(random.choices("ab\U0001f600", k=length))
@@ -68,3 +68,13 @@ def test_near_matches_equal_comparing_all_pairs(spark, length):
         for (key_a, a), (key_b, b) in combinations(enumerate(texts), 2)
         if a == b or is_one_edit(a, b)
     ]
+
+
+def test_very_long_texts_are_matched_whole(spark):
+    # At a square length, one character less changes the size of the pieces.
+    base = "".join(Random(0).choices("abcdé", k=400 * 400))
+    shorter, replaced = base[:70_000] + base[70_001:], base[:-1] + "x"
+    texts = [base, shorter, replaced, "yy" + base, "a" * 50_000, "a" * 50_001]
+    rows = [(key, "block", text) for key, text in enumerate(texts)]
+    table = frame(spark, rows, "key bigint, block string, text string")
+    assert rows_of(near_matches(table, "key", "block", "text")) == [(0, 1, 1), (0, 2, 1), (4, 5, 1)]
