@@ -24,7 +24,7 @@ from rowsieve.functions.columns import computed_once, constant, named, sql_array
 from rowsieve.llm.documents import boxed
 from rowsieve.operators.joins import Measured, checkpoint_measured, join_lookup
 
-CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "stop", "mark", "symbol")
+CHARACTER_CLASSES = ("space", "letter", "capital", "number", "stop", "mark", "symbol")
 N_COMMON_WORDS = 20
 REPEAT_WINDOW = 5
 
@@ -89,7 +89,7 @@ def fit_references(docs: DataFrame, min_words: int = 2_000) -> References:
     counted = _with_class_counts(_with_words(texts))
     # Rounding leaves the exact median a thousand values to count, however many documents there are.
     medians = [
-        F.median(F.round(F.col("class_counts")[index] / F.col("n_chars"), 3))
+        F.median(F.round(F.col("class_counts")[index] / F.col("n_classed"), 3))
         for index in range(len(CHARACTER_CLASSES))
     ]
     classes = checkpoint_measured(
@@ -139,7 +139,7 @@ def _judged(docs: DataFrame, references: References | None, limits: QualityLimit
     rows = _with_words(rows.withColumn("text", F.coalesce("doc.text", F.lit(""))))
     rows = _with_word_counts(_with_repeats(_with_class_counts(rows)))
 
-    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+    n_chars, n_words = F.col("n_classed"), F.col("n_words")
     char_shares = F.coalesce("char_shares", constant(references.char_shares, "array<double>"))
     rows = _with_columns(
         rows,
@@ -240,10 +240,13 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
         {
             "space": F.col("n_chars") - F.col("word_chars"),
             "letter": F.col("word_chars") - n_rare,
+            # A phone or account number is one oddity, and not one for each digit.
+            "number": F.regexp_count("rare", F.lit(r"\p{N}+")),
             "symbol": n_rare - sum(map(F.col, _RARER_CLASSES)),
         }
     )
-    return rows.withColumn("class_counts", F.array(*CHARACTER_CLASSES))
+    n_classed = sum(map(F.col, CHARACTER_CLASSES))
+    return _with_columns(rows, class_counts=F.array(*CHARACTER_CLASSES), n_classed=n_classed)
 
 
 def _with_word_counts(rows: DataFrame) -> DataFrame:
