@@ -28,7 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import computed_once, let, stack
@@ -82,7 +82,7 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
     """
     texts = identified_texts(docs)
     matches = _match(map_chunks(texts, partial(_sampled_seeds, matching), _SEEDS))
-    passages = checkpoint(_align(texts, matches, matching))
+    passages = checkpoint(_outermost(_align(texts, matches, matching)))
 
     unexplained = checkpoint_measured(_unexplained(matches, passages, matching))
     if not unexplained.n_rows:
@@ -90,7 +90,7 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
     texts = scratch_table(join_decisions(texts, unexplained, "inner"))
     matches = _match(map_chunks(texts, partial(_full_seeds, matching), _SEEDS))
     exhaustive = replace(matching, seed_words=matching.min_words, window=1)
-    return passages.union(_align(texts.select("doc_id", "text"), matches, exhaustive)).distinct()
+    return _outermost(passages.union(_align(texts.select("doc_id", "text"), matches, exhaustive)))
 
 
 def dedup_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
@@ -108,8 +108,13 @@ def remove_repeated_passages(
 def _cleaned(docs: DataFrame, matching: PassageMatching) -> DataFrame:
     found = find_passages(docs, matching)
     listed = F.sort_array(F.collect_list(F.struct(*found.drop("doc_id").columns)))
-    per_doc = found.groupBy("doc_id").agg(listed.alias("passages"))
-    positions = F.expr("flatten(transform(passages, each -> sequence(each.start, each.stop - 1)))")
+    new_part = F.when(F.col("stop") > F.col("first_new"), F.array("first_new", "stop"))
+    per_doc = (
+        found.withColumn("first_new", F.greatest("start", _covered_before("doc_id")))
+        .groupBy("doc_id")
+        .agg(listed.alias("passages"), F.collect_list(new_part).alias("cuts"))
+    )
+    positions = F.expr("flatten(transform(cuts, cut -> sequence(cut[0], cut[1] - 1)))")
 
     def without_removed(words: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), "removed")
@@ -121,7 +126,7 @@ def _cleaned(docs: DataFrame, matching: PassageMatching) -> DataFrame:
     return (
         join_decisions(boxed(docs), per_doc, "left")
         .withColumn("passages", F.coalesce("passages", F.array()))
-        .withColumn("removed", computed_once(F.array_distinct(positions)))
+        .withColumn("removed", computed_once(F.coalesce(positions, F.array())))
         .select(
             "doc_id",
             computed_once(cleaned.otherwise(text)).alias("text"),
@@ -216,7 +221,19 @@ def _align(texts: DataFrame, matches: DataFrame, matching: PassageMatching) -> D
         .agg(F.min_by("words", "is_source").alias("ours"), F.max_by("words", "is_source"))
     )
     with_words = chains.join(paired, "chain_id").drop("chain_id")
-    return map_rows(with_words, partial(_align_chain, matching), f"{_SPANS}, n_edits int").distinct()
+    return map_rows(with_words, partial(_align_chain, matching), f"{_SPANS}, n_edits int")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out the passages that lie within another one from the same source."""
+    covered = passages.withColumn("covered", _covered_before("doc_id", "source_id"))
+    return covered.where("stop > covered").drop("covered")
+
+
+def _covered_before(*group: str) -> Column:
+    """How far the passages that start before this one, or with it, reach."""
+    in_order = Window.partitionBy(*group).orderBy("start", F.desc("stop"), "n_edits", "source_start")
+    return F.zeroifnull(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -242,7 +259,7 @@ def _chain_document(matching: PassageMatching, doc_id: int, matches: np.ndarray)
         if source_id != doc_id:
             by_source[source_id].append((position, source_position))
 
-    margin = matching.min_words
+    margin = 2 * matching.min_words
     for source_id, pairs in by_source.items():
         anchors = merge_matches(pairs, matching.window)
         for chain in chain_anchors(anchors, matching.seed_words, matching.gap_cost):
