@@ -137,7 +137,7 @@ def _judged(docs: DataFrame, references: References | None, limits: QualityLimit
     texts = boxed(docs).withColumn("lang", F.col("doc.lang").cast("string"))
     rows = join_lookup(texts, references.languages, ["lang"])
     rows = _with_words(rows.withColumn("text", F.coalesce("doc.text", F.lit(""))))
-    rows = _with_word_counts(_with_repeats(_with_class_counts(rows)))
+    rows = _with_word_and_line_counts(_with_repeats(_with_class_counts(rows)))
 
     n_chars, n_words = F.col("n_classed"), F.col("n_words")
     char_shares = F.coalesce("char_shares", constant(references.char_shares, "array<double>"))
@@ -249,18 +249,25 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     return _with_columns(rows, class_counts=F.array(*CHARACTER_CLASSES), n_classed=n_classed)
 
 
-def _with_word_counts(rows: DataFrame) -> DataFrame:
+def _with_word_and_line_counts(rows: DataFrame) -> DataFrame:
     occurrences = [
         f"n_words - size(array_remove(words, xxhash64(common_words[{rank}])))"
         for rank in range(N_COMMON_WORDS)
     ]
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    # Beside a lambda, the counting loops are compiled one by one. Fused with the rest of the stage,
+    # they would make a method that is too long for the JVM to compile.
+    rows = _with_columns(rows, common_counts=sql_array(occurrences, "bigint"), lines=lines)
     n_other = F.aggregate("common_counts", F.col("n_words"), lambda left, count: left - count)
-    rows = _with_columns(rows, common_counts=sql_array(occurrences, "bigint"))
-    return rows.withColumn("word_counts", F.array_append("common_counts", n_other))
+    return _with_columns(
+        rows,
+        word_counts=F.array_append("common_counts", n_other),
+        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
+    )
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_dup_lines`` and ``n_repeat_words``. Only a text that has repeats is sorted."""
+    """Add ``n_repeat_words``. Only a text that has repeats is sorted."""
     n_windows = f"greatest(size(words) - {REPEAT_WINDOW - 1}, 0)"
     following = ", ".join(f"words[at + {offset}]" for offset in range(1, REPEAT_WINDOW))
     windows = f"transform(slice(words, 1, {n_windows}), (word, at) -> xxhash64(word, {following}))"
@@ -272,9 +279,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
         transform(repeated, (at, rank) -> least(get(repeated, rank + 1) - at, {REPEAT_WINDOW})),
         0L, (total, n_new) -> total + n_new)"""
 
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = _with_columns(rows, windows=F.expr(windows), lines=lines)
+    rows = _with_columns(rows, windows=F.expr(windows))
     rows = _with_columns(rows, by_content=F.expr(by_content))
     rows = _with_columns(rows, repeated=F.expr(repeated))
-    n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
-    return _with_columns(rows, n_repeat_words=F.expr(n_covered), n_dup_lines=n_dup_lines)
+    return _with_columns(rows, n_repeat_words=F.expr(n_covered))
