@@ -8,8 +8,8 @@
 
 The seeds of a passage may each occur first in some other document, and then no chain forms. So
 where shared seeds lie densely but in no passage, the steps are repeated with every stretch of full
-passage length as a seed. No verbatim repeat is missed, though up to a window of words at its ends
-may be. A passage with edits is found if enough seeds survive them.
+passage length as a seed. No verbatim repeat is missed, though the few words between two of its seeds
+may be, where a reported passage ends. A passage with edits is found if enough seeds survive them.
 
 Words are what stands between ASCII white space. The document with the least id keeps a passage,
 and repeats within one document are left alone.
@@ -87,8 +87,10 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
     unexplained = checkpoint_measured(_unexplained(matches, passages, matching))
     if not unexplained.n_rows:
         return passages
-    texts = scratch_table(join_decisions(texts, unexplained, "inner"))
+    texts = scratch_table(join_decisions(texts, unexplained, "inner").drop("still_open"))
     matches = _match(map_chunks(texts, partial(_full_seeds, matching), _SEEDS))
+    matches = matches.join(unexplained.rows.drop("positions").where("size(still_open) > 0"), "doc_id")
+    matches = map_rows(matches, partial(_needed_matches, matching), "doc_id long, matches array<long>")
     exhaustive = replace(matching, seed_words=matching.min_words, window=1)
     return _outermost(passages.union(_align(texts.select("doc_id", "text"), matches, exhaustive)))
 
@@ -144,11 +146,7 @@ def _sampled_seeds(matching: PassageMatching, ids: pa.Array, texts: pa.Array) ->
     least[~words.starts_run(window + matching.seed_words - 1)] = 0
     chosen = np.flatnonzero(seeds == _sliding(np.maximum, least[::-1], window)[::-1])
 
-    # In periodic text all seeds tie. The first and last of each window's worth stand for the rest.
-    runs = np.stack([seeds[chosen].view(np.int64), chosen - words.positions[chosen] % window])
-    is_edge = np.ones(len(chosen) + 1, bool)
-    is_edge[1:-1] = (runs[:, 1:] != runs[:, :-1]).any(axis=0)
-    return _seed_columns(ids, words, seeds, chosen[is_edge[1:] | is_edge[:-1]])
+    return _seed_columns(ids, words, seeds, chosen, window)
 
 
 def _full_seeds(
@@ -161,13 +159,37 @@ def _full_seeds(
     is_given = np.isin(np.arange(len(words.hashes)), at)
     holds_one = _sliding(np.maximum, is_given, matching.min_words - matching.seed_words + 1)
     chosen = np.flatnonzero(holds_one & words.starts_run(matching.min_words))
-    return _seed_columns(ids, words, words.seeds(range(matching.min_words)), chosen)
+    return _seed_columns(ids, words, words.seeds(range(matching.min_words)), chosen, matching.min_words)
 
 
-def _seed_columns(ids: pa.Array, words: Words, seeds: np.ndarray, chosen: np.ndarray) -> tuple:
+def _needed_matches(
+    matching: PassageMatching, doc_id: int, matches: np.ndarray, still_open: np.ndarray
+) -> Iterator[tuple]:
+    """Enough matches of full seeds to cover all that hold an open position."""
+    matches, still_open = matches.reshape(-1, 3), np.sort(still_open)
+    starts, source_ids, _ = matches.T
+    last_starts = starts + matching.min_words - matching.seed_words
+    holds_one = still_open.searchsorted(starts) < still_open.searchsorted(last_starts, "right")
+    matches = matches[holds_one & (source_ids != doc_id)]
+    yield doc_id, matches[_begins_or_ends_run(matches[:, 0] // matching.min_words)].ravel()
+
+
+def _seed_columns(
+    ids: pa.Array, words: Words, seeds: np.ndarray, chosen: np.ndarray, block_words: int
+) -> tuple:
+    # In periodic text a seed follows itself. Its first and last in each block stand for the rest.
+    blocks = chosen - words.positions[chosen] % block_words
+    chosen = chosen[_begins_or_ends_run(seeds[chosen], blocks)]
     return seeds[chosen].view(np.int64), ids.take(words.rows[chosen]), words.positions[chosen]
 
 
+def _begins_or_ends_run(*keys: np.ndarray) -> np.ndarray:
+    """Which items differ, in any of the keys, from the one before or the one after."""
+    is_edge = np.ones(len(keys[0]) + 1, bool)
+    is_edge[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return is_edge[1:] | is_edge[:-1]
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of each value and the ``width - 1`` values after it."""
     values, covered = values.copy(), 1
@@ -288,7 +310,10 @@ def _align_chain(matching: PassageMatching, *chain) -> Iterator[tuple]:
 
 
 def _unexplained(matches: DataFrame, passages: DataFrame, matching: PassageMatching) -> DataFrame:
-    """The ``positions`` in each document of the seeds that could be part of a missed repeat."""
+    """The ``positions`` in each document of the seeds that could be part of a missed repeat.
+
+    ``still_open`` lists those at which the repeat would have to be reported.
+    """
     spans = passages.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "stop"))))
     schema = "doc_id long, position int, source_id long, source_position int, is_open boolean"
     per_doc = matches.join(spans, "doc_id", "left")
@@ -296,7 +321,10 @@ def _unexplained(matches: DataFrame, passages: DataFrame, matching: PassageMatch
     seed = ["source_id", "source_position"]
     open_seeds = checkpoint_measured(dense.where("is_open").select(*seed).distinct())
     holders = join_lookup(dense, open_seeds, seed, "semi")
-    return holders.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+    return holders.groupBy("doc_id").agg(
+        F.collect_list("position").alias("positions"),
+        F.collect_list(F.when(F.col("is_open"), F.col("position"))).alias("still_open"),
+    )
 
 
 def _dense_chunk(matching: PassageMatching, *columns: pa.Array) -> list[np.ndarray]:
