@@ -48,6 +48,8 @@ _REGION_WORDS = {
     CONTENT: "article body content entry main post prose story text",
 }
 _REGIONS = {region: frozenset(words.split()) for region, words in _REGION_WORDS.items()}
+_SEPARATORS = " \t\r\n\xa0|/,·•»›>-"
+_NAMING_ATTRIBUTES = ("class", "id", "role")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -87,6 +89,12 @@ def leaf_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
     reader.close()
+
+    # A region that holds the whole page, as some forms do, tells nothing about the parts within it.
+    elements = {block.element for block in reader.blocks}
+    wrappers = set(_REGIONS).intersection(*(element.regions for element in elements))
+    for element in elements:
+        element.regions -= wrappers - {element.nearest_region}
     return reader.blocks
 
 
@@ -106,21 +114,24 @@ class _BlockReader(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._link_parent: Element | None = None
         self._pieces: list[str] = []
-        self._n_link_chars = 0
+        self._n_chars = self._n_link_chars = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
-        hides = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
+        style = given.get("style") or ""
+        hides = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(style)
+        region = _region_of(tag, " ".join(given.get(name) or "" for name in _NAMING_ATTRIBUTES))
+        # Page furniture can be inline by its tag, and yet stand between the paragraphs.
+        stands_alone = region not in (None, CONTENT) and self._is_between_blocks()
         if tag == "br":
             self._break_line()
         elif tag == "hr":
             self._end_block()
         elif tag in _VOID:
             return
-        elif hides or tag not in _INLINE:
-            names = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
-            self._open(tag, names, bool(hides))
+        elif hides or tag not in _INLINE or tag == self._element.tag or stands_alone:
+            self._open(tag, region, bool(hides))
         elif tag == "a" and "href" in given:
             self._link_parent = self._element
 
@@ -135,10 +146,11 @@ class _BlockReader(HTMLParser):
         if self._element.is_hidden:
             return
         self._pieces.append(data)
-        if not data.isspace():
-            self._after_break = False
-            if self._link_parent:
-                self._n_link_chars += len(data.strip())
+        self._after_break &= data.isspace()
+        n_chars = len(data.strip(_SEPARATORS))
+        self._n_chars += n_chars
+        if self._link_parent:
+            self._n_link_chars += n_chars
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...`` as a comment, as browsers do; some versions of Python raise instead."""
@@ -150,17 +162,22 @@ class _BlockReader(HTMLParser):
             self._close()
         self._end_block()
 
-    def _open(self, tag: str, names: str, hides: bool) -> None:
+    def _is_between_blocks(self) -> bool:
+        return self._element.first < len(self.blocks) and not any(map(str.strip, self._pieces))
+
+    def _open(self, tag: str, region: str | None, hides: bool) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
             self._end_block()
             while self._element.tag in _ENDED_BY.get(tag, ("p",)):
                 self._close()
-        parent, region = self._element, _region_of(tag, names)
+        parent = self._element
+        # Whatever encloses the main part of a page is a mere wrapper, however it is named.
+        inherited = frozenset() if tag == "main" else parent.regions
         self._element = Element(
             tag,
             parent,
             parent.tags if tag in parent.tags else parent.tags | {tag},
-            parent.regions | {region} if region else parent.regions,
+            inherited | {region} if region else inherited,
             region or parent.nearest_region,
             hides or parent.is_hidden,
             len(self.blocks),
@@ -186,6 +203,6 @@ class _BlockReader(HTMLParser):
         if not self._pieces or self._element.is_hidden:
             return
         if text := " ".join("".join(self._pieces).split()):
-            link_share = min(self._n_link_chars / len(text), 1.0)
+            link_share = self._n_link_chars / max(self._n_chars, 1)
             self.blocks.append(Block(text, self._element, link_share))
-        self._pieces, self._n_link_chars = [], 0
+        self._pieces, self._n_chars, self._n_link_chars = [], 0, 0

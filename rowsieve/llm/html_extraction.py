@@ -5,8 +5,8 @@ the page. The field also learns that article blocks tend to follow each other, s
 paragraph within an article stays, while a well-formed sentence in a footer goes.
 
 Odd rows: a null or empty page has an empty text. Pages are read whole, however long or broken, and
-each row is read alone, also if it is repeated or has no ``page_id`` or ``url``. A block whose labels
-tie is left out. Other columns play no part.
+each row is read alone, also if it is repeated or has no ``page_id`` or ``url``. A block whose
+labels tie is left out. Other columns play no part.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2_000) -> ChainModel:
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
-    """For each row: ``page_id``, ``url``, the ``text`` of its ``html``, and that text's ``n_chars``.
+    """For each row: ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
 
     The text is the blocks of the article, headline included, in page order and one per line.
     """
@@ -61,29 +61,41 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 def block_features(blocks: Sequence[Block]) -> Iterator[list[str]]:
     """The names of the features that hold for each block of a page."""
     headline = next((at for at, block in enumerate(blocks) if _is_headline(block)), None)
-    landmarks = {"core": _core(blocks)}
-    if headline is not None:
-        landmarks["headline's box"] = blocks[headline].element.parent
-    has_article = any(CONTENT in block.element.regions and _is_plain(block) for block in blocks)
+    story = None if headline is None else _story_box(blocks, headline)
+    told = blocks[story.first : min(story.stop, len(blocks))] if story else blocks
+    landmarks, usual_tag = {"core": _core(told), "story": story}, _usual_tag(told)
+    has_content = any(block.element.regions == {CONTENT} for block in blocks)
+    has_article = any(box and "article" in box.tags for box in landmarks.values())
 
     for at, block in enumerate(blocks):
         text, element = block.text, block.element
+        links = f"links {bisect_left(_LINK_SHARE_STEPS, block.link_share)}"
+        regions, nearest = element.regions, element.nearest_region
+        if has_article and "article" not in element.tags:
+            # Next to a marked article, a name such as "main" belongs to a mere wrapper.
+            regions, nearest = regions - {CONTENT}, None if nearest == CONTENT else nearest
         features = [
-            *_ancestor_features(element.tag, element.tags, element.regions, element.nearest_region),
+            *_ancestor_features(element.tag, element.tags, regions, nearest),
             f"words {bisect_left(_WORD_COUNT_STEPS, text.count(' ') + 1)}",
-            f"links {bisect_left(_LINK_SHARE_STEPS, block.link_share)}",
+            links,
+            f"{links} in tag {element.tag}",
+            f"{links} in regions {sorted(regions)}",
             "sentence" if text.endswith(_SENTENCE_ENDS) else "fragment",
         ]
         if "©" in text:
-            features.append("copyright sign")
-        if has_article and CONTENT not in element.regions:
-            features.append("beside the article")
+            features += ["copyright sign", f"copyright sign with {nearest} nearest"]
+        if has_content and CONTENT not in regions:
+            features.append("beside the content")
         if headline is not None and at <= headline:
             features.append("headline" if at == headline else "before the headline")
-        for name, box in landmarks.items():
-            if box:
-                features.append(f"in {name}" if box.first <= at < box.stop else f"outside {name}")
-        yield features
+        if element.tag == usual_tag:
+            features.append("usual tag")
+        places = [
+            f"{'before' if at < box.first else 'in' if at < box.stop else 'after'} {name}"
+            for name, box in landmarks.items()
+            if box
+        ]
+        yield [*features, *places, f"{places} with {nearest} nearest"]
 
 
 def _extract_chunk(model: ChainModel, ids: pa.Array, urls: pa.Array, pages: pa.Array) -> tuple:
@@ -102,6 +114,8 @@ def _ancestor_features(
     return (
         f"tag {tag}",
         f"nearest region {nearest_region}",
+        f"tag {tag} in regions {sorted(regions)}",
+        f"regions {sorted(regions)}",
         "in furniture" if regions - {CONTENT} else "in no furniture",
         *(f"below tag {name}" for name in sorted(tags)),
         *(f"below region {name}" for name in sorted(regions)),
@@ -117,6 +131,25 @@ def _is_headline(block: Block) -> bool:
     return element.tag == "h1" and (_is_plain(block) or element.regions == {CONTENT, "header"})
 
 
+def _story_box(blocks: Sequence[Block], headline: int) -> Element | None:
+    """The smallest element that holds the headline and the first running text after it."""
+    for at in range(headline + 1, len(blocks)):
+        if _is_plain(blocks[at]) and blocks[at].link_share < 1:
+            box = blocks[headline].element
+            while box.stop <= at:
+                box = box.parent
+            return box
+    return None
+
+
+def _usual_tag(blocks: Sequence[Block]) -> str | None:
+    """The tag in which the page sets most of its text outside links and page furniture."""
+    weights: Counter[str] = Counter()
+    for block in filter(_is_plain, blocks):
+        weights[block.element.tag] += len(block.text) * (1 - block.link_share)
+    return max(weights, key=weights.__getitem__, default=None)
+
+
 def _core(blocks: Sequence[Block]) -> Element | None:
     """The container that directly holds the most text outside links and page furniture."""
     weights: Counter[Element] = Counter()

@@ -1,8 +1,8 @@
 """Labelled pages to start from: made-up articles in common layouts, whose main text is known.
 
-They cover semantic tags, descriptive class names, meaningless class names and bare text. The words
-are filler, since the extractor looks at lengths and links but not at vocabulary. Pages of your own
-crawl that were labelled by hand can be added to these, or replace them.
+They cover semantic tags, descriptive class names, meaningless class names, tables and bare text.
+The words are filler, since the extractor looks at lengths and links but not at vocabulary. Pages of
+your own crawl that were labelled by hand can be added to these, or replace them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod
 
 # For each part of a page: its semantic tags, if HTML has any, and typical class names.
 _MARKUP = {
-    "article": ("article main", "content post entry-content story main article-body"),
+    "article": ("article article main", "content post entry-content story main article-body"),
     "header": ("header", "header masthead site-header topbar"),
     "menu": ("nav", "menu navbar breadcrumbs main-nav pagination"),
     "sidebar": ("aside", "sidebar related-posts widget"),
@@ -28,10 +28,16 @@ _MARKUP = {
     "comments": ("", "comments comment-list discussion"),
     "credits": ("", "byline share post-meta tags"),
 }
+_WRAPPERS = {"semantic": "<main>{}</main>", "named": '<div id="main">{}</div>', "opaque": "{}"}
+_COMMENT_BODIES = {
+    "semantic": "<article>{}</article>",
+    "named": '<div class="body">{}</div>',
+    "opaque": "<ul><li>{}</li></ul>",
+}
 _STYLES = ("semantic", "semantic", "named", "named", "opaque")
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 300, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
     """Labelled pages as ``html`` and ``main_text``. The same seed gives the same pages."""
     chance = random.Random(seed)
     pages = (_PageWriter(chance).page() for _ in range(n_pages))
@@ -45,6 +51,9 @@ class _PageWriter:
         self._chance = chance
         self._style = chance.choice(_STYLES)
         self._paragraph_tag = chance.choice(["p", "p", "p", "p", "div"])
+        self._box_tag = chance.choice(["div", "div", "div", "section", "td"])
+        self._is_flat = self._maybe(0.12)
+        self._is_in_article = False
         self._main: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -55,9 +64,12 @@ class _PageWriter:
             below = self._some(0.45, self._comments, self._sidebar, self._form, self._advert)
             article = self._article() if self._maybe(0.95) else ""
             middle = self._some(0.2, self._sidebar) + article + below
-            wrapper = self._chance.choice(["{}", "{}", "<div>{}</div>", self._part("article", "{}")])
+            wrappers = ["{}", "<div>{}</div>", _WRAPPERS[self._style]]
+            middle = self._chance.choice(wrappers).format(middle)
             end = self._some(0.85, self._footer) + self._some(0.2, self._notice)
-            html = f"<html><body>{above}{wrapper.format(middle)}{end}</body></html>"
+            is_one_form = self._style != "opaque" and not self._is_flat and self._maybe(0.08)
+            body = f"<form>{above}{middle}{end}</form>" if is_one_form else above + middle + end
+            html = f"<html><body>{body}</body></html>"
         return {"html": html, "main_text": "\n".join(self._main)}
 
     def _bare_text(self) -> str:
@@ -67,25 +79,33 @@ class _PageWriter:
         return f"<html><body>{text}</body></html>" if self._maybe(0.5) else text
 
     def _article(self) -> str:
-        opening = f"<h1>{self._noted(self._phrase(1, 14))}</h1>" if self._maybe(0.8) else ""
-        if self._style != "opaque" and self._maybe(0.3):
+        self._is_in_article = True
+        headline = self._chance.choice(["<h1>{}</h1>"] * 3 + ["<h2>{}</h2>"])
+        opening = headline.format(self._noted(self._phrase(1, 14))) if self._maybe(0.8) else ""
+        if self._style != "opaque" and not self._is_flat and self._maybe(0.3):
             opening = self._part("header", opening + self._some(0.6, self._credits))
         pieces = [self._paragraph()]
+        intruders = self._advert, self._sidebar, self._form, self._notice
         for _ in range(self._chance.choice([0, 1, 2, 4, 6, 10])):
             if self._style != "opaque":
-                pieces.append(self._some(0.04, self._advert, self._sidebar, self._form, self._notice))
+                pieces.append(self._some(0.04, *intruders))
             pieces.append(self._paragraph() if self._maybe(0.7) else self._inset())
         body = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         ending = ""
         if self._style != "opaque":
             ending = self._some(0.12, self._credits, self._footer, self._menu, self._comments)
-        return self._part("article", opening + body.format("".join(pieces)) + ending)
+        ending += self._some(0.1, lambda: self._links(1, 6))
+        content = opening + body.format("".join(pieces)) + ending
+        self._is_in_article = False
+        return content if self._is_flat else self._part("article", content)
 
     def _paragraph(self) -> str:
         words = self._noted(self._prose()).split()
         if self._maybe(0.25):
-            n_linked = self._chance.randint(1, max(1, len(words) // 2))
+            n_linked = self._chance.randint(1, len(words))
             words[:n_linked] = [f'<a href="/">{" ".join(words[:n_linked])}</a>']
+        if self._maybe(0.5 if self._box_tag == "td" else 0.05):
+            return f"<br><br>{' '.join(words)}<br><br>"
         return f"<{self._paragraph_tag}>{' '.join(words)}</{self._paragraph_tag}>"
 
     def _inset(self) -> str:
@@ -105,7 +125,7 @@ class _PageWriter:
         return outer.format("".join(map(inner.format, texts)))
 
     def _header(self) -> str:
-        name = self._chance.choice(['<a href="/">{}</a>', "<div>{}</div>", "<h1>{}</h1>"])
+        name = self._chance.choice(['<a href="/">{}</a>', "<div>{}</div>", *["<h1>{}</h1>"] * 2])
         if self._style == "opaque":
             name = '<a href="/">{}</a>'
         extras = self._some(0.4, self._blurb, self._menu)
@@ -138,7 +158,7 @@ class _PageWriter:
 
     def _comments(self) -> str:
         def comment() -> str:
-            template = self._chance.choice(["<div>{}</div>", self._part("article", "{}")])
+            template = self._chance.choice(["<div>{}</div>", _COMMENT_BODIES[self._style]])
             return template.format(f"<b>{self._phrase(1, 2)}</b><p>{self._prose()}</p>")
 
         heading = f"<h2>{self._phrase(1, 2)}</h2>" if self._maybe(0.6) else ""
@@ -157,11 +177,16 @@ class _PageWriter:
 
     def _part(self, part: str, content: str) -> str:
         tags, names = map(str.split, _MARKUP[part])
+        # Even a well-marked page leaves some of the parts beside its article unnamed.
+        if not (part == "article" or self._is_in_article or self._is_flat) and self._maybe(0.2):
+            return self._chance.choice(["<div>{}</div>", "<section>{}</section>"]).format(content)
         if self._style == "semantic" and tags:
             tag = self._chance.choice(tags)
             return f"<{tag}>{content}</{tag}>"
         name = "x1" if self._style == "opaque" else self._chance.choice(names)
-        tag = self._chance.choice(["div", "div", "section"])
+        tag = self._box_tag
+        if tag == "td":
+            return f'<table><tr><td class="{name}">{content}</td></tr></table>'
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _prose(self) -> str:
