@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by rules, and by a language model where no rule fits.
 
-Odd rows: a null URL, or one without ``://``, has an empty host and path, fits no rule, and is judged
-by the model as it stands. URLs are read whole, and each row is judged alone, also if it is
+Odd rows: a null URL, or one without ``://``, has an empty host and path, fits no rule, and is
+judged by the model as it stands. URLs are read whole, and each row is judged alone, also if it is
 repeated. Of equally long rules the one with the longer host wins, and of equal ones a block.
 Columns with the names of the results are replaced, and all others are passed on.
 """

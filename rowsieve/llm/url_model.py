@@ -1,23 +1,25 @@
 """Telling wanted from unwanted URLs by two character language models.
 
 One variable-order Markov model is counted on accepted URLs and one on rejected ones. A URL's score
-is the difference of its log-likelihoods per character, and a logistic curve that is fitted on
-held-out URLs turns the score into a probability.
+is the difference of its log-likelihoods per character, and isotonic regression on held-out URLs
+turns the score into a probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import constant
 from rowsieve.llm.tasks import ship_library
 from rowsieve.sources.scratch import checkpoint_observed
 
@@ -26,7 +28,6 @@ _START, _END = "\x02", "\x03"
 _ALPHABET_SIZE = 96
 _HELD_OUT_SHARE = 5
 _SCORE_DECIMALS = 2
-_NEWTON_STEPS = 50
 
 
 class MarkovModel:
@@ -56,6 +57,25 @@ class MarkovModel:
         return probability
 
 
+class Calibration(NamedTuple):
+    """A rising step function: the probability below, between and above the bounds on the score."""
+
+    bounds: tuple[float, ...] = ()
+    probabilities: tuple[float, ...] = (0.5,)
+
+    def of(self, score: Column) -> Column:
+        """The share of rejected URLs among the held-out ones with a score like this."""
+        passed = F.filter(constant(list(self.bounds), "array<double>"), lambda bound: score > bound)
+        return constant(list(self.probabilities), "array<double>")[F.size(passed)]
+
+
+class _Pool(NamedTuple):
+    lowest: float
+    highest: float
+    n_rejected: int
+    n_urls: int
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The two language models, and the calibration of their difference."""
@@ -63,8 +83,7 @@ class UrlModel:
     order: int
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: Calibration = Calibration()
 
     def scorer(self) -> Callable[[str], float]:
         """A function from a ``marked`` URL to its score, which is positive if it looks rejected."""
@@ -89,9 +108,8 @@ class UrlModel:
             score = model.value.scorer()
             return (pa.array(map(score, urls.to_pylist()), pa.float64()) for urls in batches)
 
-        probability = 1 / (1 + F.exp(-self.slope * F.col("score") - self.intercept))
         scored = rows.withColumn("score", scores(marked_url))
-        return scored.withColumn("reject_probability", probability)
+        return scored.withColumn("reject_probability", self.calibration.of(F.col("score")))
 
 
 def marked(url: Column) -> Column:
@@ -100,7 +118,9 @@ def marked(url: Column) -> Column:
     return F.concat(F.lit(_START), plain, F.lit(_END))
 
 
-def train_url_model(labelled: DataFrame, order: int = 4, min_share: float = 2e-5) -> UrlModel:
+def train_url_model(
+    labelled: DataFrame, order: int = 4, min_share: float = 2e-5, min_count: int = 5
+) -> UrlModel:
     """Learn from all rows with a ``url`` and a boolean ``rejected``; nulls in either are skipped.
 
     Repeated URLs count once, and a fifth of the URLs is held out for the calibration. Without
@@ -112,6 +132,7 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_share: float = 2e-5
         min_share: A model keeps the strings that end at this share of its characters or more. So
             contexts are long only where the data bear them, and a model holds at most
             ``(order + 1) / min_share`` strings however many URLs there are.
+        min_count: Rarer strings are left out too, as they would only memorise single URLs.
     """
     urls = labelled.dropna(subset=["url", "rejected"])
     urls = urls.select(marked(F.col("url")).alias("url"), "rejected").distinct()
@@ -126,7 +147,8 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_share: float = 2e-5
         return UrlModel(order, MarkovModel({}), MarkovModel({}))
 
     total = F.when(rejected, n_chars["rejected"]).otherwise(n_chars["accepted"])
-    frequent = _count_grams(urls.where(~held_out), order).where(F.col("count") >= min_share * total)
+    is_frequent = F.col("count") >= F.greatest(min_share * total, F.lit(min_count))
+    frequent = _count_grams(urls.where(~held_out), order).where(is_frequent)
     counts = {False: {"": n_chars["accepted"]}, True: {"": n_chars["rejected"]}}
     for is_rejected, gram, count in frequent.collect():
         counts[is_rejected][gram] = count
@@ -136,10 +158,9 @@ def train_url_model(labelled: DataFrame, order: int = 4, min_share: float = 2e-5
     outcomes = (
         model.with_score(urls.where(held_out), F.col("url"))
         .groupBy(F.round("score", _SCORE_DECIMALS))
-        .agg(F.count_if(rejected), F.count_if(~rejected))
+        .agg(F.count_if(rejected), F.count("*"))
     )
-    slope, intercept = _fit_sigmoid(*np.array(sorted(outcomes.collect())).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
+    return replace(model, calibration=_calibrate(outcomes.collect()))
 
 
 def _count_grams(urls: DataFrame, order: int) -> DataFrame:
@@ -157,25 +178,16 @@ def _count_grams(urls: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _fit_sigmoid(
-    scores: np.ndarray, n_rejected: np.ndarray, n_accepted: np.ndarray
-) -> tuple[float, float]:
-    """Platt scaling by Newton's method. Without both outcomes, the sign of the score decides."""
-    if not n_rejected.sum() or not n_accepted.sum():
-        return 1.0, 0.0
-    # Slightly softened targets keep the slope finite when the scores part the outcomes perfectly.
-    targets = n_rejected * (1 - 1 / (n_rejected.sum() + 2)) + n_accepted / (n_accepted.sum() + 2)
-    totals = n_rejected + n_accepted
-    inputs = np.stack([scores, np.ones_like(scores)])
-
-    def loss(weights: np.ndarray) -> float:
-        logits = weights @ inputs
-        return totals @ np.logaddexp(0, logits) - targets @ logits
-
-    weights = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(weights @ inputs / 2)) / 2
-        curvature = (inputs * totals * predicted * (1 - predicted)) @ inputs.T
-        step = np.linalg.pinv(curvature) @ inputs @ (targets - totals * predicted)
-        weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(weights[0]), float(weights[1])
+def _calibrate(outcomes: Iterable[tuple[float, int, int]]) -> Calibration:
+    """Isotonic regression on ``(score, rejected, all)`` counts, by pooling adjacent violators."""
+    pools: list[_Pool] = []
+    for score, n_rejected, n_urls in sorted(outcomes):
+        pool = _Pool(score, score, n_rejected, n_urls)
+        while pools and pools[-1].n_rejected * pool.n_urls >= pool.n_rejected * pools[-1].n_urls:
+            lowest, _, more_rejected, more_urls = pools.pop()
+            pool = _Pool(lowest, score, pool.n_rejected + more_rejected, pool.n_urls + more_urls)
+        pools.append(pool)
+    if not pools:
+        return Calibration()
+    bounds = tuple((lower.highest + upper.lowest) / 2 for lower, upper in pairwise(pools))
+    return Calibration(bounds, tuple(pool.n_rejected / pool.n_urls for pool in pools))
