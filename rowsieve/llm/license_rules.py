@@ -56,6 +56,10 @@ _GRANT = (
     r"|modify it|licenses this file|subject to the terms)\b|\blicense (?:identifier|is)\b"
     r"|^license\b).{0,100}?\b"
 )
+# A short name has other meanings too, so it needs the word "license" right beside it.
+_BY_SHORT_NAME = (
+    rf"(?:{_GRANT}|^(?:the )?)NAME license\b|(?:licensed under|license identifier|^license) NAME\b"
+)
 _VERSION = r"(?: license)? (\d\.\d)"
 _GNU = r"([al]?gpl)\b"
 _UP_TO_VERSION = r"(?: license| as published by.{0,50}?)?(?: either)? (\d\.\d)"
@@ -69,10 +73,10 @@ UNRECOGNISED = r"\b(?:licensed under|under the terms of|license agreement|licens
 # The identifier and the pattern of each known sentence, in the order in which licences use them.
 SENTENCES = {
     "rights-reserved": r"\ball rights reserved\b",
-    "mit-statement": _GRANT + r"mit\b",
+    "mit-statement": _BY_SHORT_NAME.replace("NAME", "mit"),
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice shall be included in all copies",
-    "isc-statement": _GRANT + r"isc\b",
+    "isc-statement": _BY_SHORT_NAME.replace("NAME", "isc"),
     "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any"
     r" purpose with or without fee",
     "isc-notice": r"copyright notice and this permission notice appear in all copies",
@@ -81,7 +85,7 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the",
     "bsd-binary": r"redistributions in binary form must reproduce the",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
-    "bsd-endorsement": r"endorse or promote products derived from this software without.{0,30}permi",
+    "bsd-endorsement": r"promote products derived from this software without.{0,30}permi",
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose",
     "zlib-origin": r"the origin of this software must not be misrepresented",
     "apache-statement:$1": rf"(?:{_GRANT}|^)apache(?: software)?{_VERSION}",

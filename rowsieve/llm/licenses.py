@@ -25,7 +25,8 @@ from rowsieve.llm.license_rules import LicenseRule
 
 UNLICENSED = "none"
 
-_SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r#*/;-]*+\n"
+# Licences end their sentences with a full stop or an empty line, and wrap them freely.
+_SENTENCE_END = r"\.(?<!\bv\.)[\"')]?\s|\n[ \t\r#*/;-]*+\n"
 _PUNCTUATION = r"[^a-z0-9.+]|\.(?!\d)|(?<!\d)\."
 _OTHER = "other"
 _UNRECOGNISED = "unrecognised"
@@ -34,14 +35,17 @@ _UNRECOGNISED = "unrecognised"
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.RULES) -> DataFrame:
     """For each row: ``doc_id``, its ``licenses``, their strictest ``terms``, and the evidence.
 
-    Licences bear their SPDX names as far as the text tells the version. A grant that fits no rule is
-    ``Unknown``, and a reservation that no licence follows is ``All-Rights-Reserved``. The terms are
-    one of ``license_rules.TERMS`` or ``none``. ``sentence_ids`` lists the known sentences in order.
+    Licences bear their SPDX names as far as the text tells the version. A grant that fits no rule
+    is ``Unknown``, and a reservation that no licence follows is ``All-Rights-Reserved``. The terms
+    are one of ``license_rules.TERMS`` or ``none``. ``sentence_ids`` lists the known sentences in
+    order.
     """
     return _scanned(docs, rules).drop("doc")
 
 
-def keep_licensed(docs: DataFrame, terms: Collection[str] = ("permissive", UNLICENSED)) -> DataFrame:
+def keep_licensed(
+    docs: DataFrame, terms: Collection[str] = ("permissive", UNLICENSED)
+) -> DataFrame:
     """The documents whose strictest terms are among those given, with all their columns."""
     return _scanned(docs, license_rules.RULES).where(F.col("terms").isin(*terms)).select("doc.*")
 
@@ -97,8 +101,8 @@ def _licenses(rules: Sequence[LicenseRule]) -> Column:
     """Let each rule replace its sentences in the ``trail`` by ``<licence>``, and list these."""
     trail = F.concat(F.lit(" "), "trail", F.lit(" "))
     between = f" (?:{_OTHER} )?"
-    for license_name, sentences in rules:
-        trail = F.regexp_replace(trail, f"(?<= ){between.join(sentences)}(?= )", f"<{license_name}>")
+    for name, sentences in rules:
+        trail = F.regexp_replace(trail, f"(?<= ){between.join(sentences)}(?= )", f"<{name}>")
     # Licence texts often open with a reservation that they then lift.
     trail = F.regexp_replace(trail, f"rights-reserved(?!{between}<)", "<All-Rights-Reserved>")
     trail = F.regexp_replace(trail, rf"(?<= )(?:{_UNRECOGNISED}|\S+-grant)(?= )", "<Unknown>")
