@@ -158,12 +158,16 @@ def _place(shards: np.ndarray, sizes: np.ndarray, n_shards: int, slots: np.ndarr
 def _level(shards: np.ndarray, sizes: np.ndarray, n_shards: int, tolerance: float) -> None:
     """Keep handing the lightest shard the slot whose move evens the loads out most."""
     loads = _loads(shards, sizes, n_shards).astype(float)
-    while np.ptp(loads) > tolerance * loads.mean():
+    mean = loads.mean()
+    while np.ptp(loads) > tolerance * mean:
         lightest = loads.argmin()
         gains = sizes * (loads[shards] - loads[lightest] - sizes)
-        slot = gains.argmax()
-        if gains[slot] <= 0:
+        if gains.max() <= 0:
             return
+        # A move that carries either shard far past the mean would have to be made up for later.
+        room = np.minimum(loads[shards] - mean, mean - loads[lightest]) + tolerance * mean / 2
+        modest_gains = np.where(sizes <= room, gains, 0)
+        slot = (modest_gains if modest_gains.max() > 0 else gains).argmax()
         loads[shards[slot]] -= sizes[slot]
         loads[lightest] += sizes[slot]
         shards[slot] = lightest
