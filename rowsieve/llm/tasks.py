@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -24,6 +25,7 @@ CHUNK_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 1_000
 _ROW_OVERHEAD_BYTES = 64
 _ARCHIVE = "rowsieve-tasks.zip"
+_SHIPPING = Lock()
 _VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
@@ -43,12 +45,15 @@ def map_chunks(
         for chunk in _chunks(batches, chunk_bytes):
             yield _batch(function(*chunk.columns), fields)
 
-    return _map_batches(rows, run, schema)
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with the values of each row; it yields any number of rows of ``schema``."""
-    return map_partitions(rows, lambda part: (new for row in part for new in function(*row)), schema)
+    return map_partitions(
+        rows, lambda part: (new for row in part for new in function(*row)), schema
+    )
 
 
 def map_partitions(
@@ -63,29 +68,27 @@ def map_partitions(
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield _batch(list(zip(*some)), fields)
 
-    return _map_batches(rows, run, schema)
-
-
-def _map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has shipped.
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    with _SHIPPING:
+        # A package that is no folder came from an archive, which spark-submit has shipped.
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            target = Location(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
+            target.write_bytes(_zipped(package))
+            context.addPyFile(str(target))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(str(target))
+    return content.getvalue()
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
