@@ -42,8 +42,8 @@ def _offsets(mask: str) -> list[int]:
 class Overlap:
     """How much of a benchmark item a document must hold.
 
-    An item of fewer words must occur whole, with as many replacements as the masks can bridge there.
-    One that is shorter than every mask is too short to be evidence, and matches nothing.
+    An item of fewer words must occur whole, with as many replacements as the masks can bridge
+    there. One that is shorter than every mask is too short to be evidence, and matches nothing.
 
     Attributes:
         n_words: The words in a row that must line up.
@@ -57,7 +57,9 @@ class Overlap:
 
     def __post_init__(self) -> None:
         if self.tolerance(self.n_words) < self.max_replaced:
-            raise ValueError(f"the masks miss some overlaps with {self.max_replaced} replaced words")
+            raise ValueError(
+                f"the masks miss some overlaps with {self.max_replaced} replaced words"
+            )
 
     @property
     def lead(self) -> int:

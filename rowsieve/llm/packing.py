@@ -61,7 +61,9 @@ def pack_pieces(
         number_rows(sized, ["doc_id", "start"], ["size"], "piece_no")
         .join(F.broadcast(ranges), "size")
         .where("piece_no BETWEEN first_no AND last_no")
-        .withColumn("sequence_id", F.expr("first_sequence + (piece_no - first_no) DIV per_sequence"))
+        .withColumn(
+            "sequence_id", F.expr("first_sequence + (piece_no - first_no) DIV per_sequence")
+        )
         .withColumn("offset", F.coalesce(F.sum("piece.length").over(earlier), F.lit(0)))
         .select("piece.*", "sequence_id", "offset")
     )

@@ -273,8 +273,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     windows = f"transform(slice(words, 1, {n_windows}), (word, at) -> xxhash64(word, {following}))"
     by_content = """if(size(array_distinct(windows)) < size(windows),
         sort_array(transform(windows, (content, at) -> struct(content, at))), array())"""
-    repeated = """sort_array(filter(by_content, (each, rank) ->
-        each.content IN (get(by_content, rank - 1).content, get(by_content, rank + 1).content)).at)"""
+    repeated = """sort_array(filter(by_content, (each, rank) -> each.content IN
+        (get(by_content, rank - 1).content, get(by_content, rank + 1).content)).at)"""
     n_covered = f"""aggregate(
         transform(repeated, (at, rank) -> least(get(repeated, rank + 1) - at, {REPEAT_WINDOW})),
         0L, (total, n_new) -> total + n_new)"""

@@ -56,7 +56,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 2, segment_bits: in
     pairs through; a distance of 3 or 4 needs about 1,200 cells.
     """
     if max_distance < 0 or segment_bits not in (1, 2, 4, 8, 16):
-        raise ValueError("max_distance must not be negative, and segments have 1, 2, 4, 8 or 16 bits")
+        raise ValueError(
+            "max_distance must not be negative, and segments have 1, 2, 4, 8 or 16 bits"
+        )
     points = prints.select("doc_id", "fingerprint", _grid_point(segment_bits).alias("cell"))
     left = _cells_within(points, (max_distance + 1) // 2, segment_bits).toDF("a", "a_bits", "cell")
     right = _cells_within(points, max_distance // 2, segment_bits).toDF("b", "b_bits", "cell")

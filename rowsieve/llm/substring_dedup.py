@@ -8,8 +8,9 @@
 
 The seeds of a passage may each occur first in some other document, and then no chain forms. So
 where shared seeds lie densely but in no passage, the steps are repeated with every stretch of full
-passage length as a seed. No verbatim repeat is missed, though the few words between two of its seeds
-may be, where a reported passage ends. A passage with edits is found if enough seeds survive them.
+passage length as a seed. No verbatim repeat is missed, though the few words between two of its
+seeds may be, where a reported passage ends. A passage with edits is found if enough seeds survive
+them.
 
 Words are what stands between ASCII white space. The document with the least id keeps a passage,
 and repeats within one document are left alone.
@@ -40,6 +41,7 @@ from rowsieve.operators.joins import checkpoint_measured, join_lookup, join_summ
 from rowsieve.sources.scratch import checkpoint, scratch_table
 
 _SEEDS = "seed long, doc_id long, position int"
+_MATCHES = "doc_id long, matches array<long>"
 _SPANS = "doc_id long, start int, stop int, source_id long, source_start int, source_stop int"
 _WORD_BYTES = 4
 
@@ -89,8 +91,9 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
         return passages
     texts = scratch_table(join_decisions(texts, unexplained, "inner").drop("still_open"))
     matches = _match(map_chunks(texts, partial(_full_seeds, matching), _SEEDS))
-    matches = matches.join(unexplained.rows.drop("positions").where("size(still_open) > 0"), "doc_id")
-    matches = map_rows(matches, partial(_needed_matches, matching), "doc_id long, matches array<long>")
+    doubtful = unexplained.rows.drop("positions").where("size(still_open) > 0")
+    thin_out = partial(_needed_matches, matching)
+    matches = map_rows(matches.join(doubtful, "doc_id"), thin_out, _MATCHES)
     exhaustive = replace(matching, seed_words=matching.min_words, window=1)
     return _outermost(passages.union(_align(texts.select("doc_id", "text"), matches, exhaustive)))
 
@@ -159,7 +162,8 @@ def _full_seeds(
     is_given = np.isin(np.arange(len(words.hashes)), at)
     holds_one = _sliding(np.maximum, is_given, matching.min_words - matching.seed_words + 1)
     chosen = np.flatnonzero(holds_one & words.starts_run(matching.min_words))
-    return _seed_columns(ids, words, words.seeds(range(matching.min_words)), chosen, matching.min_words)
+    seeds = words.seeds(range(matching.min_words))
+    return _seed_columns(ids, words, seeds, chosen, matching.min_words)
 
 
 def _needed_matches(
@@ -254,7 +258,8 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 def _covered_before(*group: str) -> Column:
     """How far the passages that start before this one, or with it, reach."""
-    in_order = Window.partitionBy(*group).orderBy("start", F.desc("stop"), "n_edits", "source_start")
+    order = "start", F.desc("stop"), "n_edits", "source_start"
+    in_order = Window.partitionBy(*group).orderBy(*order)
     return F.zeroifnull(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
