@@ -1,27 +1,35 @@
 """Discovery of rules that nearly always hold between two columns.
 
-The cluster counts over all rows. What comes back to be worded as SQL is a few counters and a
-bounded list of exceptions for each pair of columns.
+All rows are counted, and only a few totals for each pair of columns are collected. What a rule has
+to know about single values, such as its exceptions, stays in a lookup table of any size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import quoted, sql_text, stack
-from rowsieve.operators.keys import top_rows
-from rowsieve.sources.outputs import run_together
-from rowsieve.sources.scratch import scratch_table
+from rowsieve.functions.columns import count_each, quoted, require_unused, sql_text, stack
+from rowsieve.operators.joins import checkpoint_measured, join_lookup
+from rowsieve.rules import RuleSet
+from rowsieve.sources.scratch import checkpoint, checkpoint_observed
 from rowsieve.sources.tables import literal_table
 
+# A rule with more exceptions than this refers to its lookup instead of spelling them out.
+MAX_SPELLED_EXCEPTIONS = 20
+
+_PAIR = ["first", "second"]
 _PROPOSAL_COLUMNS = """kind string, column_a string, column_b string, rule_sql string,
-    n_rows bigint, n_following bigint, n_exceptions int"""
+    n_rows bigint, n_following bigint, n_exceptions bigint, lookup string"""
+_LOOKUP_COLUMNS = "lookup string, value string, allowed array<string>"
+
+# Any price makes the bound in ``_hopeful_pairs`` hold. This one rules out unrelated columns.
+_PRICE_OF_EXEMPTING_A_ROW = 0.3
 
 
 @dataclass(frozen=True)
@@ -33,14 +41,42 @@ class Thresholds:
         support: Least number of rows that must speak for a rule or an exception.
         exception_share: An unequal pair of values is a regular exception if it makes up this
             share of the rows of both its values. Slips are rare for the value they distort.
-        max_exceptions: How many exceptions one rule may list, the most frequent first. Rows of
-            any others count against the rule.
     """
 
     confidence: float = 0.9
     support: int = 10
     exception_share: float = 0.1
-    max_exceptions: int = 20
+
+    def are_met(self, n_following: int, n_rows: int) -> bool:
+        """Whether so many of so many rows make a rule."""
+        return n_rows >= max(self.support, 1) and n_following / n_rows >= self.confidence
+
+
+@dataclass(frozen=True)
+class Discovery:
+    """Proposed rules, and the lookups that they need.
+
+    Attributes:
+        proposals: One row per rule, as described at ``discover_rules``.
+        lookups: For each ``lookup`` and ``value`` of a rule's ``column_a``, the ``allowed`` values
+            of its ``column_b``, all as text.
+    """
+
+    proposals: DataFrame
+    lookups: DataFrame
+
+    def rules(self) -> RuleSet:
+        """The proposals as rules on the rows that ``with_lookups`` returns."""
+        return RuleSet.from_sql(row.rule_sql for row in self.proposals.collect())
+
+    def with_lookups(self, rows: DataFrame) -> DataFrame:
+        """Add a column for each lookup that a rule refers to."""
+        for name, column in self.proposals.select("lookup", "column_a").dropna().collect():
+            require_unused(rows.columns, [name, "_value"])
+            entries = self.lookups.where(F.col("lookup") == name).drop("lookup")
+            keyed = rows.withColumn("_value", _as_text(column))
+            rows = join_lookup(keyed, entries.toDF("_value", name), ["_value"]).drop("_value")
+        return rows
 
 
 @dataclass(frozen=True)
@@ -52,168 +88,236 @@ class _Proposal:
     n_rows: int
     n_following: int
     n_exceptions: int = 0
+    lookup: str | None = None
+
+
+@dataclass(frozen=True)
+class _PairCounts:
+    first_null: int
+    both_null: int
+    both_filled: int
+    equal: int
+
+
+_Counts = dict[tuple[str, str], _PairCounts]
+_Findings = Iterator[tuple[list[_Proposal], DataFrame]]
 
 
 def discover_rules(
     rows: DataFrame, columns: Sequence[str], limits: Thresholds = Thresholds()
-) -> DataFrame:
-    """Propose SQL conditions that nearly all rows meet.
+) -> Discovery:
+    """Propose SQL conditions on a single row that nearly all rows meet.
 
-    One row per proposal with ``column_a``, ``column_b``, ``rule_sql``, the ``n_rows`` it was
-    judged on, ``n_following`` and their share ``confidence``, ``n_exceptions`` and a ``kind``:
+    A proposal has ``column_a``, ``column_b``, ``rule_sql``, the ``n_rows`` it was judged on,
+    ``n_following`` and their share ``confidence``, ``n_exceptions``, the name of the ``lookup``
+    column that it needs, if any, and a ``kind``:
 
     * ``equality``: the columns are equal where both are filled, but for regular exceptions.
     * ``presence``: where ``column_a`` is null, so is ``column_b``.
-    * ``dependency``: rows that agree in ``column_a`` agree in ``column_b``, but for a few catch-all
-      values. The first row of each value proves nothing and is not counted. These conditions use a
-      window, so unlike the others they are for queries and not for a ``RuleSet``.
+    * ``dependency``: ``column_b`` has the value that is usual for ``column_a``. The first row of
+      each value proves nothing and is not counted. Catch-all values, which go with nothing in
+      particular, are the exceptions; like values that were not seen twice, they allow anything.
     """
     if len(columns) < 2:
         raise ValueError("rules between columns need at least two of them")
-    table = scratch_table(rows.select(*map(quoted, columns)))
-    within, between = run_together(
-        rows.sparkSession,
-        [lambda: list(_rules_within_rows(table, limits)), lambda: _dependencies(table, limits)],
-    )
-    proposals = literal_table(rows.sparkSession, map(asdict, within + between), _PROPOSAL_COLUMNS)
-    return proposals.withColumn("confidence", F.col("n_following") / F.col("n_rows"))
-
-
-def _convinces(n_following: int, n_rows: int, limits: Thresholds) -> bool:
-    return n_rows >= max(limits.support, 1) and n_following / n_rows >= limits.confidence
-
-
-def _rules_within_rows(table: DataFrame, limits: Thresholds) -> Iterator[_Proposal]:
-    """Equalities and presences. One scan without a shuffle counts for all pairs of columns."""
-    pairs, types = list(combinations(table.columns, 2)), dict(table.dtypes)
-    counters = []
-    for first, second in pairs:
-        a, b = F.col(quoted(first)), F.col(quoted(second))
-        is_equal = a == b if types[first] == types[second] else F.lit(False)
-        cases = [a.isNull(), b.isNull(), a.isNull() & b.isNull(), a.isNotNull() & b.isNotNull()]
-        counters.append(F.array(*map(F.count_if, [*cases, is_equal])))
-
-    for (first, second), counts in zip(pairs, table.agg(*counters).first()):
-        first_null, second_null, both_null, both_filled, n_equal = counts
-        for a, b, n_null in ((first, second, first_null), (second, first, second_null)):
-            if _convinces(both_null, n_null, limits):
-                condition = f"{quoted(a)} IS NOT NULL OR {quoted(b)} IS NULL"
-                yield _Proposal("presence", a, b, condition, n_null, both_null)
-        if n_equal * 2 > both_filled:
-            proposal = _equality(table, first, second, both_filled, n_equal, limits)
-            if _convinces(proposal.n_following, proposal.n_rows, limits):
-                yield proposal
-
-
-def _equality(
-    table: DataFrame, first: str, second: str, n_rows: int, n_equal: int, limits: Thresholds
-) -> _Proposal:
-    """The equality of two columns, with the unequal pairs that are regular for both values."""
-    left, right = quoted(first), quoted(second)
-    values = table.selectExpr(f"string({left}) AS a", f"string({right}) AS b").dropna()
-    seen_from = stack({"side": F.lit(side), "value": F.col(side)} for side in ("a", "b"))
-    unequal = F.when(F.col("a") != F.col("b"), F.struct("count", "a", "b"))
-    least_rows = F.greatest(F.col("n_rows") * limits.exception_share, F.lit(limits.support))
-    exceptions = (
-        values.groupBy("a", "b")
-        .count()
-        .select("*", seen_from)
-        .groupBy("side", "value")
-        .agg(F.sum("count").alias("n_rows"), F.max(unequal).alias("commonest"))
-        .where(F.col("commonest.count") >= least_rows)
-        .groupBy("commonest")
-        .agg(F.count("*").alias("n_sides"))
-        .where("n_sides = 2")
-        .orderBy(F.desc("commonest"))
-        .select("commonest.*")
-        .take(limits.max_exceptions)
-    )
-    clauses = [f"({left} = {sql_text(a)} AND {right} = {sql_text(b)})" for _, a, b in exceptions]
-    condition = " OR ".join([f"{left} = {right}", *sorted(clauses)])
-    n_following = n_equal + sum(n for n, _, _ in exceptions)
-    return _Proposal("equality", first, second, condition, n_rows, n_following, len(exceptions))
-
-
-def _dependencies(table: DataFrame, limits: Thresholds) -> list[_Proposal]:
-    columns = table.columns
-    summaries = defaultdict(list)
-    for row in sorted(_summarize_agreement(table, limits), key=lambda row: row.place):
-        summaries[row.column_a, row.column_b].append(row)
-
-    found = []
-    for (first, second), (total, *catch_alls) in sorted(summaries.items()):
-        n_rows = total.n_repeats - sum(row.n_repeats for row in catch_alls)
-        n_following = total.n_agreeing - sum(row.n_agreeing for row in catch_alls)
-        # A column that is nearly constant depends on everything, which is no news.
-        is_varied = summaries[second, first][0].n_commonest < total.n_rows * limits.confidence
-        is_mostly_covered = sum(row.n_rows for row in catch_alls) * 2 < total.n_rows
-        if is_varied and is_mostly_covered and _convinces(n_following, n_rows, limits):
-            hashes = [row.catch_all for row in catch_alls]
-            found.append((columns[first], columns[second], n_rows, n_following, hashes))
-
-    texts = _texts_by_hash(table, {(a, each) for a, *_, hashes in found for each in hashes})
-    proposals = []
-    for a, b, n_rows, n_following, hashes in found:
-        usual = f"{quoted(b)} = mode({quoted(b)}) OVER (PARTITION BY {quoted(a)})"
-        clauses = sorted(f"{quoted(a)} = {sql_text(texts[a, each])}" for each in hashes)
-        condition = " OR ".join([usual, *clauses])
-        proposals.append(_Proposal("dependency", a, b, condition, n_rows, n_following, len(hashes)))
-    return proposals
-
-
-def _summarize_agreement(table: DataFrame, limits: Thresholds) -> list[Row]:
-    """For each ordered pair of column numbers, how well rows with equal ``a`` agree in ``b``.
-
-    In ``place`` 1 comes the total, then the largest ``catch_all`` values: those that go with no
-    ``b`` in particular. Values are compared by hash, which keeps the shuffled rows narrow.
+    table, counts = _count_within_rows(rows.select(*map(quoted, columns)))
+    values = _repeated_values(table)
+
+    proposals = list(_presences(counts, limits))
+    lookups = [literal_table(rows.sparkSession, [], _LOOKUP_COLUMNS)]
+    for find in (_equalities, _dependencies):
+        for found, entries in find(table, values, counts, limits):
+            proposals += found
+            lookups.append(entries)
+    listed = literal_table(rows.sparkSession, map(asdict, proposals), _PROPOSAL_COLUMNS)
+    confidence = F.col("n_following") / F.col("n_rows")
+    return Discovery(listed.withColumn("confidence", confidence), reduce(DataFrame.union, lookups))
+
+
+def _as_text(column: str) -> Column:
+    return F.col(quoted(column)).cast("string")
+
+
+def _count_within_rows(rows: DataFrame) -> tuple[DataFrame, _Counts]:
+    """Save the rows, and count for every ordered pair of columns in the same pass."""
+    pairs, types = list(permutations(rows.columns, 2)), dict(rows.dtypes)
+    counters = {}
+    for number, (first, second) in enumerate(pairs):
+        a, b = quoted(first), quoted(second)
+        nulls = [f"{a} IS NULL", f"{a} IS NULL AND {b} IS NULL"]
+        is_equal = f"{a} = {b}" if types[first] == types[second] else "false"
+        counted = count_each([*nulls, f"{a} IS NOT NULL AND {b} IS NOT NULL", is_equal])
+        counters |= {f"{number} {place}": counted[place] for place in range(4)}
+    table, seen = checkpoint_observed(rows, **counters)
+    return table, {
+        pair: _PairCounts(*(seen[f"{number} {place}"] for place in range(4)))
+        for number, pair in enumerate(pairs)
+    }
+
+
+def _repeated_values(table: DataFrame) -> DataFrame:
+    """How the rows of each repeated ``value`` of a ``first`` column stand in each ``second`` one.
+
+    The shuffle has one row per distinct value, and not one per pair of columns. It gives
+    ``n_rows``; ``usual`` and ``n_usual`` where the least and greatest value settle them; and in any
+    case a bound ``most_usual``, as the rows of the usual value all have the same first bit in their
+    hash.
     """
-    pair = ["column_a", "column_b"]
-    values = map(F.col, map(quoted, table.columns))
-    hashed = table.select(
-        *[F.when(v.isNotNull(), F.xxhash64(v)).alias(f"hash_{no}") for no, v in enumerate(values)]
-    )
-    value_pairs = stack(
-        {"column_a": F.lit(i), "column_b": F.lit(j), "a": hashed[i], "b": hashed[j]}
-        for i, j in combinations(range(len(table.columns)), 2)
-    )
-    both_ways = stack(
-        {"column_a": F.col(f"column_{x}"), "column_b": F.col(f"column_{y}"), "a": F.col(x)}
-        for x, y in permutations("ab")
+    texts = F.array(*map(_as_text, table.columns)).alias("texts")
+    text_of = {name: F.col("texts")[at] for at, name in enumerate(table.columns)}
+    summaries = [
+        F.struct(
+            F.lit(name).alias("second"),
+            F.count(text).alias("n_rows"),
+            F.count_if(text.isNotNull() & (F.xxhash64(text) < 0)).alias("n_odd"),
+            F.min(text).alias("usual"),
+            (F.min(text) == F.max(text)).alias("is_uniform"),
+        )
+        for name, text in text_of.items()
+    ]
+    each_value = stack({"first": F.lit(name), "value": text} for name, text in text_of.items())
+    per_value = checkpoint(
+        table.select(texts)
+        .select("texts", each_value)
+        .where("value IS NOT NULL")
+        .groupBy("first", "value")
+        .agg(F.count("*").alias("count"), F.array(*summaries).alias("summaries"))
+        .where("count > 1")
     )
-    per_value = (
-        hashed.select(value_pairs)
-        .dropna()
-        .groupBy(*pair, "a", "b")
-        .count()
-        .select("count", both_ways)
-        .groupBy(*pair, "a")
-        .agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_usual"))
+    unfolded = per_value.select("first", "value", F.inline("summaries"))
+    return unfolded.where("first != second AND n_rows > 1").selectExpr(
+        *(*_PAIR, "value", "n_rows", "usual"),
+        "CASE WHEN is_uniform THEN n_rows WHEN n_rows = 2 THEN 1 END AS n_usual",
+        "greatest(n_odd, n_rows - n_odd) AS most_usual",
     )
 
-    is_catch_all = F.col("n_rows") >= F.col("n_usual") * limits.support
-    counted_under = F.slice(F.array(F.lit(None), "a"), 1, is_catch_all.cast("int") + 1)
-    sums = (
-        per_value.withColumn("catch_all", F.explode(counted_under))
-        .groupBy(*pair, "catch_all")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.col("n_rows") - 1).alias("n_repeats"),
-            F.sum(F.col("n_usual") - 1).alias("n_agreeing"),
-            F.max("n_rows").alias("n_commonest"),
+
+def _presences(counts: _Counts, limits: Thresholds) -> Iterator[_Proposal]:
+    for (a, b), counted in counts.items():
+        if limits.are_met(counted.both_null, counted.first_null):
+            condition = f"{quoted(a)} IS NOT NULL OR {quoted(b)} IS NULL"
+            yield _Proposal("presence", a, b, condition, counted.first_null, counted.both_null)
+
+
+def _equalities(
+    table: DataFrame, values: DataFrame, counts: _Counts, limits: Thresholds
+) -> _Findings:
+    for a, b in combinations(table.columns, 2):
+        n_rows, n_equal = counts[a, b].both_filled, counts[a, b].equal
+        if n_equal * 2 <= n_rows:
+            continue
+        exceptions, seen = checkpoint_observed(
+            _regular_exceptions(table, values, a, b, limits),
+            n_pairs=F.count("*"),
+            n_rows=F.zeroifnull(F.sum("count")),
         )
-        .withColumn("is_total", F.col("catch_all").isNull())
+        n_following = n_equal + seen["n_rows"]
+        if not limits.are_met(n_following, n_rows):
+            continue
+
+        name, left, right = f"{b}_allowed_for_{a}", quoted(a), quoted(b)
+        if seen["n_pairs"] <= MAX_SPELLED_EXCEPTIONS:
+            spelled = sorted(exceptions.select("a", "b").collect())
+            clauses = [f"({left} = {sql_text(x)} AND {right} = {sql_text(y)})" for x, y in spelled]
+            lookup = None
+        else:
+            clauses, lookup = [f"{_is_allowed(name, b)} IS TRUE"], name
+        condition = " OR ".join([f"{left} = {right}", *clauses])
+        proposal = _Proposal(
+            "equality", a, b, condition, n_rows, n_following, seen["n_pairs"], lookup
+        )
+        yield [proposal], exceptions.groupBy(F.lit(name), "a").agg(F.collect_list("b"))
+
+
+def _regular_exceptions(
+    table: DataFrame, values: DataFrame, first: str, second: str, limits: Thresholds
+) -> DataFrame:
+    """The unequal pairs ``a`` and ``b``, with their ``count``, that are regular for both values."""
+    unequal = table.select(_as_text(first), _as_text(second)).toDF("a", "b").where("a != b")
+    pairs = unequal.groupBy("a", "b").count().where(F.col("count") >= limits.support)
+    for side, pair in (("a", (first, second)), ("b", (second, first))):
+        totals = values.where(_is_among([pair])).select(F.col("value").alias(side), "n_rows")
+        is_regular = F.col("count") >= F.zeroifnull("n_rows") * limits.exception_share
+        pairs = pairs.join(totals, side, "left").where(is_regular).drop("n_rows")
+    return pairs
+
+
+def _dependencies(
+    table: DataFrame, values: DataFrame, counts: _Counts, limits: Thresholds
+) -> _Findings:
+    pairs = _hopeful_pairs(values, counts, limits)
+    if not pairs:
+        return
+    values = _with_usual_values(table, values.where(_is_among(pairs)).drop("most_usual"), pairs)
+    is_catch_all = F.col("n_rows") >= F.col("n_usual") * limits.support
+
+    def total(condition: Column, amount: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.expr(amount))))
+
+    totals = values.groupBy(*_PAIR).agg(
+        total(~is_catch_all, "n_rows - 1"),
+        total(~is_catch_all, "n_usual - 1"),
+        total(is_catch_all, "n_rows"),
+        total(is_catch_all, "1"),
     )
-    order = ["is_total", "n_rows", "catch_all"]
-    return top_rows(sums, pair, order, limits.max_exceptions + 1, "place").collect()
+    found = {}
+    for a, b, n_rows, n_following, n_exempt, n_catch_alls in sorted(totals.collect()):
+        if n_exempt * 2 < counts[a, b].both_filled and limits.are_met(n_following, n_rows):
+            name = f"{b}_usual_for_{a}"
+            rule = f"{_is_allowed(name, b)} IS NOT FALSE"
+            found[a, b] = _Proposal(
+                "dependency", a, b, rule, n_rows, n_following, n_catch_alls, name
+            )
+    entries = values.where(_is_among(list(found)) & ~is_catch_all)
+    name = F.concat("second", F.lit("_usual_for_"), "first")
+    yield list(found.values()), entries.select(name, "value", F.array("usual"))
+
+
+def _hopeful_pairs(values: DataFrame, counts: _Counts, limits: Thresholds) -> list[tuple[str, str]]:
+    """The pairs of columns for which exact bounds do not rule a dependency out.
+
+    A dependency needs a surplus of following rows over what the confidence demands, after exempting
+    the values of less than half the rows. So it still has one if it is paid a price for half the
+    rows, and may then exempt at that price whichever values it likes.
+    """
+    n_rows, price = F.col("n_rows"), _PRICE_OF_EXEMPTING_A_ROW
+    surplus = F.coalesce("n_usual", "most_usual") - 1 - limits.confidence * (n_rows - 1)
+    at_best = F.greatest(surplus, F.when(n_rows >= limits.support, -price * n_rows))
+    totals = values.groupBy(*_PAIR).agg(F.sum(at_best), F.max(n_rows)).collect()
+    commonest = {(a, b): n_commonest for a, b, _, n_commonest in totals}
+    return [
+        (a, b)
+        for a, b, best_surplus, _ in sorted(totals)
+        if best_surplus + price * counts[a, b].both_filled / 2 >= 0
+        # A column that is nearly constant depends on everything, which is no news.
+        and commonest.get((b, a), 1) < limits.confidence * counts[a, b].both_filled
+    ]
 
 
-def _texts_by_hash(table: DataFrame, wanted: set[tuple[str, int]]) -> dict[tuple[str, int], str]:
-    """The values behind pairs of a column name and a hash."""
-    if not wanted:
-        return {}
-    entries = stack(
-        {"name": F.lit(name), "hash": F.xxhash64(value), "text": value.cast("string")}
-        for name, value in {name: F.col(quoted(name)) for name, _ in sorted(wanted)}.items()
+def _with_usual_values(
+    table: DataFrame, values: DataFrame, pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Count pairs of values, but only for the values whose ``n_usual`` is still open."""
+    key = [*_PAIR, "value"]
+    unsettled = checkpoint_measured(values.where("n_usual IS NULL").select(*key))
+    each_pair = stack(
+        {"first": F.lit(a), "second": F.lit(b), "value": _as_text(a), "other": _as_text(b)}
+        for a, b in pairs
     )
-    found = table.select(entries).where(F.col("hash").isin([each for _, each in wanted]))
-    return {(name, each): text for name, each, text in found.distinct().collect()}
+    settled_now = (
+        join_lookup(table.select(each_pair).dropna(), unsettled, key, "semi")
+        .groupBy(*key, "other")
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count"), F.min_by("other", F.struct(-F.col("count"), "other")), F.max("count"))
+    )
+    return values.where("n_usual IS NOT NULL").union(checkpoint(settled_now))
+
+
+def _is_among(pairs: Sequence[tuple[str, str]]) -> Column:
+    tests = [f"first = {sql_text(a)} AND second = {sql_text(b)}" for a, b in pairs]
+    return F.expr(" OR ".join(["false", *tests]))
+
+
+def _is_allowed(lookup: str, column: str) -> str:
+    return f"array_contains({quoted(lookup)}, string({quoted(column)}))"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rowsieve.feeds import CONTRACT_FIELDS, contract_rules
 from rowsieve.functions.dates import real_date
-from rowsieve.operators.discovery import discover_rules
+from rowsieve.operators.discovery import Discovery, discover_rules
+from rowsieve.operators.drift import monthly_drift
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.nested import explode_children
 from rowsieve.operators.profile import (
@@ -60,16 +61,21 @@ def approx_expiry_quantiles(
     """Per sender, quantiles of the days until contracts end.
 
     The calendar bounds the number of different values, so a histogram serves as the sketch and
-    the quantiles come out exact.
+    the quantiles come out exact. To meet their senders, the day numbers that a task reads of one
+    file travel packed in a single row.
     """
     days_left = F.datediff(real_date(F.col("contractexpdate")), F.lit(as_of))
-    dates = read_table(spark, data_dir, "contract_rows").select("file_id", "contractexpdate")
+    packed = (
+        read_table(spark, data_dir, "contract_rows")
+        .select("file_id", F.spark_partition_id().alias("task"), days_left.alias("days_left"))
+        .groupBy("file_id", "task")
+        .agg(F.collect_list("days_left").alias("days"))
+    )
     histogram = (
-        join_lookup(dates, senders(spark, data_dir), ["file_id"])
-        .groupBy("sender", "contractexpdate")
+        join_lookup(packed, senders(spark, data_dir), ["file_id"])
+        .select("sender", F.explode("days").alias("days_left"))
+        .groupBy("sender", "days_left")
         .count()
-        .withColumn("days_left", days_left)
-        .where(F.col("days_left").isNotNull())
     )
     return histogram_quantiles(histogram, "sender", "days_left", percents).selectExpr(
         "sender", "pct", "total AS n_dates", "days_left"
@@ -104,8 +110,13 @@ def suggested_constraints(
     return suggestions
 
 
-def cross_column_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL rules that nearly always hold between two fields of contracts, employees or children."""
+def cross_column_rule_discovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """SQL rules that nearly always hold between two fields of contracts, employees or children.
+
+    The tables ``proposals`` and ``lookups`` are written, from which a ``Discovery`` validates rows.
+    """
     contracts = read_table(spark, data_dir, "contract_rows").drop("sent_at")
     records = read_table(spark, data_dir, "employee_records").drop("sent_at")
     # Loader retries would make every column seem to determine every other.
@@ -115,9 +126,37 @@ def cross_column_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame
         "employee_records.key_list": explode_children(records, "key_list", ORIGIN).distinct(),
     }
 
-    def proposals_for(name: str) -> DataFrame:
-        fields = tables[name].drop(*ORIGIN, "child_no").columns
-        return discover_rules(tables[name], fields).select(F.lit(name).alias("table_name"), "*")
+    def discover(rows: DataFrame) -> Discovery:
+        return discover_rules(rows, rows.drop(*ORIGIN, "child_no").columns)
 
-    proposals = run_together(spark, [partial(proposals_for, name) for name in tables])
-    return reduce(DataFrame.union, proposals)
+    def of_all_tables(parts: list[DataFrame]) -> DataFrame:
+        names = [F.lit(name).alias("table_name") for name in tables]
+        return reduce(DataFrame.union, [part.select(name, "*") for name, part in zip(names, parts)])
+
+    found = run_together(spark, [partial(discover, rows) for rows in tables.values()])
+    results = {
+        "proposals": of_all_tables([each.proposals for each in found]),
+        "lookups": of_all_tables([each.lookups for each in found]),
+    }
+    return write_output(output or scratch_folder(spark, "discovered-rules"), results)["proposals"]
+
+
+def value_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sender's units, codes and contract ends shift from one month to the next."""
+    rows = (
+        read_table(spark, data_dir, "contract_rows")
+        .where(F.col("sent_at").isNotNull())
+        .select(
+            *(*ORIGIN, "id", "code"),
+            F.trunc("sent_at", "month").alias("sent_month"),
+            real_date(F.col("contractexpdate")).alias("ends"),
+        )
+        .distinct()
+    )
+    return monthly_drift(
+        join_lookup(rows, senders(spark, data_dir), ["file_id"]),
+        by="sender",
+        month="sent_month",
+        categories={"id": F.col("id"), "code": F.col("code")},
+        dates={"contractexpdate": F.col("ends")},
+    )

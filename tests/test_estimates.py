@@ -1,12 +1,14 @@
 """Estimates, learned rules and the review model, against exact counts and held-out data."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
+from rowsieve import split
 from rowsieve.feeds import CONTRACT_FIELDS
 from rowsieve.operators.discovery import discover_rules
 from rowsieve.operators.scoring import fit_trait_model
@@ -113,17 +115,57 @@ def test_planted_rules_are_discovered_and_nothing_else(spark):
     schema = "unit string, code string, zip int, town int, note double, rank double, same double"
     table = frame(spark, rows, schema)
 
-    proposals = discover_rules(table, table.columns)
-    found = rows_of(proposals, "kind", "rule_sql", "confidence")
-    assert found == [
-        ("dependency", "`town` = mode(`town`) OVER (PARTITION BY `zip`) OR `zip` = '0'", 1.0),
-        ("dependency", "`unit` = mode(`unit`) OVER (PARTITION BY `code`)", 1.0),
-        ("equality", r"`unit` = `code` OR (`unit` = 'it\'s' AND `code` = 'X')", 1.0),
-        ("presence", "`note` IS NOT NULL OR `rank` IS NULL", 1.0),
-        ("presence", "`rank` IS NOT NULL OR `note` IS NULL", 1.0),
+    discovery = discover_rules(table, table.columns)
+    assert rows_of(discovery.proposals, "kind", "column_a", "column_b", "n_exceptions") == [
+        ("dependency", "code", "unit", 0),
+        ("dependency", "zip", "town", 1),
+        ("equality", "unit", "code", 1),
+        ("presence", "note", "rank", 0),
+        ("presence", "rank", "note", 0),
     ]
-    outcomes = table.select(*[F.expr(condition) for _, condition, _ in found])
-    assert set(rows_of(outcomes)) == {(True,) * len(found)}
+    assert set(rows_of(discovery.proposals, "confidence")) == {(1.0,)}
+
+    wrong_town = ("A", "A", 10, 49, None, None, 1.0)
+    later = frame(spark, [*rows, wrong_town], schema)
+    parts = split(discovery.with_lookups(later), discovery.rules())
+    assert (parts.valid.count(), rows_of(parts.invalid, *table.columns)) == (3000, [wrong_town])
+
+
+def test_every_regular_exception_is_found_also_two_for_one_value(spark, as_if_huge):
+    exceptions = [(f"U{no}", f"X{no}") for no in range(40)] + [("U0", "Y")]
+    rows = [(f"U{no}", f"U{no}") for no in range(40)] * 20 + exceptions * 10
+    discovery = discover_rules(frame(spark, rows, "id string, code string"), ["id", "code"])
+    equality = discovery.proposals.where("kind = 'equality'")
+    assert rows_of(equality, "n_exceptions", "confidence") == [(41, 1.0)]
+
+    later = frame(spark, [*exceptions, ("U1", "Y"), ("new", "Z")], "id string, code string")
+    invalid = split(discovery.with_lookups(later), discovery.rules()).invalid
+    assert rows_of(invalid, "id", "code") == [("U1", "Y"), ("new", "Z")]
+
+
+def test_bounds_rule_out_no_dependency_that_counting_all_pairs_finds(spark):
+    random, rows = Random(1), []
+    for _ in range(2000):
+        key = random.randrange(300)
+        noisy = [key if random.random() > p else random.randrange(9999) for p in (0.06, 0.12)]
+        pooled = [key if random.random() > p else -1 for p in (0.45, 0.55)]
+        rows.append((key, key % 7, *noisy, *pooled))
+
+    expected = []
+    for a, b in permutations(range(6), 2):
+        groups = defaultdict(Counter)
+        for row in rows:
+            groups[row[a]][row[b]] += 1
+        sizes = [(counts.total(), max(counts.values())) for counts in groups.values()]
+        counted = [(n_rows, n_usual) for n_rows, n_usual in sizes if n_rows < 10 * n_usual]
+        n_rows, n_usual = (sum(size[at] - 1 for size in counted) for at in (0, 1))
+        if n_rows + len(counted) > 1000 and n_usual >= 0.9 * n_rows:
+            expected.append((f"c{a}", f"c{b}", n_rows, n_usual))
+
+    table = frame(spark, rows, ", ".join(f"c{at} int" for at in range(6)))
+    found = discover_rules(table, table.columns).proposals.where("kind = 'dependency'")
+    assert 5 < len(expected) < 20
+    assert rows_of(found, "column_a", "column_b", "n_rows", "n_following") == expected
 
 
 def test_discovery_finds_the_known_exception_in_the_feeds(spark, sample_data):
