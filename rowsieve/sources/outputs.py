@@ -24,6 +24,8 @@ _MANIFEST = "_tables.json"
 
 _Result = TypeVar("_Result")
 
+Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
+
 
 @dataclass(frozen=True)
 class Output:
@@ -63,7 +65,7 @@ def write_output(
     tables: Mapping[str, DataFrame],
     partition_by: Mapping[str, str] | None = None,
     label: str = "",
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> Output:
     """Write tables so that they all become visible in ``folder`` at the same moment.
 
@@ -72,24 +74,30 @@ def write_output(
         tables: The tables by name.
         partition_by: The partition column of those tables that have one.
         label: A name for the output.
-        notes: JSON values that are kept with the output.
+        notes: JSON values that are kept with the output, or a function that gives them once the
+            tables are written.
     """
     spark = next(iter(tables.values())).sparkSession
     target = Location(spark, folder)
     target.require_absent()
-    draft = f"{str(target).rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    draft = draft_beside(target)
 
     def write(name: str) -> None:
         tables[name].write.parquet(f"{draft}/{name}", partitionBy=(partition_by or {}).get(name))
 
     run_together(spark, [partial(write, name) for name in tables])
     schemas = {name: table.schema for name, table in tables.items()}
-    output = Output(spark, folder, label, schemas, notes or {})
+    output = Output(spark, folder, label, schemas, notes() if callable(notes) else notes or {})
     Location(spark, f"{draft}/{_MANIFEST}").write_text(output.manifest())
     Location(spark, draft).rename_to(target)
     return output
 
 
+def draft_beside(target: Location) -> str:
+    """A new hidden folder from which a rename can reach the target."""
+    return f"{str(target).rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:

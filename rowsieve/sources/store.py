@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.sources.filesystem import Location
-from rowsieve.sources.outputs import Output, write_output
+from rowsieve.sources.outputs import Notes, Output, write_output
 
-_STEP_PREFIX = "step-"
+# ``append`` merges this many steps, or as many earlier merges of one size, into one.
+STEPS_PER_MERGE = 16
 
 
 class Store:
@@ -19,49 +19,69 @@ class Store:
     A step writes all its tables or none, so a job that stops resumes from the last whole step.
     A job either replaces a table in a step, and reads it with ``latest``, or adds to it, and reads
     it with ``accumulated``. If two runs race for a step number, the second fails and changes
-    nothing.
+    nothing. Opening a store reads none of its steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.steps = [
-            Output.open(spark, f"{folder}/{name}")
-            for name in Location(spark, folder).names()
-            if name.startswith(_STEP_PREFIX)
-        ]
+        self.steps = _Steps(spark, folder)
 
     def __contains__(self, table: str) -> bool:
-        return any(table in step for step in self.steps)
+        return any(self._steps_with(table))
 
     def has_step(self, label: str) -> bool:
         """Whether a step with this label has finished."""
-        return any(step.label == label for step in self.steps)
+        return any(step.label == label for step in reversed(self.steps))
 
     def commit(
         self,
         label: str,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, str] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Write the tables as the next step."""
-        folder = f"{self.folder}/{_STEP_PREFIX}{len(self.steps):08d}"
-        self.steps.append(write_output(folder, tables, partition_by, label, notes))
+        write_output(self.steps.path(len(self.steps)), tables, partition_by, label, notes)
+        self.steps.n_finished += 1
+
+    def append(
+        self, label: str, table: str, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add rows to the only table of a store that gets very many steps, as a stream's does.
+
+        Now and then a step takes in the rows of the steps before it, after ``shrink`` has dropped
+        what is superseded. Of n steps, a reader opens and a row is rewritten in only about log n.
+        """
+        n_covered = 1
+        while (len(self.steps) + 1) % (n_covered * STEPS_PER_MERGE) == 0:
+            n_covered *= STEPS_PER_MERGE
+        if earlier := list(self._steps_with(table, len(self.steps) + 1 - n_covered)):
+            rows = shrink(rows.unionByName(read_across(earlier, table)))
+        self.commit(label, {table: rows}, notes={"n_steps_covered": n_covered})
 
     def latest(self, table: str) -> DataFrame:
         """The table as the last step that wrote it left it."""
-        return self._steps_with(table)[-1][table]
+        self._require(table)
+        return next(self._steps_with(table))[table]
 
     def accumulated(self, table: str) -> DataFrame:
         """The rows that all steps together added to a table."""
-        return read_across(self._steps_with(table), table)
+        self._require(table)
+        return read_across(list(self._steps_with(table))[::-1], table)
 
-    def _steps_with(self, table: str) -> list[Output]:
-        steps = [step for step in self.steps if table in step]
-        if not steps:
+    def _require(self, table: str) -> None:
+        if table not in self:
             raise KeyError(f"{self.folder} holds no table named {table!r}")
-        return steps
+
+    def _steps_with(self, table: str, first: int = 0) -> Iterator[Output]:
+        """The steps from ``first`` on that hold the table, newest first, unless merged."""
+        number = len(self.steps) - 1
+        while number >= first:
+            step = self.steps[number]
+            if table in step:
+                yield step
+            number -= step.notes.get("n_steps_covered", 1)
 
 
 def read_across(steps: Sequence[Output], table: str) -> DataFrame:
@@ -70,3 +90,29 @@ def read_across(steps: Sequence[Output], table: str) -> DataFrame:
     # Without this option, Spark refuses partition folders that have different parents.
     reader = reader.option("ignoreInvalidPartitionPaths", True)
     return reader.parquet(*[step.path(table) for step in steps])
+
+
+class _Steps(Sequence[Output]):
+    """The finished steps of a store. Each is opened only when it is asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        # Steps are numbered without gaps, so a search finds the last without listing them all.
+        self.n_finished, stride = 0, 1
+        while stride:
+            if Location(spark, self.path(self.n_finished + stride - 1)).exists():
+                self.n_finished, stride = self.n_finished + stride, stride * 2
+            else:
+                stride //= 2
+
+    def __len__(self) -> int:
+        return self.n_finished
+
+    def __getitem__(self, index: int | slice) -> Output | list[Output]:
+        numbers = range(self.n_finished)[index]
+        if isinstance(numbers, range):
+            return [self[number] for number in numbers]
+        return Output.open(self._spark, self.path(numbers))
+
+    def path(self, number: int) -> str:
+        return f"{self._folder}/step-{number:08d}"

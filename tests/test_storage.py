@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from rowsieve.sources.filesystem import Location
 from rowsieve.sources.outputs import Output, write_output
@@ -34,6 +35,19 @@ def test_steps_replace_or_accumulate(spark, tmp_path):
         store.latest("letters")
 
 
+def test_appended_steps_are_merged_so_that_readers_open_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowsieve.sources.store.STEPS_PER_MERGE", 3)
+    for number in range(13):
+        store = Store(spark, str(tmp_path))
+        store.append("step", "ids", spark.range(number + 1), DataFrame.distinct)
+
+    opened = Mock(wraps=Output.open)
+    monkeypatch.setattr(Output, "open", opened)
+    ids = rows_of(Store(spark, str(tmp_path)).accumulated("ids"))
+    assert ids == sorted(zip([*range(9), *range(12), *range(13)]))
+    assert len({call.args[1] for call in opened.call_args_list}) == 3
+
+
 @pytest.mark.parametrize("sees_winner", [True, False])
 def test_of_two_racing_runs_the_second_changes_nothing(spark, tmp_path, monkeypatch, sees_winner):
     if not sees_winner:
