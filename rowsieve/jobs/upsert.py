@@ -1,8 +1,9 @@
 """Keep a table with the newest valid row per key, merging deliveries batch by batch.
 
-Each batch is one step of the store, together with its ``quarantine`` and the ``files`` it covered.
-Those files are skipped from then on, so a job that stops can simply be started again, and a file
-must be loaded whole before the job sees it.
+Each batch is one step of the store, together with its ``quarantine`` and a checksum of the lines of
+the ``files`` it covered. A file is skipped from then on, unless it turns up with other lines.
+Merging a row twice changes nothing, so files may arrive in parts, and a job that stops is simply
+restarted.
 
 A large batch writes the table ``current`` anew. A small one writes only its ``changes``, which
 readers apply on top until enough have come together. So the cost of writing follows the size of
@@ -15,16 +16,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowsieve.operators.joins import join_lookup
+from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.keys import newest
 from rowsieve.operators.split import annotate
 from rowsieve.rules import RuleSet
 from rowsieve.sources.outputs import Output
 from rowsieve.sources.scratch import scratch_table
 from rowsieve.sources.store import Store, read_across
+from rowsieve.sources.tables import ORIGIN
 
 # Sorts after every month.
 _LAST_BATCH = "unregistered"
@@ -53,25 +55,41 @@ class CurrentTable:
         rows = self._stored_rows()
         return newest(rows, self.keys, self.recency) if self._steps_with_changes() else rows
 
-    def merge(self, label: str, batch: DataFrame, n_rows: int, rules: RuleSet) -> None:
-        """Insert or update the valid ones of a batch's ``n_rows``, and quarantine the others."""
-        tables = {
-            "quarantine": annotate(batch.where(rules.not_valid()).distinct(), rules),
-            "files": batch.select("file_id").distinct(),
-        }
+    def merge(
+        self,
+        label: str,
+        batch: DataFrame,
+        n_rows: int,
+        rules: RuleSet,
+        files: DataFrame | None = None,
+    ) -> None:
+        """Insert or update the valid ones of a batch's ``n_rows``, and quarantine the others.
+
+        ``files`` are the ``file_checksums`` of the batch, if they are already at hand.
+        """
+        suspects = batch.where(rules.not_valid()).distinct()
         valid = batch.where(rules.all_true())
         if not self.store.steps:
             name, candidates = "current", valid
-        elif self._is_worth_rewriting(n_rows):
-            name, candidates = "current", valid.unionByName(self._stored_rows())
         else:
+            suspects = suspects.join(self.store.accumulated("quarantine"), list(ORIGIN), "anti")
             name, candidates = "changes", valid
-        tables[name] = newest(candidates, self.keys, self.recency)
-        self.store.commit(label, tables, notes={"n_rows": n_rows})
+            if self._is_worth_rewriting(n_rows):
+                name, candidates = "current", valid.unionByName(self._stored_rows())
+
+        size = Observation()
+        merged = newest(candidates, self.keys, self.recency)
+        tables = {
+            name: merged.observe(size, F.count("*").alias("n_rows")),
+            "quarantine": annotate(suspects, rules),
+            "files": file_checksums(batch) if files is None else files,
+        }
+        self.store.commit(label, tables, notes=lambda: size.get)
 
     def _is_worth_rewriting(self, n_new_rows: int) -> bool:
-        n_changed = n_new_rows + sum(step.notes["n_rows"] for step in self._steps_with_changes())
-        return n_changed >= self.rewrite_share * self.store.latest("current").count()
+        changes = self._steps_with_changes()
+        n_changed = n_new_rows + sum(step.notes["n_rows"] for step in changes)
+        return n_changed >= self.rewrite_share * self.store.steps[-1 - len(changes)].notes["n_rows"]
 
     def _steps_with_changes(self) -> list[Output]:
         return list(takewhile(lambda step: "changes" in step, reversed(self.store.steps)))
@@ -81,17 +99,29 @@ class CurrentTable:
         return rows.unionByName(read_across(steps, "changes")) if steps else rows
 
 
+def file_checksums(rows: DataFrame) -> DataFrame:
+    """Per file, its ``n_rows`` and a ``checksum`` of their line numbers, in whatever order."""
+    checksum = F.sum(F.xxhash64("line_no").cast("decimal(20, 0)"))
+    return rows.groupBy("file_id").agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
+
+
 def merge_deliveries(
     table: CurrentTable, rows: DataFrame, register: DataFrame, rules: RuleSet
 ) -> DataFrame:
-    """Merge all new files by their month of arrival, unregistered ones last; return the table."""
+    """Merge new and changed files by month of arrival, unregistered ones last; return the table."""
+    files = file_checksums(rows)
     if table.store.steps:
-        rows = join_lookup(rows, table.store.accumulated("files"), ["file_id"], "anti")
+        files = files.join(table.store.accumulated("files"), files.columns, "anti")
     months = register.select("file_id", F.date_format("arrived_at", "yyyy-MM").alias("batch"))
+    batched = files.join(months, "file_id", "left").fillna({"batch": _LAST_BATCH})
+    files = checkpoint_measured(batched)
+
     # Partitioned by batch, the input is read once and not once per batch.
-    pending = scratch_table(
-        join_lookup(rows, months, ["file_id"]).fillna({"batch": _LAST_BATCH}), "batch"
-    )
-    for batch, n_rows in sorted(pending.groupBy("batch").count().collect()):
-        table.merge(batch, pending.where(F.col("batch") == batch).drop("batch"), n_rows, rules)
+    due = join_lookup(rows, files, ["file_id"], "inner").drop("n_rows", "checksum")
+    pending = scratch_table(due, "batch")
+    for batch, n_rows in sorted(files.rows.groupBy("batch").sum("n_rows").collect()):
+        own_rows, own_files = (
+            each.where(F.col("batch") == batch).drop("batch") for each in (pending, files.rows)
+        )
+        table.merge(batch, own_rows, n_rows, rules, own_files)
     return table.read() if table.store.steps else pending.drop("batch")

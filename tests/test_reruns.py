@@ -82,6 +82,21 @@ def test_upsert_resumes_and_keeps_the_newest_row(tmp_path, run, open_store):
     assert rows_of(open_store().accumulated("quarantine"), *ORIGIN) == [(1, 2)]
 
 
+@pytest.mark.parametrize("keeps_first_part", [True, False])
+def test_a_file_that_arrives_in_parts_is_merged_whole(
+    spark, tmp_path, open_store, keeps_first_part
+):
+    first = [contract(1, 1, empno="111111"), contract(1, 2, empname=None)]
+    second = [contract(1, 3, empno="222222"), contract(1, 4, empno=None)]
+    for run_no, rows in enumerate([first, first * keeps_first_part + second]):
+        folder = tmp_path / str(run_no)
+        add_rows(folder, "feed_files", [delivery(1, APRIL)])
+        add_rows(folder, "contract_rows", rows)
+        current = lifecycle.valid_contract_upsert(spark, str(folder), output=f"{tmp_path}/store")
+    assert rows_of(current, "empno") == [("111111",), ("222222",)]
+    assert rows_of(open_store().accumulated("quarantine"), *ORIGIN) == [(1, 2), (1, 4)]
+
+
 def test_small_batches_update_the_table_without_rewriting_it(spark, open_store):
     def row(file_id, number, sent_at):
         return contract(file_id, number, sent_at, empno=f"{number:06}")
