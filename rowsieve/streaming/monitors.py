@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +13,7 @@ from rowsieve.operators.suite import measure
 from rowsieve.rules import RuleSet
 from rowsieve.sources.store import Store
 from rowsieve.sources.tables import ORIGIN
-from rowsieve.streaming.runner import StreamJob, no_rows, to_store
-
-_SLICES_PER_KEY = 1024
+from rowsieve.streaming.runner import StreamJob, first_sightings, no_rows, to_store
 
 
 def monitor_compliance(
@@ -53,7 +52,7 @@ def monitor_duplicates(records: DataFrame, key: str, folder: str) -> StreamJob:
         .select(key, *ORIGIN, "sent_at")
     )
     duplicates = (
-        _first_sightings(sightings, [key, *ORIGIN])
+        first_sightings(sightings, [key, *ORIGIN])
         .groupBy(key)
         .agg(
             F.count(line_no).alias("n_records"),
@@ -63,17 +62,7 @@ def monitor_duplicates(records: DataFrame, key: str, folder: str) -> StreamJob:
         )
         .where(F.col("n_records") > 1)
     )
-    store = Store(records.sparkSession, folder)
-
-    def result() -> DataFrame:
-        reports = store.accumulated("duplicates") if store.steps else no_rows(duplicates)
-        return newest(reports, [key], ["n_records"])
-
-    def report(label: str, changed: DataFrame) -> None:
-        store.commit(label, {"duplicates": changed})
-
-    writer = to_store(duplicates, store, report).outputMode("update")
-    return StreamJob(store.spark, folder, writer, result, large_state=True)
+    return _log_updates(duplicates, "duplicates", [key], "n_records", folder)
 
 
 def monitor_bursts(
@@ -86,42 +75,44 @@ def monitor_bursts(
 ) -> StreamJob:
     """Runs of at least ``min_rows`` invalid rows of one key, each within ``max_gap`` of the last.
 
-    A batch is first aggregated into time slots as long as the gap, whose rows always share a
-    burst. So even the busiest key brings only one row per slot to the merge with the stored
-    ``bursts``. Short bursts are stored too, since a late row can still unite them.
+    The state is one row per key and time slot as long as the gap, whose rows always share a burst.
+    A batch updates its own slots and adds them to the table ``slots``, however old they are. The
+    result unites neighbouring slots, of which the calendar allows even the busiest key only few.
     """
-    failures = rows.where(rules.any_false()).select(key, "sent_at").dropna()
-    store = Store(rows.sparkSession, folder)
-
-    def merged_with_stored(batch: DataFrame) -> DataFrame:
-        slot = F.window("sent_at", f"{max_gap // timedelta(microseconds=1)} microseconds")
-        spans = (
-            batch.groupBy(key, slot.alias("slot"))
-            .agg(
-                F.min("sent_at").alias("first_sent_at"),
-                F.max("sent_at").alias("last_sent_at"),
-                F.count("*").alias("n_rows"),
-            )
-            .drop("slot")
+    slot = F.window("sent_at", f"{max_gap // timedelta(microseconds=1)} microseconds")
+    slots = (
+        rows.where(rules.any_false())
+        .select(key, "sent_at")
+        .dropna()
+        .groupBy(key, slot["start"].alias("slot"))
+        .agg(
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count("*").alias("n_rows"),
         )
-        if store.steps:
-            spans = spans.unionByName(store.latest("bursts"))
-        return _merge_spans(spans, key, max_gap)
+    )
+    job = _log_updates(slots, "slots", [key, "slot"], "n_rows", folder)
 
-    def result() -> DataFrame:
-        bursts = store.latest("bursts") if store.steps else merged_with_stored(no_rows(failures))
-        return bursts.where(F.col("n_rows") >= min_rows)
+    def bursts() -> DataFrame:
+        return _merge_spans(job.result(), key, max_gap).where(F.col("n_rows") >= min_rows)
 
-    def merge(label: str, batch: DataFrame) -> None:
-        store.commit(label, {"bursts": merged_with_stored(batch)})
+    return replace(job, result=bursts)
 
-    return StreamJob(store.spark, folder, to_store(failures, store, merge), result)
 
+def _log_updates(
+    aggregate: DataFrame, table: str, keys: list[str], count: str, folder: str
+) -> StreamJob:
+    """Store the groups that each batch changes. A group's latest row has its greatest ``count``."""
+    store = Store(aggregate.sparkSession, folder)
+
+    def latest(updates: DataFrame) -> DataFrame:
+        return newest(updates, keys, [count])
+
+    def result() -> DataFrame:
+        return latest(store.accumulated(table) if store.steps else no_rows(aggregate))
 
-def _first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """``dropDuplicates`` in two steps, since on a stream it sends all rows of a key to one task."""
-    sliced = stream.withColumn("_slice", F.spark_partition_id() % _SLICES_PER_KEY)
-    return sliced.dropDuplicates([*keys, "_slice"]).drop("_slice").dropDuplicates(keys)
+    writer = to_store(aggregate, store, lambda label, new: store.append(label, table, new, latest))
+    return StreamJob(store.spark, folder, writer.outputMode("update"), result, large_state=True)
 
 
 def _merge_spans(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,43 +12,18 @@ from rowsieve.operators.json_lines import UNPARSABLE, parse_lines
 from rowsieve.operators.nested import Nesting, judge_alone
 from rowsieve.operators.split import annotate
 from rowsieve.rules import RuleSet
-from rowsieve.sources.store import Store, read_across
 from rowsieve.sources.tables import ORIGIN
-from rowsieve.streaming.runner import StreamJob, no_rows, to_status_folders, to_store
+from rowsieve.streaming.runner import StreamJob, first_sightings, to_status_folders
 
 
 def route_rows(rows: DataFrame, rules: RuleSet, folder: str) -> StreamJob:
     """Send each row once to the output of its status, however late a loader retry repeats it.
 
-    The table ``rows``, partitioned by status, is itself the memory of what has been routed, so
-    there is no state that grows by the row. A batch is held only against the earlier batches whose
-    range of file ids overlaps its own.
+    The origins that have been routed are keyed state on disk. A batch looks up its own rows there,
+    and never reads earlier output.
     """
-    store = Store(rows.sparkSession, folder)
-
-    def judged(batch: DataFrame) -> DataFrame:
-        return annotate(batch, rules, "failed_rules", "status")
-
-    def route(label: str, batch: DataFrame) -> None:
-        first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
-        if first is None:
-            return
-        fresh = batch.distinct()
-        overlapping = [
-            step
-            for step in store.steps
-            if step.notes["first_file"] <= last and first <= step.notes["last_file"]
-        ]
-        if overlapping:
-            routed = read_across(overlapping, "rows").where(F.col("file_id").between(first, last))
-            fresh = fresh.join(routed, list(ORIGIN), "anti")
-        notes = {"first_file": first, "last_file": last}
-        store.commit(label, {"rows": judged(fresh)}, partition_by={"rows": "status"}, notes=notes)
-
-    def result() -> DataFrame:
-        return store.accumulated("rows") if store.steps else judged(no_rows(rows))
-
-    return StreamJob(store.spark, folder, to_store(rows, store, route), result)
+    judged = annotate(first_sightings(rows, ORIGIN), rules, "failed_rules", "status")
+    return replace(to_status_folders(judged, folder), large_state=True)
 
 
 def route_json_lines(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsieve.sources.store import Store
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SLICES_PER_KEY = 1024
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def to_store(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        if store.has_step(label):
+        if store.steps and store.steps[-1].label == label:
             # A replay after a stop. It is not stored again, but must run to rebuild the state.
             batch.write.format("noop").mode("append").save()
         else:
@@ -80,6 +82,12 @@ def to_store(
     return stream.writeStream.foreachBatch(commit_once)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` in two steps, since on a stream it sends all rows of a key to one task."""
+    sliced = stream.withColumn("_slice", F.spark_partition_id() % _SLICES_PER_KEY)
+    return sliced.dropDuplicates([*keys, "_slice"]).drop("_slice").dropDuplicates(list(keys))
+
+
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty table with the stream's columns: the result before the first batch."""
     return stream.sparkSession.createDataFrame([], stream.schema)

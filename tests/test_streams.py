@@ -1,14 +1,19 @@
 """Streams give the result of a batch run, however rows are batched and wherever they stop."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from rowsieve.plans.index import REPORTS
 from rowsieve.plans.sql import load_statements
 from rowsieve.sources.store import Store
 from rowsieve.sources.tables import stream_table
 from rowsieve.streaming.monitors import monitor_bursts, monitor_duplicates
+from rowsieve.streaming.runner import StreamJob
 from tests.odd_tables import odd_parts
 from tests.samples import RULES, contract, employee
 from tests.support import add_rows, assert_matches_sql, rows_of
@@ -61,6 +66,29 @@ def test_a_retry_is_recognized_after_batches_of_other_files(spark, tmp_path):
     assert rows_of(routed, "file_id", "status") == [(4, "unknown"), (5, "valid"), (9, "invalid")]
 
 
+@pytest.mark.parametrize("name", ["stream_contract_split", "stream_failure_bursts"])
+def test_a_batch_with_an_old_retry_costs_the_same_however_long_the_history(
+    spark, tmp_path, monkeypatch, name
+):
+    def read_history(*_):
+        raise AssertionError("a batch has read earlier output")
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_history)
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job: job.start().awaitTermination() or Mock())
+
+    def failure(file_id, line_no):
+        return contract(file_id, line_no, datetime(2025, 6, file_id, line_no), empname=None)
+
+    n_written = []
+    for file_id in range(1, 5):
+        new_rows = [failure(file_id, line_no) for line_no in range(9)]
+        add_rows(tmp_path, "contract_rows", [failure(1, 0), *new_rows])
+        REPORTS[name](spark, str(tmp_path), output=f"{tmp_path}/out")
+        files = (tmp_path / "out").rglob("*.parquet")
+        n_written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert len({after - before for before, after in pairwise(n_written)}) == 1
+
+
 def test_a_duplicate_is_reported_in_the_batch_that_brings_it(spark, tmp_path):
     batches = [[employee(1, 7, [])], [employee(1, 7, [])], [employee(2, 7, [])]]
     for batch in batches:
