@@ -71,6 +71,9 @@ EMPLOYEE_SCHEMA = StructType(
     ]
 )
 
+# Other names under which senders are known to deliver these fields.
+EMPLOYEE_ALIASES = {"EmpLabel": "EmpName"}
+
 # The same fields as the columns of the loaded table.
 EMPLOYEE_COLUMNS = ("code", "contractexpdate", "empid", "empname", "empno", "key_list")
 
@@ -91,7 +94,7 @@ EMPLOYEE_NESTING = Nesting(
 
 def contract_rules(as_of: date) -> RuleSet:
     """The contract rules on a given day, for rows whose five fields are text."""
-    return CONTRACT_RULES.as_of(as_of, CONTRACT_FIELDS)
+    return CONTRACT_RULES.as_of(as_of, CONTRACT_FIELDS, strict_dates=True)
 
 
 def contract_cleaning() -> dict[str, Column]:

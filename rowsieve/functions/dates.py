@@ -1,8 +1,9 @@
-"""Strict reading of dates held as text.
+"""Reading dates that are held as text, strictly or loosely.
 
 A *real* date is written as ``yyyy-MM-dd`` in ASCII digits and exists in the Gregorian calendar,
-years 0001 to 9999. Anything else reads as null, so a bad date makes a rule unknown instead of
-failing the job or being guessed at.
+years 0001 to 9999. A *loose* date is whatever Spark's ``to_date`` takes for a day of those years,
+such as ``2030-1`` or ``2030-01-01 10:00:00``. Other text reads as null, so a bad date makes a rule
+unknown instead of failing the job.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ _OTHER_LAYOUTS = (
     (r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"),
 )
 
+_NAME = r"(?:\w+|`[^`]+`)"
+_TODAY = r"(?<![\w.])current_date\b(?:\s*\(\s*\))?"
+_COMPARISON = r"\s*(?:[<>=!]+|\b(?:not\s+)?between\b)\s*"
 _DATE_USES = re.compile(
-    r"""
-      \bto_date\s*\(\s*(?P<parsed>\w+|`[^`]+`)\s*\)
-    | (?<![\w.])(?P<compared>\w+|`[^`]+`)(?=\s*[<>=!]+\s*current_date\b)
-    | (?<![\w.])(?P<today>current_date\b(?:\s*\(\s*\))?)
+    rf"""
+      \bto_date\s*\(\s*(?P<parsed>{_NAME})\s*\)
+    | {_TODAY}(?P<operator>{_COMPARISON})(?P<right>{_NAME})(?!\w|\s*[.(])
+    | (?P<today>{_TODAY})
+    | (?<![\w.])(?P<left>{_NAME})(?={_COMPARISON}{_TODAY})
     | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*`
     """,
     re.IGNORECASE | re.VERBOSE,
@@ -44,6 +49,12 @@ def real_date_sql(text: str) -> str:
     return f"(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN try_to_date({text}) END)"
 
 
+def loose_date_sql(text: str) -> str:
+    """The loose date that a SQL expression spells, or null, as SQL."""
+    day = f"try_to_date({text})"
+    return f"(CASE WHEN year({day}) BETWEEN 1 AND 9999 THEN {day} END)"
+
+
 def to_iso_layout(text: Column) -> Column:
     """Rewrite a real day-first or undelimited date as ``yyyy-MM-dd``; keep any other text."""
     rewritten = text
@@ -53,21 +64,29 @@ def to_iso_layout(text: Column) -> Column:
     return F.when(needs_rewrite, rewritten).otherwise(text)
 
 
-def pin_dates(condition: str, today: date, text_columns: Iterable[str]) -> str:
+def pin_dates(
+    condition: str, today: date, text_columns: Iterable[str], strict: bool = False
+) -> str:
     """Make a SQL condition repeatable, and safe on dirty date text.
 
-    ``current_date`` becomes ``today``. A text column is read as a real date where it is passed
-    to ``to_date`` without a format or stands left of a comparison with ``current_date``.
-    String literals are left alone.
+    ``current_date`` becomes ``today``. A text column is read as a loose date, or if ``strict`` as a
+    real one, where it is passed to ``to_date`` without a format or is compared with
+    ``current_date`` from either side. String literals are left alone.
     """
     texts = {name.lower() for name in text_columns}
+    day = f"DATE '{today.isoformat()}'"
+    read = real_date_sql if strict else loose_date_sql
+
+    def is_text(name: str | None) -> bool:
+        return bool(name) and name.strip("`").lower() in texts
 
     def rewrite(match: re.Match[str]) -> str:
-        if match["today"]:
-            return f"DATE '{today.isoformat()}'"
-        column = match["parsed"] or match["compared"]
-        if column and column.strip("`").lower() in texts:
-            return real_date_sql(column)
-        return match[0]
+        if right := match["right"]:
+            other = read(right) if is_text(right) else _DATE_USES.sub(rewrite, right)
+            return day + match["operator"] + other
+        column = match["parsed"] or match["left"]
+        if is_text(column):
+            return read(column)
+        return day if match["today"] else match[0]
 
     return _DATE_USES.sub(rewrite, condition)

@@ -64,12 +64,18 @@ def find_overlaps(rows: DataFrame, rules: RuleSet) -> DataFrame:
     lists the numbers of the other rules that are false for all of its rows. Rows are first counted
     by their pattern of outcomes, so rules are compared on the few patterns and not on the rows.
     """
-    is_false = sql_array([f"{rule.sql()} IS FALSE" for rule in rules], "boolean")
-    always_false = sql_array([f"bool_and(is_false[{at}])" for at in range(len(rules))], "boolean")
+    # Sixty-four outcomes to a number keep patterns and aggregates few, also for thousands of rules.
+    bits = [f"shiftleft(bigint({rule.sql()} IS FALSE), {at % 64})" for at, rule in enumerate(rules)]
+    words = [" | ".join(bits[at : at + 64]) for at in range(0, len(bits), 64)]
+    is_false = sql_array(words, "bigint")
+    always_false = sql_array([f"bit_and(is_false[{at}])" for at in range(len(words))], "bigint")
     numbers = constant([number for number, _ in rules.numbered()], "array<int>")
 
     def numbers_where(flags: str) -> Column:
-        return F.filter(numbers, lambda _, at: F.col(flags)[at])
+        def is_set(_: Column, at: Column) -> Column:
+            return F.getbit(F.get(flags, F.shiftright(at, 6)), at % 64) == 1
+
+        return F.filter(numbers, is_set)
 
     broken = numbers_where("is_false")
     return (
@@ -89,13 +95,15 @@ def find_overlaps(rows: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def try_rules(rows: DataFrame, drafts: Sequence[Rule], current: RuleSet) -> list[Trial]:
-    """Run draft rules on the rows now, in one scan if none of them fails.
+    """Run draft rules on the rows now, hundreds in one scan if none of them fails.
 
     If one does fail on a value, the list is halved until it is found, and the others still count.
     """
     if not drafts:
         return []
-    rules = RuleSet(drafts)
+    rules, *later = RuleSet(drafts).chunks()
+    if later:
+        return [trial for some in (rules, *later) for trial in try_rules(rows, list(some), current)]
     names = rules.outcome_names()
     counts = _count_per_rule(
         rules.record(rows).withColumn("_valid_today", current.all_true()),

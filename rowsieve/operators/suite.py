@@ -1,13 +1,14 @@
 """Check suites: rules scored as pass ratios and held against thresholds.
 
-A row passes a constraint only if its rule is true; unknown does not pass. However many rules
-there are, they are counted in one scan.
+A row passes a constraint only if its rule is true; unknown does not pass. Hundreds of rules
+are counted in one scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +89,11 @@ def score_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         ],
         "array<struct<check_name:string, check_level:string, min_ratio:double>>",
     )
-    metrics = measure(rows, RuleSet(rule for _, rule in constraints))
+    parts, n_before = [], 0
+    for rules in RuleSet(rule for _, rule in constraints).chunks():
+        parts.append(measure(rows, rules).withColumn("rule_no", F.col("rule_no") + n_before))
+        n_before += len(rules)
+    metrics = reduce(DataFrame.union, parts)
     own_settings = F.element_at(settings, F.col("rule_no"))
     return judge(metrics.select("*", F.inline(F.array(own_settings))))
 

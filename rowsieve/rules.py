@@ -30,6 +30,9 @@ WARNING = "Warning"
 # Texts for more rules than this are built with array functions, which stay out of that method.
 _MAX_FUSED_RULES = 12
 
+# Longer lists of independent rules are counted in several scans, to keep each plan manageable.
+RULES_PER_SCAN = 500
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -106,30 +109,40 @@ class RuleSet:
         """Each rule with its number."""
         return list(enumerate(self._rules, start=1))
 
+    def chunks(self) -> list[RuleSet]:
+        """The rules in order, in one or more sets of at most ``RULES_PER_SCAN``."""
+        starts = range(0, max(len(self), 1), RULES_PER_SCAN)
+        return [RuleSet(self._rules[start : start + RULES_PER_SCAN]) for start in starts]
+
     def with_messages(self, messages: Sequence[str]) -> RuleSet:
         """The same rules with other messages, matched by position."""
         if len(messages) != len(self):
             raise ValueError(f"got {len(messages)} messages for {len(self)} rules")
         return RuleSet(replace(rule, message=text) for rule, text in zip(self, messages))
 
-    def as_of(self, day: date, text_columns: Iterable[str] = ()) -> RuleSet:
-        """The rules as they apply on ``day``, reading dates in ``text_columns`` strictly.
+    def as_of(
+        self, day: date, text_columns: Iterable[str] = (), strict_dates: bool = False
+    ) -> RuleSet:
+        """The rules as they apply on ``day``, with dates in ``text_columns`` read by ``pin_dates``.
 
         Names and messages keep the wording that the rules were given in.
         """
         columns = list(text_columns)
         return RuleSet(
-            replace(rule, condition=pin_dates(rule.condition, day, columns)) for rule in self
+            replace(rule, condition=pin_dates(rule.condition, day, columns, strict_dates))
+            for rule in self
         )
 
-    def for_table(self, rows: DataFrame, day: date | None = None) -> RuleSet:
+    def for_table(
+        self, rows: DataFrame, day: date | None = None, strict_dates: bool = False
+    ) -> RuleSet:
         """``as_of`` with all text columns of a table; the day is by default the session's today.
 
         The day is fixed once, so a job that runs past midnight still judges all rows alike.
         """
         text_columns = [name for name, data_type in rows.dtypes if data_type == "string"]
         today = day or rows.sparkSession.sql("SELECT current_date()").first()[0]
-        return self.as_of(today, text_columns)
+        return self.as_of(today, text_columns, strict_dates)
 
     def strict(self) -> RuleSet:
         """The same rules, but false wherever they would be unknown."""

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
+from rowsieve.functions.columns import sql_array
 from rowsieve.rules import Rule, RuleSet
 
 log = logging.getLogger(__name__)
 
-# Rules become part of the query plan, so they have to be fetched; this bounds how many.
-MAX_RULES = 10_000
+# The SQLSTATE class of errors that a value causes, such as a failed cast or a division by zero,
+# and the members of it that blame an argument, such as a pattern or an escape, instead.
+_DATA_ERRORS = "22"
+_ARGUMENT_ERRORS = ("22019", "22023", "22025")
 
 
 @dataclass(frozen=True)
@@ -40,21 +44,19 @@ def load_rules(catalog: DataFrame, schema: StructType, *rule_sets: str) -> list[
     A rule that cannot run is logged and returned with its problem; it never stops the job.
     """
     wanted = catalog.where(F.col("rule_set").isin(*rule_sets)) if rule_sets else catalog
-    entries = wanted.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(entries) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules are selected; run them set by set")
-
-    no_rows = catalog.sparkSession.createDataFrame([], schema)
-    stored = []
-    for entry in entries:
-        rule = Rule(
+    entries = sorted(wanted.collect(), key=lambda entry: entry.rule_id)
+    rules = [
+        Rule(
             condition=entry.rule_sql,
             message=entry.error_message,
             name=entry.rule_name,
             level=entry.check_level,
             min_ratio=1.0 if entry.min_ratio is None else entry.min_ratio,
         )
-        problem = find_problem(rule, no_rows)
+        for entry in entries
+    ]
+    spark, stored = catalog.sparkSession, []
+    for entry, rule, problem in zip(entries, rules, _problems(rules, _probe(spark, schema))):
         if problem:
             log.warning("Skipping rule %s of set %s: %s", entry.rule_id, entry.rule_set, problem)
         stored.append(StoredRule(entry.rule_id, entry.rule_set, rule, problem))
@@ -69,13 +71,66 @@ def usable_rules(stored: Iterable[StoredRule], rule_set: str) -> RuleSet:
 def find_problem(rule: Rule, rows: DataFrame) -> str | None:
     """Why the rule is not a repeatable boolean condition on one of the rows; None if it is.
 
-    Spark's analyzer decides, and no data is read.
+    The rule is analyzed, and then run on one made-up row, since a malformed pattern shows only when
+    it is compiled. No data is read.
     """
+    return _problems([rule], _probe(rows.sparkSession, rows.schema))[0]
+
+
+def _is_caused_by_a_value(error: Exception) -> bool:
+    """Whether the error blames the data, and not the expression that met it."""
+    state = isinstance(error, PySparkException) and error.getSqlState() or ""
+    return state.startswith(_DATA_ERRORS) and state not in _ARGUMENT_ERRORS
+
+
+def _probe(spark: SparkSession, schema: StructType) -> DataFrame:
+    """One row of the schema, of ones where the type allows, that the optimizer cannot foresee."""
+    one = F.nullif(F.col("id").cast("string"), F.lit(""))
+    values = [
+        (one if isinstance(field.dataType, AtomicType) else F.lit(None)).try_cast(field.dataType)
+        for field in schema
+    ]
+    return spark.range(1, 2, numPartitions=1).select(*values).toDF(*schema.names)
+
+
+def _problems(rules: Sequence[Rule], probe: DataFrame) -> list[str | None]:
+    problems = {rule: _analysis_problem(rule, probe) for rule in rules}
+    for some in RuleSet(rule for rule, problem in problems.items() if not problem).chunks():
+        problems |= _runtime_problems(list(some), probe)
+    return [problems[rule] for rule in rules]
+
+
+def _analysis_problem(rule: Rule, probe: DataFrame) -> str | None:
     try:
         # A filter refuses what does not parse alone, other types, aggregates and windows.
-        filtered = rows.where(rule.condition)
+        filtered = probe.where(rule.condition)
         # A lambda refuses subqueries, and an aggregate refuses what is not repeatable.
         filtered.selectExpr(f"count(exists(array(), _ -> {rule.sql()}))")
-    except AnalysisException as error:
-        return str(error).strip().splitlines()[0]
+    except (PySparkException, Py4JJavaError) as error:
+        return _first_line(error)
     return None
+
+
+def _runtime_problems(rules: Sequence[Rule], probe: DataFrame) -> dict[Rule, str]:
+    """Run the rules together, and halve the list until those that fail stand alone."""
+    error = _failure(rules, probe)
+    if error and len(rules) > 1:
+        middle = len(rules) // 2
+        return _runtime_problems(rules[:middle], probe) | _runtime_problems(rules[middle:], probe)
+    if error and _is_caused_by_a_value(error):
+        # The made-up row may be at fault, so the rule is only malformed if it fails without it too.
+        error = _failure(rules, probe.where(F.spark_partition_id() < 0))
+    return {rules[0]: _first_line(error)} if error else {}
+
+
+def _failure(rules: Sequence[Rule], rows: DataFrame) -> Exception | None:
+    try:
+        rows.select(sql_array(map(Rule.sql, rules), "boolean")).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        return error
+    return None
+
+
+def _first_line(error: Exception) -> str:
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().splitlines()[0]

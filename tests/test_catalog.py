@@ -2,22 +2,28 @@
 
 import pytest
 
-from rowsieve import Rule
+from rowsieve import Rule, rules
 from rowsieve.plans import catalog_checks
 from rowsieve.sources import catalog
 from tests.samples import contract
 from tests.support import add_rows, frame, rows_of
 
+MALFORMED = [
+    "empno RLIKE '['",
+    r"empno LIKE 'a\\b'",
+    "to_date(contractexpdate, 'YYYY-MM-dd') > DATE '2020-01-01'",
+]
+
 
 def stored_rule(rule_id, rule_set, condition):
     return (rule_id, rule_set, f"rule {rule_id}", condition, None, "Error", None)
 
 
-def data_folder(folder, *rules):
+def data_folder(folder, *entries):
     contracts = [contract(1, 1), contract(1, 2, empname=None), contract(1, 3, empno=None)]
     add_rows(folder, "contract_rows", contracts)
     add_rows(folder, "feed_files", [])
-    add_rows(folder, "rule_catalog", [stored_rule(*rule) for rule in rules])
+    add_rows(folder, "rule_catalog", [stored_rule(*entry) for entry in entries])
     return str(folder)
 
 
@@ -35,13 +41,20 @@ def data_folder(folder, *rules):
         "line_no IN (SELECT 1)",
         "rand() < 0.5",
         "true AS named",
+        *MALFORMED,
+        "regexp_extract(empno, '(', 0) = ''",
+        "empno IS NULL AND id RLIKE '['",
+        "1 / (line_no - 1) > 0 AND id RLIKE '['",
     ],
 )
 def test_unusable_conditions_have_a_problem(spark, condition):
     assert catalog.find_problem(Rule(condition), frame(spark, [], "contract_rows"))
 
 
-@pytest.mark.parametrize("condition", ["EMPNO = '1' OR Id IS NULL", "true -- for now"])
+@pytest.mark.parametrize(
+    "condition",
+    ["EMPNO = '1' OR Id IS NULL", "true -- for now", "int(empno) > 0", "to_date(id) > sent_at"],
+)
 def test_usable_conditions_have_none(spark, condition):
     assert catalog.find_problem(Rule(condition), frame(spark, [], "contract_rows")) is None
 
@@ -83,8 +96,26 @@ def test_a_catalog_without_usable_rules_rejects_nothing(spark, tmp_path):
     assert rows_of(impact) == [(None, "valid", "valid", 3)]
 
 
-def test_too_many_rules_are_refused_and_not_cut_off(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(catalog, "MAX_RULES", 1)
-    data_dir = data_folder(tmp_path, (1, "hygiene", "true"), (2, "hygiene", "true"))
-    with pytest.raises(ValueError, match="more than 1 rules"):
-        catalog_checks.catalog_rule_validation(spark, data_dir)
+def test_malformed_patterns_are_skipped_and_the_other_rules_count(spark, tmp_path):
+    conditions = [*MALFORMED, "line_no < 3"]
+    data_dir = data_folder(tmp_path, *[(no, "draft", text) for no, text in enumerate(conditions)])
+    trials = rows_of(catalog_checks.catalog_rule_dry_run(spark, data_dir), "usable", "n_false")
+    assert trials == [(False, None)] * 3 + [(True, 1)]
+    suites = catalog_checks.catalog_check_suites(spark, data_dir)
+    assert rows_of(suites, "rule_id", "n_passed") == [(3, 2)]
+    assert rows_of(catalog_checks.catalog_rule_overlap(spark, data_dir)) == [(3, 1, 1, ())]
+    suspects = catalog_checks.catalog_rule_validation(spark, data_dir, "draft")
+    assert rows_of(suspects, "error") == [("!(line_no < 3)",)]
+    impact = catalog_checks.rule_set_change_impact(spark, data_dir, new_set="draft")
+    assert rows_of(impact, "new_status", "n_rows") == [("invalid", 1), ("valid", 2)]
+
+
+def test_a_long_catalog_is_scored_in_several_scans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rules, "RULES_PER_SCAN", 30)
+    data_dir = data_folder(tmp_path, *[(no, "draft", f"line_no > {no % 3}") for no in range(70)])
+    suites = catalog_checks.catalog_check_suites(spark, data_dir)
+    assert rows_of(suites, "rule_id", "n_passed") == [(no, 3 - no % 3) for no in range(70)]
+    trials = catalog_checks.catalog_rule_dry_run(spark, data_dir)
+    assert rows_of(trials, "rule_id", "n_false") == [(no, no % 3) for no in range(70)]
+    overlaps = rows_of(catalog_checks.catalog_rule_overlap(spark, data_dir))
+    assert overlaps[-1] == (68, 2, 0, tuple(range(2, 68, 3)))

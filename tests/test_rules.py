@@ -70,11 +70,21 @@ def test_a_date_with_its_own_format_is_left_to_spark():
     assert pin_dates(condition, TODAY, ["ends"]) == condition
 
 
-@pytest.mark.parametrize("condition", ["to_date(Ends) >= current_date", "`ENDS` >= current_date()"])
-def test_bad_date_text_is_unknown_and_does_not_fail_the_job(spark, condition):
-    rows = frame(spark, [("9999-12-31",), ("2000-01-01",), ("soon",)], "ends string")
-    judged = annotate(rows, RuleSet.from_sql([condition]).for_table(rows))
-    assert [row.status for row in judged.collect()] == ["valid", "invalid", "unknown"]
+@pytest.mark.parametrize(("strict", "of_timestamp"), [(False, "valid"), (True, "unknown")])
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "to_date(Ends) >= current_date",
+        "`ENDS` >= current_date()",
+        "CURRENT_DATE <= ends",
+        "current_date() <= to_date(ends)",
+        "ends BETWEEN current_date AND DATE '9999-12-31'",
+    ],
+)
+def test_bad_date_text_is_unknown_and_does_not_fail_the_job(spark, condition, strict, of_timestamp):
+    rows = frame(spark, zip(["9999-12-31", "2000-01-01", "soon", "9999-1-1 10:00"]), "ends string")
+    judged = annotate(rows, RuleSet.from_sql([condition]).for_table(rows, strict_dates=strict))
+    assert [row.status for row in judged.collect()] == ["valid", "invalid", "unknown", of_timestamp]
 
 
 @given(st.lists(st.from_regex(r"[ +]?[0-9]{4}-[01]?[0-9]-[0-3]?[0-9][ T]?", fullmatch=True)))
