@@ -47,6 +47,8 @@ _OPTIONS = {
     "--as-of": {"metavar": "DAY", "type": date.fromisoformat, "help": "day that counts as today"},
     "--schema": {"metavar": "DDL", "help": "expected columns, as in 'name string, no bigint'"},
     "--infer-types": {"action": "store_true", "help": "infer types, at the cost of a pass"},
+    "--multiline": {"action": "store_true", "help": "let quoted CSV values span lines"},
+    "--strict-dates": {"action": "store_true", "help": "read only yyyy-MM-dd text as a date"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result as Parquet, and show nothing"},
 }
 
@@ -55,6 +57,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit code."""
     args = _build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    if args.verbose:
+        logging.getLogger("rowsieve").setLevel(logging.INFO)
     if args.command == "list":
         return list_reports()
     spark = spark or (local_session(args.cores) if args.cores else cluster_session())
@@ -79,6 +83,8 @@ def split_csv(spark: SparkSession, args: argparse.Namespace) -> int:
         schema=args.schema,
         infer_types=args.infer_types,
         unknown_path=args.unknown,
+        strict_dates=args.strict_dates,
+        multiline=args.multiline,
     )
     print(f"Rows: {counts}")
     return EXIT_OK
@@ -87,9 +93,8 @@ def split_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def check_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Score rules on CSV files, write results and metrics, and fail if the check does."""
     check = Check(args.name, _rules(args))
-    outcome = check_csv_files(
-        spark, args.input, args.output, check, args.as_of, args.schema, args.infer_types
-    )
+    options = args.as_of, args.schema, args.infer_types, args.strict_dates, args.multiline
+    outcome = check_csv_files(spark, args.input, args.output, check, *options)
     print(outcome.report())
     return EXIT_CHECK_FAILED if outcome.status() == ERROR else EXIT_OK
 
@@ -103,7 +108,8 @@ def audit_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def split_table(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write all rows of a stored table to one table that is partitioned by verdict."""
     rows = spark.read.load(args.input, format=args.format)
-    _, counts = write_by_status(rows, _rules(args).for_table(rows, args.as_of), args.output)
+    rules = _rules(args).for_table(rows, args.as_of, args.strict_dates)
+    _, counts = write_by_status(rows, rules, args.output)
     print(f"Rows: {counts}")
     return EXIT_OK
 
@@ -151,6 +157,7 @@ def list_reports() -> int:
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowsieve", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine with that many cores")
+    parser.add_argument("--verbose", action="store_true", help="log column types and row counts")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Callable[..., int], *options: str) -> argparse.ArgumentParser:
@@ -161,7 +168,8 @@ def _build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    csv_options = ("--rules", "--as-of", "--schema", "--infer-types")
+    rule_options = ("--rules", "--as-of", "--strict-dates")
+    csv_options = (*rule_options, "--schema", "--infer-types", "--multiline")
     command = add(split_csv, "input", *csv_options)
     command.add_argument("valid", help="new folder for the valid rows")
     command.add_argument("invalid", help="new folder for the invalid rows")
@@ -170,7 +178,7 @@ def _build_parser() -> argparse.ArgumentParser:
     command = add(check_csv, "input", "output", *csv_options)
     command.add_argument("--name", default=feeds.CONTRACT_CHECK_NAME, help="name of the check")
 
-    command = add(split_table, "input", "output", "--rules", "--as-of")
+    command = add(split_table, "input", "output", *rule_options)
     command.add_argument("--format", default="parquet", help="Spark data source (default: parquet)")
 
     add(audit_csv, "input", "output", "--save")

@@ -18,7 +18,7 @@ from rowsieve.operators.suite import Check, Verification, verify
 from rowsieve.rules import INVALID, RuleSet
 from rowsieve.sources.files import read_csv, write_csv
 from rowsieve.sources.filesystem import Location
-from rowsieve.sources.outputs import run_together, write_output
+from rowsieve.sources.outputs import draft_beside, run_together, write_output
 from rowsieve.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -35,20 +35,26 @@ def split_csv_files(
     schema: StructType | str | None = None,
     infer_types: bool = False,
     unknown_path: str | None = None,
+    strict_dates: bool = False,
+    multiline: bool = False,
 ) -> Counts:
     """Read CSV files with headers and write their valid and invalid rows to two CSV folders.
 
     Args:
-        input_path: A file, folder or pattern, read by ``read_csv`` with its two options.
+        input_path: A file, folder or pattern, read by ``read_csv`` with its three options.
         valid_path: New folder for the rows that meet all conditions.
         invalid_path: New folder for the rows that break one, with an ``error`` column.
         conditions: The rules as SQL texts.
         messages: One error text per rule. Without them, an error is the negated rule text.
         as_of: The day that ``current_date`` stands for; by default today.
         unknown_path: New folder for the rows that are neither. Without it they are only counted.
+        strict_dates: Let the rules read only ``yyyy-MM-dd`` text as a date, and not all that
+            Spark's ``to_date`` reads, such as timestamps.
     """
-    rows = read_csv(spark, input_path, schema, infer_types)
-    rules = RuleSet.from_sql(conditions, messages).for_table(rows, as_of)
+    _require_absent(spark, valid_path, invalid_path, unknown_path)
+    rows = read_csv(spark, input_path, schema, infer_types, multiline)
+    log.info("Columns: %s", ", ".join(map(" ".join, rows.dtypes)))
+    rules = RuleSet.from_sql(conditions, messages).for_table(rows, as_of, strict_dates)
     return export_split(rows, rules, valid_path, invalid_path, unknown_path)
 
 
@@ -62,9 +68,11 @@ def export_split(
 ) -> Counts:
     """Write the sides of a split as CSV folders with headers, and count them on the way.
 
-    Raises ``FileExistsError`` before anything is written if one of the folders exists.
+    Raises ``FileExistsError`` before anything is written if one of the folders exists. The folders
+    appear only once all are complete, so a run that fails does not stand in the way of the next.
     """
     spark = rows.sparkSession
+    _require_absent(spark, valid_path, invalid_path, unknown_path)
     parts = split(rows, rules, error_column)
     # Filtering on a stored status keeps Spark from pruning the count if no rule can be false.
     status = F.col("_status")
@@ -74,10 +82,11 @@ def export_split(
     outputs = [(parts.valid, valid_path), (invalid.drop("_status"), invalid_path)]
     if unknown_path:
         outputs.append((parts.unknown, unknown_path))
-    for _, path in outputs:
-        Location(spark, path).require_absent()
 
-    run_together(spark, [partial(write_csv, part, path) for part, path in outputs])
+    drafts = {path: draft_beside(Location(spark, path)) for _, path in outputs}
+    run_together(spark, [partial(write_csv, part, drafts[path]) for part, path in outputs])
+    for path, draft in drafts.items():
+        Location(spark, draft).rename_to(Location(spark, path))
     counts = Counts(**observation.get)
     log.info("Rows: %s", counts)
     return counts
@@ -91,11 +100,13 @@ def check_csv_files(
     as_of: date | None = None,
     schema: StructType | str | None = None,
     infer_types: bool = False,
+    strict_dates: bool = False,
+    multiline: bool = False,
 ) -> Verification:
     """Score a check on CSV files with headers, and write the tables ``results`` and ``metrics``."""
     Location(spark, output_path).require_absent()
-    rows = read_csv(spark, input_path, schema, infer_types)
-    outcome = verify(rows, Check(check.name, check.rules.for_table(rows, as_of)))
+    rows = read_csv(spark, input_path, schema, infer_types, multiline)
+    outcome = verify(rows, Check(check.name, check.rules.for_table(rows, as_of, strict_dates)))
     write_output(output_path, {"results": outcome.results(), "metrics": outcome.metrics()})
     log.info("%s", outcome.report())
     return outcome
@@ -119,3 +130,8 @@ def audit_csv_structure(lines: DataFrame, output_path: str) -> DataFrame:
         .fillna(0, list(FAULTS))
         .select("file_id", "header_text", "blank_lines", *FAULTS, sound_lines.alias("sound_lines"))
     )
+
+
+def _require_absent(spark: SparkSession, *paths: str | None) -> None:
+    for path in filter(None, paths):
+        Location(spark, path).require_absent()

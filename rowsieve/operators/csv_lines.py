@@ -8,22 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import computed_once
 from rowsieve.functions.csv_fields import has_open_quote, split_fields, strip_byte_order_mark
-from rowsieve.functions.dates import real_date
+from rowsieve.functions.inference import fitting_types, narrowest_type
 from rowsieve.functions.text import ascii_lower, is_blank, whole_number
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 
 # What can be wrong with a data line, in the order in which it is looked for.
 FAULTS = ("repeated_headers", "open_quotes", "too_few", "too_many")
 
-# The types that a column can be inferred as, narrowest first, each with its bit in a set of types.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "boolean": 16}
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-
 
 def describe_files(lines: DataFrame) -> DataFrame:
     """Per file: ``header_no`` and ``header_text`` (null if none), ``n_lines``, ``blank_lines``."""
@@ -89,20 +85,20 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     values = data_lines(lines).select(
         "file_id", F.posexplode(split_fields(F.col("line_text"))).alias("index", "value")
     )
+    types = fitting_types(F.col("value"), basic=True)
     columns = (
         values.where(F.col("value").isNotNull())
         .groupBy("file_id", "index")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("n"))
+        .agg(F.bit_and(types).alias("fits"), F.count("*").alias("n"))
     )
     names = files.select(
         "file_id", F.posexplode(split_fields(F.col("header_text"))).alias("index", "column_name")
     )
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return names.join(columns, ["file_id", "index"], "left").select(
         "file_id",
         (F.col("index") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        narrowest_type(F.col("fits")).alias("inferred_type"),
         F.coalesce("n", F.lit(0)).alias("non_null"),
     )
 
@@ -135,15 +131,3 @@ def values_changed_by_inference(lines: DataFrame, column_no: int) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", computed_once(split_fields(F.col("line_text"))))
-
-
-def _fitting_types(value: Column) -> Column:
-    """The set of types that can hold the value, as ``_TYPE_BITS``."""
-    bits, number = _TYPE_BITS, whole_number(value)
-    fits_int = (F.shiftright(number, 31).isin(0, -1)).cast("int") * bits["int"]
-    other = (
-        F.when(value.rlike(_DECIMAL_NUMBER), bits["double"])
-        .when(real_date(value).isNotNull(), bits["date"])
-        .when(value.rlike(r"(?i)^(true|false)\z"), bits["boolean"])
-    )
-    return F.coalesce(fits_int + bits["bigint"] + bits["double"], other, F.lit(0))

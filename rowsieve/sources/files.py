@@ -6,35 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsieve.functions.columns import columns_of, computed_once
+from rowsieve.functions.csv_fields import split_fields, strip_byte_order_mark
+from rowsieve.functions.inference import fitting_types, narrowest_type
+from rowsieve.functions.text import is_blank
+from rowsieve.operators.joins import checkpoint_measured, join_lookup
+from rowsieve.sources.scratch import scratch_table
+
 # The field that Spark's JSON reader adds to the schema of a file with unreadable lines.
 CORRUPT_FIELD = "_corrupt_record"
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     infer_types: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV files that each start with a header and hold one row per line.
-
-    With a ``schema``, fields are taken by position whatever the header says. Without one, the
-    header names the columns and all are text, unless ``infer_types`` is set. Inference costs a
-    pass over the files and drops leading zeros before any rule sees them. Empty and missing
-    fields are null, and surplus ones are dropped.
+    """Read CSV files with headers.
+
+    A file holds one row per line, with fields as ``functions.csv_fields`` describes them. Lines end
+    in LF or CRLF, blank ones are skipped, and the first other one is the header. Empty and missing
+    fields are null, and surplus ones are dropped. The files are parsed once, into a scratch table.
+
+    Args:
+        path: A file, folder or pattern.
+        schema: The columns by position, whatever a header says; a value that does not fit its type
+            is null. Without it, the first file's header names the columns, and all are text.
+        infer_types: Give text columns the narrowest type that all their values fit. That costs a
+            pass, and drops leading zeros before any rule sees them.
+        multiline: Read the files as ``read_csv_export`` does, so that values may span lines.
     """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=infer_types)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = (read_csv_export if multiline else _read_csv_by_line)(spark, path, schema)
+    return _with_inferred_types(rows) if infer_types and not schema and rows.columns else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV files with headers to a new folder, keeping outer spaces."""
-    rows.write.csv(
-        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write CSV files with headers to a new folder, keeping outer spaces and microseconds."""
+    rows.write.options(
+        header=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampFormat=f"{_TIME_FORMAT}XXX",
+        timestampNTZFormat=_TIME_FORMAT,
+    ).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote, line breaks within values included.
+def read_csv_export(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Read what ``write_csv`` wrote, line breaks within values included. A task reads a whole file.
 
     Every text comes back unchanged, except that the empty string becomes null.
     """
@@ -58,8 +81,48 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A large file is read in blocks by several tasks; ``block_start`` is the block's byte offset.
     """
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        without_return.alias("line_text"),
+    )
+
+
+def _read_csv_by_line(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    text = F.col("line_text")
+    unmarked = split_fields(strip_byte_order_mark(text))
+    lines = scratch_table(
+        read_lines(spark, path)
+        .where(~is_blank(text))
+        .select(
+            "file_id",
+            "block_start",
+            F.monotonically_increasing_id().alias("line_id"),
+            computed_once(split_fields(text)).alias("fields"),
+            F.when(text.startswith("\ufeff"), unmarked).alias("unmarked"),
+        )
+    )
+    block_starts = lines.groupBy("file_id", "block_start").agg(F.min("line_id").alias("line_id"))
+    headers = checkpoint_measured(
+        block_starts.groupBy("file_id").agg(F.min_by("line_id", "block_start").alias("line_id"))
     )
+    if schema:
+        columns = [(field.name, field.dataType) for field in schema]
+    else:
+        first = join_lookup(lines, headers, ["line_id"], "semi").orderBy("file_id").first()
+        names = (first.unmarked or first.fields) if first else []
+        columns = [(name or f"_c{at}", "string") for at, name in enumerate(names)]
+    values = [
+        F.get("fields", at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(columns)
+    ]
+    return join_lookup(lines, headers, ["line_id"], "anti").select(*values)
+
+
+def _with_inferred_types(rows: DataFrame) -> DataFrame:
+    texts = [F.col(name) for name in columns_of(rows)]
+    fitting = [F.bit_and(F.when(text.isNotNull(), fitting_types(text))) for text in texts]
+    types = rows.agg(*map(narrowest_type, fitting)).first()
+    typed = [text.try_cast(kind) for text, kind in zip(texts, types)]
+    return rows.select(*typed).toDF(*rows.columns)

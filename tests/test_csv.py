@@ -1,10 +1,11 @@
 """Jobs on CSV files. The broken lines are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowsieve import Check
@@ -27,7 +28,7 @@ FIRST_DAY = date(2022, 7, 12)
 @pytest.fixture
 def run_split(spark, tmp_path):
     def run(text, as_of=FIRST_DAY, **options):
-        (tmp_path / "in.csv").write_text(text)
+        (tmp_path / "in.csv").write_bytes(text.encode())
         paths = [str(tmp_path / name) for name in ("in.csv", "valid", "invalid")]
         return split_csv_files(spark, *paths, CONDITIONS, as_of=as_of, **options)
 
@@ -102,6 +103,49 @@ def test_nothing_is_written_if_one_output_exists(tmp_path, run_split):
     assert not (tmp_path / "valid").exists()
 
 
+def test_a_failed_split_leaves_no_folder_in_the_way(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(twenty_contracts())
+    paths = [str(tmp_path / name) for name in ("in.csv", "valid", "invalid")]
+    with pytest.raises(PySparkException):
+        split_csv_files(spark, *paths, ["int(EmpName) > 0"])
+    assert split_csv_files(spark, *paths, ["true"]).n_valid == 20
+
+
+@pytest.mark.parametrize(("strict_dates", "n_valid"), [(False, 1), (True, 0)])
+def test_timestamps_are_dates_unless_reading_is_strict(run_split, strict_dates, n_valid):
+    text = f"{CSV_HEADER}\nMara,2030-01-01 10:00:00,123456,ABC,ABC\nIvo,soon,123456,ABC,ABC\n"
+    assert run_split(text, strict_dates=strict_dates) == Counts(n_valid, 0, 2 - n_valid)
+
+
+@pytest.mark.parametrize("start", ["\ufeff", "\n  \r\n", "\n\ufeff"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_awkward_lines_of_real_files(spark, tmp_path, start, line_end):
+    lines = ['"a",b', '"An\rn",1', r'"12\\45",2', "", '3,"', "\t", '"a",b', "4,5,6"]
+    (tmp_path / "in.csv").write_bytes((start + line_end.join(lines)).encode())
+    rows = read_csv(spark, f"{tmp_path}/in.csv")
+    assert rows.columns == ["a", "b"]
+    assert rows_of(rows) == in_order(
+        [("An\rn", "1"), (r"12\\45", "2"), ("3", None), ("\t", None), ("a", "b"), ("4", "5")]
+    )
+
+
+def test_a_file_that_many_tasks_read_has_one_header(spark, tmp_path, set_conf, as_if_huge):
+    set_conf("spark.sql.files.maxPartitionBytes", 500)
+    (tmp_path / "in.csv").write_text("\n" * 700 + "\n".join(["n", *map(str, range(1_000))]))
+    rows = read_csv(spark, f"{tmp_path}/in.csv", infer_types=True)
+    assert rows_of(rows) == [(number,) for number in range(1_000)]
+
+
+def test_types_are_inferred_from_all_rows_also_if_values_span_lines(spark, tmp_path):
+    schema = "a int, b bigint, c double, d date, e timestamp_ntz, f boolean, g string"
+    moment = datetime(2024, 3, 31, 2, 30, 0, 1)
+    rows = [(1, 1, 1e-7, FIRST_DAY, moment, True, "1"), (None, 2**40, 3.0, *[None] * 3, "a\nb")]
+    table = frame(spark, rows, schema)
+    write_csv(table, f"{tmp_path}/out")
+    inferred = read_csv(spark, f"{tmp_path}/out", infer_types=True, multiline=True)
+    assert (inferred.dtypes, rows_of(inferred)) == (table.dtypes, in_order(rows))
+
+
 def test_check_writes_results_and_metrics(spark, tmp_path):
     (tmp_path / "in.csv").write_text(twenty_contracts())
     check = Check("contracts", CONTRACT_RULES)
