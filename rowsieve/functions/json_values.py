@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsieve.functions.columns import constant, quoted
+from rowsieve.functions.columns import constant, let, quoted
 
 # The kinds of JSON value, by the first four letters of the type that a variant reports for them.
 _KINDS = {
@@ -42,6 +42,9 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _STRING = f'"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"'
 
+_NAME = rf"{_STRING}\s*+:"
+_TOKEN = rf'(?:{_NAME}|{_STRING}|[\[\]{{}},]|[^\s"\[\]{{}},]++)\s*+'
+
 _Test = Callable[[Column], Column]
 
 
@@ -86,6 +89,38 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, rf"\G({unchanged})(?:{value})", r"$1$2\1$2")
 
 
+def tag_scalars(text: Column) -> Column:
+    """Well-formed JSON with numbers as the strings ``<literal>|``, and strings as ``|<text>``.
+
+    A parser then keeps all numbers as they were written.
+    """
+    unchanged = rf'[^"0-9-]*+(?:{_NAME}[^"0-9-]*+)*+'
+    value = rf'"({_STRING[1:-1]})"|([-+.0-9eE]++)'
+    return F.regexp_replace(text, rf"\G({unchanged})(?:{value})", '$1"$3|$2"')
+
+
+def locate_values(text: Column) -> Column:
+    """The ``tokens`` of well-formed JSON, and its ``outline``, which says where each value stands.
+
+    The outline is the document with each value replaced by ``[first token, value, last token]``.
+    """
+
+    def outlined(token: Column, number: Column) -> Column:
+        start, at = F.left(token, F.lit(1)), number.cast("string")
+        return (
+            F.when(start.isin("{", "["), F.concat(F.lit("["), at, F.lit(","), token))
+            .when(start.isin("}", "]"), F.concat(token, F.lit(","), at, F.lit("]")))
+            .when(_trimmed(token).endswith(":") | (start == ","), token)
+            .otherwise(F.concat(F.lit("["), at, F.lit(",0,"), at, F.lit("]")))
+        )
+
+    def with_outline(tokens: Column) -> Column:
+        outline = F.try_parse_json(F.array_join(F.transform(tokens, outlined), ""))
+        return F.struct(tokens.alias("tokens"), outline.alias("outline"))
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_outline)
+
+
 def untyped_layout(data_type: T.DataType) -> str:
     """The SQL type with the same structs and arrays, but a variant in place of each other type."""
     if isinstance(data_type, T.StructType):
@@ -105,16 +140,16 @@ class Slot:
     Attributes:
         data_type: The expected type.
         content: What stands there, in the ``untyped_layout`` of that type.
-        text: The whole document as text.
+        located: The whole document as ``locate_values`` gives it, if it ``needs_locating``.
         sealed: The whole document as ``parse_sealed`` gives it.
-        path: The way from the document to this place, as a JSON path without the ``$``.
+        steps: The way from the document to this place, as the steps of a JSON path.
     """
 
     data_type: T.DataType
     content: Column
-    text: Column
+    located: Column
     sealed: Column
-    path: Column
+    steps: tuple[Column, ...] = ()
 
     @property
     def is_struct(self) -> bool:
@@ -170,8 +205,23 @@ class Slot:
             within = []
         return reduce(operator.or_, within, self.is_mistyped())
 
+    def needs_locating(self) -> Column:
+        """Whether ``read`` has to take a value, here or within, from the text of the document.
+
+        Parsing forgets the order of fields, white space, the spelling of fractions and the sign of
+        0.
+        """
+        if self.is_array:
+            return self._any_element(Slot.needs_locating)
+        if self.is_struct:
+            return reduce(operator.or_, [slot.needs_locating() for slot in self.fields().values()])
+        if not isinstance(self.data_type, T.StringType):
+            return F.lit(False)
+        is_zero = (self.content.cast("string") == "0").eqNullSafe(True) & ~self.is_typed()
+        return _is_of_kind(self.content, ["fraction", "object", "array"]) | is_zero
+
     def read(self) -> Column:
-        """The typed value. A mistyped one is null, or its JSON text where a string is expected."""
+        """The typed value. A mistyped one is null, or as written where a string is expected."""
         if self.is_struct:
             value = F.struct(*[slot.read().alias(name) for name, slot in self.fields().items()])
         elif self.is_array:
@@ -180,21 +230,32 @@ class Slot:
             value = self.content.cast(self.data_type.simpleString())
         if not isinstance(self.data_type, T.StringType):
             return F.when(self.is_typed(), value)
-        # A variant forgets the order of fields and turns 1.0 into 1, so there the text is asked.
-        is_faithful = _is_of_kind(self.content, ["string", "integer", "boolean"])
-        as_text = F.call_function("get_json_object", self.text, F.concat(F.lit("$"), self.path))
-        return F.when(is_faithful, value).when(~self.is_json_null(), as_text)
+        is_rewritten = self.located.isNotNull() & self.needs_locating()
+        return F.when(is_rewritten, self._as_written()).otherwise(value)
+
+    def _as_written(self) -> Column:
+        path = F.concat_ws("[1]", F.lit("$"), *self.steps)
+        first, last = (
+            F.try_variant_get(self.located["outline"], F.concat(path, F.lit(end)), "int")
+            for end in ("[0]", "[2]")
+        )
+        tokens = F.slice(self.located["tokens"], first + 1, last - first + 1)
+        return _trimmed(F.array_join(tokens, ""))
 
     def _inner(self, data_type: T.DataType, content: Column, step: Column) -> Slot:
-        return Slot(data_type, content, self.text, self.sealed, F.concat(self.path, step))
+        return Slot(data_type, content, self.located, self.sealed, (*self.steps, step))
 
     def _lookup(self, as_type: str) -> Column:
-        return F.try_variant_get(self.sealed, F.concat(F.lit("$[0]"), self.path), as_type)
+        return F.try_variant_get(self.sealed, F.concat(F.lit("$[0]"), *self.steps), as_type)
 
     def _any_element(self, test: Callable[[Slot], Column]) -> Column:
         return F.array_contains(self.map_elements(test), True).eqNullSafe(True)
 
 
+def _trimmed(text: Column) -> Column:
+    return F.rtrim(text, F.lit(" \t\r\n"))
+
+
 def _type_tag(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 4)
 

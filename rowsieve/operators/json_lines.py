@@ -15,6 +15,7 @@ from rowsieve.functions.columns import computed_once, constant
 from rowsieve.functions.json_values import (
     Slot,
     has_unexpected_field,
+    locate_values,
     parse_sealed,
     unseal,
     untyped_layout,
@@ -39,6 +40,9 @@ def parse_lines(lines: DataFrame, schema: StructType, *columns: str) -> DataFram
     * ``conforms``: whether it is a record with no mistyped value and no unexpected field.
     """
     parsed, document = _with_document(lines, schema)
+    if "record" in columns:
+        located = F.when(document.needs_locating(), locate_values(F.col("line_text")))
+        parsed = parsed.withColumn("_located", computed_once(located))
     builders = {
         "record": document.read,
         "outcome": lambda: (
@@ -97,7 +101,7 @@ def _with_document(lines: DataFrame, schema: StructType) -> tuple[DataFrame, Slo
         .withColumn("_sealed", computed_once(parse_sealed(text)))
         .withColumn("_content", computed_once(unseal(sealed, text, untyped_layout(schema))))
     )
-    return parsed, Slot(schema, F.col("_content"), text, sealed, F.lit(""))
+    return parsed, Slot(schema, F.col("_content"), F.col("_located"), sealed)
 
 
 def _state_codes(slot: Slot, paths: list[str], prefix: str) -> Column:

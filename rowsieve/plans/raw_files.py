@@ -12,6 +12,8 @@ from rowsieve.feeds import (
     CONTRACT_FIELDS,
     CONTRACT_RULES,
     CONTRACT_SCHEMA,
+    EMPLOYEE_ALIASES,
+    EMPLOYEE_COLUMNS,
     EMPLOYEE_NESTING,
     EMPLOYEE_SCHEMA,
     contract_rules,
@@ -19,6 +21,7 @@ from rowsieve.feeds import (
 from rowsieve.functions.csv_fields import split_fields
 from rowsieve.functions.text import ascii_lower
 from rowsieve.jobs.csv_files import audit_csv_structure, export_split
+from rowsieve.jobs.json_drift import load_evolving, load_repaired
 from rowsieve.jobs.nested_records import ingest_gated, load_json_lines
 from rowsieve.operators.csv_lines import (
     FAULTS,
@@ -116,6 +119,24 @@ def json_typed_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return loaded.unionByName(tables["quarantine"].drop("line_text"), allowMissingColumns=True)
 
 
+def json_drift_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load employee JSON after safe repairs, and give each line's outcome and repaired fields."""
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
+    folder = output or scratch_folder(spark, "json-repair")
+    tables = load_repaired(lines, EMPLOYEE_SCHEMA, EMPLOYEE_ALIASES, folder)
+    children = F.col("key_list").cast("array<struct<code:string, id:string, ntwk:bigint>>")
+    loaded = tables["records"].toDF(*ORIGIN, "outcome", "repairs", *EMPLOYEE_COLUMNS)
+    rejected = tables["quarantine"].drop("line_text")
+    return loaded.withColumn("key_list", children).unionByName(rejected, allowMissingColumns=True)
+
+
+def json_evolving_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load employee JSON with all the fields that senders added, and list the table's fields."""
+    lines = read_line_table(spark, data_dir, "employee_json_lines")
+    folder = output or scratch_folder(spark, "json-evolving")
+    return load_evolving(lines, EMPLOYEE_SCHEMA, folder)["fields"]
+
+
 def json_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and expected field, how many JSON values are absent, null, mistyped or typed."""
     lines = read_line_table(spark, data_dir, "employee_json_lines")

@@ -2,15 +2,20 @@
 
 import json
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from rowsieve.feeds import EMPLOYEE_NESTING, EMPLOYEE_SCHEMA
+from rowsieve.jobs.json_drift import case_sensitive_session, load_evolving, load_repaired
 from rowsieve.jobs.nested_records import gate_json_files, ingest_gated, load_json_lines
 from rowsieve.operators.json_lines import parse_lines
+from rowsieve.operators.json_repair import repair_lines
 from rowsieve.operators.json_schemas import infer_fields
+from rowsieve.plans.raw_files import json_drift_repair, json_evolving_load
 from rowsieve.sources.outputs import Output
+from rowsieve.sources.tables import read_table
 from tests.support import frame, rows_of
 
 FULL_RECORD = {
@@ -54,6 +59,77 @@ def test_outcome_conformance_and_value_of_each_line(spark):
     assert {row[0]: row[1:] for row in rows_of(parsed, "line_text", *columns)} == cases
 
 
+def test_a_mistyped_value_becomes_text_exactly_as_it_was_written(spark):
+    values = ["1.50", "1e3", "-0", "20250701.0", "1e999", "9" * 30, "true", "[ ]"]
+    values += ['{"b": 1.10, "a": ["]:\\"", {}]}']
+    texts = [f'{{"x": [{{"s": 2}}], "\\u0073" : {v} , "l": [null, {{"t":{v}}}]}}' for v in values]
+    schema = StructType.fromDDL("s string, l array<struct<t:string>>")
+    records = rows_of(parse_lines(as_lines(spark, texts), schema, "record"), "line_no", "record")
+    assert [record for _, record in records] == [(v, (None, (v,))) for v in values]
+
+
+def test_only_safe_repairs_are_made(spark):
+    cases = {
+        '{"n": -0, "s": "|\\u00e9", "other": 1e3}': ("fit", "", (0, "|é", None)),
+        '{"n": null, "N": 1, "l": [null, {}]}': ("fit", "", (None, None, (None, (None,)))),
+        '{"S": "a", "label": "b"}': ("fit", "", (None, None, None)),
+        '{"Label": "a", "flag": false}': ("fit", "", (None, None, None)),
+        '{"label": -0, "N": null}': ("repaired", "name,text", (None, "-0", None)),
+        f'{{"s": {"9" * 50}}}': ("repaired", "text", (None, "9" * 50, None)),
+        '{"L": {"X": "-7"}}': ("repaired", "name,number,wrap", (None, None, ((-7,),))),
+        '{"n": 1} more': ("unparsable", None, None),
+    }
+    unfit = ['"n": "07"', '"n": "-0"', '"n": " 7"', '"n": 7.0', '"n": 9223372036854775808']
+    unfit += ['"s": 1.0', '"s": true', '"s": ["1|"]', '"l": [[]]', '"l": "a"', '"l": {"x": "a"}']
+    cases |= {f"{{{member}}}": ("unfit", None, None) for member in unfit}
+    schema = StructType.fromDDL("n bigint, s string, l array<struct<x:bigint>>")
+    repaired = repair_lines(as_lines(spark, [*cases, " "]), schema, {"label": "s"})
+    result = rows_of(repaired, "line_text", "outcome", "repairs", "record")
+    assert {row[0]: row[1:] for row in result} == cases
+
+
+def test_repaired_records_need_no_second_repair(spark, sample_data, tmp_path):
+    result = json_drift_repair(spark, str(sample_data / "sf0.01"), f"{tmp_path}/first")
+    assert set(rows_of(result, "outcome")) >= {("fit",), ("repaired",), ("unparsable",)}
+
+    records = Output.open(spark, f"{tmp_path}/first")["records"].drop("outcome", "repairs")
+    as_json = f"to_json(struct({', '.join(EMPLOYEE_SCHEMA.names)})) AS line_text"
+    lines = records.selectExpr("file_id", "line_no", as_json)
+    again = load_repaired(lines, EMPLOYEE_SCHEMA, {}, f"{tmp_path}/second")["records"]
+    assert rows_of(again.where("outcome = 'fit'").drop("outcome", "repairs")) == rows_of(records)
+
+
+def test_an_evolving_table_keeps_every_field(spark, tmp_path):
+    first = [{"EmpID": 1, "EmpId": "", "a.b": [[{"x": 1}, None], None]}, {"EmpID": "1"}, "{"]
+    second = [{"EmpId": 1.5, "a.b": [[{"x": 0.5}, {"x": 2}]], "void": None}, ""]
+    output = load_evolving(as_lines(spark, first, second), EMPLOYEE_SCHEMA, f"{tmp_path}/out")
+    assert rows_of(output["fields"]) == [
+        (1, "EmpID", "bigint", 1, 1),
+        (2, "EmpId", "string", 2, 2),
+        (3, "a.b", "array<array<struct>>", 2, 2),
+        (4, "a.b.x", "double", 3, 2),
+        (5, "void", "string", 0, 0),
+    ]
+    assert rows_of(output["quarantine"]) == [
+        (1, 2, '{"EmpID": "1"}', "mistyped"),
+        (1, 3, "{", "unparsable"),
+    ]
+    assert rows_of(Output.open(case_sensitive_session(spark), output.folder)["records"]) == [
+        (1, 1, (1, "", (((1.0,), None), None), None)),
+        (2, 1, (None, "1.5", (((0.5,), (2.0,)),), None)),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["odd_data", "empty_data"])
+def test_drifting_feeds_lose_no_line(spark, request, tmp_path, tables):
+    data_dir = str(request.getfixturevalue(tables))
+    lines = read_table(spark, data_dir, "employee_json_lines").where("trim(line_text) != ''")
+    for load in (json_evolving_load, json_drift_repair):
+        load(spark, data_dir, folder := f"{tmp_path}/{load.__name__}")
+        output = Output.open(case_sensitive_session(spark), folder)
+        assert output["records"].count() + output["quarantine"].count() == lines.count()
+
+
 def test_load_keeps_nested_types_and_quarantines_raw_text(spark, tmp_path):
     lines = as_lines(spark, [FULL_RECORD, "", '{"EmpID": "1"}', "{"])
     output = load_json_lines(lines, EMPLOYEE_SCHEMA, f"{tmp_path}/out")
