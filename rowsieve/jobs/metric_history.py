@@ -58,5 +58,6 @@ def _score_new_files(
     # The id range reaches the scan, which then skips the row groups that hold only older files.
     nearby = rows.where(F.col("file_id").between(seen["first_id"], seen["last_id"]))
     new_files = Measured(files, seen["n_rows"], seen["n_bytes"])
-    new_rows = join_lookup(nearby, new_files, ["file_id"], "inner")
-    return count_passes(new_rows, rules, ["file_id", "arrival_day"])
+    if new_files.is_small:
+        nearby = join_lookup(nearby, new_files, ["file_id"], "semi")
+    return count_passes(nearby, rules, ["file_id"]).join(files, "file_id")

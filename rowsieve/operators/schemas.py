@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsieve.functions.columns import constant, named, stack
-from rowsieve.operators.joins import checkpoint_measured, join_lookup
+from rowsieve.operators.joins import Measured, checkpoint_measured, join_lookup
 from rowsieve.operators.links import find_roots
 from rowsieve.operators.ordering import look_back, number_rows
 from rowsieve.sources.tables import literal_table
@@ -234,7 +234,7 @@ def schema_drift(
     )
 
 
-def contradicted_fields(files: DataFrame, declared: DataFrame, found: DataFrame) -> DataFrame:
+def contradicted_fields(files: Measured, declared: DataFrame, found: DataFrame) -> DataFrame:
     """The paths at which the content of one of the ``files`` is not what was declared for it.
 
     ``found`` is the result of ``infer_fields``. The ``finding`` is ``undeclared``, ``not_found`` or
@@ -253,7 +253,7 @@ def contradicted_fields(files: DataFrame, declared: DataFrame, found: DataFrame)
     )
     columns = {"finding": finding, "declared_type": declared_type, "found_type": found_type}
     return (
-        join_lookup(sides, checkpoint_measured(files), ["file_id"], "semi")
+        join_lookup(sides, files, ["file_id"], "semi")
         .groupBy("file_id", "field_path")
         .agg(*named(columns))
         .where(F.col("finding").isNotNull())

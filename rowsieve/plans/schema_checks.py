@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from rowsieve.feeds import EMPLOYEE_SCHEMA
 from rowsieve.jobs.nested_records import gate_json_files
+from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.operators.json_schemas import infer_fields
 from rowsieve.operators.schemas import (
     contradicted_fields,
@@ -80,4 +81,6 @@ def declared_vs_found_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     declarations = read_table(spark, data_dir, "schema_fields")
     lines = read_line_table(spark, data_dir, "employee_json_lines")
     files = declarations.select("file_id").distinct().intersect(lines.select("file_id").distinct())
-    return contradicted_fields(files, declared_fields(declarations), infer_fields(lines))
+    files = checkpoint_measured(files)
+    found = infer_fields(join_lookup(lines, files, ["file_id"], "semi"))
+    return contradicted_fields(files, declared_fields(declarations), found)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -76,6 +77,21 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all Spark jobs of the action together write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows as plain tuples, sorted with nulls first."""
     return sorted(map(_plain, rows), key=_sort_key)
@@ -113,6 +129,8 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _plain(value):
+    if isinstance(value, float) and math.isnan(value):
+        return math.inf  # Unlike NaN, this equals itself and can be sorted.
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value

@@ -1,6 +1,7 @@
 """A key that holds most rows changes no result, and no single task receives it whole."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -16,10 +17,12 @@ from rowsieve.operators.ordering import (
     sort_rows,
     with_next_event,
 )
+from rowsieve.plans.index import REPORTS
 from rowsieve.plans.nested_checks import header_validation
 from rowsieve.plans.row_checks import collated_validation
 from rowsieve.sources.files import read_lines
-from tests.support import frame, plan_of, rows_of
+from tests.samples import contract, delivery
+from tests.support import add_rows, frame, plan_of, rows_of, rows_shuffled
 
 N_ROWS = 900
 
@@ -134,3 +137,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, set_conf, tmp_pat
     numbered = number_lines(read_lines(spark, str(tmp_path))).collect()
     assert len(numbered) == 523
     assert all(row.line_no == int(row.line_text) for row in numbered)
+
+
+@pytest.mark.parametrize("name", ["incremental_compliance", "approx_expiry_quantiles"])
+def test_rows_are_summed_up_before_they_meet_the_register(spark, tmp_path, as_if_huge, name):
+    add_rows(tmp_path, "contract_rows", [contract(no % 5, no) for no in range(5_000)])
+    add_rows(tmp_path, "feed_files", [delivery(no, datetime(2025, 3 + no, 1)) for no in range(5)])
+    assert 0 < rows_shuffled(spark, lambda: REPORTS[name](spark, str(tmp_path)).collect()) < 250
