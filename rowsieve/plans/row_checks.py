@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsieve.feeds import CONTRACT_FIELDS, RECENCY, contract_cleaning, contract_rules
-from rowsieve.functions.dates import real_date
+from rowsieve.functions.dates import loose_date_sql, real_date
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.keys import top_rows
 from rowsieve.operators.ordering import number_rows, sort_rows
@@ -25,6 +26,12 @@ from rowsieve.plans.common import REPORTING_DAY, senders
 from rowsieve.rules import RuleSet
 from rowsieve.sources.tables import ORIGIN, read_table
 
+# A contract must not have ended when it is sent, nor since.
+EXPIRY_CONDITIONS = (
+    "to_date(contractexpdate) >= to_date(sent_at)",
+    "current_date <= contractexpdate",
+)
+
 
 def collated_validation(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, error_column: str = "row_error"
@@ -121,6 +128,23 @@ def expiry_forecast(
     return forecast_expiry(_contracts(spark, data_dir), expiry, timeless, days)
 
 
+def expiry_when_sent(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    conditions: Sequence[str] = EXPIRY_CONDITIONS,
+) -> DataFrame:
+    """Whether each contract had ended when it was sent, or has since, with dates read loosely."""
+    rows = read_table(spark, data_dir, "contract_rows")
+    verdict = ["status", "failed_rules"]
+    return annotate(rows, RuleSet.from_sql(conditions).for_table(rows, as_of), *verdict).selectExpr(
+        *ORIGIN,
+        f"{loose_date_sql('contractexpdate')} AS expiry_date",
+        "to_date(sent_at) AS sent_day",
+        *verdict,
+    )
+
+
 def normalize_and_revalidate(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsieve.jobs.related_tables import RelatedTable, split_related
 from rowsieve.jobs.table_split import write_by_status
 from rowsieve.operators.joins import join_lookup
 from rowsieve.operators.json_schemas import count_value_kinds
@@ -63,6 +64,33 @@ def order_lines_rollup_validation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def cascading_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Split customers, orders and lines together, and trace each quarantined row to its cause."""
+    # Each table's rule and key, and the table and column by which it refers to its parent.
+    layout = {
+        "customer": ("c_acctbal >= 0", "c_custkey"),
+        "orders": ("o_totalprice <= 450000", "o_orderkey", "customer", "o_custkey"),
+        "lineitem": ("l_quantity <= 45", "l_orderkey", "orders", "l_orderkey"),
+    }
+    tables = {
+        name: RelatedTable(read_table(spark, data_dir, name), RuleSet.from_sql([rule]), *links)
+        for name, (rule, *links) in layout.items()
+    }
+    result = split_related(tables, output or scratch_folder(spark, "related-tables"))
+
+    def listed(name: str) -> DataFrame:
+        return result.quarantined(name).selectExpr(
+            f"'{name}' AS table_name",
+            f"bigint({tables[name].key}) AS row_key",
+            f"int({'l_linenumber' if name == 'lineitem' else 'NULL'}) AS line_number",
+            *("reason", "cause_table", "bigint(cause_key) AS cause_key"),
+        )
+
+    return reduce(DataFrame.union, map(listed, tables))
+
+
 def event_props_schema_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the fields and kinds found in ``props``, which should hold an integer k."""
     events = read_table(spark, data_dir, "events")

@@ -111,6 +111,12 @@ ODD_JSON_LINES = [
 ]
 ODD_PROPS = [None, '{"k": 1}', '{"k": 1.0}', '{"k": null}', '{"K": [1], "k": "1"}', '{"k": -0}']
 
+EVENT_TIMES = [
+    datetime(2024, 1, 25, 23, 59, 59, 999_999),
+    datetime(2024, 1, 26),
+    datetime(2023, 3, 26, 2, 30, 0, 1),
+]
+
 EXPECTED_FIELDS = [
     ("Code", "bigint"),
     ("ContractExpDate", "string"),
@@ -124,11 +130,12 @@ EXPECTED_FIELDS = [
 ]
 
 WAREHOUSE_SCHEMAS = {
-    "customer": "c_custkey bigint, c_name string",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "customer": "c_custkey bigint, c_name string, c_acctbal double",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz, o_totalprice double",
     "lineitem": """l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double,
         l_discount double, l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz""",
-    "events": "event_id bigint, event_type string, props string",
+    "events": """event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,
+        props string""",
 }
 
 
@@ -256,10 +263,11 @@ class OddRows(Random):
         yield from [("OLD", "abc", long_ago, second_day), ("NEW", None, second_day, None)]
 
     def customer(self) -> Iterator[tuple]:
-        return ((key, self.choice([*GOOD_NAMES, None])) for key in range(10))
+        return ((key, self.choice([*GOOD_NAMES, None]), self._amount()) for key in range(10))
 
     def orders(self) -> Iterator[tuple]:
-        return ((key, self._mostly(range(12), [None]), self._sent_at()) for key in range(60))
+        for key in range(60):
+            yield key, self._mostly(range(12), [None]), self._sent_at(), self._amount()
 
     def lineitem(self) -> Iterator[tuple]:
         for part_key in range(150):
@@ -277,7 +285,18 @@ class OddRows(Random):
 
     def events(self) -> Iterator[tuple]:
         for event_id, props in enumerate([*ODD_PROPS, *ODD_JSON_LINES] * 2):
-            yield from self._with_retries((event_id, self.choice(["view", "View", None]), props))
+            event = (
+                event_id,
+                self._mostly(EVENT_TIMES, [None]),
+                self._mostly([1, 2**40], [None]),
+                self._mostly(["view", "View", None], ODD_NAMES, 0.3),
+                self._amount(),
+                props,
+            )
+            yield from self._with_retries(event)
+
+    def _amount(self) -> float | None:
+        return self._mostly([0.0, 1e-7, 200.0], [-0.5, 450_000.5, float("nan"), None], 0.4)
 
     def _mostly(self, good: Sequence, odd: Sequence, odd_share: float = 0.1):
         return self.choice(odd if self.random() < odd_share else good)

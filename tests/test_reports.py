@@ -10,11 +10,13 @@ from tests.support import assert_matches_sql, paths_for_large_data, plan_of
 
 STATEMENTS = load_statements()
 
-# These have no single right answer; test_estimates.py and test_catalog.py cover them.
+# SQL cannot state these; test_estimates.py, test_catalog.py and test_json.py cover them.
 WITHOUT_SQL = {
     "approx_key_distinctness",
     "catalog_rule_dry_run",
     "cross_column_rule_discovery",
+    "json_drift_repair",
+    "json_evolving_load",
     "review_reject_model",
     "sampled_compliance_estimate",
 }
