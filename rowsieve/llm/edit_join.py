@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -33,16 +33,19 @@ _ENTRY = "key long, doc_id long, line_no int, line string, is_indexed boolean, r
 _LINK = "first_doc_id long, first_line_no int, doc_id long, line_no int, distance int"
 
 
-def link_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+def link_lines(lines: DataFrame, max_edits: int, all_links: bool = True) -> DataFrame:
     """The pairs of lines within ``max_edits`` of each other, the earlier line first.
 
     ``lines`` holds distinct lines as ``doc_id``, ``line_no``, ``line``, and those of their segment
-    ``keys`` under which they meet another line.
+    ``keys`` under which they meet another line. Without ``all_links``, a bucket gives each line
+    only one link to an earlier line. Every line that has any still gets one, at far less cost where
+    thousands are all alike.
     """
     lines = lines.select("doc_id", "line_no", "line", "keys")
     entries = map_rows(lines, partial(_first_entries, max_edits), _ENTRY)
     buckets = _bounded_buckets(entries, max_edits).repartition("key").sortWithinPartitions("key")
-    return map_partitions(buckets, partial(_verify_buckets, max_edits), _LINK).distinct()
+    verify = partial(_verify_buckets, max_edits, None if all_links else 1)
+    return map_partitions(buckets, verify, _LINK).distinct()
 
 
 def _bounded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -107,28 +110,38 @@ def _finer_entries(
         yield key, doc_id, line_no, line, is_indexed and is_own, rest[:start] + rest[stop:]
 
 
-def _verify_buckets(max_edits: int, members: Iterable[tuple]) -> Iterator[tuple]:
+def _verify_buckets(
+    max_edits: int, links_per_line: int | None, members: Iterable[tuple]
+) -> Iterator[tuple]:
     for _, bucket in groupby(members, itemgetter(0)):
         lines, indexed = {}, set()
         for _, doc_id, line_no, line, is_indexed in bucket:
             lines[doc_id, line_no] = line
             if is_indexed:
                 indexed.add((doc_id, line_no))
-        if indexed and len(lines) > 1:
-            yield from _verify_bucket(lines, indexed, max_edits)
-
-
-def _verify_bucket(lines: dict[tuple, str], indexed: set[tuple], max_edits: int) -> Iterator[tuple]:
-    places = [*indexed, *(lines.keys() - indexed)]
+        if not indexed or len(lines) == 1:
+            continue
+        for place, earlier in _candidates(lines, indexed, max_edits):
+            links = (
+                (*other, *place, bounded_edit_distance(lines[other], lines[place], max_edits))
+                for other in earlier
+            )
+            yield from islice((link for link in links if link[-1] is not None), links_per_line)
+
+
+def _candidates(
+    lines: dict[tuple, str], indexed: set[tuple], max_edits: int
+) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """For each line of a bucket, the earlier ones to compare it with, likeliest first."""
+    places = sorted(lines)
+    is_indexed = np.array([place in indexed for place in places])
     histograms = np.array([_histogram(lines[place]) for place in places], np.int32)
-    for row, place in enumerate(places[: len(indexed)]):
+    histograms = histograms[:, np.ptp(histograms, axis=0) > 0]
+    for row in range(1, len(places)):
         # An edit changes two character counts at most, which rules out most pairs cheaply.
-        differences = np.abs(histograms[row + 1 :] - histograms[row]).sum(axis=1)
-        for other_row in np.flatnonzero(differences <= 2 * max_edits) + row + 1:
-            other = places[other_row]
-            distance = bounded_edit_distance(lines[place], lines[other], max_edits)
-            if distance is not None:
-                yield *min(place, other), *max(place, other), distance
+        differences = np.abs(histograms[:row] - histograms[row]).sum(axis=1)
+        rows = np.flatnonzero((differences <= 2 * max_edits) & (is_indexed[:row] | is_indexed[row]))
+        yield places[row], map(places.__getitem__, rows[differences[rows].argsort(kind="stable")])
 
 
 def _histogram(line: str) -> np.ndarray:

@@ -59,7 +59,7 @@ def similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> D
     of the later one, and their ``distance``. Lines count from 0.
     """
     texts = identified_texts(docs)
-    return _links(texts, _signatures(texts, matching), matching)
+    return _links(texts, _signatures(texts, matching), matching, all_links=True)
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -81,7 +81,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
         signatures.groupBy("digest")
         .agg(_first_place())
         .select("first.*")
-        .join(_links(texts, signatures, matching), _PLACE, "anti")
+        .join(_links(texts, signatures, matching, all_links=False), _PLACE, "anti")
         .groupBy("doc_id")
         .agg(F.collect_list("line_no").alias("originals"))
     )
@@ -130,7 +130,9 @@ def _sign_chunk(matching: LineMatching, ids: pa.Array, texts: pa.Array) -> tuple
     return columns
 
 
-def _links(texts: DataFrame, signatures: DataFrame, matching: LineMatching) -> DataFrame:
+def _links(
+    texts: DataFrame, signatures: DataFrame, matching: LineMatching, all_links: bool
+) -> DataFrame:
     probes = signatures.select(*_PLACE, "digest", F.posexplode("keys").alias("probe_no", "key"))
     line = F.xxhash64("digest")
     is_meeting = (F.min("probe_no") <= matching.max_edits) & (F.min(line) != F.max(line))
@@ -143,7 +145,7 @@ def _links(texts: DataFrame, signatures: DataFrame, matching: LineMatching) -> D
     )
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with_text = join_decisions(lines, suspects, "inner", _PLACE).dropDuplicates(_PLACE)
-    return link_lines(with_text, matching.max_edits)
+    return link_lines(with_text, matching.max_edits, all_links)
 
 
 def _first_place() -> Column:

@@ -82,6 +82,24 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, as_if_huge):
     assert rows_of(similar_lines(documents(spark, docs))) == all_links(docs, LineMatching())
 
 
+def test_exactly_the_lines_with_an_earlier_match_go(spark):
+    docs = misspelt_docs(5, [NOTICE, prose(1, 20)], 60)
+    expected, earlier = [], []
+    for doc_id, text in docs:
+        kept = []
+        for line in text.split("\n"):
+            if all(bounded_edit_distance(line, other, 2) is None for other in earlier):
+                kept.append(line)
+            earlier.append(line)
+        expected.append((doc_id, "\n".join(kept), 4, 4 - len(kept)))
+    assert rows_of(dedup_lines(documents(spark, docs))) == expected
+
+
+def test_lines_that_only_count_up_are_settled_without_their_millions_of_links(spark):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", f"printf('{NOTICE}: %04d', id) AS text")
+    assert rows_of(dedup_lines(docs).where("n_removed = 0"), "doc_id") == [(0,)]
+
+
 def test_a_template_is_cut_where_its_lines_differ():
     chance = Random(0)
     filled = [f"{'x' * 500}{chance.randrange(10**9):09}{'y' * 40}" for _ in range(64)]
