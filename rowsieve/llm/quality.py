@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import computed_once, constant, named, sql_array
 from rowsieve.llm.documents import boxed
 from rowsieve.operators.joins import Measured, checkpoint_measured, join_lookup
+from rowsieve.sources.scratch import checkpoint
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "number", "stop", "mark", "symbol")
 N_COMMON_WORDS = 20
@@ -30,6 +31,12 @@ REPEAT_WINDOW = 5
 
 # Function words are short, whereas the frequent long words follow the topic.
 _MAX_COMMON_WORD_CHARS = 6
+# The words of a longer document weigh less each. Weights are whole numbers, so that sums are exact.
+_WORDS_PER_VOTE = 300
+_FULL_WEIGHT = 10_000
+# Guiraud's index, distinct words over the root of all words, is well above this for any prose.
+_MIN_VARIETY = 2.5
+
 _LETTERS_AND_SPACES = r"[\sa-z\p{Ll}\p{Lm}\p{Lo}\p{M}]+"
 _RARER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
@@ -82,8 +89,9 @@ class References:
 def fit_references(docs: DataFrame, min_words: int = 2_000) -> References:
     """Learn the references from all documents given, which may be a trusted set or the corpus.
 
-    Class shares are medians over the documents, so that junk among them does not shift a reference.
-    A language needs ``min_words`` to get one. Equally common words are ranked by their spelling.
+    Junk among them barely shifts a reference: class shares are medians, no document outweighs a
+    few hundred words, and one that only repeats a few words has no weight. A language needs
+    ``min_words`` of weight to get a reference. Equally common words are ranked by their spelling.
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where("text != ''")
     counted = _with_class_counts(_with_words(texts))
@@ -92,11 +100,11 @@ def fit_references(docs: DataFrame, min_words: int = 2_000) -> References:
         F.median(F.round(F.col("class_counts")[index] / F.col("n_classed"), 3))
         for index in range(len(CHARACTER_CLASSES))
     ]
-    classes = checkpoint_measured(
+    classes = checkpoint(
         counted.rollup("lang").agg(
             F.array(*medians).alias("char_shares"), F.grouping("lang").alias("is_total")
         )
-    ).rows
+    )
     total = classes.where("is_total = 1").select("char_shares").collect()
     languages = _common_words(texts, min_words).join(classes.drop("is_total"), "lang")
     return References(checkpoint_measured(languages), total[0].char_shares if total else None)
@@ -181,14 +189,16 @@ def _is_within(distance: str, limit: float, n_bins: int, n_drawn: Column) -> Col
 def _common_words(texts: DataFrame, min_words: int) -> DataFrame:
     """The common words of each language, padded with nulls to a fixed number, and their shares."""
     word = F.col("word")
-    counts = (
-        texts.where("lang IS NOT NULL")
-        .select("lang", F.explode(_between_spaces()).alias("word"))
-        .where(word != "")
+    n_words = F.size("words")
+    is_varied = F.size(F.array_distinct("words")) >= _MIN_VARIETY * F.sqrt(n_words)
+    weight = F.ceil(_FULL_WEIGHT / F.greatest(n_words / _WORDS_PER_VOTE, F.lit(1)))
+    split = _with_columns(texts.dropna(), words=F.array_remove(_between_spaces(), ""))
+    counts = checkpoint(
+        _with_columns(split.where(is_varied), weight=weight)
+        .select("lang", "weight", F.explode("words").alias("word"))
         .groupBy("lang", F.when(F.length(word) <= _MAX_COMMON_WORD_CHARS, word).alias("word"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
-    counts = checkpoint_measured(counts).rows
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), word))
     top = (
@@ -203,7 +213,7 @@ def _common_words(texts: DataFrame, min_words: int) -> DataFrame:
     )
     ranks = f"sequence(0, {N_COMMON_WORDS - 1})"
     shares = f"transform({ranks}, rank -> coalesce(get(top, rank).count, 0) / total)"
-    return top.join(totals.where(F.col("total") >= min_words), "lang").selectExpr(
+    return top.join(totals.where(F.col("total") >= min_words * _FULL_WEIGHT), "lang").selectExpr(
         "lang",
         f"transform({ranks}, rank -> get(top, rank).word) AS common_words",
         f"array_append({shares}, 1 - n_common / total) AS word_shares",

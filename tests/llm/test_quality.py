@@ -43,6 +43,7 @@ def distance_by_hand(shares, reference):
 def references(spark):
     rows = [(seed, prose(seed, 200, lang), lang) for lang in ("en", "de") for seed in range(30)]
     junk = [(seed, prose(seed, 200).upper().replace(" ", "!!! ")) for seed in range(5)]
+    junk += [(0, "buy it now " * 200)] * 20 + [(0, " ".join(map(str, range(100_000))))]
     return fit_references(documents(spark, [*rows, *junk, (1, prose(1, 50), "xx")]))
 
 
