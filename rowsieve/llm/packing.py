@@ -2,7 +2,7 @@
 
 The plan is made from a histogram of the lengths (see ``packing_plan``). It names a sequence for the
 n-th piece of each size, so the pieces only have to be numbered, which many tasks do at once even
-when most pieces are equally long.
+when most pieces are equally long. Their token ids take no part in that.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def pack_pieces(
     n_sizes = min(n_sizes, window)
     size = F.expr(f"int((bigint(length) * {n_sizes} + {window - 1}) DIV {window})")
     sized = scratch_table(
-        pieces.drop("sequence_id", "offset").select(
-            size.alias("size"), "doc_id", "start", F.struct("*").alias("piece")
-        )
+        pieces.drop("sequence_id", "offset")
+        .select(size.alias("size"), "doc_id", "start", "length", F.struct("*").alias("piece"))
+        .withColumn("piece_id", F.monotonically_increasing_id())
     )
     fitting_size = F.when(F.col("size").between(1, n_sizes), F.col("size"))
     counts = Counter(dict(sized.groupBy(fitting_size).count().collect()))
@@ -57,16 +57,17 @@ def pack_pieces(
         .orderBy(F.desc("size"), "piece_no")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        number_rows(sized, ["doc_id", "start"], ["size"], "piece_no")
+    places = (
+        number_rows(sized.drop("piece"), ["doc_id", "start", "length"], ["size"], "piece_no")
         .join(F.broadcast(ranges), "size")
         .where("piece_no BETWEEN first_no AND last_no")
         .withColumn(
             "sequence_id", F.expr("first_sequence + (piece_no - first_no) DIV per_sequence")
         )
-        .withColumn("offset", F.coalesce(F.sum("piece.length").over(earlier), F.lit(0)))
-        .select("piece.*", "sequence_id", "offset")
+        .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+        .select("piece_id", "sequence_id", "offset")
     )
+    return sized.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def build_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
