@@ -130,3 +130,17 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def _read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+QUERIES = (
+    line_dedup,
+    simhash_near_dedup,
+    html_extraction,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    url_filter,
+    license_scan,
+    benchmark_decontamination,
+    sequence_packing,
+)

@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from rowsieve.llm import queries
+from rowsieve.llm.__main__ import main
 from rowsieve.sources.scratch import scratch_table
 from rowsieve.sources.tables import read_table
 from tests.llm.corpus import DOCUMENTS, document_rows, documents, prose
@@ -22,19 +23,7 @@ from tests.support import add_rows, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 
-ALL_QUERIES = [
-    queries.line_dedup,
-    queries.simhash_near_dedup,
-    queries.html_extraction,
-    queries.quality_rules,
-    queries.sharding,
-    queries.substring_dedup,
-    queries.url_filter,
-    queries.license_scan,
-    queries.benchmark_decontamination,
-    queries.sequence_packing,
-    corpus_pipeline.run,
-]
+ALL_QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 @pytest.fixture
@@ -144,3 +133,11 @@ def test_the_examples_of_the_guide_run(spark, sample_data, tmp_path):
     given = {"spark": spark, "data_dir": sample_data / "sf0.001", "output_dir": tmp_path}
     names = runpy.run_path(str(script), given)
     assert all(names[result].count() for result in ("articles", "to_move", "sequences"))
+
+
+def test_the_command_line_writes_a_result_and_replaces_none(spark, sample_data, tmp_path):
+    command = ["license_scan", str(sample_data / "sf0.001"), f"{tmp_path}/out"]
+    main(command, spark)
+    assert spark.read.parquet(f"{tmp_path}/out").where("terms != 'none'").count() > 0
+    with pytest.raises(FileExistsError):
+        main(command, spark)
