@@ -1,13 +1,13 @@
 """Keep a valid and an invalid table, and move rows across as they expire.
 
-Valid rows are stored by the year in which they expire. A sweep reads and replaces only the years
-up to its own, and stores the shortened years and the moved rows in one step, so a repeated or
-interrupted sweep neither loses nor doubles a row.
+Valid rows are stored by the period in which they expire: a month within the current year, and else
+a year. A sweep reads and replaces only the periods that have begun, and stores what is left of them
+and the moved rows in one step, so a repeated or interrupted sweep neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
-from datetime import MINYEAR, date
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from rowsieve.sources.tables import ORIGIN
 
 EXPIRED = "expired"
 
-_BY_YEAR = {"valid": "expiry_year"}
+_BY_PERIOD = {"valid": "expiry_period"}
 
 
 def load_rows(store: Store, rows: DataFrame, rules: RuleSet, expiry: Column, day: date) -> None:
@@ -34,35 +34,35 @@ def load_rows(store: Store, rows: DataFrame, rules: RuleSet, expiry: Column, day
     parts = split(fresh, rules)
     last_day = F.coalesce(expiry, F.lit(date.max))
     tables = {
-        "valid": parts.valid.withColumns({"expires_on": last_day, "expiry_year": F.year(last_day)}),
+        "valid": _with_period(parts.valid.withColumn("expires_on", last_day), day),
         "invalid": parts.invalid.withColumn("invalid_since", F.lit(day)),
     }
-    store.commit(f"load {day}", tables, _BY_YEAR)
+    store.commit(f"load {day}", tables, _BY_PERIOD)
 
 
 def sweep(store: Store, day: date) -> None:
     """Move the valid rows that expired before ``day``, if there are any."""
-    last_year = max(day.year, _last_sweep(store)[1])
-    due = valid_rows(store).where(F.col("expiry_year") <= last_year)
+    last_period = max(day.year * 100 + day.month, _last_sweep(store)[1])
+    due = valid_rows(store).where(F.col("expiry_period") <= last_period)
     has_expired = F.col("expires_on") < F.lit(day)
-    moved = due.where(has_expired).drop("expires_on", "expiry_year")
+    moved = due.where(has_expired).drop("expires_on", "expiry_period")
     if moved.isEmpty():
         return
     tables = {
-        "valid": due.where(~has_expired),
+        "valid": _with_period(due.where(~has_expired), day),
         "invalid": moved.withColumns({"error": F.lit(EXPIRED), "invalid_since": F.lit(day)}),
     }
-    store.commit(f"sweep {day}", tables, _BY_YEAR, notes={"last_year": last_year})
+    store.commit(f"sweep {day}", tables, _BY_PERIOD, notes={"last_period": last_period})
 
 
 def valid_rows(store: Store) -> DataFrame:
-    """The valid table: all written from the last sweep on, and the later years from before it."""
-    step_no, last_year = _last_sweep(store)
+    """The valid table: all written from the last sweep on, and the later periods from before."""
+    step_no, last_period = _last_sweep(store)
     recent = read_across(store.steps[step_no:], "valid")
     if not step_no:
         return recent
     earlier = read_across(store.steps[:step_no], "valid")
-    return recent.unionByName(earlier.where(F.col("expiry_year") > last_year))
+    return recent.unionByName(earlier.where(F.col("expiry_period") > last_period))
 
 
 def invalid_rows(store: Store) -> DataFrame:
@@ -71,6 +71,15 @@ def invalid_rows(store: Store) -> DataFrame:
 
 
 def _last_sweep(store: Store) -> tuple[int, int]:
-    """The number of the last step that was a sweep, and the last year that it replaced."""
-    sweeps = [(no, step.notes["last_year"]) for no, step in enumerate(store.steps) if step.notes]
-    return max(sweeps, default=(0, MINYEAR))
+    """The number of the last step that was a sweep, and the last period that it replaced."""
+    for step_no in reversed(range(len(store.steps))):
+        if notes := store.steps[step_no].notes:
+            return step_no, notes["last_period"]
+    return 0, 0
+
+
+def _with_period(rows: DataFrame, day: date) -> DataFrame:
+    """Add the first month of each row's period, as a number such as 202507."""
+    year = F.year("expires_on")
+    month = F.when(year <= day.year, F.month("expires_on")).otherwise(1)
+    return rows.withColumn("expiry_period", year * 100 + month)

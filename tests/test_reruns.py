@@ -175,3 +175,13 @@ def test_sweeps_move_each_expired_row_once(spark, tmp_path):
 
     add_rows(tmp_path, "contract_rows", [(2, *row[1:]) for row in rows])
     assert rows_of(sweep(), "contractexpdate", "invalid_since") == in_order([*zip(ends, since)] * 2)
+
+
+def test_a_sweep_rewrites_only_its_own_month(spark, tmp_path, open_store):
+    ends = ["2025-08-01", "2025-08-20", "2025-09-01", "2026-01-01"]
+    rows = [contract(1, no, contractexpdate=end) for no, end in enumerate(ends)]
+    add_rows(tmp_path, "contract_rows", rows)
+    days, store = [date(2025, 8, 10)], f"{tmp_path}/store"
+    swept = lifecycle.expired_contract_sweep(spark, str(tmp_path), sweep_days=days, output=store)
+    assert rows_of(swept.where("status = 'valid'"), "line_no") == [(1,), (2,), (3,)]
+    assert rows_of(open_store().latest("valid"), "line_no") == [(1,)]
