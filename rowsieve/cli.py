@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from rowsieve import feeds
 from rowsieve.jobs.csv_files import audit_csv_structure, check_csv_files, split_csv_files
+from rowsieve.jobs.json_drift import load_evolving, load_repaired
 from rowsieve.jobs.nested_records import gate_json_files, ingest_gated, validate_json_files
 from rowsieve.jobs.table_split import write_by_status
 from rowsieve.operators.nested import Nesting
@@ -136,6 +137,23 @@ def ingest_json(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def repair_json(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load JSON records after safe repairs, quarantine the rest, and count them by outcome."""
+    lines = number_lines(read_lines(spark, args.input))
+    aliases = _read_config(args.aliases) if args.aliases else feeds.EMPLOYEE_ALIASES
+    tables = load_repaired(lines, _json_schema(args), aliases, args.output)
+    outcomes = tables["records"].select("outcome").union(tables["quarantine"].select("outcome"))
+    _deliver(outcomes.groupBy("outcome").count(), args)
+    return EXIT_OK
+
+
+def evolve_json(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load JSON records with all their fields, expected or not, and list those fields."""
+    lines = number_lines(read_lines(spark, args.input))
+    _deliver(load_evolving(lines, _json_schema(args), args.output)["fields"].sort("field_no"), args)
+    return EXIT_OK
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made report on a folder of Parquet tables."""
     build = REPORTS[args.name]
@@ -185,6 +203,10 @@ def _build_parser() -> argparse.ArgumentParser:
     add(split_json, "input", "output", "--nesting", "--schema", "--infer-types")
     add(gate_json, "input", "--schema", "--save")
     add(ingest_json, "input", "output", "--nesting", "--schema", "--save")
+    add(evolve_json, "input", "output", "--schema", "--save")
+
+    command = add(repair_json, "input", "output", "--schema", "--save")
+    command.add_argument("--aliases", metavar="FILE", help="JSON object from other names to fields")
 
     command = add(report, "--as-of", "--save")
     command.add_argument("name", choices=REPORTS, metavar="name", help="see the command 'list'")

@@ -19,8 +19,6 @@ from rowsieve.sources.tables import ORIGIN, literal_table
 # More fields than this mean that values are used as names, which no table can hold as columns.
 MAX_FIELDS = 100_000
 
-_LINE_FIELDS = "file_id bigint, line_no bigint, line_text string, outcome string"
-
 
 def load_repaired(
     lines: DataFrame, schema: T.StructType, aliases: Mapping[str, str], output_path: str
@@ -51,8 +49,9 @@ def load_evolving(lines: DataFrame, expected: T.StructType, output_path: str) ->
     parsed = checkpoint(parse_lines(lines, expected, "outcome"))
 
     # Spark's file reader keeps the values of a field of mixed kinds as they were written.
-    record = F.format_string('{"file_id":%d,"line_no":%d,"record":%s}', *ORIGIN, "line_text")
-    rejected = F.to_json(F.struct(*ORIGIN, "line_text"))
+    origin = F.struct(*ORIGIN).alias("origin")
+    record = F.format_string('{"origin":%s,"record":%s}', F.to_json(origin), "line_text")
+    rejected = F.to_json(F.struct(origin, "line_text"))
     documents = parsed.select(F.when(is_loaded, record).otherwise(rejected), "outcome")
     documents.write.partitionBy("outcome").text(folder)
 
@@ -61,13 +60,13 @@ def load_evolving(lines: DataFrame, expected: T.StructType, output_path: str) ->
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"the records have more than {MAX_FIELDS} different fields")
 
-    record_type = _nest(fields[::-1], depth=1)
-    schema = T.StructType.fromDDL(_LINE_FIELDS).add("record", record_type)
+    schema = parsed.select(origin, "line_text", "outcome").schema
+    schema.add("record", _nest(fields[::-1], depth=1))
     loaded = case_sensitive_session(spark).read.json(folder, schema, lineSep="\n")
-    records = loaded.where(is_loaded).select(*ORIGIN, "record")
+    records = loaded.where(is_loaded).select("origin.*", "record")
     tables = {
         "records": records,
-        "quarantine": loaded.where(~is_loaded).drop("record"),
+        "quarantine": loaded.where(~is_loaded).select("origin.*", "line_text", "outcome"),
         "fields": _count_values(records, fields),
     }
     return Output.open(spark, write_output(output_path, tables).folder)

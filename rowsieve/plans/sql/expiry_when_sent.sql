@@ -3,8 +3,9 @@ WITH parsed AS (
            regexp_extract(regexp_replace(contractexpdate, '^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$', '', 'g'),
                           '(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?$',
                           ['y', 'm', 'd']) AS part,
-           try(make_date(nullif(part['y']::INTEGER, 0), coalesce(TRY_CAST(part['m'] AS INTEGER), 1),
-                         coalesce(TRY_CAST(part['d'] AS INTEGER), 1))) AS expiry_date,
+           TRY_CAST(if(part['y'] > '0000', part['y'], NULL)
+                    || '-' || coalesce(nullif(part['m'], ''), '1')
+                    || '-' || coalesce(nullif(part['d'], ''), '1') AS DATE) AS expiry_date,
            expiry_date >= sent_day AS in_time, DATE '2025-07-01' <= expiry_date AS still_running
     FROM contract_rows
 )

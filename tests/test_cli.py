@@ -77,6 +77,19 @@ def test_ingest_json(run, spark, tmp_path):
     assert rows_of(rejected, "line_no", "error") == [(1, "!(sku > 0)")]
 
 
+def test_repair_json_takes_aliases(run, spark, tmp_path):
+    (tmp_path / "aliases.json").write_text('{"no": "number"}')
+    command = "repair-json @in.json @out --aliases @aliases.json --schema struct<number:string>"
+    assert run(command) == EXIT_OK
+    records = spark.read.parquet(f"{tmp_path}/out/records")
+    assert rows_of(records, "repairs", "number") == [("name,text", "1")]
+
+
+def test_evolve_json_lists_the_fields(run, capsys):
+    assert run("evolve-json @in.json @out") == EXIT_OK
+    assert "items.sku" in capsys.readouterr().out
+
+
 def test_report_takes_only_its_own_options(run, spark, tmp_path):
     add_rows(tmp_path, "contract_rows", [contract(1, 1)])
     assert run("report rule_violations @ --as-of 2031-01-01 --save @log") == EXIT_OK
