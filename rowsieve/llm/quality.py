@@ -265,9 +265,11 @@ def _with_word_and_line_counts(rows: DataFrame) -> DataFrame:
         for rank in range(N_COMMON_WORDS)
     ]
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    # Beside a lambda, the counting loops are compiled one by one. Fused with the rest of the stage,
-    # they would make a method that is too long for the JVM to compile.
-    rows = _with_columns(rows, common_counts=sql_array(occurrences, "bigint"), lines=lines)
+    # Because this test is a lambda, the counting loops are compiled one by one. Fused with the rest
+    # of the stage, they would make a method that is too long for the JVM to compile.
+    has_reference = F.exists("common_words", lambda word: word.isNotNull())
+    common_counts = F.when(has_reference, sql_array(occurrences, "bigint"))
+    rows = _with_columns(rows, common_counts=common_counts, lines=lines)
     n_other = F.aggregate("common_counts", F.col("n_words"), lambda left, count: left - count)
     return _with_columns(
         rows,
