@@ -103,14 +103,14 @@ def test_edited_and_periodic_passages(spark):
 
 def test_passages_with_an_edit_in_every_ten_words_are_nearly_always_found(spark):
     chance, texts = Random(0), []
-    for seed in range(100):
+    for seed in range(400):
         passage, edited = words(seed, 100), words(seed, 100)
         for at in sorted(chance.sample(range(100), 10), reverse=True):
             edited[at : at + 1] = chance.choice([["other"], [], [edited[at], "more"]])
         texts += [passage + words(1_000 + seed, 80), words(2_000 + seed, 80) + edited]
     pairs = set(rows_of(find_passages(as_documents(spark, texts)), "source_id", "doc_id"))
-    assert pairs <= {(source_id, source_id + 1) for source_id in range(0, 200, 2)}
-    assert len(pairs) >= 95
+    assert pairs <= {(source_id, source_id + 1) for source_id in range(0, 800, 2)}
+    assert len(pairs) >= 0.95 * 400
 
 
 def test_odd_rows_have_defined_results(spark):
