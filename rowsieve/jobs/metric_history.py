@@ -23,7 +23,7 @@ def update_history(store: Store, rows: DataFrame, register: DataFrame, rules: Ru
     ``n_passed``, and the ``running_compliance`` of all days up to it. A file whose rows have not
     been loaded yet stays open for a later run.
     """
-    scored = checkpoint_measured(_score_new_files(store, rows, register, rules))
+    scored = checkpoint_measured(score_new_files(store, rows, register, rules))
     if "history" in store and not scored.n_rows:
         return store.latest("history")
 
@@ -42,9 +42,10 @@ def update_history(store: Store, rows: DataFrame, register: DataFrame, rules: Ru
     return store.latest("history")
 
 
-def _score_new_files(
+def score_new_files(
     store: Store, rows: DataFrame, register: DataFrame, rules: RuleSet
 ) -> DataFrame:
+    """``count_passes`` for each file that the store lacks. Only these counts are shuffled."""
     files = register.select("file_id", F.to_date("arrived_at").alias("arrival_day"))
     if "files" in store:
         files = files.join(store.accumulated("files"), "file_id", "anti")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -77,19 +77,17 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all Spark jobs of the action together write to shuffles."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+def steps_after_scans(result: DataFrame, column: str) -> Iterator[list[str]]:
+    """For each scan of a column in the physical plan, the steps that its rows go through."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    above: list[tuple[int, str]] = []
+    for step in re.finditer(r"^([ :+-]*)(\w+)(.*)", printed.getvalue(), re.MULTILINE):
+        depth, name = len(step[1]), step[2]
+        above = [each for each in above if each[0] < depth]
+        if name == "FileScan" and f"{column}#" in step[3]:
+            yield [each for _, each in reversed(above)]
+        above.append((depth, name))
 
 
 def in_order(rows: Iterable) -> list[tuple]:

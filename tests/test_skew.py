@@ -1,13 +1,13 @@
 """A key that holds most rows changes no result, and no single task receives it whole."""
 
 from collections import Counter
-from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsieve import with_key_count
+from rowsieve.jobs.metric_history import score_new_files
 from rowsieve.operators import joins
 from rowsieve.operators.keys import top_rows
 from rowsieve.operators.ordering import (
@@ -17,12 +17,14 @@ from rowsieve.operators.ordering import (
     sort_rows,
     with_next_event,
 )
-from rowsieve.plans.index import REPORTS
 from rowsieve.plans.nested_checks import header_validation
+from rowsieve.plans.profiles import approx_expiry_quantiles
 from rowsieve.plans.row_checks import collated_validation
 from rowsieve.sources.files import read_lines
-from tests.samples import contract, delivery
-from tests.support import add_rows, frame, plan_of, rows_of, rows_shuffled
+from rowsieve.sources.store import Store
+from rowsieve.sources.tables import read_table
+from tests.samples import RULES
+from tests.support import frame, plan_of, rows_of, steps_after_scans
 
 N_ROWS = 900
 
@@ -139,8 +141,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, set_conf, tmp_pat
     assert all(row.line_no == int(row.line_text) for row in numbered)
 
 
-@pytest.mark.parametrize("name", ["incremental_compliance", "approx_expiry_quantiles"])
-def test_rows_are_summed_up_before_they_meet_the_register(spark, tmp_path, as_if_huge, name):
-    add_rows(tmp_path, "contract_rows", [contract(no % 5, no) for no in range(5_000)])
-    add_rows(tmp_path, "feed_files", [delivery(no, datetime(2025, 3 + no, 1)) for no in range(5)])
-    assert 0 < rows_shuffled(spark, lambda: REPORTS[name](spark, str(tmp_path)).collect()) < 250
+def test_rows_are_summed_up_before_they_meet_the_register(spark, odd_data, tmp_path, as_if_huge):
+    tables = [read_table(spark, odd_data, name) for name in ("contract_rows", "feed_files")]
+    scores = score_new_files(Store(spark, str(tmp_path)), *tables, RULES)
+    for result in (scores, approx_expiry_quantiles(spark, str(odd_data))):
+        routes = list(steps_after_scans(result, "contractexpdate"))
+        assert routes
+        assert all("Aggregate" in route[route.index("Exchange") - 1] for route in routes)
