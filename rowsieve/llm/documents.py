@@ -32,8 +32,14 @@ def join_decisions(
     """Join rows to what was decided about them, without moving the rows if that is little."""
     if isinstance(decisions, DataFrame):
         decisions = checkpoint_measured(decisions)
-    strategy = "broadcast" if decisions.is_small else "merge"
-    return rows.join(decisions.rows.hint(strategy), list(keys), how)
+    if decisions.is_small:
+        return rows.join(F.broadcast(decisions.rows), list(keys), how)
+    if how == "inner":
+        # The ids alone may still be few enough to keep all other documents out of the shuffle.
+        ids = checkpoint_measured(decisions.rows.select("doc_id").distinct())
+        if ids.is_small:
+            rows = rows.join(F.broadcast(ids.rows), "doc_id", "semi")
+    return rows.join(decisions.rows.hint("merge"), list(keys), how)
 
 
 def without_documents(docs: DataFrame, ids: DataFrame | Measured) -> DataFrame:
