@@ -10,7 +10,11 @@ from html.parser import HTMLParser
 
 CONTENT = "content"
 
-# Tags by their part in HTML: within a line of text, without content, and not shown as text.
+# Tags by their part in HTML: giving structure, within a line, without content, and not shown.
+_STRUCTURAL = frozenset(
+    """article aside blockquote body div dl figcaption figure footer form h1 h2 h3 header html li
+    main nav ol p pre section table td tr ul""".split()
+)
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark
     nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var
@@ -87,7 +91,7 @@ def leaf_blocks(html: str) -> list[Block]:
     in a row end a block. Broken markup is read as far as it makes sense.
     """
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
 
     # A region that holds the whole page, as some forms do, tells nothing about the parts within it.
@@ -157,13 +161,16 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        # A tag or comment that never ends takes the rest of the page with it, as in a browser.
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         while self._element.parent:
             self._close()
         self._end_block()
 
     def _is_between_blocks(self) -> bool:
-        return self._element.first < len(self.blocks) and not any(map(str.strip, self._pieces))
+        return self._element.first < len(self.blocks) and not self._n_chars
 
     def _open(self, tag: str, region: str | None, hides: bool) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -176,7 +183,7 @@ class _BlockReader(HTMLParser):
         self._element = Element(
             tag,
             parent,
-            parent.tags if tag in parent.tags else parent.tags | {tag},
+            parent.tags | {tag} if tag in _STRUCTURAL else parent.tags,
             inherited | {region} if region else inherited,
             region or parent.nearest_region,
             hides or parent.is_hidden,

@@ -93,10 +93,12 @@ def test_viterbi_likelihood_and_gradient_equal_an_enumeration(seed):
         ('<p>a <span hidden>no</span>b<div style="display: none"><p>no</div>c', ["a b", "c"]),
         ("<p>a<span hidden><span>no</span>no</span><select><option>no</select> b", ["a b"]),
         ("</div></p><ul><li>a<li>b</ul><![if x]>c", ["a", "b", "c"]),
-        ("a&#" + "9" * 5_000 + ";&#xD800;", ["a��"]),
-        ("<div>" * 20_000 + "a", ["a"]),
+        ("a&#" + "9" * 5_000 + ";&#xD800;", ["a\ufffd\ufffd"]),
+        ("".join(f"<t{depth}>" for depth in range(20_000)) + "a", ["a"]),
+        ("1 < 2 &amp" + '<a href="' * 50_000, ["1 < 2 &"]),
+        ("a<!-- torn <p>off", ["a"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_blocks_of_awkward_markup(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
