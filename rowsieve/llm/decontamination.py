@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,10 @@ from rowsieve.functions.columns import computed_once, constant
 from rowsieve.llm.bloom import BloomFilter
 from rowsieve.llm.documents import identified_texts, without_documents
 from rowsieve.llm.tasks import map_chunks
-from rowsieve.llm.words import Words
+from rowsieve.llm.words import NO_WORD, Words, combine
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.sources.scratch import scratch_table
 
-_NO_WORD = 0
-
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -157,21 +155,24 @@ def _seed_chunk(
             chosen &= is_wanted(seeds)
         found.append((seeds[chosen], np.flatnonzero(chosen)))
     seeds, at = map(np.concatenate, zip(*found))
+    around = range(-overlap.lead, overlap.n_words)
+
+    # Of hits that a text repeats with all their surroundings, only the first and the last matter.
+    cases = combine(chain([seeds, words.rows[at]], (words.near(at, offset) for offset in around)))
+    firsts, lasts = (np.unique(order, return_index=True)[1] for order in (cases, cases[::-1]))
+    needed = np.union1d(firsts, len(cases) - 1 - lasts)
+    seeds, at, rows = seeds[needed], at[needed], words.rows[at[needed]]
 
-    rows, positions = words.rows[at], words.positions[at]
-    n_words = words.words_per_row[rows]
-    around = np.arange(-overlap.lead, overlap.n_words)
-    in_text = (around >= -positions[:, None]) & (around < (n_words - positions)[:, None])
-    nearby = words.hashes.view(np.int64).take(at[:, None] + around, mode="clip")
-    context = np.where(in_text, nearby, _NO_WORD).ravel()
-    contexts = pa.FixedSizeListArray.from_arrays(context, len(around))
-    return seeds, ids.take(rows), positions, np.minimum(n_words, overlap.n_words), contexts
+    context = np.stack([words.near(at, offset) for offset in around], axis=1).view(np.int64)
+    contexts = pa.FixedSizeListArray.from_arrays(context.ravel(), len(around))
+    widths = np.minimum(words.words_per_row[rows], overlap.n_words)
+    return seeds, ids.take(rows), words.positions[at], widths, contexts
 
 
 def _verified(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     """The stretches of ``width`` words around each hit that lie in both texts and differ little."""
     marks = f"""array_join(zip_with(context, item_context, (ours, theirs) -> CASE
-        WHEN ours = {_NO_WORD} OR theirs = {_NO_WORD} THEN '-' WHEN ours = theirs THEN '=' ELSE 'x'
+        WHEN ours = {NO_WORD} OR theirs = {NO_WORD} THEN '-' WHEN ours = theirs THEN '=' ELSE 'x'
         END), '')"""
     tolerances = [overlap.tolerance(width) for width in range(overlap.n_words + 1)]
     return (

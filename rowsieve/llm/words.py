@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+NO_WORD = 0
+
 _NOT_SPACE = np.array([chr(byte) not in string.whitespace for byte in range(256)])
 _ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
@@ -53,11 +55,14 @@ class Words:
         """
         n_words = len(self.hashes)
         padded = np.pad(self.hashes, (0, max(offsets)))
-        seeds = np.full(n_words, xxh3_64_intdigest(str(list(offsets)).encode()), np.uint64)
-        for offset in offsets:
-            seeds *= _MULTIPLIER
-            seeds += padded[offset : offset + n_words]
-        return _mix(seeds)
+        pattern = np.full(n_words, xxh3_64_intdigest(str(list(offsets)).encode()), np.uint64)
+        return combine([pattern, *(padded[offset : offset + n_words] for offset in offsets)])
+
+    def near(self, words: np.ndarray, offset: int) -> np.ndarray:
+        """The hashes at a distance from the words given by index; ``NO_WORD`` outside the text."""
+        positions = self.positions[words] + offset
+        in_text = (positions >= 0) & (positions < self.words_per_row[self.rows[words]])
+        return np.where(in_text, self.hashes.take(words + offset, mode="clip"), NO_WORD)
 
     @classmethod
     def _split(cls, texts: pa.Array, is_word_byte: np.ndarray) -> Words:
@@ -75,6 +80,16 @@ class Words:
         return cls(_hash_spans(data, starts, stops - starts), rows, positions, words_per_row)
 
 
+def combine(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash for each row of equally long columns of 64-bit numbers."""
+    columns = iter(columns)
+    hashes = next(columns).view(np.uint64).copy()
+    for column in columns:
+        hashes *= _MULTIPLIER
+        hashes += column.view(np.uint64)
+    return _mix(hashes)
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = sizes.astype(np.uint64) * _MULTIPLIER

@@ -68,6 +68,8 @@ def test_overlaps_equal_those_at_every_offset(spark, as_if_huge):
     chance = Random(0)
     texts = [chance.choices("abc", k=chance.randint(0, 60)) for _ in range(40)]
     items = [chance.choices("abc", k=chance.randint(13, 40)) for _ in range(15)]
+    texts.append(["a", "b"] * 500)
+    items.append(["b", "a"] * 10)
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = rows_of(find_overlaps(docs, frame(spark, enumerate(map(" ".join, items)), BENCHMARK)))
     assert len(found) > 10
