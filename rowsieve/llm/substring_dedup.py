@@ -99,7 +99,10 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
 
 
 def dedup_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
-    """For each row: ``doc_id``, the ``text`` that is left, ``n_removed_words`` and ``passages``."""
+    """For each row: ``doc_id``, the ``text`` that is left, and ``n_removed_words``.
+
+    ``source_ids`` lists the earlier documents that hold those words, and ``passages`` says where.
+    """
     return _cleaned(docs, matching).drop("doc")
 
 
@@ -136,6 +139,7 @@ def _cleaned(docs: DataFrame, matching: PassageMatching) -> DataFrame:
             "doc_id",
             computed_once(cleaned.otherwise(text)).alias("text"),
             F.size("removed").cast("long").alias("n_removed_words"),
+            F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
             "passages",
             "doc",
         )

@@ -18,7 +18,7 @@ from tests.support import frame, in_order, rows_of
 PIECES = "doc_id bigint, start bigint, length bigint"
 
 # Text that is made up to trip a tokenizer: odd spaces, loose accents, and a special token.
-AWKWARD = " It's  ΟΔΟΣ İ\x0b\x1c\x85\xa0é ́x 's 12.5%\0😀<|endoftext|>!\r\n"
+AWKWARD = " It's  ΟΔΟΣ İ\x0b\x1c\x85\xa0e\u0301 \u0301x 's 12.5%\0😀<|endoftext|>!\r\n"
 
 
 def ids_by_hand(name, texts):
