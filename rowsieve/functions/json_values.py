@@ -217,8 +217,8 @@ class Slot:
             return reduce(operator.or_, [slot.needs_locating() for slot in self.fields().values()])
         if not isinstance(self.data_type, T.StringType):
             return F.lit(False)
-        is_zero = (self.content.cast("string") == "0").eqNullSafe(True) & ~self.is_typed()
-        return _is_of_kind(self.content, ["fraction", "object", "array"]) | is_zero
+        is_intact = _is_of_kind(self.content, ["integer"]) & (self.content.cast("string") != "0")
+        return _is_of_kind(self.content, ["integer", "fraction", "object", "array"]) & ~is_intact
 
     def read(self) -> Column:
         """The typed value. A mistyped one is null, or as written where a string is expected."""

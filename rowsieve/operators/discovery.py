@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from itertools import combinations, permutations
+from functools import partial, reduce
+from itertools import chain, combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import count_each, quoted, require_unused, sql_text, stack
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.rules import RuleSet
+from rowsieve.sources.outputs import run_together
 from rowsieve.sources.scratch import checkpoint, checkpoint_observed
 from rowsieve.sources.tables import literal_table
 
@@ -125,10 +126,11 @@ def discover_rules(
 
     proposals = list(_presences(counts, limits))
     lookups = [literal_table(rows.sparkSession, [], _LOOKUP_COLUMNS)]
-    for find in (_equalities, _dependencies):
-        for found, entries in find(table, values, counts, limits):
-            proposals += found
-            lookups.append(entries)
+    searches = [find(table, values, counts, limits) for find in (_equalities, _dependencies)]
+    findings = run_together(rows.sparkSession, [partial(list, search) for search in searches])
+    for found, entries in chain.from_iterable(findings):
+        proposals += found
+        lookups.append(entries)
     listed = literal_table(rows.sparkSession, map(asdict, proposals), _PROPOSAL_COLUMNS)
     confidence = F.col("n_following") / F.col("n_rows")
     return Discovery(listed.withColumn("confidence", confidence), reduce(DataFrame.union, lookups))
