@@ -2,7 +2,7 @@
 
 Lines are what stands between line feeds. They are ordered by ``doc_id`` and then by their place in
 the document, and a line goes if any earlier one is close enough, kept or not. The first of a set of
-equal lines therefore stays.
+equal lines therefore stays. Blank lines, with nothing but ASCII white space, are layout and stay.
 
 All lines take part in an edit join by segments (see ``segments``), but as hashes. Only the few that
 share a segment with a different line are read again as text and compared (see ``edit_join``).
@@ -14,6 +14,7 @@ copies of one document, and lose the same lines. Other columns play no part.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,12 +40,10 @@ class LineMatching:
 
     Attributes:
         max_edits: The most characters that may be inserted, deleted or replaced.
-        min_chars: Shorter lines, such as blank ones and closing brackets, always stay.
         min_fuzzy_chars: Shorter lines only match equal ones, as a few edits change their sense.
     """
 
     max_edits: int = 2
-    min_chars: int = 10
     min_fuzzy_chars: int = 20
 
     def __post_init__(self) -> None:
@@ -87,12 +86,10 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
     lines = F.col("lines")
-    short = F.filter(
-        F.sequence(F.lit(0), F.array_size(lines) - 1),
-        lambda line_no: F.length(F.left(lines[line_no], F.lit(matching.min_chars)))
-        < matching.min_chars,
+    blank = F.filter(
+        F.sequence(F.lit(0), F.array_size(lines) - 1), lambda line_no: ~lines[line_no].rlike(r"\S")
     )
-    staying = F.sort_array(F.array_union(short, F.coalesce("originals", F.array())))
+    staying = F.sort_array(F.array_union(blank, F.coalesce("originals", F.array())))
     kept = F.transform(staying, lambda line_no: F.get(lines, line_no))
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
     return (
@@ -110,7 +107,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The place, 128-bit ``digest`` and probe ``keys`` of each line that is long enough."""
+    """The place, 128-bit ``digest`` and probe ``keys`` of each line that is not blank."""
     schema = "doc_id long, line_no int, digest binary, keys array<long>"
     return scratch_table(map_chunks(texts, partial(_sign_chunk, matching), schema))
 
@@ -119,7 +116,7 @@ def _sign_chunk(matching: LineMatching, ids: pa.Array, texts: pa.Array) -> tuple
     doc_ids, line_nos, digests, keys = columns = [], [], [], []
     for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
         for line_no, line in enumerate(text.split("\n")):
-            if len(line) < matching.min_chars:
+            if not line.strip(string.whitespace):
                 continue
             is_fuzzy = len(line) >= matching.min_fuzzy_chars
             probes = segments.even_probes(len(line), matching.max_edits) if is_fuzzy else []

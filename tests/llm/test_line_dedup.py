@@ -122,7 +122,7 @@ def test_odd_rows_have_defined_results(spark):
     assert rows_of(dedup_lines(documents(spark, docs))) == [
         (None, NOTICE, 1, 0),
         (1, f"{NOTICE}\n\nshort\ntwelve chars", 5, 1),
-        (2, "short\ntwelve charz", 4, 2),
+        (2, "twelve charz", 4, 3),
         *[(3, "The third document, sent twice", 2, 1)] * 2,
         (4, None, 0, 0),
         (5, "", 1, 0),
@@ -131,6 +131,17 @@ def test_odd_rows_have_defined_results(spark):
     ]
 
 
+def test_equal_lines_of_any_length_go_and_blank_ones_stay(spark):
+    text = f"Yes.\n\n \t\r\n}}\n{NOTICE}"
+    docs = documents(spark, [(1, text), (2, text), (3, "Yes!\né\né\n}")])
+    assert rows_of(dedup_lines(docs)) == [
+        (1, text, 5, 0),
+        (2, "\n \t\r", 5, 3),
+        (3, "Yes!\né", 4, 2),
+    ]
+    assert rows_of(remove_repeated_lines(docs), "doc_id") == [(1,), (3,)]
+
+
 def test_removal_keeps_the_columns_and_drops_emptied_documents(spark, as_if_huge):
     docs = documents(spark, [(1, NOTICE), (2, f"{NOTICE}\n "), (3, f"{NOTICE}.\nown"), (4, None)])
     cleaned = remove_repeated_lines(docs)
