@@ -5,8 +5,12 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
+# Lets a similarity that lies exactly on the bound pass in floating point.
+ROUNDING = 1e-9
+
 
 class Anchor(NamedTuple):
     """Matching seeds on one diagonal: where the first starts, and how much later the last does."""
@@ -104,42 +108,87 @@ def align_chain(
     points: Iterable[tuple[int, int]],
     min_similarity: float,
     max_edits_in_row: int,
+    min_words: int = 1,
+    seed_words: int = 1,
 ) -> Iterator[Alignment]:
-    """Grow an alignment in both directions from each point of a chain that none has covered yet.
+    """Grow an alignment in both directions from each seed of a chain that none has covered yet.
 
-    Every alignment has at most ``1 - min_similarity`` edits per word.
+    Every alignment has at least ``min_words``, and at most ``1 - min_similarity`` edits per word.
     """
-    edit_cost = 1 / max(1 - min_similarity, 1 / (len(words) + 1))
-    max_drop = max_edits_in_row * (edit_cost - 1)
+    costs = _costs(len(words), min_similarity, max_edits_in_row)
     done = 0
     for at, source_at in points:
-        if at < done:
+        if at + seed_words <= done:
             continue
         before = words[done:at][::-1], source[:source_at][::-1]
-        back, source_back, edits_before = _extend(*before, edit_cost, max_drop)
-        on, source_on, edits_after = _extend(words[at:], source[source_at:], edit_cost, max_drop)
-        done = at + on
+        (back, source_back, edits_before), _ = _extend(*before, *costs)
+        (on, source_on, edits_after), _ = _extend(words[at:], source[source_at:], *costs)
         source_span = source_at - source_back, source_at + source_on
-        yield Alignment(at - back, done, *source_span, edits_before + edits_after)
+        found = Alignment(at - back, at + on, *source_span, edits_before + edits_after)
+        if back + on < min_words:
+            limits = min_similarity, max_edits_in_row, min_words
+            found = align_through(words, source, (at, source_at), *limits)
+        if found:
+            done = found.stop
+            yield found
+
+
+def align_through(
+    words: Sequence[int],
+    source: Sequence[int],
+    point: tuple[int, int],
+    min_similarity: float,
+    max_edits_in_row: int,
+    min_words: int,
+) -> Alignment | None:
+    """The best alignment through a point that is long and similar enough, if there is one.
+
+    It begins and ends with equal words, but may take in ends that lower its score.
+    """
+    at, source_at = point
+    edit_cost, max_drop = _costs(len(words), min_similarity, max_edits_in_row)
+    _, heads = _extend(words[:at][::-1], source[:source_at][::-1], edit_cost, max_drop)
+    _, tails = _extend(words[at:], source[source_at:], edit_cost, max_drop)
+    best_score, best = -math.inf, None
+    for (back, source_back, edits_before), (on, source_on, edits_after) in product(heads, tails):
+        sizes, n_edits = (back + on, source_back + source_on), edits_before + edits_after
+        if sizes[0] < min_words or n_edits > (1 - min_similarity) * max(sizes) + ROUNDING:
+            continue
+        score = sum(sizes) / 2 - n_edits * edit_cost
+        if score > best_score:
+            source_span = source_at - source_back, source_at + source_on
+            best_score, best = score, Alignment(at - back, at + on, *source_span, n_edits)
+    return best
+
+
+def _costs(n_words: int, min_similarity: float, max_edits_in_row: int) -> tuple[float, float]:
+    """What an edit takes from the score, and how far the score may fall below its best."""
+    edit_cost = 1 / max(1 - min_similarity, 1 / (n_words + 1))
+    return edit_cost, max_edits_in_row * (edit_cost - 1)
 
 
 def _extend(
     ours: Sequence[int], theirs: Sequence[int], edit_cost: float, max_drop: float
-) -> tuple[int, int, int]:
+) -> tuple[tuple[int, int, int], list[tuple[int, int, int]]]:
     """The lengths of the two prefixes that align best, and their edits (Zhang et al., 2000).
 
+    The second result lists the same for the longest prefixes that end in equal words, by edits.
+
     For each number of edits, only the furthest point of each diagonal is kept, and only while its
     score is within ``max_drop`` of the best.
     """
     n_ours, n_theirs = len(ours), len(theirs)
     best_score, best = 0.0, (0, 0, 0)
     front, n_edits = {0: 0}, 0
+    longest = {0: best}
     while front:
         next_front: dict[int, int] = {}
-        for diagonal, at in front.items():
-            end = min(n_ours, n_theirs - diagonal)
+        for diagonal, entered in front.items():
+            at, end = entered, min(n_ours, n_theirs - diagonal)
             while at < end and ours[at] == theirs[at + diagonal]:
                 at += 1
+            if at > entered and (n_edits not in longest or at > longest[n_edits][0]):
+                longest[n_edits] = at, at + diagonal, n_edits
             at = min(at, end)
             score = at + diagonal / 2 - n_edits * edit_cost
             if score > best_score:
@@ -149,4 +198,4 @@ def _extend(
                     if reached > next_front.get(to, -1):
                         next_front[to] = reached
         front, n_edits = next_front, n_edits + 1
-    return best
+    return best, list(longest.values())

@@ -6,11 +6,9 @@
 3. The matches between two documents are chained in order, with a cost for gaps.
 4. The words around each chain are aligned, which verifies it and finds the ends of the passage.
 
-The seeds of a passage may each occur first in some other document, and then no chain forms. So
-where shared seeds lie densely but in no passage, the steps are repeated with every stretch of full
-passage length as a seed. No verbatim repeat is missed, though the few words between two of its
-seeds may be, where a reported passage ends. A passage with edits is found if enough seeds survive
-them.
+The seeds of a passage may each occur first in some other document, and then no chain forms. So each
+seed that no passage covers is then compared with all its earlier holders (see ``seed_holders``),
+and these matches are chained and aligned too.
 
 Words are what stands between ASCII white space. The document with the least id keeps a passage,
 and repeats within one document are left alone.
@@ -24,7 +22,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -35,13 +33,13 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import computed_once, let, stack
 from rowsieve.llm.chaining import align_chain, chain_anchors, merge_matches
 from rowsieve.llm.documents import boxed, identified_texts, join_decisions, unboxed
+from rowsieve.llm.seed_holders import match_holders
 from rowsieve.llm.tasks import map_chunks, map_rows
 from rowsieve.llm.words import Words
-from rowsieve.operators.joins import checkpoint_measured, join_lookup, join_summary
+from rowsieve.operators.joins import checkpoint_measured, join_summary
 from rowsieve.sources.scratch import checkpoint, scratch_table
 
 _SEEDS = "seed long, doc_id long, position int"
-_MATCHES = "doc_id long, matches array<long>"
 _SPANS = "doc_id long, start int, stop int, source_id long, source_start int, source_stop int"
 _WORD_BYTES = 4
 
@@ -75,6 +73,11 @@ class PassageMatching:
         """The least distance between the first and the last seed of a verbatim passage."""
         return self.min_words - self.seed_words - 2 * (self.window - 1)
 
+    @property
+    def margin(self) -> int:
+        """The words read on either side of a seed. Any longer passage holds one within this."""
+        return 2 * self.min_words
+
 
 def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
     """One row for each repeated passage and the earlier document that it was found in.
@@ -84,18 +87,9 @@ def find_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()
     """
     texts = identified_texts(docs)
     matches = _match(map_chunks(texts, partial(_sampled_seeds, matching), _SEEDS))
-    passages = checkpoint(_outermost(_align(texts, matches, matching)))
-
-    unexplained = checkpoint_measured(_unexplained(matches, passages, matching))
-    if not unexplained.n_rows:
-        return passages
-    texts = scratch_table(join_decisions(texts, unexplained, "inner").drop("still_open"))
-    matches = _match(map_chunks(texts, partial(_full_seeds, matching), _SEEDS))
-    doubtful = unexplained.rows.drop("positions").where("size(still_open) > 0")
-    thin_out = partial(_needed_matches, matching)
-    matches = map_rows(matches.join(doubtful, "doc_id"), thin_out, _MATCHES)
-    exhaustive = replace(matching, seed_words=matching.min_words, window=1)
-    return _outermost(passages.union(_align(texts.select("doc_id", "text"), matches, exhaustive)))
+    passages = checkpoint(_outermost(_align(texts, matches, matching, matching.min_reach)))
+    matches = _match_open(texts, passages, matching)
+    return _outermost(passages.union(_align(texts, matches, matching, min_reach=0)))
 
 
 def dedup_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
@@ -147,47 +141,39 @@ def _cleaned(docs: DataFrame, matching: PassageMatching) -> DataFrame:
 
 
 def _sampled_seeds(matching: PassageMatching, ids: pa.Array, texts: pa.Array) -> tuple:
-    words, window = Words.as_written(texts), matching.window
+    words = Words.as_written(texts)
     seeds = words.seeds(range(matching.seed_words))
+    return _seed_columns(ids, words, seeds, _sample(matching, words, seeds))
+
+
+def _sample(matching: PassageMatching, words: Words, seeds: np.ndarray) -> np.ndarray:
+    window = matching.window
     least = _sliding(np.minimum, seeds, window)
     least[~words.starts_run(window + matching.seed_words - 1)] = 0
     chosen = np.flatnonzero(seeds == _sliding(np.maximum, least[::-1], window)[::-1])
 
-    return _seed_columns(ids, words, seeds, chosen, window)
+    # In periodic text a seed follows itself. Its first and last in each block stand for the rest.
+    blocks = chosen - words.positions[chosen] % window
+    return chosen[_begins_or_ends_run(seeds[chosen], blocks)]
 
 
-def _full_seeds(
-    matching: PassageMatching, ids: pa.Array, texts: pa.Array, positions: pa.ListArray
+def _marked_seeds(
+    matching: PassageMatching, ids: pa.Array, texts: pa.Array, spans: pa.ListArray
 ) -> tuple:
-    """Every stretch of passage length that holds one of the short seeds at the given positions."""
+    """The seeds, and whether each is open: it has a word that none of the ``spans`` covers."""
     words = Words.as_written(texts)
+    seeds = words.seeds(range(matching.seed_words))
     first_words = np.cumsum(words.words_per_row) - words.words_per_row
-    at = np.repeat(first_words, positions.value_lengths()) + positions.flatten().to_numpy()
-    is_given = np.isin(np.arange(len(words.hashes)), at)
-    holds_one = _sliding(np.maximum, is_given, matching.min_words - matching.seed_words + 1)
-    chosen = np.flatnonzero(holds_one & words.starts_run(matching.min_words))
-    seeds = words.seeds(range(matching.min_words))
-    return _seed_columns(ids, words, seeds, chosen, matching.min_words)
+    is_open = words.words_per_row[words.rows] >= matching.min_words
+    for first_word, covered in zip(first_words, spans.to_pylist()):
+        for start, stop in covered or ():
+            is_open[first_word + start : first_word + stop] = False
+    is_open = _sliding(np.maximum, is_open, matching.seed_words)
+    chosen = _sample(matching, words, seeds)
+    return *_seed_columns(ids, words, seeds, chosen), is_open[chosen]
 
 
-def _needed_matches(
-    matching: PassageMatching, doc_id: int, matches: np.ndarray, still_open: np.ndarray
-) -> Iterator[tuple]:
-    """Enough matches of full seeds to cover all that hold an open position."""
-    matches, still_open = matches.reshape(-1, 3), np.sort(still_open)
-    starts, source_ids, _ = matches.T
-    last_starts = starts + matching.min_words - matching.seed_words
-    holds_one = still_open.searchsorted(starts) < still_open.searchsorted(last_starts, "right")
-    matches = matches[holds_one & (source_ids != doc_id)]
-    yield doc_id, matches[_begins_or_ends_run(matches[:, 0] // matching.min_words)].ravel()
-
-
-def _seed_columns(
-    ids: pa.Array, words: Words, seeds: np.ndarray, chosen: np.ndarray, block_words: int
-) -> tuple:
-    # In periodic text a seed follows itself. Its first and last in each block stand for the rest.
-    blocks = chosen - words.positions[chosen] % block_words
-    chosen = chosen[_begins_or_ends_run(seeds[chosen], blocks)]
+def _seed_columns(ids: pa.Array, words: Words, seeds: np.ndarray, chosen: np.ndarray) -> tuple:
     return seeds[chosen].view(np.int64), ids.take(words.rows[chosen]), words.positions[chosen]
 
 
@@ -233,10 +219,49 @@ def _match(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _align(texts: DataFrame, matches: DataFrame, matching: PassageMatching) -> DataFrame:
+def _match_open(texts: DataFrame, passages: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Like ``_match``, for the seeds outside the passages and whichever holder fits them first."""
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans"))
+    with_spans = join_decisions(texts, spans, "left")
+    schema = f"{_SEEDS}, is_open boolean"
+    seeds = map_chunks(with_spans, partial(_marked_seeds, matching), schema)
+    wanted = checkpoint_measured(
+        seeds.groupBy("seed")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id"),
+            F.count("*").alias("n_seeds"),
+        )
+        .where("first_id < last_id")
+    )
+    # Hashing the seeds a second time costs less than storing them.
+    if wanted.is_small:
+        held = seeds.join(F.broadcast(wanted.rows), "seed")
+    else:
+        held = join_summary(seeds, wanted.rows, ["seed"], "n_seeds", "inner")
+    around = scratch_table(held.where("doc_id <= last_id")).withColumns(
+        {
+            "is_open": F.expr("is_open AND doc_id > first_id"),
+            "lead": F.least("position", F.lit(matching.margin)),
+            "start": F.greatest(F.col("position") - matching.margin, F.lit(0)),
+            "stop": F.col("position") + matching.seed_words + matching.margin,
+        }
+    )
+    regions = _excerpts(texts, around).withColumnRenamed("words", "region")
+    match = F.array("position", "source_id", "source_position")
+    return scratch_table(
+        match_holders(scratch_table(regions), matching)
+        .groupBy("doc_id")
+        .agg(F.flatten(F.sort_array(F.collect_list(match))).alias("matches"))
+    )
+
+
+def _align(
+    texts: DataFrame, matches: DataFrame, matching: PassageMatching, min_reach: int
+) -> DataFrame:
     """Chain the matches, fetch the words around each chain from both texts, and align them."""
     schema = f"{_SPANS}, points array<int>"
-    chained = map_rows(matches, partial(_chain_document, matching), schema)
+    chained = map_rows(matches, partial(_chain_document, matching, min_reach), schema)
     chains = checkpoint(chained.withColumn("chain_id", F.monotonically_increasing_id()))
 
     def side(is_source: bool, *names: str) -> dict[str, Column]:
@@ -283,24 +308,27 @@ def _encode_chunk(ids: pa.Array, texts: pa.Array, counts: pa.Array) -> tuple:
     return ids, [hashes.tobytes() for hashes in per_text], counts
 
 
-def _chain_document(matching: PassageMatching, doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
-    """The chains worth aligning: the spans to read in both texts, and the anchors within them."""
+def _chain_document(
+    matching: PassageMatching, min_reach: int, doc_id: int, matches: np.ndarray
+) -> Iterator[tuple]:
+    """The chains that reach far enough: the spans to read in both texts, and the seeds in them."""
     by_source = defaultdict(list)
     for position, source_id, source_position in matches.reshape(-1, 3).tolist():
         if source_id != doc_id:
             by_source[source_id].append((position, source_position))
 
-    margin = 2 * matching.min_words
+    margin = matching.margin
     for source_id, pairs in by_source.items():
-        anchors = merge_matches(pairs, matching.window)
+        anchors, matched = merge_matches(pairs, matching.window), set(pairs)
         for chain in chain_anchors(anchors, matching.seed_words, matching.gap_cost):
             first, last = chain[0], chain[-1]
-            if last.start + last.reach - first.start < matching.min_reach:
+            if last.start + last.reach - first.start < min_reach:
                 continue
             start, source_start = max(first.start - margin, 0), max(first.source_start - margin, 0)
             beyond = last.reach + matching.seed_words + margin
             source_span = source_id, source_start, last.source_start + beyond
-            points = np.array(chain)[:, :2] - (start, source_start)
+            along = ((at + on, source + on) for at, source, n in chain for on in range(n + 1))
+            points = np.array([pair for pair in along if pair in matched]) - (start, source_start)
             yield doc_id, start, last.start + beyond, *source_span, points.ravel().tolist()
 
 
@@ -311,52 +339,9 @@ def _align_chain(matching: PassageMatching, *chain) -> Iterator[tuple]:
         points.reshape(-1, 2).tolist(),
         matching.min_similarity,
         matching.max_edits_in_row,
+        matching.min_words,
+        matching.seed_words,
     )
     for start, stop, source_start, source_stop, n_edits in alignments:
-        if stop - start >= matching.min_words:
-            source_span = source_id, source_offset + source_start, source_offset + source_stop
-            yield doc_id, offset + start, offset + stop, *source_span, n_edits
-
-
-def _unexplained(matches: DataFrame, passages: DataFrame, matching: PassageMatching) -> DataFrame:
-    """The ``positions`` in each document of the seeds that could be part of a missed repeat.
-
-    ``still_open`` lists those at which the repeat would have to be reported.
-    """
-    spans = passages.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "stop"))))
-    schema = "doc_id long, position int, source_id long, source_position int, is_open boolean"
-    per_doc = matches.join(spans, "doc_id", "left")
-    dense = scratch_table(map_chunks(per_doc, partial(_dense_chunk, matching), schema))
-    seed = ["source_id", "source_position"]
-    open_seeds = checkpoint_measured(dense.where("is_open").select(*seed).distinct())
-    holders = join_lookup(dense, open_seeds, seed, "semi")
-    return holders.groupBy("doc_id").agg(
-        F.collect_list("position").alias("positions"),
-        F.collect_list(F.when(F.col("is_open"), F.col("position"))).alias("still_open"),
-    )
-
-
-def _dense_chunk(matching: PassageMatching, *columns: pa.Array) -> list[np.ndarray]:
-    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
-    return [np.concatenate(parts) for parts in zip(*(_dense(matching, *row) for row in rows))]
-
-
-def _dense(
-    matching: PassageMatching, doc_id: int, matches: np.ndarray, spans: np.ndarray | None
-) -> tuple[np.ndarray, ...]:
-    """The matches that lie as densely as in a verbatim passage, and which of them are still open.
-
-    A match is open if its seed occurs in an earlier document and no passage covers it.
-    """
-    matches = matches.reshape(-1, 3)
-    positions = matches[:, 0]
-    bounds = np.r_[0, np.flatnonzero(np.diff(positions) > matching.window) + 1, len(positions)]
-    reaches = positions[bounds[1:] - 1] - positions[bounds[:-1]]
-    dense = matches[np.repeat(reaches >= matching.min_reach, np.diff(bounds))]
-
-    positions, source_ids, source_positions = dense.T
-    is_open = source_ids != doc_id
-    if spans is not None:
-        starts, stops = np.sort(spans.reshape(-1, 2), axis=0).T
-        is_open &= starts.searchsorted(positions, "right") == stops.searchsorted(positions, "right")
-    return np.full(len(dense), doc_id), positions, source_ids, source_positions, is_open
+        source_span = source_id, source_offset + source_start, source_offset + source_stop
+        yield doc_id, offset + start, offset + stop, *source_span, n_edits

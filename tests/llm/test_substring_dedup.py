@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from rowsieve.llm import seed_holders
 from rowsieve.llm.chaining import Anchor, align_chain, chain_anchors, merge_matches
 from rowsieve.llm.substring_dedup import (
     PassageMatching,
@@ -89,6 +90,18 @@ def test_a_passage_is_found_although_all_its_seeds_are_older(spark):
     assert rows_of(find_passages(as_documents(spark, texts))) == [(4, 9, 69, 3, 0, 60, 0)]
 
 
+@pytest.mark.parametrize("regions_per_slice", [3, 10_000])
+def test_an_edited_passage_is_found_behind_partial_holders(spark, monkeypatch, regions_per_slice):
+    monkeypatch.setattr(seed_holders, "REGIONS_PER_SLICE", regions_per_slice)
+    texts, expected = [], []
+    for case in range(20):
+        passage = own_words(f"p{case}-", 60)
+        texts += [passage[at : at + 35] + own_words(f"q{case}-{at}-", 30) for at in (0, 10, 25)]
+        texts += [passage, own_words(f"x{case}-", 9) + [*passage[:30], "other", *passage[31:]]]
+        expected.append((len(texts) - 1, 9, 69, len(texts) - 2, 0, 60, 1))
+    assert rows_of(find_passages(as_documents(spark, texts))) == expected
+
+
 def test_edited_and_periodic_passages(spark):
     passage, chant = own_words("p", 120), ["la", "li"] * 40
     edited = [f"other{at}" if at % 15 == 7 else word for at, word in enumerate(passage)]
