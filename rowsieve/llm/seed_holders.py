@@ -1,14 +1,14 @@
-"""Finding, among all earlier holders of a seed, the first that shares a passage around it.
+"""Finding, among all earlier holders of a seed, one that shares a passage around it.
 
 Each occurrence of a seed comes with its region: the hashes of the words around it. Holders with
-equal regions are merged, and a count of shared word pairs rules out most others without aligning.
+equal regions are merged, and counts of shared words rule out most others without aligning them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -22,8 +22,12 @@ if TYPE_CHECKING:
     from rowsieve.llm.substring_dedup import PassageMatching
 
 REGIONS_PER_SLICE = 10_000
+WORD_BYTES = 4
 
 _TILE = ["seed", "holder_slice", "open_slice"]
+_GRANTED_SHARE = 0.6
+_HOLDERS_PER_STEP = 128
+_BINS = 1_024
 
 
 class _Occurrence(NamedTuple):
@@ -40,23 +44,28 @@ def match_holders(regions: DataFrame, matching: PassageMatching) -> DataFrame:
     ``region``, the ``lead`` of words in it before the seed, and the seed's count ``n_seeds``. The
     holders and the open occurrences of a hot seed are sliced, and each pair of slices is a tile.
     """
-    holders = (
-        regions.groupBy("seed", "n_seeds", "lead", "region")
+    n_slices = F.ceil(F.col("n_seeds") / REGIONS_PER_SLICE)
+    block = F.floor(F.col("position") / REGIONS_PER_SLICE)
+    own_slice = F.pmod(F.xxhash64("doc_id", block), n_slices)
+    hot, rare = regions.where(n_slices > 1), regions.where(n_slices == 1)
+    hot_holders = (
+        hot.groupBy("seed", "n_seeds", "lead", "region")
         .agg(F.min(F.struct("doc_id", "position")).alias("first"))
         .select("*", "first.*", F.lit(False).alias("is_open"))
     )
-    n_slices = F.ceil(F.col("n_seeds") / REGIONS_PER_SLICE)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, is_holder: bool) -> DataFrame:
+        own, other = ("holder_slice", "open_slice") if is_holder else ("open_slice", "holder_slice")
         return (
-            rows.withColumn(own, F.pmod(F.xxhash64("doc_id", "position"), n_slices))
+            rows.withColumn(own, own_slice)
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-            .select(*_TILE, "is_open", *_Occurrence._fields)
+            .select(*_TILE, F.lit(is_holder).alias("is_holder"), "is_open", *_Occurrence._fields)
         )
 
     tiles = (
-        tiled(holders, "holder_slice", "open_slice")
-        .union(tiled(regions.where("is_open"), "open_slice", "holder_slice"))
+        tiled(rare, is_holder=True)
+        .union(tiled(hot_holders, is_holder=True))
+        .union(tiled(hot.where("is_open"), is_holder=False))
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "doc_id", "position")
     )
@@ -71,25 +80,52 @@ def match_holders(regions: DataFrame, matching: PassageMatching) -> DataFrame:
 
 def _match_tiles(matching: PassageMatching, rows: Iterable[tuple]) -> Iterator[tuple]:
     for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
-        holders, still_open = sides = [], []
+        holders, still_open = {}, []
         for row in tile:
-            is_open, *occurrence = row[len(_TILE) :]
-            sides[is_open].append(_Occurrence(*occurrence))
+            is_holder, is_open, *fields = row[len(_TILE) :]
+            occurrence = _Occurrence(*fields)
+            if is_holder:
+                holders.setdefault((occurrence.lead, occurrence.region), occurrence)
+            if is_open:
+                still_open.append(occurrence)
         if holders and still_open:
-            yield from _match_tile(matching, holders, still_open)
+            yield from _match_tile(matching, list(holders.values()), still_open)
 
 
 def _match_tile(
     matching: PassageMatching, holders: Sequence[_Occurrence], still_open: Sequence[_Occurrence]
 ) -> Iterator[tuple]:
-    index = _PairIndex(holders)
+    """Match each open occurrence that has a passage in common with one of the holders.
+
+    Where a word is repeated, a seed follows itself. Every diagonal between two such runs begins at
+    the start of one of them, and is aligned only there.
+    """
+    runs = _runs(holders)
+    n_left = {holder: len(run) - at for run in runs for at, holder in enumerate(run)}
+    every = _PairIndex(holders)
+    run_starts = _PairIndex([run[0] for run in runs]) if len(runs) < len(holders) else every
     limits = matching.min_similarity, matching.max_edits_in_row, matching.min_words
-    for ours in still_open:
-        for theirs in index.candidates(ours, matching):
-            words, source = (memoryview(each.region).cast("I") for each in (ours, theirs))
-            if align_through(words, source, (ours.lead, theirs.lead), *limits):
-                yield ours.doc_id, ours.position, theirs.doc_id, theirs.position
+    for run in _runs(still_open):
+        done = 0
+        for at, ours in enumerate(run):
+            if done == len(run):
                 break
+            for theirs in (run_starts if at else every).candidates(ours, matching):
+                stop = min(at + n_left[theirs], len(run))
+                words, source = (memoryview(each.region).cast("I") for each in (ours, theirs))
+                if stop > done and align_through(words, source, (ours.lead, theirs.lead), *limits):
+                    for on in range(max(done - at, 0), stop - at):
+                        yield ours.doc_id, ours.position + on, theirs.doc_id, theirs.position + on
+                    done = stop
+                if done == len(run):
+                    break
+
+
+def _runs(occurrences: Sequence[_Occurrence]) -> list[list[_Occurrence]]:
+    """Part sorted occurrences into those at consecutive positions of one document."""
+    keyed = (((each.doc_id, each.position - at), each) for at, each in enumerate(occurrences))
+    runs = groupby(keyed, lambda pair: pair[0])
+    return [[occurrence for _, occurrence in run] for _, run in runs]
 
 
 class _PairIndex:
@@ -108,31 +144,67 @@ class _PairIndex:
         self._doc_ids = np.array([holder.doc_id for holder in holders])
 
     def candidates(self, ours: _Occurrence, matching: PassageMatching) -> Iterator[_Occurrence]:
-        """The earlier holders that share enough word pairs in some stretch through the seed.
+        """The earlier holders that share enough word pairs, and enough words around the seed.
 
         An edit spoils at most two pairs, so no holder of a passage is left out.
         """
         share = 2 * matching.min_similarity - 1 - ROUNDING
-        pairs = _word_pairs(ours.region)
+        pairs, n_earlier = _word_pairs(ours.region), self._doc_ids.searchsorted(ours.doc_id)
         starts, stops = (self._pairs.searchsorted(pairs, side) for side in ("left", "right"))
+        n_needed = share * matching.min_words - 1
+        # The commonest pairs, such as the seed's own, are taken as shared rather than counted.
+        n_granted = max(int(n_needed * _GRANTED_SHARE), 0)
+        rare = (starts - stops).argsort()[n_granted:]
+        n_shared = np.bincount(self._owners_in(starts[rare], stops[rare]), minlength=n_earlier)
+        fit = np.flatnonzero(n_shared[:n_earlier] >= n_needed - n_granted)
+        for at in range(0, len(fit), _HOLDERS_PER_STEP):
+            some = [self._holders[holder] for holder in fit[at : at + _HOLDERS_PER_STEP].tolist()]
+            yield from compress(some, _have_enough_words(ours, some, matching))
+
+    def _owners_in(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         sizes = stops - starts
-        owners = self._owners[np.arange(sizes.sum()) + np.repeat(stops - sizes.cumsum(), sizes)]
-        n_shared = np.bincount(owners, minlength=len(self._holders))
-        is_fit = (n_shared >= share * matching.min_words - 1) & (self._doc_ids < ours.doc_id)
-        fit = np.flatnonzero(is_fit)
-        if not len(fit):
-            return
-
-        hits = is_fit[owners]
-        second_words = np.repeat(np.arange(1, len(pairs) + 1), sizes)
-        gains = np.full((len(fit), len(pairs) + 1), -share)
-        gains[is_fit.cumsum()[owners[hits]] - 1, second_words[hits]] += 1
-        gains = gains.cumsum(axis=1)
-        lowest = np.minimum.accumulate(gains[:, : ours.lead + 1], axis=1)
-        lasts = np.arange(max(ours.lead, matching.min_words - 1), len(pairs) + 1)
-        firsts = np.minimum(lasts - matching.min_words + 1, ours.lead)
-        for holder in fit[(gains[:, lasts] - lowest[:, firsts] >= share - 1).any(axis=1)]:
-            yield self._holders[holder]
+        return self._owners[np.arange(sizes.sum()) + np.repeat(stops - sizes.cumsum(), sizes)]
+
+
+def _have_enough_words(
+    ours: _Occurrence, holders: Sequence[_Occurrence], matching: PassageMatching
+) -> np.ndarray:
+    """Which holders have, in any order, the words for some passage through our seed."""
+    sides = []
+    for is_before in (True, False):
+        theirs = [_side(holder, is_before) for holder in holders]
+        words = np.frombuffer(_side(ours, is_before), np.uint32)[:: -1 if is_before else 1]
+        sides.append(_surplus(words, theirs, matching.min_similarity))
+    heads, tails = sides
+    best_tails = np.maximum.accumulate(tails[:, ::-1], axis=1)[:, ::-1]
+    n_missing = np.maximum(matching.min_words - np.arange(heads.shape[1]), 0)
+    fits = n_missing < tails.shape[1]
+    return (heads[:, fits] + best_tails[:, n_missing[fits]] >= -ROUNDING).any(axis=1)
+
+
+def _side(occurrence: _Occurrence, is_before: bool) -> bytes:
+    cut = occurrence.lead * WORD_BYTES
+    return occurrence.region[:cut] if is_before else occurrence.region[cut:]
+
+
+def _surplus(words: np.ndarray, others: Sequence[bytes], share: float) -> np.ndarray:
+    """For each other text and prefix of the words: at most how many beyond a share it can match.
+
+    That is minus infinity if the text lacks the prefix's last word. Words are counted in bins, and
+    two in one bin only raise the bound.
+    """
+    firsts = np.arange(len(others)) * _BINS
+    theirs = np.repeat(firsts, [len(other) // WORD_BYTES for other in others])
+    theirs += np.frombuffer(b"".join(others), np.uint32) & (_BINS - 1)
+    counts = np.bincount(theirs, minlength=len(others) * _BINS).reshape(-1, _BINS)
+    counts = counts[:, words & (_BINS - 1)]
+    order = words.argsort(kind="stable")
+    n_before = np.empty(len(words), int)
+    n_before[order] = np.arange(len(words)) - words[order].searchsorted(words[order])
+    surplus = np.zeros((len(others), len(words) + 1))
+    n_matched = (counts > n_before).cumsum(axis=1)
+    surplus[:, 1:] = np.where(counts, n_matched - share * np.arange(1, len(words) + 1), -np.inf)
+    return surplus
 
 
 def _word_pairs(region: bytes) -> np.ndarray:

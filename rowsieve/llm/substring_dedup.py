@@ -6,9 +6,11 @@
 3. The matches between two documents are chained in order, with a cost for gaps.
 4. The words around each chain are aligned, which verifies it and finds the ends of the passage.
 
-The seeds of a passage may each occur first in some other document, and then no chain forms. So each
-seed that no passage covers is then compared with all its earlier holders (see ``seed_holders``),
-and these matches are chained and aligned too.
+That settles most repeated words cheaply. But edits may spoil the sampled seeds of a passage, and
+its seeds may each occur first in some other document. So in a second pass every k-word stretch is a
+seed, and each that no passage covers is compared with all its earlier holders (see
+``seed_holders``). These matches are chained and aligned too, however short the chain, so one seed
+that survives the edits is enough to find a passage.
 
 Words are what stands between ASCII white space. The document with the least id keeps a passage,
 and repeats within one document are left alone.
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import computed_once, let, stack
 from rowsieve.llm.chaining import align_chain, chain_anchors, merge_matches
 from rowsieve.llm.documents import boxed, identified_texts, join_decisions, unboxed
-from rowsieve.llm.seed_holders import match_holders
+from rowsieve.llm.seed_holders import WORD_BYTES, match_holders
 from rowsieve.llm.tasks import map_chunks, map_rows
 from rowsieve.llm.words import Words
 from rowsieve.operators.joins import checkpoint_measured, join_summary
@@ -41,7 +43,6 @@ from rowsieve.sources.scratch import checkpoint, scratch_table
 
 _SEEDS = "seed long, doc_id long, position int"
 _SPANS = "doc_id long, start int, stop int, source_id long, source_start int, source_stop int"
-_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class PassageMatching:
         min_words: The shortest passage.
         min_similarity: The least value of one minus the word edits per word.
         seed_words: The words in a seed.
-        window: One seed is taken from every this many in a row.
+        window: The first pass takes one seed from every this many in a row. The second takes all.
         gap_cost: What a chain pays for each word between its matches, which earn one per word.
         max_edits_in_row: A longer run of foreign words ends a passage.
     """
@@ -141,26 +142,21 @@ def _cleaned(docs: DataFrame, matching: PassageMatching) -> DataFrame:
 
 
 def _sampled_seeds(matching: PassageMatching, ids: pa.Array, texts: pa.Array) -> tuple:
-    words = Words.as_written(texts)
+    words, window = Words.as_written(texts), matching.window
     seeds = words.seeds(range(matching.seed_words))
-    return _seed_columns(ids, words, seeds, _sample(matching, words, seeds))
-
-
-def _sample(matching: PassageMatching, words: Words, seeds: np.ndarray) -> np.ndarray:
-    window = matching.window
     least = _sliding(np.minimum, seeds, window)
     least[~words.starts_run(window + matching.seed_words - 1)] = 0
     chosen = np.flatnonzero(seeds == _sliding(np.maximum, least[::-1], window)[::-1])
 
     # In periodic text a seed follows itself. Its first and last in each block stand for the rest.
     blocks = chosen - words.positions[chosen] % window
-    return chosen[_begins_or_ends_run(seeds[chosen], blocks)]
+    return _seed_columns(ids, words, seeds, chosen[_begins_or_ends_run(seeds[chosen], blocks)])
 
 
-def _marked_seeds(
+def _all_seeds(
     matching: PassageMatching, ids: pa.Array, texts: pa.Array, spans: pa.ListArray
 ) -> tuple:
-    """The seeds, and whether each is open: it has a word that none of the ``spans`` covers."""
+    """Every seed, whether it has a word outside the ``spans``, and the word before it."""
     words = Words.as_written(texts)
     seeds = words.seeds(range(matching.seed_words))
     first_words = np.cumsum(words.words_per_row) - words.words_per_row
@@ -169,8 +165,9 @@ def _marked_seeds(
         for start, stop in covered or ():
             is_open[first_word + start : first_word + stop] = False
     is_open = _sliding(np.maximum, is_open, matching.seed_words)
-    chosen = _sample(matching, words, seeds)
-    return *_seed_columns(ids, words, seeds, chosen), is_open[chosen]
+    chosen = np.flatnonzero(words.starts_run(matching.seed_words))
+    before = words.near(chosen, -1).astype(np.int32)
+    return *_seed_columns(ids, words, seeds, chosen), is_open[chosen], before
 
 
 def _seed_columns(ids: pa.Array, words: Words, seeds: np.ndarray, chosen: np.ndarray) -> tuple:
@@ -223,25 +220,26 @@ def _match_open(texts: DataFrame, passages: DataFrame, matching: PassageMatching
     """Like ``_match``, for the seeds outside the passages and whichever holder fits them first."""
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans"))
     with_spans = join_decisions(texts, spans, "left")
-    schema = f"{_SEEDS}, is_open boolean"
-    seeds = map_chunks(with_spans, partial(_marked_seeds, matching), schema)
+    schema = f"{_SEEDS}, is_open boolean, word_before int"
+    seeds = map_chunks(with_spans, partial(_all_seeds, matching), schema)
     wanted = checkpoint_measured(
         seeds.groupBy("seed")
         .agg(
             F.min("doc_id").alias("first_id"),
             F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id"),
             F.count("*").alias("n_seeds"),
+            (F.min("word_before") == F.max("word_before")).alias("has_one_way_in"),
         )
         .where("first_id < last_id")
+        .drop("last_id")
     )
     # Hashing the seeds a second time costs less than storing them.
     if wanted.is_small:
         held = seeds.join(F.broadcast(wanted.rows), "seed")
     else:
         held = join_summary(seeds, wanted.rows, ["seed"], "n_seeds", "inner")
-    around = scratch_table(held.where("doc_id <= last_id")).withColumns(
+    around = scratch_table(_run_heads(held)).withColumns(
         {
-            "is_open": F.expr("is_open AND doc_id > first_id"),
             "lead": F.least("position", F.lit(matching.margin)),
             "start": F.greatest(F.col("position") - matching.margin, F.lit(0)),
             "stop": F.col("position") + matching.seed_words + matching.margin,
@@ -250,12 +248,35 @@ def _match_open(texts: DataFrame, passages: DataFrame, matching: PassageMatching
     regions = _excerpts(texts, around).withColumnRenamed("words", "region")
     match = F.array("position", "source_id", "source_position")
     return scratch_table(
-        match_holders(scratch_table(regions), matching)
+        match_holders(regions, matching)
         .groupBy("doc_id")
         .agg(F.flatten(F.sort_array(F.collect_list(match))).alias("matches"))
     )
 
 
+def _run_heads(seeds: DataFrame) -> DataFrame:
+    """Of seeds that follow each other wherever they occur, the first, which is open if any is.
+
+    Such seeds have the same holders, and an alignment through the first runs through them all.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("position")
+    follows = (
+        F.col("has_one_way_in")
+        & (F.lag("position").over(in_order) == F.col("position") - 1)
+        & (F.lag("n_seeds").over(in_order) == F.col("n_seeds"))
+    )
+    return (
+        seeds.withColumn("head", F.when(follows, None).otherwise(F.col("position")))
+        .withColumn("head", F.max("head").over(in_order))
+        .groupBy("doc_id", "head", "n_seeds")
+        .agg(
+            F.min_by("seed", "position").alias("seed"),
+            F.max(F.expr("is_open AND doc_id > first_id")).alias("is_open"),
+        )
+        .withColumnRenamed("head", "position")
+    )
+
+
 def _align(
     texts: DataFrame, matches: DataFrame, matching: PassageMatching, min_reach: int
 ) -> DataFrame:
@@ -297,7 +318,7 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     readers = checkpoint_measured(wanted.groupBy("doc_id").count())
     involved = join_decisions(texts, readers, "inner")
     encoded = map_chunks(involved, _encode_chunk, "doc_id long, words binary, count long")
-    start, stop = F.col("start") * _WORD_BYTES, F.col("stop") * _WORD_BYTES
+    start, stop = F.col("start") * WORD_BYTES, F.col("stop") * WORD_BYTES
     joined = join_summary(wanted, scratch_table(encoded), ["doc_id"], "count", "inner")
     return joined.withColumn("words", F.substring("words", start + 1, stop - start))
 

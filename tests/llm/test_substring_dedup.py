@@ -126,6 +126,48 @@ def test_passages_with_an_edit_in_every_ten_words_are_nearly_always_found(spark)
     assert len(pairs) >= 0.95 * 400
 
 
+@pytest.mark.parametrize("n_words, n_edits", [(50, 9), (60, 6), (60, 9), (100, 18)])
+def test_passages_close_to_the_bounds_are_found(spark, n_words, n_edits):
+    chance, texts = Random(0), []
+    for case in range(100):
+        passage = own_words(f"p{case}-", n_words)
+        replaced = chance.sample(range(1, n_words - 1), n_edits)
+        edited = ["other" if at in replaced else word for at, word in enumerate(passage)]
+        texts += [passage + own_words(f"a{case}-", 20), own_words(f"b{case}-", 20) + edited]
+    passages = rows_of(find_passages(as_documents(spark, texts)))
+    assert {(row[3], row[0]) for row in passages} == {(at, at + 1) for at in range(0, 200, 2)}
+    for doc_id, start, stop, source_id, source_start, source_stop, n_counted in passages:
+        ours, theirs = texts[doc_id][start:stop], texts[source_id][source_start:source_stop]
+        assert len(ours) >= 50
+        assert edit_distance(ours, theirs) <= n_counted <= 0.2 * max(len(ours), len(theirs))
+
+
+def test_one_surviving_seed_is_enough(spark, as_if_huge):
+    passage = own_words("p", 50)
+    replaced = [3, 8, 13, 18, 24, 29, 34, 39, 44, 47]
+    edited = ["other" if at in replaced else word for at, word in enumerate(passage)]
+    too_far = ["else" if at in [*replaced, 1] else word for at, word in enumerate(passage)]
+    found = find_passages(as_documents(spark, [passage, too_far, edited]))
+    assert rows_of(found) == [(2, 0, 50, 0, 0, 50, 10)]
+
+
+def test_every_verbatim_word_is_covered_among_runs_of_one_word(spark, monkeypatch):
+    monkeypatch.setattr(seed_holders, "REGIONS_PER_SLICE", 500)
+    chance, texts = Random(0), []
+    for _ in range(60):
+        before, after = (own_words(f"{side}{chance.randrange(4)}-", 12) for side in "ab")
+        texts.append(before + ["la"] * chance.randint(5, 90) + after)
+    first_holder, repeated = {}, set()
+    for doc_id, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            if first_holder.setdefault(tuple(text[at : at + 50]), doc_id) < doc_id:
+                repeated.update((doc_id, position) for position in range(at, at + 50))
+    passages = rows_of(find_passages(as_documents(spark, texts)))
+    covered = {(doc_id, at) for doc_id, start, stop, *_ in passages for at in range(start, stop)}
+    assert len(repeated) > 1_000
+    assert repeated <= covered
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long_text = " ".join(own_words("p", 55)), " ".join(words(1, 60_000))
     rows = [
