@@ -3,6 +3,9 @@
 One variable-order Markov model is counted on accepted URLs and one on rejected ones. A URL's score
 is the difference of its log-likelihoods per character, and isotonic regression on held-out URLs
 turns the score into a probability.
+
+The counts grow with the input, so they are kept as a table. While that is small it is broadcast,
+and otherwise URLs are scored by joins. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,13 +24,16 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import constant
 from rowsieve.llm.tasks import ship_library
-from rowsieve.sources.scratch import checkpoint_observed
+from rowsieve.operators.joins import Measured, checkpoint_measured, join_lookup
+from rowsieve.sources.scratch import checkpoint, checkpoint_observed
+from rowsieve.sources.tables import literal_table
 
 # The marks before and after a URL, which let a model learn how URLs begin and end.
 _START, _END = "\x02", "\x03"
 _ALPHABET_SIZE = 96
 _HELD_OUT_SHARE = 5
 _SCORE_DECIMALS = 2
+_COUNTS = "rejected boolean, gram string, count long"
 
 
 class MarkovModel:
@@ -77,13 +83,12 @@ class _Pool(NamedTuple):
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """The two language models, and the calibration of their difference."""
+class _LoadedModels:
+    """The two language models in memory."""
 
     order: int
     accepted: MarkovModel
     rejected: MarkovModel
-    calibration: Calibration = Calibration()
 
     def scorer(self) -> Callable[[str], float]:
         """A function from a ``marked`` URL to its score, which is positive if it looks rejected."""
@@ -98,18 +103,71 @@ class UrlModel:
 
         return score
 
+
+@dataclass(frozen=True)
+class UrlModel:
+    """The two language models, and the calibration of their difference.
+
+    ``counts`` has the ``count`` of each ``gram`` among the URLs that are ``rejected`` or not.
+    """
+
+    order: int
+    counts: Measured
+    calibration: Calibration = Calibration()
+
+    @cached_property
+    def accepted(self) -> MarkovModel:
+        """The model of accepted URLs, read into memory."""
+        return self._load(~F.col("rejected"))
+
+    @cached_property
+    def rejected(self) -> MarkovModel:
+        """The model of rejected URLs, read into memory."""
+        return self._load(F.col("rejected"))
+
     def with_score(self, rows: DataFrame, marked_url: Column) -> DataFrame:
         """Add the ``score`` of a ``marked`` URL and its calibrated ``reject_probability``."""
+        score = self._score_in_memory if self.counts.is_small else self._score_by_joins
+        probability = self.calibration.of(F.col("score"))
+        return score(rows, marked_url).withColumn("reject_probability", probability)
+
+    def _load(self, is_of_class: Column) -> MarkovModel:
+        counts = self.counts.rows.where(is_of_class).select("gram", "count")
+        return MarkovModel(dict(counts.collect()))
+
+    def _score_in_memory(self, rows: DataFrame, marked_url: Column) -> DataFrame:
         ship_library(rows.sparkSession)
-        model = rows.sparkSession.sparkContext.broadcast(self)
+        loaded = _LoadedModels(self.order, self.accepted, self.rejected)
+        model = rows.sparkSession.sparkContext.broadcast(loaded)
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             score = model.value.scorer()
             return (pa.array(map(score, urls.to_pylist()), pa.float64()) for urls in batches)
 
-        scored = rows.withColumn("score", scores(marked_url))
-        return scored.withColumn("reject_probability", self.calibration.of(F.col("score")))
+        return rows.withColumn("score", scores(marked_url))
+
+    def _score_by_joins(self, rows: DataFrame, marked_url: Column) -> DataFrame:
+        rows = rows.withColumn("_url", marked_url).drop("score")
+        size = f"least(at, {self.order + 1})"
+        # A digest stands for the URL, which would otherwise travel once for each of its characters.
+        digest = F.unhex(F.sha2("_url", 256))
+        grams = (
+            checkpoint(rows.select("_url").distinct())
+            .select(digest.alias("_digest"), F.col("_url").cast("binary").alias("url"))
+            .selectExpr("*", "explode(sequence(2, length(url))) AS at")
+            .selectExpr("_digest", f"string(substr(url, at - {size} + 1, {size})) AS gram")
+        )
+        ratios = checkpoint_measured(_log_ratios(grams.select("gram").distinct(), self.counts.rows))
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("log_ratio").cast("decimal(28, 20)")).cast("double")
+        scores = (
+            join_lookup(grams, ratios, ["gram"], "inner")
+            .groupBy("_digest")
+            .agg((total / F.count("*")).alias("score"))
+        )
+        rows = rows.withColumn("_digest", digest).drop("_url")
+        return join_lookup(rows, checkpoint_measured(scores), ["_digest"]).drop("_digest")
 
 
 def marked(url: Column) -> Column:
@@ -118,9 +176,7 @@ def marked(url: Column) -> Column:
     return F.concat(F.lit(_START), plain, F.lit(_END))
 
 
-def train_url_model(
-    labelled: DataFrame, order: int = 4, min_share: float = 2e-5, min_count: int = 5
-) -> UrlModel:
+def train_url_model(labelled: DataFrame, order: int = 4, min_count: int = 5) -> UrlModel:
     """Learn from all rows with a ``url`` and a boolean ``rejected``; nulls in either are skipped.
 
     Repeated URLs count once, and a fifth of the URLs is held out for the calibration. Without
@@ -129,10 +185,7 @@ def train_url_model(
     Args:
         labelled: The examples.
         order: The longest context, in characters.
-        min_share: A model keeps the strings that end at this share of its characters or more. So
-            contexts are long only where the data bear them, and a model holds at most
-            ``(order + 1) / min_share`` strings however many URLs there are.
-        min_count: Rarer strings are left out too, as they would only memorise single URLs.
+        min_count: Rarer strings are left out, as they would only memorise single URLs.
     """
     urls = labelled.dropna(subset=["url", "rejected"])
     urls = urls.select(marked(F.col("url")).alias("url"), "rejected").distinct()
@@ -143,16 +196,17 @@ def train_url_model(
         accepted=F.sum(F.when(~rejected, n_predicted)),
         rejected=F.sum(F.when(rejected, n_predicted)),
     )
+    spark = labelled.sparkSession
     if not n_chars.get("accepted") or not n_chars.get("rejected"):
-        return UrlModel(order, MarkovModel({}), MarkovModel({}))
+        return UrlModel(order, Measured(literal_table(spark, [], _COUNTS), 0, 0))
 
-    total = F.when(rejected, n_chars["rejected"]).otherwise(n_chars["accepted"])
-    is_frequent = F.col("count") >= F.greatest(min_share * total, F.lit(min_count))
-    frequent = _count_grams(urls.where(~held_out), order).where(is_frequent)
-    counts = {False: {"": n_chars["accepted"]}, True: {"": n_chars["rejected"]}}
-    for is_rejected, gram, count in frequent.collect():
-        counts[is_rejected][gram] = count
-    model = UrlModel(order, MarkovModel(counts[False]), MarkovModel(counts[True]))
+    totals = [
+        {"rejected": name == "rejected", "gram": "", "count": count}
+        for name, count in n_chars.items()
+    ]
+    frequent = _count_grams(urls.where(~held_out), order).where(F.col("count") >= min_count)
+    counts = frequent.unionByName(literal_table(spark, totals, _COUNTS))
+    model = UrlModel(order, checkpoint_measured(counts))
 
     # Scores are bounded, and rounding them bounds the rows that are collected.
     outcomes = (
@@ -178,6 +232,52 @@ def _count_grams(urls: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _log_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each ``gram``, the ``log_ratio`` of what ``MarkovModel.probability`` gives by class."""
+    gram, count = F.col("gram"), F.col("count")
+    followers = counts.where((gram != "") & ~gram.endswith(_START)).select(
+        "rejected", F.left(gram, F.length(gram) - 1).alias("gram"), count.alias("followed")
+    )
+
+    def sums(is_of_class: Column) -> Column:
+        followed = F.when(is_of_class, F.col("followed"))
+        return F.struct(
+            F.zeroifnull(F.sum(F.when(is_of_class, count))).alias("n_seen"),
+            F.count(followed).alias("n_followers"),
+            F.sum(followed).alias("n_followed"),
+        )
+
+    known = checkpoint_measured(
+        counts.unionByName(followers, allowMissingColumns=True)
+        .groupBy(gram.alias("part"))
+        .agg(sums(~F.col("rejected")).alias("accepted"), sums(F.col("rejected")).alias("rejected"))
+    )
+    suffixes = F.transform(F.sequence(F.lit(1), F.length(gram)), lambda size: F.right(gram, size))
+
+    def context_of(suffix: Column) -> Column:
+        return F.left(suffix, F.length(suffix) - 1)
+
+    def probability(kind: str) -> Column:
+        def refine(shorter: Column, suffix: Column) -> Column:
+            context = F.try_element_at("parts", context_of(suffix))[kind]
+            n_hits = F.zeroifnull(F.try_element_at("parts", suffix)[kind]["n_seen"])
+            n_seen, n_followers = context["n_seen"], context["n_followers"]
+            handed_down = n_followers + n_seen - context["n_followed"]
+            refined = (n_hits + handed_down * shorter) / (n_seen + n_followers)
+            return F.when((n_seen > 0) & (n_followers > 0), refined).otherwise(shorter)
+
+        return F.aggregate(suffixes, F.lit(1 / _ALPHABET_SIZE), refine)
+
+    parts = F.explode(F.array_union(suffixes, F.transform(suffixes, context_of)))
+    entry = F.struct("part", F.struct("accepted", "rejected"))
+    return (
+        join_lookup(grams.withColumn("part", parts), known, ["part"])
+        .groupBy("gram")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("parts"))
+        .select("gram", F.log(probability("rejected") / probability("accepted")).alias("log_ratio"))
+    )
+
+
 def _calibrate(outcomes: Iterable[tuple[float, int, int]]) -> Calibration:
     """Isotonic regression on ``(score, rejected, all)`` counts, by pooling adjacent violators."""
     pools: list[_Pool] = []

@@ -9,7 +9,7 @@ from rowsieve.llm.queries import URL_RULES
 from rowsieve.llm.url_filter import UrlRule, filter_urls, rule_table
 from rowsieve.llm.url_model import marked, train_url_model
 from tests.llm.corpus import CLASHING_NAMES
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, paths_for_large_data, rows_of
 
 LABELLED = "url string, rejected boolean"
 TOPICS = {
@@ -80,6 +80,23 @@ def test_next_characters_have_a_total_probability_of_one(model, context):
     assert sum(model.rejected.probability(context + each) for each in alphabet) == pytest.approx(1)
 
 
+def test_a_rare_host_keeps_its_long_contexts_in_a_large_class(spark):
+    url = "concat(if(id < 40, 'http://qzjxk.net/', 'http://a.net/'), repeat('page/', 100), id)"
+    labelled = spark.range(10_000).selectExpr(f"{url} AS url", "id % 2 = 0 AS rejected")
+    assert train_url_model(labelled).rejected.probability("qzjxk") > 0.9
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
+    odd = [(None, None), ("", None), ("é" * 300, None), *[("http://a.net/", None)] * 2]
+    urls = frame(spark, [*made_up_urls(3, 50), *odd], LABELLED)
+    expected = rows_of(model.with_score(urls, marked(urls.url)))
+    with paths_for_large_data(spark):
+        large = train_url_model(frame(spark, made_up_urls(0, 4_000, wrong_labels=0.1), LABELLED))
+        scored = rows_of(large.with_score(urls, marked(urls.url)))
+    assert not {"accepted", "rejected"} & vars(large).keys()
+    assert scored == [pytest.approx(row, abs=1e-12) for row in expected]
+
+
 def test_scores_do_not_grow_with_length(spark, model):
     urls = frame(spark, [("/casino" * 50,), ("/casino" * 500,)], "url string")
     (low,), (high,) = rows_of(model.with_score(urls, marked(urls.url)), "score")
