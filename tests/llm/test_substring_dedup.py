@@ -1,10 +1,12 @@
 """Repeated passages against all windows. The edited passages are made up for the tests."""
 
 from random import Random
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
-from rowsieve.llm import seed_holders
+from rowsieve.llm import chaining, seed_holders, substring_dedup
 from rowsieve.llm.chaining import Anchor, align_chain, chain_anchors, merge_matches
 from rowsieve.llm.substring_dedup import (
     PassageMatching,
@@ -168,6 +170,46 @@ def test_every_verbatim_word_is_covered_among_runs_of_one_word(spark, monkeypatc
     assert repeated <= covered
 
 
+def test_a_stock_line_travels_once_per_document_and_not_once_per_seed(spark):
+    line = own_words("line", 30)
+    texts = [own_words(f"a{no}-", 60) + line[no % 25 :] for no in range(50)]
+    with patch.object(seed_holders, "map_partitions", wraps=seed_holders.map_partitions) as compare:
+        assert rows_of(find_passages(as_documents(spark, texts))) == []
+    assert compare.call_args.args[0].count() == len(texts)
+
+
+def test_passages_do_not_depend_on_buckets_or_slices(spark, monkeypatch):
+    chance, pool, texts = Random(0), words(0, 300), []
+    for no in range(60):
+        start = chance.randrange(220)
+        part = pool[start : start + chance.randrange(30, 80)]
+        texts.append([f"other{no}" if chance.random() < 0.08 else word for word in part])
+    expected = rows_of(find_passages(as_documents(spark, texts)))
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 100)
+    monkeypatch.setattr(seed_holders, "REGIONS_PER_SLICE", 7)
+    assert len(expected) > 10
+    assert rows_of(find_passages(as_documents(spark, texts).repartition(5))) == expected
+
+
+@pytest.mark.parametrize("limits", [(0.8, 8, 50), (0.9, 2, 30), (0.7, 4, 60), (1.0, 8, 30)])
+def test_aligning_many_points_at_once_equals_aligning_each(limits):
+    chance, joined, spans, aligns = Random(0), [], [], []
+    for _ in range(600):
+        n_kinds = chance.choice([2, 5, 30, 300])
+        common, texts, point = chance.choices(range(n_kinds), k=chance.randint(5, 55)), [], []
+        for _ in range(2):
+            before, after = (chance.choices(range(n_kinds), k=chance.randrange(40)) for _ in "ab")
+            texts.append(before + common + after)
+            point.append(len(before))
+            spans.append(np.add([0, point[-1], len(texts[-1])], len(joined)))
+            joined += texts[-1]
+        aligns.append(chaining.align_through(*texts, point, *limits) is not None)
+    spans = np.array(spans).T
+    found = chaining.which_align(np.array(joined), spans[:, ::2], spans[:, 1::2], *limits)
+    assert 50 < sum(aligns) < 550
+    assert found.tolist() == aligns
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long_text = " ".join(own_words("p", 55)), " ".join(words(1, 60_000))
     rows = [
