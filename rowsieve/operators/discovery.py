@@ -14,7 +14,7 @@ from itertools import chain, combinations, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import count_each, quoted, require_unused, sql_text, stack
+from rowsieve.functions.columns import count_each, let, quoted, require_unused, sql_text, stack
 from rowsieve.operators.joins import checkpoint_measured, join_lookup
 from rowsieve.rules import RuleSet
 from rowsieve.sources.outputs import run_together
@@ -24,6 +24,9 @@ from rowsieve.sources.tables import literal_table
 # A rule with more exceptions than this refers to its lookup instead of spelling them out.
 MAX_SPELLED_EXCEPTIONS = 20
 
+# The rows of a value are gathered in one task only up to this many.
+MAX_GATHERED_ROWS = 10_000
+
 _PAIR = ["first", "second"]
 _PROPOSAL_COLUMNS = """kind string, column_a string, column_b string, rule_sql string,
     n_rows bigint, n_following bigint, n_exceptions bigint, lookup string"""
@@ -160,37 +163,37 @@ def _count_within_rows(rows: DataFrame) -> tuple[DataFrame, _Counts]:
 def _repeated_values(table: DataFrame) -> DataFrame:
     """How the rows of each repeated ``value`` of a ``first`` column stand in each ``second`` one.
 
-    The shuffle has one row per distinct value, and not one per pair of columns. It gives
-    ``n_rows``; ``usual`` and ``n_usual`` where the least and greatest value settle them; and in any
-    case a bound ``most_usual``, as the rows of the usual value all have the same first bit in their
-    hash.
+    The shuffle has one row per distinct value, which holds nothing but counts, so that no rows have
+    to be sorted for it. It gives ``n_rows``, and a bound ``most_usual`` on the rows of the usual
+    value, as those all have the same first bit in their hash.
     """
-    texts = F.array(*map(_as_text, table.columns)).alias("texts")
-    text_of = {name: F.col("texts")[at] for at, name in enumerate(table.columns)}
+    texts = list(map(_as_text, table.columns))
+    bits = [f"is_odd_{at}" for at in range(len(texts))]
+    each_value = stack({"first_no": F.lit(at), "value": text} for at, text in enumerate(texts))
+    is_odd = [F.when(text.isNotNull(), F.xxhash64(text) < 0) for text in texts]
     summaries = [
-        F.struct(
-            F.lit(name).alias("second"),
-            F.count(text).alias("n_rows"),
-            F.count_if(text.isNotNull() & (F.xxhash64(text) < 0)).alias("n_odd"),
-            F.min(text).alias("usual"),
-            (F.min(text) == F.max(text)).alias("is_uniform"),
-        )
-        for name, text in text_of.items()
+        F.struct(F.count(bit).alias("n_rows"), F.count_if(bit).alias("n_odd")) for bit in bits
     ]
-    each_value = stack({"first": F.lit(name), "value": text} for name, text in text_of.items())
     per_value = checkpoint(
-        table.select(texts)
-        .select("texts", each_value)
+        table.select(each_value, *(column.alias(bit) for column, bit in zip(is_odd, bits)))
         .where("value IS NOT NULL")
-        .groupBy("first", "value")
+        .groupBy("first_no", "value")
         .agg(F.count("*").alias("count"), F.array(*summaries).alias("summaries"))
         .where("count > 1")
     )
-    unfolded = per_value.select("first", "value", F.inline("summaries"))
-    return unfolded.where("first != second AND n_rows > 1").selectExpr(
-        *(*_PAIR, "value", "n_rows", "usual"),
-        "CASE WHEN is_uniform THEN n_rows WHEN n_rows = 2 THEN 1 END AS n_usual",
-        "greatest(n_odd, n_rows - n_odd) AS most_usual",
+    return _unfolded(per_value, table.columns).selectExpr(
+        *_PAIR, "value", "n_rows", "greatest(n_odd, n_rows - n_odd) AS most_usual"
+    )
+
+
+def _unfolded(per_value: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for each of a value's ``summaries`` that counts several rows in another column."""
+    names = F.array(*map(F.lit, columns))
+    pair = [names[F.col(f"{side}_no")].alias(side) for side in _PAIR]
+    return (
+        per_value.select("first_no", "value", F.posexplode("summaries").alias("second_no", "of"))
+        .where("first_no != second_no AND of.n_rows > 1")
+        .select(*pair, "value", "of.*")
     )
 
 
@@ -250,7 +253,7 @@ def _dependencies(
     pairs = _hopeful_pairs(values, counts, limits)
     if not pairs:
         return
-    values = _with_usual_values(table, values.where(_is_among(pairs)).drop("most_usual"), pairs)
+    values = _with_usual_values(table, values, pairs)
     is_catch_all = F.col("n_rows") >= F.col("n_usual") * limits.support
 
     def total(condition: Column, amount: str) -> Column:
@@ -283,7 +286,7 @@ def _hopeful_pairs(values: DataFrame, counts: _Counts, limits: Thresholds) -> li
     rows, and may then exempt at that price whichever values it likes.
     """
     n_rows, price = F.col("n_rows"), _PRICE_OF_EXEMPTING_A_ROW
-    surplus = F.coalesce("n_usual", "most_usual") - 1 - limits.confidence * (n_rows - 1)
+    surplus = F.col("most_usual") - 1 - limits.confidence * (n_rows - 1)
     at_best = F.greatest(surplus, F.when(n_rows >= limits.support, -price * n_rows))
     totals = values.groupBy(*_PAIR).agg(F.sum(at_best), F.max(n_rows)).collect()
     commonest = {(a, b): n_commonest for a, b, _, n_commonest in totals}
@@ -299,21 +302,64 @@ def _hopeful_pairs(values: DataFrame, counts: _Counts, limits: Thresholds) -> li
 def _with_usual_values(
     table: DataFrame, values: DataFrame, pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Count pairs of values, but only for the values whose ``n_usual`` is still open."""
-    key = [*_PAIR, "value"]
-    unsettled = checkpoint_measured(values.where("n_usual IS NULL").select(*key))
-    each_pair = stack(
-        {"first": F.lit(a), "second": F.lit(b), "value": _as_text(a), "other": _as_text(b)}
-        for a, b in pairs
+    """The ``n_rows``, ``usual`` and ``n_usual`` of each repeated value in the pairs of columns.
+
+    A row is shuffled once for each first column, however many second ones go with it. The rows of
+    frequent values are counted where they lie instead.
+    """
+    columns, key = table.columns, ["first_no", "value"]
+    others = [f"other_{at}" for at in range(len(columns))]
+
+    def with_others(first: str) -> dict[str, Column]:
+        texts = [_as_text(b) if (first, b) in pairs else F.expr("string(NULL)") for b in columns]
+        return dict(zip([*key, *others], [F.lit(columns.index(first)), _as_text(first), *texts]))
+
+    names = F.array(*map(F.lit, columns))
+    first_no = (F.array_position(names, F.col("first")) - 1).cast("int")
+    frequent = checkpoint_measured(
+        values.where(_is_among(pairs) & (F.col("n_rows") > MAX_GATHERED_ROWS))
+        .select(first_no.alias("first_no"), "value")
+        .distinct()
     )
-    settled_now = (
-        join_lookup(table.select(each_pair).dropna(), unsettled, key, "semi")
-        .groupBy(*key, "other")
-        .count()
+    rows = table.select(stack(map(with_others, dict(pairs)))).where("value IS NOT NULL")
+    summaries = [let(F.sort_array(F.collect_list(other)), _commonest) for other in others]
+    gathered = checkpoint(
+        join_lookup(rows.dropna(how="all", subset=others), frequent, key, "anti")
+        .repartition(*key)
         .groupBy(*key)
+        .agg(F.count("*").alias("count"), F.array(*summaries).alias("summaries"))
+        .where("count > 1")
+    )
+    if not frequent.n_rows:
+        return _unfolded(gathered, columns)
+    counted = checkpoint(
+        join_lookup(rows, frequent, key, "semi")
+        .select(*key, F.posexplode(F.array(*others)).alias("second_no", "other"))
+        .where("other IS NOT NULL")
+        .groupBy(*key, "second_no", "other")
+        .count()
+        .groupBy(*(names[F.col(f"{side}_no")].alias(side) for side in _PAIR), "value")
         .agg(F.sum("count"), F.min_by("other", F.struct(-F.col("count"), "other")), F.max("count"))
     )
-    return values.where("n_usual IS NOT NULL").union(checkpoint(settled_now))
+    return _unfolded(gathered, columns).union(counted)
+
+
+def _commonest(texts: Column) -> Column:
+    """Of ``n_rows`` sorted texts, the first of the commonest as ``usual``, and its ``n_usual``."""
+    n_texts = F.size(texts)
+
+    def summary(start: Column, n_usual: Column) -> Column:
+        n_rows, usual = n_texts.cast("long").alias("n_rows"), F.get(texts, start).alias("usual")
+        return F.struct(n_rows, usual, n_usual.cast("long").alias("n_usual"))
+
+    def longest_run(run: Column, at: Column) -> Column:
+        is_longer = F.get(texts, at) == F.get(texts, at - run[1])
+        return F.when(is_longer, F.array(at - run[1], run[1] + 1)).otherwise(run)
+
+    places, no_run = F.sequence(F.lit(0), n_texts - 1), F.array(F.lit(0), F.lit(0))
+    searched = F.aggregate(places, no_run, longest_run, lambda run: summary(run[0], run[1]))
+    is_mixed = F.get(texts, 0) != F.get(texts, n_texts - 1)
+    return F.when(is_mixed, searched).otherwise(summary(F.lit(0), n_texts))
 
 
 def _is_among(pairs: Sequence[tuple[str, str]]) -> Column:

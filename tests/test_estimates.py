@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import permutations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from rowsieve import split
 from rowsieve.feeds import CONTRACT_FIELDS
+from rowsieve.operators import discovery as discovery_module
 from rowsieve.operators.discovery import discover_rules
 from rowsieve.operators.scoring import fit_trait_model
 from rowsieve.operators.suite import measure
@@ -24,7 +26,7 @@ from rowsieve.sources.catalog import load_rules, usable_rules
 from rowsieve.sources.outputs import Output
 from rowsieve.sources.tables import ORIGIN, read_table
 from tests.samples import RULES
-from tests.support import frame, in_order, rows_of, run_sql
+from tests.support import frame, in_order, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -168,6 +170,33 @@ def test_bounds_rule_out_no_dependency_that_counting_all_pairs_finds(spark):
     assert rows_of(found, "column_a", "column_b", "n_rows", "n_following") == expected
 
 
+def test_discovery_moves_a_row_once_per_column_and_sorts_none_to_count_values(spark):
+    rows = [tuple(f"{column}{no % 50}" for column in "abcde") for no in range(200)]
+    table = frame(spark, rows, ", ".join(f"{column} string" for column in "abcde"))
+    with (
+        patch.object(discovery_module, "join_lookup", wraps=discovery_module.join_lookup) as joins,
+        patch.object(discovery_module, "checkpoint", wraps=discovery_module.checkpoint) as saves,
+    ):
+        proposals = discover_rules(table, table.columns).proposals
+    assert proposals.where("kind = 'dependency'").count() == 20
+    assert max(call.args[0].count() for call in joins.call_args_list) <= 5 * len(rows)
+    assert "Sort" not in plan_of(saves.call_args_list[0].args[0])
+
+
+@pytest.mark.parametrize("max_gathered", [8, 10_000])
+def test_the_usual_value_is_the_least_of_the_commonest(spark, monkeypatch, max_gathered):
+    monkeypatch.setattr(discovery_module, "MAX_GATHERED_ROWS", max_gathered)
+    mixed = {"tie": "zzyyx", "late": "xyzz", "pair": "yx", "hot": "zzzzyyyyxw", "once": ["x", None]}
+    rows = [(f"k{no}", f"v{no}") for no in range(50)] * 8 + [(None, "x")] * 2
+    rows += [(key, value) for key, values in mixed.items() for value in values]
+    found = discover_rules(frame(spark, rows, "a string, b string"), ["a", "b"])
+    usual = {"tie": "y", "late": "z", "pair": "x", "hot": "y"} | dict(rows[:50])
+    entries = rows_of(found.lookups.where("lookup = 'b_usual_for_a'"), "value", "allowed")
+    assert entries == sorted((key, (value,)) for key, value in usual.items())
+    rule = found.proposals.where("lookup = 'b_usual_for_a'")
+    assert rows_of(rule, "n_rows", "n_following") == [(367, 355)]
+
+
 def test_discovery_finds_the_known_exception_in_the_feeds(spark, sample_data):
     proposals = cross_column_rule_discovery(spark, str(sample_data / "sf0.01"))
     assert rows_of(proposals.where("kind = 'equality'"), "table_name", "rule_sql") == [
