@@ -6,7 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from rowsieve.llm import chaining, seed_holders, substring_dedup
+from rowsieve.llm import chaining, seed_holders, shared_seeds, substring_dedup, word_codes
 from rowsieve.llm.chaining import Anchor, align_chain, chain_anchors, merge_matches
 from rowsieve.llm.substring_dedup import (
     PassageMatching,
@@ -178,6 +178,57 @@ def test_a_stock_line_travels_once_per_document_and_not_once_per_seed(spark):
     assert compare.call_args.args[0].count() == len(texts)
 
 
+def test_a_full_batch_of_seeds_takes_a_few_megabytes(spark):
+    texts = [own_words("a", 30_000), own_words("b", 10) + own_words("a", 30_000)[5_000:]]
+    with patch.object(shared_seeds, "map_partitions", wraps=shared_seeds.map_partitions) as read:
+        found = rows_of(find_passages(as_documents(spark, texts)))
+    assert found == [(1, 10, 25_010, 0, 5_000, 30_000, 0)]
+    widest = max(len(row[-1]) for call in read.call_args_list for row in call.args[0].collect())
+    assert widest * int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) < 16e6
+
+
+def test_parcels_of_any_length_come_back_as_they_were():
+    kind = np.dtype([("small", "<i4"), ("fixed", "<u8"), ("signed", "<i8")])
+    for n_records in range(1, 1_100):
+        for signs in ([1], [1, -1]):
+            records = np.zeros(n_records, kind)
+            records["small"], records["fixed"] = np.arange(n_records) % 200, 2**63 + 5
+            records["signed"] = np.resize(signs, n_records)
+            pieces = [piece for _, piece in shared_seeds._pieces(records, np.zeros(n_records, int))]
+            twice = shared_seeds._unpacked(kind, shared_seeds._parcels(pieces * 2))
+            assert twice.tobytes() == records.tobytes() * 2
+
+
+def test_common_words_take_two_bytes_and_all_words_come_back(spark):
+    texts = as_documents(spark, [own_words("w", 20)])
+    codes = word_codes.WordCodes.fit(texts, n_bytes=100)
+    common = codes.common[codes.common > 0]
+    all_words = np.r_[common, common ^ np.uint32(1 << 20), np.uint32([0, 1 << 16, 2**32 - 1])]
+    short, rare = codes.encode(all_words, np.array([[0, 20], [10, 43]]))
+    assert (len(common), len(short[0]), rare[0]) == (20, 40, b"")
+    decoded = codes.decode(b"".join(short), b"".join(rare))
+    assert decoded.tolist() == [*all_words[:20], *all_words[10:]]
+
+
+def test_periodic_text_is_fetched_once_and_not_once_per_repetition(spark):
+    texts = [own_words(f"a{no}-", 30) + ["la", "li"] * 300 for no in range(4)]
+    with patch.object(substring_dedup, "_excerpts", wraps=substring_dedup._excerpts) as fetch:
+        cleaned = rows_of(dedup_passages(as_documents(spark, texts)), "doc_id", "n_removed_words")
+    assert cleaned == [(0, 0), (1, 600), (2, 600), (3, 600)]
+    assert max(call.args[1].count() for call in fetch.call_args_list) == 2 * 3
+
+
+def test_repeated_seeds_rule_out_no_passage_that_aligns(spark):
+    texts = [
+        [f"{name}{case}" for name in names for _ in range(9)]
+        for case in range(40)
+        for names in ("abcdxe", "abcdye")
+    ]
+    assert chaining.align_through(texts[1], texts[0], (0, 0), 0.8, 8, 50) == (0, 54, 0, 54, 9)
+    found = rows_of(find_passages(as_documents(spark, texts)))
+    assert found == [(at + 1, 0, 54, at, 0, 54, 9) for at in range(0, 80, 2)]
+
+
 def test_passages_do_not_depend_on_buckets_or_slices(spark, monkeypatch):
     chance, pool, texts = Random(0), words(0, 300), []
     for no in range(60):
